@@ -55,6 +55,12 @@ def school_successors(spark: SparkSession, data_dir: str) -> DataFrame:
     return schools.resolve_successors(InputTables(spark, data_dir).register)
 
 
+def linked_school_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each present-day school's learners per year, those of the schools it took over included."""
+    tables = InputTables(spark, data_dir)
+    return schools.linked_series(tables.history, tables.register)
+
+
 def cohort_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each school's Grade 7 followed to Grade 10 three years later, summed by region and by sex."""
     return cohorts.survival(InputTables(spark, data_dir).history)

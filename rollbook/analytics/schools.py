@@ -72,3 +72,19 @@ def resolve_successors(register: DataFrame) -> DataFrame:
         "CASE WHEN target IS NULL THEN 'CYCLE' WHEN known THEN 'MERGED' ELSE 'DANGLING' END AS status",
     )
     return closed.union(schools.where("successor_id IS NULL").selectExpr("school_id", "school_id", "0", "'ACTIVE'"))
+
+
+def linked_series(silver: DataFrame, register: DataFrame) -> DataFrame:
+    """Learners per year under the id that carries each school on today, so that a merger is not taken for growth.
+
+    ``reporting_schools`` counts the ids behind the figure. An unregistered or looping id stands for itself.
+    """
+    moved = resolve_successors(register).where("hops > 0").select("school_id", "final_school_id")
+    return (
+        latest_returns(silver, "total_enrollment")
+        .groupBy("school_id", "ay_start")
+        .agg(F.expr("sum(total_enrollment) AS learners"))
+        .join(moved, "school_id", "left")
+        .groupBy(F.expr("coalesce(final_school_id, school_id) AS final_school_id"), "ay_start")
+        .agg(F.expr("count(*) AS reporting_schools"), F.expr("sum(learners) AS total_learners"))
+    )

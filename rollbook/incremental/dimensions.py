@@ -9,7 +9,7 @@ from rollbook.operators.numbering import number_in_order
 from rollbook.operators.temporal import validity_periods
 from rollbook.plans.facts import with_island_group
 from rollbook.schemas import SCHOOL_ATTRIBUTES
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.sources.warehouse import Change
 
 STABLE_REGIONS = "dim_region_stable"
@@ -17,6 +17,7 @@ REGISTER_ENTRIES = "school_register_entries"
 SCHOOL_VERSIONS = "dim_school"
 
 
+@scratch_scope()
 def merge_regions(change: Change, silver: DataFrame, islands: DataFrame, load_no: int) -> None:
     """Add the regions of one load to a dimension whose ids never change, so that stored facts stay valid."""
     sightings = silver.select("region_clean").distinct().selectExpr(
@@ -38,6 +39,7 @@ def merge_regions(change: Change, silver: DataFrame, islands: DataFrame, load_no
     )
 
 
+@scratch_scope()
 def merge_school_entries(change: Change, entries: DataFrame) -> None:
     """Merge register entries into the school dimension, which has one row per period of unchanged attributes.
 

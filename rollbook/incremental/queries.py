@@ -36,7 +36,7 @@ def reprocess_rejected_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     with warehouse.change() as change:
         silver.rebuild(change, tables.raw, tables.aliases)
     with warehouse.change() as change:
-        replayed = silver_runs.replay_unknown_regions(change, silver_runs.with_official_names(tables.aliases), run_no=2)
+        replayed = silver_runs.replay_unknown_regions(change, silver_runs.with_official_names(tables.aliases))
     return replayed.selectExpr(
         "bronze_id",
         "coalesce(issue_type, 'RECOVERED') AS outcome",

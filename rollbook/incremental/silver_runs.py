@@ -3,18 +3,37 @@
 from pyspark.sql import DataFrame, Row
 
 from rollbook.plans import cleaning, silver
+from rollbook.plans.bronze import BRONZE
 from rollbook.plans.silver import QUARANTINE, SILVER
-from rollbook.sources.warehouse import Change
+from rollbook.sources.warehouse import Change, Snapshot
+
+
+def _judged(stored: Snapshot) -> DataFrame:
+    """The ``bronze_id`` and ``row_hash`` of every row that has been accepted or rejected."""
+    accepted, rejected = (stored.read(table).select("bronze_id", "row_hash") for table in (SILVER, QUARANTINE))
+    return accepted.union(rejected)
+
+
+def _next_run(stored: Snapshot) -> int:
+    return stored.notes(SILVER).get("last_run", 0) + 1
 
 
 def append_new_rows(change: Change, landed: DataFrame, aliases: DataFrame, run_no: int) -> Row:
     """Clean the ``landed`` rows of one run, except copies of rows that any earlier run accepted or rejected."""
     fresh = cleaning.with_row_hash(cleaning.first_copies(landed))
     if SILVER in change:
-        seen = change.read(SILVER).select("row_hash").union(change.read(QUARANTINE).select("row_hash"))
-        # Spark moves an anti join below the aggregation, where one group of copies could swamp a task.
-        fresh = fresh.join(seen.selectExpr("*", "true AS seen"), "row_hash", "left").where("seen IS NULL").drop("seen")
-    return silver.store(change, cleaning.judge(fresh, aliases), run_no)
+        seen = _judged(change).selectExpr("row_hash", "true AS seen")
+        # An anti join would be pushed below the projection and hash every row a second time.
+        fresh = fresh.join(seen, "row_hash", "left").where("seen IS NULL").drop("seen")
+    return silver.store(change, cleaning.judge(fresh, aliases), landed, run_no)
+
+
+def catch_up(change: Change, aliases: DataFrame) -> Row:
+    """Clean the rows that stored Bronze has gained since Silver was last built or appended to."""
+    landed = change.read(BRONZE)
+    if SILVER in change:
+        landed = landed.where(f"bronze_id > {_judged(change).selectExpr('coalesce(max(bronze_id), 0)').first()[0]}")
+    return append_new_rows(change, landed, aliases, _next_run(change))
 
 
 def with_official_names(aliases: DataFrame) -> DataFrame:
@@ -23,7 +42,7 @@ def with_official_names(aliases: DataFrame) -> DataFrame:
     return aliases.unionByName(names.join(aliases, "spelling", "left_anti"))
 
 
-def replay_unknown_regions(change: Change, aliases: DataFrame, run_no: int) -> DataFrame:
+def replay_unknown_regions(change: Change, aliases: DataFrame) -> DataFrame:
     """Put the rows quarantined for an unknown region through all rules again, and return their new verdicts.
 
     Recovered rows move to Silver. Rows that now fail a later rule stay in quarantine under that reason.
@@ -35,5 +54,5 @@ def replay_unknown_regions(change: Change, aliases: DataFrame, run_no: int) -> D
     overturned = judged.where(f"NOT {was_unknown}").selectExpr("*", "1L AS copies")
     if not overturned.isEmpty():
         change.replace(QUARANTINE, quarantine.join(overturned, "bronze_id", "left_anti"))
-        silver.store(change, overturned, run_no)
+        silver.store(change, overturned, run_no=_next_run(change))
     return judged

@@ -5,10 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from rollbook.functions.text import is_one_of
-from rollbook.sources.scratch import cached
+from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.sources.warehouse import Change
 
 
+@scratch_scope()
 def merge_by_year(
     change: Change, table: str, updates: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
@@ -19,9 +20,9 @@ def merge_by_year(
     if table not in change:
         change.replace(table, updates, partition_by="ay_start")
         return
-    with cached(updates):
-        # One value per partition folder, which the commit lists in any case.
-        years = [row.ay_start for row in updates.select("ay_start").distinct().collect()]
-        if years:
-            stored = change.read(table).where(is_one_of("ay_start", years))
-            change.replace_partitions(table, merge(stored, updates), partition_by="ay_start")
+    updates = materialize(updates)
+    # One value per partition folder, which the commit lists in any case.
+    years = [row.ay_start for row in updates.select("ay_start").distinct().collect()]
+    if years:
+        stored = change.read(table).where(is_one_of("ay_start", years))
+        change.replace_partitions(table, merge(stored, updates), partition_by="ay_start")

@@ -2,9 +2,8 @@
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,14 +67,16 @@ def train(known: DataFrame, path: str) -> None:
     examples = known.where("outcome IS NOT NULL").select(vector(FEATURES.values()).alias("features"), "outcome")
     # One featureless example of each outcome keeps the fit defined however little history there is.
     prior = known.sparkSession.range(2).select(vector(["0"] * len(FEATURES)), F.expr("int(id)")).coalesce(1)
-    LogisticRegression(labelCol="outcome", regParam=0.001, tol=1e-4).fit(examples.union(prior)).save(path)
+    # With a dozen features, Newton steps need far fewer passes over the data than a gradient method.
+    regression = GeneralizedLinearRegression(family="binomial", labelCol="outcome", regParam=0.01, tol=0.01)
+    regression.fit(examples.union(prior)).save(path)
 
 
 def score(current: DataFrame, path: str) -> DataFrame:
     """Give `cohorts` the ``risk``, from 0 to 1, that the saved model sees of their shrinking sharply."""
-    scored = LogisticRegressionModel.load(path).transform(current.withColumn("features", vector(FEATURES.values())))
-    risk = vector_to_array(F.col("probability"))[1]
-    return scored.select("school_id", "grade_level", "learners", "outcome", risk.alias("risk"))
+    model = GeneralizedLinearRegressionModel.load(path)
+    scored = model.transform(current.withColumn("features", vector(FEATURES.values())))
+    return scored.selectExpr("school_id", "grade_level", "learners", "outcome", "prediction AS risk")
 
 
 def evaluate(scored: DataFrame) -> float:

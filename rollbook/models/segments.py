@@ -38,8 +38,10 @@ def school_profiles(silver: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
 
 def assign_segments(profiles: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Add the ``segment``, from 0, in which k-means over the unscaled features puts each school."""
-    points = materialize(profiles).withColumn("features", vector(FEATURES))
-    if points.isEmpty():
+    profiles = materialize(profiles)
+    # Spark's k-means fails unless at least two points differ.
+    if not profiles.selectExpr(" OR ".join(f"min({name}) < max({name})" for name in FEATURES)).first()[0]:
         return profiles.withColumn("segment", F.lit(0))
+    points = profiles.withColumn("features", vector(FEATURES))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.002, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

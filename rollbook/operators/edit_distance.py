@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from rollbook.operators.joins import lookup_join
 from rollbook.sources.scratch import materialize
 
+_HOPS_PER_PASS = 4
+
 
 def close_matches(texts: DataFrame, candidates: DataFrame, limit: int) -> DataFrame:
     """Join rows whose ``text`` and ``candidate`` are at most ``limit`` edits apart, adding the ``distance``.
@@ -54,31 +56,50 @@ def _one_edit_patterns(rows: DataFrame) -> DataFrame:
     )
 
 
+def _advance(frontier: DataFrame, waiting: DataFrame, hops: range) -> DataFrame:
+    """Take the given ``hops`` from ``frontier``, and return the ``waiting`` texts that they reach.
+
+    A hop passes labels from texts to their patterns and back. No window is large: a pattern is shared by
+    at most one text per code point, and a text has two patterns per code point.
+    """
+    same_pattern = "OVER (PARTITION BY place, rest)"
+    links = (
+        _one_edit_patterns(frontier.unionByName(waiting))
+        .withColumn("sharers", F.expr(f"count(*) {same_pattern}"))
+        .where("sharers > 1")
+    )
+    for hop in hops:
+        offered = f"flatten(collect_set(if(hops = {hop - 1}, labels, NULL)) {same_pattern})"
+        links = (
+            links.withColumn("offered", F.expr(offered))
+            .withColumn("found", F.expr("array_distinct(flatten(collect_set(offered) OVER (PARTITION BY text)))"))
+            .selectExpr(
+                *("text", "place", "rest"),
+                f"if(hops IS NULL AND size(found) > 0, {hop}, hops) AS hops",
+                "if(hops IS NULL, found, labels) AS labels",
+            )
+        )
+    return links.where(f"hops >= {hops.start}").selectExpr("text", "hops", "sort_array(labels) AS labels").distinct()
+
+
 def spread_labels(seeds: DataFrame, texts: DataFrame) -> DataFrame:
-    """Search outward from ``seeds`` (``text``, ``label``) through the distinct ``texts``, one edit at a time.
+    """Search outward from ``seeds`` (``text``, ``label``) through other, distinct ``texts``, one edit at a time.
 
     Adds to ``texts`` the fewest ``hops`` from any seed and the ``labels`` of the seeds that near; both are null
     where no chain arrives. Labels travel through shared patterns, so pairs of texts are never listed.
     """
     longest_seed = seeds.selectExpr("coalesce(max(length(text)), 0)").first()[0]
+    frontier = seeds.groupBy("text").agg(F.expr("0 AS hops"), F.expr("collect_set(label) AS labels"))
     state = materialize(texts.selectExpr("*", "int(NULL) AS hops", "CAST(NULL AS ARRAY<STRING>) AS labels"))
-    frontier = seeds
-    for hops in count(1):
-        offered = _one_edit_patterns(frontier).groupBy("place", "rest").agg(F.expr("collect_set(label) AS offered"))
+    for first_hop in count(1, _HOPS_PER_PASS):
+        hops = range(first_hop, first_hop + _HOPS_PER_PASS)
         # An edit adds at most one code point, so longer texts are out of reach until a later pass.
-        waiting = state.where(f"hops IS NULL AND length(text) <= {longest_seed + hops}").select("text")
-        # The hints forbid a broadcast: Spark's size estimates overlook how many patterns a text has.
-        reached = (
-            _one_edit_patterns(waiting)
-            .join(offered.hint("merge"), ["place", "rest"])
-            .groupBy("text")
-            .agg(F.expr("array_distinct(flatten(collect_set(offered))) AS found"))
-        )
-        state = materialize(
-            state.join(reached.hint("merge"), "text", "left").selectExpr(
-                *texts.columns, f"if(found IS NULL, hops, {hops}) AS hops", "coalesce(labels, found) AS labels"
-            )
+        waiting = state.where(f"hops IS NULL AND length(text) <= {longest_seed + hops[-1]}").select(*frontier.columns)
+        reached = _advance(frontier, waiting, hops).toDF("text", "new_hops", "new_labels")
+        updated = state.join(reached, "text", "left").selectExpr(
+            *texts.columns, "coalesce(hops, new_hops) AS hops", "coalesce(labels, new_labels) AS labels"
         )
-        frontier = state.where(f"hops = {hops}").selectExpr("text", "explode(labels) AS label")
+        state = materialize(updated)
+        frontier = state.where(f"hops = {hops[-1]}").select(*frontier.columns)
         if frontier.isEmpty():
             return state

@@ -20,9 +20,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     The table is broadcast only if it is known to be small; one whose size is in doubt is stored to
     measure it. With a large table, the common keys of ``rows`` are spread over many tasks.
     """
-    if not _is_small(table):
-        table = materialize(table)
-    if _is_small(table):
+    if _is_small(table) or _is_small(table := materialize(table)):
         return rows.join(F.broadcast(table), list(keys), how)
     if rows.isStreaming:
         return rows.join(table, list(keys), how)

@@ -1,6 +1,7 @@
 """Gapless ids in a given order, without sorting the table in one task."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,44 +9,38 @@ from pyspark.sql import functions as F
 from rollbook.operators.running import Fold, running
 from rollbook.sources.scratch import materialize
 
-# Rows are numbered in buckets of 2^14 consecutive key values. Keys are unique, so no bucket is larger.
+# Rows are numbered in buckets of 2^14 consecutive key values.
 BUCKET_BITS = 14
 
 
-def with_offsets(rows: DataFrame, order: Sequence[str], weights: Mapping[str, str]) -> DataFrame:
-    """Add, per named SQL expression in ``weights``, its sum over all rows that sort before this one."""
-    summed = running(materialize(rows), [], order, {name: Fold("sum", weight) for name, weight in weights.items()})
-    return summed.fillna(0, list(weights))
+class Numbered(NamedTuple):
+    """Rows with their numbers, and the number from which the next rows would count on."""
+
+    rows: DataFrame
+    last_number: int
 
 
-def number_in_order(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Number ``rows`` on from ``after`` in the ascending order of any columns that together are unique."""
-    return with_offsets(rows, order, {name: "1"}).withColumn(name, F.expr(f"{name} + {after + 1}"))
+def with_offsets(rows: DataFrame, order: Sequence[str], weights: Mapping[str, str]) -> DataFrame:
+    """Add, per named SQL expression in ``weights``, its sum over all rows that sort before this one."""
+    folds = {name: Fold("sum", weight) for name, weight in weights.items()}
+    return running(materialize(rows), [], order, folds).fillna(0, list(weights))
 
 
-def number_by_key(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """Number ``rows`` from 1 by a unique integer ``key``, with one shuffle and no intermediate copy."""
-    weights = {name: "1"}
-    return count_across_buckets(count_within_buckets(rows, key, weights), weights)
+def number_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number ``rows`` from 1 in the ascending order of any columns that together are unique."""
+    return with_offsets(rows, order, {name: "1"}).withColumn(name, F.expr(f"{name} + 1"))
 
 
-def count_within_buckets(rows: DataFrame, key: str, weights: Mapping[str, str]) -> DataFrame:
-    """The first half of numbering by ``key``: sum each weight up to the current row of its bucket.
+def number_by_key(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> Numbered:
+    """Put a number in front that counts on from ``after``. Cheaper than `number_in_order`: one shuffle, no copy.
 
-    Callers that number a costly input, or use the result several times, cache it between the halves.
+    The first column of ``order`` must be an integer that only a few rows share, which bounds the size of
+    a bucket. ``rows`` is read twice, first to size the buckets.
     """
-    so_far = f"PARTITION BY _bucket ORDER BY {key} ROWS UNBOUNDED PRECEDING"
-    return rows.withColumn("_bucket", F.shiftright(key, BUCKET_BITS)).withColumns(
-        {name: F.expr(f"sum({weight}) OVER ({so_far})") for name, weight in weights.items()}
-    )
-
-
-def count_across_buckets(counted: DataFrame, weights: Mapping[str, str]) -> DataFrame:
-    """The second half: extend the sums of `count_within_buckets` over all lower buckets."""
-    sizes = counted.groupBy("_bucket").agg(*(F.expr(f"sum({weight}) AS {name}") for name, weight in weights.items()))
-    starts = with_offsets(sizes, ["_bucket"], {f"_before_{name}": name for name in weights}).drop(*weights)
-    return (
-        counted.join(starts, "_bucket")
-        .withColumns({name: F.expr(f"_before_{name} + {name}") for name in weights})
-        .drop(*starts.columns)
-    )
+    bucketed = rows.withColumn("_bucket", F.shiftright(order[0], BUCKET_BITS))
+    sizes = materialize(bucketed.groupBy("_bucket").agg(F.expr("count(*) AS _size")))
+    bucket_count, row_count = sizes.selectExpr("count(*)", "coalesce(sum(_size), 0)").first()
+    starts = running(sizes, [], ["_bucket"], {"_before": Fold("sum", "_size")}, largest_group=bucket_count)
+    place = f"row_number() OVER (PARTITION BY _bucket ORDER BY {', '.join(order)})"
+    number = f"{after} + coalesce(_before, 0) + {place} AS {name}"
+    return Numbered(bucketed.join(starts, "_bucket").selectExpr(number, *rows.columns), after + row_count)

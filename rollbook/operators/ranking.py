@@ -10,24 +10,25 @@ from pyspark.sql import functions as F
 Order = Mapping[str, Literal["asc", "desc"]]
 
 
-def _sort_keys(order: Order, reverse: bool = False) -> list[Column]:
+def sort_keys(order: Order, reverse: bool = False) -> list[Column]:
+    """``order``, or its exact ``reverse``, as arguments for ``orderBy``."""
     return [F.desc(column) if (way == "desc") != reverse else F.asc(column) for column, way in order.items()]
 
 
 def with_position(rows: DataFrame, order: Order, keys: Sequence[str] = ()) -> DataFrame:
     """Put the ``position`` from 1 in front. Each group is sorted in one task, so this is for report lines."""
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*_sort_keys(order)))
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*sort_keys(order)))
     return rows.select(position.alias("position"), "*")
 
 
 def first_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows, with their ``position``."""
-    return with_position(rows.orderBy(*_sort_keys(order)).limit(count), order)
+    return with_position(rows.orderBy(*sort_keys(order)).limit(count), order)
 
 
 def last_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The last ``count`` rows, still in ``order``, with their ``position`` among themselves."""
-    return with_position(rows.orderBy(*_sort_keys(order, reverse=True)).limit(count), order)
+    return with_position(rows.orderBy(*sort_keys(order, reverse=True)).limit(count), order)
 
 
 def both_ends(rows: DataFrame, order: Order, count: int, sides: tuple[str, str]) -> DataFrame:

@@ -12,7 +12,7 @@ from rollbook.operators.joins import lookup_join
 from rollbook.operators.numbering import with_offsets
 from rollbook.schemas import BRONZE_ROWS, CONTENT, COUNTS, INGESTION_ENTRIES, YEARS
 from rollbook.sources.landing import Landing
-from rollbook.sources.scratch import cached, materialize
+from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.sources.warehouse import Change, Snapshot
 
 BRONZE = "bronze_enrollment_raw"
@@ -70,17 +70,17 @@ def store_rows(
     change: Change, landing: Landing, files: DataFrame | None = None, ingested_at: datetime | None = None
 ) -> DataFrame:
     """The first half of a load: append the records to Bronze. Returns the log entries that must follow."""
-    records = typed(landing.rows(files)).withColumn("school_id", whole_number("school_id"))
-    with cached(records) as rows:
-        entries = log_entries(change, landing.names if files is None else files, rows, ingested_at)
-        starts = entries.select("source_file", "ingested_at", "rows_before")
-        numbered = lookup_join(rows, starts, ["source_file"], "inner").selectExpr(
-            "rows_before + row_no AS bronze_id", "source_file", "row_no", "ingested_at", "row_hash", *CONTENT
-        )
-        change.append(BRONZE, numbered)
+    rows = materialize(typed(landing.rows(files)).withColumn("school_id", whole_number("school_id")))
+    entries = log_entries(change, landing.names if files is None else files, rows, ingested_at)
+    starts = entries.select("source_file", "ingested_at", "rows_before")
+    numbered = lookup_join(rows, starts, ["source_file"], "inner").selectExpr(
+        "rows_before + row_no AS bronze_id", "source_file", "row_no", "ingested_at", "row_hash", *CONTENT
+    )
+    change.append(BRONZE, numbered)
     return entries
 
 
+@scratch_scope()
 def load(change: Change, landing: Landing, ingested_at: datetime | None = None) -> LoadReport:
     """Append every file of ``landing``, also those loaded before; Silver drops the copies."""
     rows_before = change.read(BRONZE).count() if BRONZE in change else 0
@@ -99,6 +99,7 @@ def unlogged(stored: Snapshot, files: DataFrame) -> DataFrame:
     return materialize(files)
 
 
+@scratch_scope()
 def load_new_files(change: Change, landing: Landing, candidates: DataFrame | None = None) -> int:
     """Append only the files that are not logged yet, and return their number.
 

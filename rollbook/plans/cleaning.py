@@ -46,6 +46,9 @@ class Fix(NamedTuple):
     after: str
 
 
+MISSING_YEAR = Rejection("MISSING_YEAR", "NOT has_years", "coalesce(sy, 'None')")
+NULL_SY_IMPUTED = Fix("NULL_SY_IMPUTED", "IMPUTED", "null_sy_imputed", "has_years AND sy IS NULL", "sy", "sy_clean")
+
 COUNT_REJECTIONS = (
     Rejection("NULL_ENROLLMENT", "missing_counts > 1 OR (sum_overflows AND NOT has_negative)"),
     Rejection("NEGATIVE_ENROLLMENT", "has_negative", "string(filled_total)"),
@@ -53,7 +56,7 @@ COUNT_REJECTIONS = (
 
 # In the order in which they are checked; the first that applies is the row's verdict.
 REJECTIONS = (
-    Rejection("MISSING_YEAR", "NOT has_years", "coalesce(sy, 'None')"),
+    MISSING_YEAR,
     Rejection("NULL_REGION", "region_text IS NULL OR region_text = ''"),
     Rejection(UNKNOWN_REGION, "region_clean IS NULL", "region_text"),
     Rejection("UNKNOWN_SCHOOL_TYPE", "school_type_clean IS NULL", "type_text"),
@@ -63,7 +66,7 @@ REJECTIONS = (
 
 # A fix applies once the checks before it have passed, even if a later check rejects the row.
 FIXES = (
-    Fix("NULL_SY_IMPUTED", "IMPUTED", "null_sy_imputed", "has_years AND sy IS NULL", "sy", "sy_clean"),
+    NULL_SY_IMPUTED,
     Fix(
         "REGION_STANDARDIZED",
         "FIXED",
@@ -90,12 +93,8 @@ FIXES = (
     ),
 )
 
-# SQL over verdicts: whether the row is accepted, and how many entries it adds to the quality log.
+# The SQL condition for a verdict that accepts its row.
 ACCEPTED = "issue_type IS NULL"
-LOG_ENTRIES = f"if({ACCEPTED}, {' + '.join(f'int({fix.counter})' for fix in FIXES)}, 1)"
-
-# The columns of a verdict from which its log entries are made.
-LOGGED_COLUMNS = ("issue_type", "original_value", *(name for fix in FIXES for name in (fix.counter, fix.before, fix.after)))
 
 
 def with_row_hash(rows: DataFrame) -> DataFrame:
@@ -116,7 +115,21 @@ def read_integer(rows: DataFrame, column: str, data_type: str = "bigint") -> Col
     """A year or count of ``rows``, held as text or as a number, truncated toward zero; null if unreadable."""
     if dict(rows.dtypes)[column] == "string":
         return whole_number(column, data_type)
-    return F.expr(f"try_cast({column} AS {data_type})")
+    # The cast alone would take the double 2^63 for the largest bigint.
+    return F.expr(f"try_cast(nullif({column}, {2**63}D) AS {data_type})")
+
+
+def _read_years(rows: DataFrame) -> dict[str, Column]:
+    return {"start_year": read_integer(rows, "ay_start", "int"), "end_year": read_integer(rows, "ay_end", "int")}
+
+
+def _label_years(rows: DataFrame) -> DataFrame:
+    """Make a missing label from the two years. Years are never derived from the label, nor checked against it."""
+    return rows.selectExpr(
+        "*",
+        "start_year IS NOT NULL AND end_year IS NOT NULL AS has_years",
+        "coalesce(sy, concat(start_year, '-', end_year)) AS sy_clean",
+    )
 
 
 def _read_counts(rows: DataFrame) -> dict[str, Column]:
@@ -141,15 +154,26 @@ def _reconcile_counts(rows: DataFrame, tolerance: int) -> DataFrame:
     )
 
 
-def _first_failure(rules: tuple[Rejection, ...]) -> str:
+def _first_applying(*rules: Rejection | Fix) -> str:
     return "CASE " + " ".join(f"WHEN {rule.applies} THEN '{rule.issue_type}'" for rule in rules) + " END"
 
 
+def repair_years(rows: DataFrame) -> DataFrame:
+    """Apply the rules for the school year alone. The outcome is MISSING_YEAR, NULL_SY_IMPUTED or OK."""
+    return _label_years(rows.withColumns(_read_years(rows))).selectExpr(
+        "bronze_id",
+        "sy_clean AS sy",
+        "start_year AS ay_start",
+        "end_year AS ay_end",
+        f"coalesce({_first_applying(MISSING_YEAR, NULL_SY_IMPUTED)}, 'OK') AS outcome",
+    )
+
+
 def repair_counts(rows: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
     """Apply the rules for the three counts alone. Counts that cannot be repaired come back as null."""
     counts = _reconcile_counts(rows.withColumns(_read_counts(rows)), tolerance)
     repair = "CASE WHEN missing_counts = 1 THEN 'FILLED' WHEN total <> filled_total THEN 'TOTAL_MISMATCH' END"
-    return counts.withColumn("issue_type", F.expr(_first_failure(COUNT_REJECTIONS))).selectExpr(
+    return counts.withColumn("issue_type", F.expr(_first_applying(*COUNT_REJECTIONS))).selectExpr(
         "bronze_id",
         *(f"if({ACCEPTED}, {part}, NULL) AS {part}_enrollment" for part in ("male", "female", "total")),
         f"coalesce(issue_type, {repair}, 'OK') AS outcome",
@@ -164,26 +188,15 @@ def resolve_regions(rows: DataFrame, aliases: DataFrame, spelling: str) -> DataF
 
 def judge(rows: DataFrame, aliases: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
     """Add the verdict to each row. ``issue_type`` is null for an accepted one; the cells stay as received."""
-    read = rows.withColumns(
-        {
-            "start_year": read_integer(rows, "ay_start", "int"),
-            "end_year": read_integer(rows, "ay_end", "int"),
-            "region_text": strip("region"),
-            "type_text": strip("school_type"),
-            "grade_text": strip("grade_level"),
-            **_read_counts(rows),
-        }
-    )
-    repaired = _reconcile_counts(resolve_regions(read, aliases, "region_text"), tolerance).withColumns(
-        {
-            "has_years": F.expr("start_year IS NOT NULL AND end_year IS NOT NULL"),
-            "sy_clean": F.expr("coalesce(sy, concat(start_year, '-', end_year))"),
-            "school_type_clean": look_up("type_text", SCHOOL_TYPE_SPELLINGS),
-        }
+    texts = {"region_text": strip("region"), "type_text": strip("school_type"), "grade_text": strip("grade_level")}
+    read = rows.withColumns(_read_years(rows) | texts | _read_counts(rows))
+    resolved = resolve_regions(read, aliases, "region_text").withColumn(
+        "school_type_clean", look_up("type_text", SCHOOL_TYPE_SPELLINGS)
     )
+    repaired = _reconcile_counts(_label_years(resolved), tolerance)
     # Filters do not pass a generator. Without it, a filter on the verdict would be pushed below the
     # projections above and parse every cell again for each rule that mentions it.
-    judged = repaired.selectExpr("*", f"explode(array({_first_failure(REJECTIONS)})) AS issue_type")
+    judged = repaired.selectExpr("*", f"explode(array({_first_applying(*REJECTIONS)})) AS issue_type")
     offending = " ".join(f"WHEN '{rule.issue_type}' THEN {rule.offending}" for rule in REJECTIONS)
     return judged.selectExpr(
         "* EXCEPT (has_years, has_negative, missing_counts, sum_overflows)",
@@ -220,24 +233,19 @@ def rejected_rows(judged: DataFrame, *keep: str) -> DataFrame:
     return judged.where(f"NOT {ACCEPTED}").select(*keep, *CONTENT, "issue_type", "original_value")
 
 
-def log_entries(judged: DataFrame, *keep: str) -> DataFrame:
-    """One entry per fix of an accepted row, and one per rejected row.
-
-    ``entries_after`` is the number of the row's entries that follow this one.
-    """
-
-    def entry(issue_type: str, before: str, after: str, action: str) -> str:
-        values = f"{issue_type} AS issue_type, {before} AS original_value, {after} AS resolved_value"
-        return f"struct({values}, '{action}' AS action)"
-
-    candidates = [f"if({ACCEPTED}, NULL, {entry('issue_type', 'original_value', 'string(NULL)', REJECTED)})"]
-    for fix in FIXES:
-        logged = entry(f"'{fix.issue_type}'", f"string({fix.before})", f"string({fix.after})", fix.action)
-        candidates.append(f"if({ACCEPTED} AND {fix.counter}, {logged}, NULL)")
-    exploded = judged.selectExpr(
-        *keep, f"{LOG_ENTRIES} AS entries", f"posexplode(array_compact(array({', '.join(candidates)}))) AS (place, entry)"
+def log_entries(judged: DataFrame) -> DataFrame:
+    """One entry per rejected row and one per fix of an accepted row; ``step`` orders the entries of a row."""
+    entries = [f"if({ACCEPTED}, NULL, struct(0, issue_type, original_value, string(NULL), '{REJECTED}'))"]
+    for step, fix in enumerate(FIXES, start=1):
+        entry = f"struct({step}, '{fix.issue_type}', string({fix.before}), string({fix.after}), '{fix.action}')"
+        entries.append(f"if({ACCEPTED} AND {fix.counter}, {entry}, NULL)")
+    fields = "step: INT, issue_type: STRING, original_value: STRING, resolved_value: STRING, action: STRING"
+    candidates = ", ".join(f"CAST({entry} AS STRUCT<{fields}>)" for entry in entries)
+    return (
+        judged.selectExpr("bronze_id", f"explode(array({candidates})) AS entry")
+        .where("entry IS NOT NULL")
+        .select("bronze_id", "entry.*")
     )
-    return exploded.selectExpr(*keep, "entries - place - 1 AS entries_after", "entry.*")
 
 
 def quality_stats(judged: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.numbers import whole_number
+from rollbook.plans.cleaning import read_integer
 from rollbook.plans.facts import Star
 from rollbook.schemas import CELLS, CONTENT, COUNTS
 from rollbook.session import run_together
@@ -34,10 +34,10 @@ def export_csv(change: Change, rows: DataFrame) -> None:
     large year is written by as many tasks as read it. The rows and learners of each year are stored
     as a table of their own, for the receiver to check the files against.
     """
-    year_folder = F.coalesce(whole_number("ay_start", "int").cast("string"), F.lit("unknown"))
+    year_folder = F.coalesce(read_integer(rows, "ay_start", "int").cast("string"), F.lit("unknown"))
     exported = rows.select(*CONTENT, year_folder.alias("year_folder"))
     totals = (
-        exported.withColumn("total", whole_number("total_enrollment"))
+        exported.withColumn("total", read_integer(rows, "total_enrollment"))
         .groupBy("year_folder")
         .agg(F.expr("count(*) AS row_count"), F.expr("try_sum(total) AS learners"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions import education
+from rollbook.operators import limits
 from rollbook.operators.joins import lookup_join
 from rollbook.schemas import COUNTS, YEARS
 from rollbook.sources.scratch import materialize
@@ -105,7 +106,9 @@ class Cube:
     """``facts`` summed once by all attributes. Its size depends on the dimensions, not on the facts."""
 
     def __init__(self, facts: Facts):
-        self._cells = materialize(facts.totals(*(name for names in ATTRIBUTES.values() for name in names)))
+        cells = materialize(facts.totals(*(name for names in ATTRIBUTES.values() for name in names)))
+        # Usually there are a few thousand cells, and as a single partition they need no further shuffle.
+        self._cells = cells.coalesce(1) if cells.count() <= limits.ONE_TASK_ROWS else cells
 
     def totals(self, *attributes: str) -> DataFrame:
         return _summed(self._cells, attributes)

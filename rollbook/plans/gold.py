@@ -15,6 +15,7 @@ from rollbook.operators.numbering import number_by_key, number_in_order
 from rollbook.plans.facts import Star, with_island_group
 from rollbook.schemas import COUNTS, YEARS
 from rollbook.session import run_together
+from rollbook.sources.scratch import scratch_scope
 from rollbook.sources.tables import literal_table
 from rollbook.sources.warehouse import Change, Snapshot
 
@@ -79,7 +80,7 @@ def fact_enrollment(silver: DataFrame, regions: DataFrame, years: DataFrame) ->
         }
     )
     parity = F.when(F.expr("male_enrollment > 0"), ratio_ties_to_even("female_enrollment", "male_enrollment"))
-    return number_by_key(keyed, "silver_id", "fact_id").select(
+    return number_by_key(keyed, ["silver_id"], "fact_id").rows.select(
         "fact_id", *DIMENSIONS, *COUNTS, parity.alias("gender_parity_index")
     )
 
@@ -104,6 +105,7 @@ def keyed_facts(stored: Snapshot, silver: DataFrame) -> DataFrame:
     return fact_enrollment(silver, stored.read(DIM_REGION), stored.read(DIM_ACADEMIC_YEAR))
 
 
+@scratch_scope()
 def rebuild(change: Change, silver: DataFrame, islands: DataFrame) -> int:
     """Replace all five tables and return the number of facts."""
     store_dimensions(change, silver, islands)

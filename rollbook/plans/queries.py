@@ -147,6 +147,11 @@ def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.selectExpr("* EXCEPT (copies)", "copies - 1 AS copies_dropped")
 
 
+def impute_school_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label and years of every landed row, a missing label made from the years."""
+    return cleaning.repair_years(InputTables(spark, data_dir).raw)
+
+
 def repair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three counts of every landed row after filling, refusing negatives and reconciling the total."""
     return cleaning.repair_counts(InputTables(spark, data_dir).raw)
@@ -164,7 +169,7 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that cleaning rejects, each with the first rule it fails and the offending value."""
     tables = InputTables(spark, data_dir)
     with Warehouse.temporary(spark).change() as change:
-        change.replace(silver.QUARANTINE, silver.quarantine(cleaning.verdicts(tables.raw, tables.aliases)))
+        change.replace(silver.QUARANTINE, silver.quarantine(cleaning.verdicts(tables.raw, tables.aliases), tables.raw))
     return change.read(silver.QUARANTINE).select("bronze_id", "source_file", "issue_type", "original_value")
 
 

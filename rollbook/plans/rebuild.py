@@ -59,8 +59,11 @@ def refresh(warehouse: Warehouse, run_id: str, bronze_rows: DataFrame, aliases:
 def rebuild(
     warehouse: Warehouse, folder: str, aliases: DataFrame, islands: DataFrame, run_id: str | None = None
 ) -> dict[str, DataFrame]:
-    """Rebuild all layers from the CSV exports in ``folder`` and return the sections of the report."""
+    """Rebuild all layers from the CSV exports in ``folder``, store the report's lines and return its sections."""
     run_id = run_id or uuid4().hex
     bronze_stage(warehouse, run_id, folder)
     refresh(warehouse, run_id, warehouse.read(bronze.BRONZE), aliases, islands)
-    return report.sections(warehouse.snapshot())
+    sections = report.sections(warehouse.snapshot())
+    lines = report.as_lines(sections)
+    _run_stage(warehouse, "report", run_id, lambda change: change.replace(report.REPORT_LINES, lines))
+    return sections

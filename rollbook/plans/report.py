@@ -15,6 +15,20 @@ from rollbook.plans.silver import QUALITY_LOG, QUARANTINE, SILVER
 from rollbook.sources.warehouse import Snapshot
 from rollbook.vocabulary import REPORT_YEAR
 
+REPORT_LINES = "report_lines"
+
+TITLES = {
+    "layer_summary": "Load summary",
+    "kpi_national_trend": "National enrollment by school year",
+    "kpi_regional_extremes": "Largest and smallest regions",
+    "kpi_jhs_parity": "Gender parity in junior high school (GPI is female / male)",
+    "kpi_jhs_average_gpi": "Mean junior high GPI",
+    "kpi_survival_extremes": "Lowest and highest junior high survival (Grade 10 as a percentage of Grade 7)",
+    "kpi_survival_summary": "Mean regional survival, and the gap between best and worst",
+    "kpi_covid_drops": "Steepest drops in the first pandemic year",
+    "kpi_level_share": "Learners by education level",
+}
+
 # Sections that give a report line per row: the columns with the line's item and value.
 # All other sections are a single row and give a line per column.
 _LINE_COLUMNS = {
@@ -50,11 +64,12 @@ def layer_summary(stored: Snapshot, bronze: DataFrame) -> DataFrame:
 
 def expected_layer_summary(judged: DataFrame) -> DataFrame:
     """The `layer_summary` that storing these verdicts and building Gold would give, in one pass."""
+    fixes = " + ".join(f"count_if({cleaning.ACCEPTED} AND {fix.counter})" for fix in cleaning.FIXES)
     counts = judged.withColumn("is_known_grade", is_known_grade("grade_text")).selectExpr(
         "coalesce(sum(copies), 0) AS bronze_rows",
         f"count_if({cleaning.ACCEPTED}) AS silver_rows",
         f"count_if({cleaning.ACCEPTED} AND is_known_grade) AS fact_rows",
-        f"coalesce(sum({cleaning.LOG_ENTRIES}) FILTER (WHERE {cleaning.ACCEPTED}), 0) AS fix_entries",
+        f"{fixes} AS fix_entries",
         "count(issue_type) AS rejected_rows",
     )
     return _with_pass_rate(counts)

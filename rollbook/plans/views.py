@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.education import parity_status
 from rollbook.functions.numbers import rounded_percent, rounded_ratio
+from rollbook.operators.ranking import sort_keys
 from rollbook.plans.facts import Facts
 from rollbook.vocabulary import GRADES, PARITY_BAND, PRE_PANDEMIC_YEAR
 
@@ -37,16 +38,14 @@ def national_enrollment_trend(facts: Facts) -> DataFrame:
             "female_enrollment AS total_female",
         )
         .withColumn("national_gpi", rounded_ratio("total_female", "total_male"))
-        .orderBy("ay_start", "sy")
     )
 
 
 def regional_enrollment(facts: Facts) -> DataFrame:
-    """Learners and GPI for each school year and region, largest region first."""
+    """Learners and GPI for each school year and region."""
     return (
         _per_label(facts, "region_name", "island_group")
         .withColumn("regional_gpi", rounded_ratio("female_learners", "male_learners"))
-        .orderBy("first_year", F.desc("total_learners"), "region_name")
         .drop("first_year")
     )
 
@@ -56,7 +55,6 @@ def gender_parity(facts: Facts, band: tuple[float, float] = PARITY_BAND) -> Data
     grade = ("grade_name", "education_level", "grade_order")
     return (
         _per_label(facts, *grade)
-        .orderBy("first_year", "grade_order")
         .select(*grade, "sy", "male_learners", "female_learners")
         .withColumns(
             {
@@ -73,7 +71,6 @@ def education_level_summary(facts: Facts) -> DataFrame:
         _per_label(facts, "education_level")
         .withColumn("year_learners", F.sum("total_learners").over(Window.partitionBy("sy")))
         .withColumn("pct_of_year", rounded_percent("total_learners", "year_learners"))
-        .orderBy("first_year", "education_level")
         .drop("first_year", "year_learners")
     )
 
@@ -101,11 +98,7 @@ def dropout_proxy(facts: Facts, entry_grade: int = 7, exit_grade: int = 10) -> D
     No cohort is followed, so the rate can exceed 100.
     """
     rate = rounded_percent(f"grade{exit_grade}_enrollment", f"grade{entry_grade}_enrollment")
-    return (
-        grade_pairs(facts, entry_grade, exit_grade)
-        .withColumn("jhs_survival_rate_pct", rate)
-        .orderBy("ay_start", "jhs_survival_rate_pct", "region_name")
-    )
+    return grade_pairs(facts, entry_grade, exit_grade).withColumn("jhs_survival_rate_pct", rate)
 
 
 def covid_impact(facts: Facts, before: int = PRE_PANDEMIC_YEAR, after: int = PRE_PANDEMIC_YEAR + 1) -> DataFrame:
@@ -120,21 +113,21 @@ def covid_impact(facts: Facts, before: int = PRE_PANDEMIC_YEAR, after: int = PRE
             )
         )
         .withColumn("pct_change", rounded_percent(f"enroll_{after} - enroll_{before}", f"enroll_{before}"))
-        .orderBy("pct_change", "region_name")
     )
 
 
+# Each view's name in SQL, with its definition and the order in which SQL shows its rows.
 VIEWS = {
-    "vw_national_enrollment_trend": national_enrollment_trend,
-    "vw_regional_enrollment": regional_enrollment,
-    "vw_gender_parity": gender_parity,
-    "vw_education_level_summary": education_level_summary,
-    "vw_dropout_proxy": dropout_proxy,
-    "vw_covid_impact": covid_impact,
+    "vw_national_enrollment_trend": (national_enrollment_trend, {"ay_start": "asc", "sy": "asc"}),
+    "vw_regional_enrollment": (regional_enrollment, {"first_year": "asc", "total_learners": "desc"}),
+    "vw_gender_parity": (gender_parity, {"first_year": "asc", "grade_order": "asc"}),
+    "vw_education_level_summary": (education_level_summary, {"first_year": "asc", "education_level": "asc"}),
+    "vw_dropout_proxy": (dropout_proxy, {"ay_start": "asc", "jhs_survival_rate_pct": "asc"}),
+    "vw_covid_impact": (covid_impact, {"pct_change": "asc", "region_name": "asc"}),
 }
 
 
 def register(facts: Facts) -> None:
     """Make the six views available to the session's SQL, replacing earlier ones."""
-    for name, view in VIEWS.items():
-        view(facts).createOrReplaceTempView(name)
+    for name, (view, order) in VIEWS.items():
+        view(facts).orderBy(*sort_keys(order)).createOrReplaceTempView(name)

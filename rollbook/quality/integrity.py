@@ -1,4 +1,4 @@
-"""Audits of Silver: problems that no single row shows."""
+"""Audits of the stored tables: problems that no single row shows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +7,10 @@ from rollbook.functions import education
 from rollbook.operators.constraints import Constraints, count_violations
 from rollbook.operators.copies import keep_latest
 from rollbook.operators.temporal import as_of_join
-from rollbook.schemas import CELLS, COUNTS, ENTRY_ORDER, RETURN_KEY, RETURN_ORDER
+from rollbook.plans import gold
+from rollbook.plans.silver import QUALITY_LOG, SILVER
+from rollbook.schemas import CELLS, COUNTS, ENTRY_ORDER, RETURN_KEY, RETURN_ORDER, YEARS
+from rollbook.sources.warehouse import Snapshot
 from rollbook.vocabulary import GRADES, SCHOOL_TYPES
 
 
@@ -26,6 +29,44 @@ def check_inputs(bronze: DataFrame, silver: DataFrame, register: DataFrame, isla
     )
 
 
+def check_layers(stored: Snapshot) -> DataFrame:
+    """Count the violations of the constraints of whichever Silver and Gold tables are stored."""
+
+    def keyed(table: str, key: str, optional: tuple[str, ...] = (), **references: DataFrame) -> Constraints:
+        rows = stored.read(table)
+        return Constraints(table, rows, [column for column in rows.columns if column not in optional], key, references)
+
+    tables = []
+    if SILVER in stored:
+        tables += [
+            keyed(SILVER, "silver_id", optional=("school_id",)),
+            keyed(QUALITY_LOG, "log_id", optional=("original_value", "resolved_value")),
+        ]
+    if gold.FACT in stored or not tables:
+        dimension_keys = {key: stored.read(table).select(key) for key, table in gold.DIMENSIONS.items()}
+        tables += [keyed(table, key) for key, table in gold.DIMENSIONS.items()]
+        tables += [keyed(gold.FACT, "fact_id", optional=("gender_parity_index",), **dimension_keys)]
+    return count_violations(*tables)
+
+
+def find_label_conflicts(silver: DataFrame) -> DataFrame:
+    """The labels of every pair of years that has an unusual label or does not span one school year.
+
+    Gold reports all rows of such a pair under its greatest label, ``reported_as``. A single stray row can
+    therefore rename a year and take it out of every KPI that selects by label.
+    """
+    same_years = "OVER (PARTITION BY ay_start, ay_end)"
+    is_usual = "sy = concat(ay_start, '-', ay_end) AND ay_end = ay_start + 1L"
+    return (
+        silver.groupBy(*YEARS, "sy")
+        .agg(F.expr("count(*) AS row_count"), F.expr("min(silver_id) AS first_silver_id"))
+        .selectExpr("*", f"{is_usual} AS is_usual", f"max(sy) {same_years} AS reported_as")
+        .withColumn("all_usual", F.expr(f"bool_and(is_usual) {same_years}"))
+        .where("NOT all_usual")
+        .drop("all_usual")
+    )
+
+
 def find_grain_conflicts(silver: DataFrame) -> DataFrame:
     """Schools with several rows for one year and grade. Gold sums them, overcounting all but the latest."""
     groups = keep_latest(

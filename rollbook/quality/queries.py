@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.quality import defects, feed, integrity, plausibility, spellings
+from rollbook.plans import gold
+from rollbook.quality import defects, feed, integrity, lineage, plausibility, spellings
 from rollbook.sources.csv_records import first_record
 from rollbook.sources.tables import InputTables
+from rollbook.sources.warehouse import Warehouse
 
 
 def validate_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +45,27 @@ def file_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.score_files(tables.raw, tables.aliases)
 
 
+def route_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every landed row ends up: dropped as a copy, in quarantine, in Silver only, or as a fact."""
+    tables = InputTables(spark, data_dir)
+    return lineage.route_rows(tables.raw, tables.aliases)
+
+
+def learner_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per school year, why the learners in the fact table differ from those that were reported."""
+    tables = InputTables(spark, data_dir)
+    return lineage.reconcile_learners(tables.raw, tables.aliases)
+
+
+def normalize_school_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every way a school type is written in the feed, with the official type it resolves to."""
+    return spellings.list_school_types(InputTables(spark, data_dir).raw)
+
+
 def standardize_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way a region is written in the feed, with the official region it resolves to."""
     tables = InputTables(spark, data_dir)
-    return spellings.list_spellings(tables.raw, tables.aliases)
+    return spellings.list_regions(tables.raw, tables.aliases)
 
 
 def suggest_region_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +92,19 @@ def constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.check_inputs(tables.raw, tables.history, tables.register, tables.islands)
 
 
+def star_constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build Gold, then verify the not-null, primary-key and foreign-key constraints of its five tables."""
+    tables = InputTables(spark, data_dir)
+    with Warehouse.temporary(spark).change() as change:
+        gold.rebuild(change, tables.history, tables.islands)
+    return integrity.check_layers(change)
+
+
+def year_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """School years with stray labels or mistyped years, and the label under which Gold reports each."""
+    return integrity.find_label_conflicts(InputTables(spark, data_dir).history)
+
+
 def grain_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schools with several Silver rows for one year and grade, and the overcount they cause in Gold."""
     return integrity.find_grain_conflicts(InputTables(spark, data_dir).history)

@@ -1,4 +1,4 @@
-"""How regions are written in the feed, and which spellings the lookup should learn.
+"""How regions and school types are written in the feed, and which spellings the lookup should learn.
 
 Each job first reduces the rows to their distinct spellings; all text matching happens on those.
 """
@@ -6,20 +6,38 @@ Each job first reduces the rows to their distinct spellings; all text matching h
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import strip
+from rollbook.functions.text import look_up, strip
 from rollbook.operators.edit_distance import close_matches, spread_labels
-from rollbook.plans.cleaning import resolve_regions
+from rollbook.plans.cleaning import SCHOOL_TYPE_SPELLINGS, resolve_regions
 from rollbook.sources.scratch import materialize
 
 
-def list_spellings(bronze: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Every stripped spelling with the region it resolves to, and the rows and files that use it."""
-    spellings = (
-        bronze.withColumn("spelling", F.coalesce(strip("region"), F.lit("")))
+def _spellings(bronze: DataFrame, column: str) -> DataFrame:
+    return (
+        bronze.withColumn("spelling", F.coalesce(strip(column), F.lit("")))
         .groupBy("spelling")
         .agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT source_file) AS file_count"))
     )
-    return resolve_regions(spellings, aliases, "spelling").selectExpr(
+
+
+def list_school_types(bronze: DataFrame) -> DataFrame:
+    """Every stripped school type with the official one it resolves to, and the rows and files that use it."""
+    resolved = _spellings(bronze, "school_type").withColumn("school_type_clean", look_up("spelling", SCHOOL_TYPE_SPELLINGS))
+    return resolved.selectExpr(
+        "spelling",
+        "school_type_clean",
+        """CASE WHEN school_type_clean IS NULL THEN 'UNKNOWN_SCHOOL_TYPE'
+                WHEN school_type_clean = spelling THEN 'UNCHANGED'
+                ELSE 'SCHOOL_TYPE_FIXED'
+           END AS status""",
+        "row_count",
+        "file_count",
+    )
+
+
+def list_regions(bronze: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Every stripped region with the official one it resolves to, and the rows and files that use it."""
+    return resolve_regions(_spellings(bronze, "region"), aliases, "spelling").selectExpr(
         "spelling",
         "region_clean",
         """CASE WHEN spelling = '' THEN 'NULL_REGION'

@@ -27,7 +27,8 @@ NULL_TOKENS = (
 # All repetition is possessive: matching takes linear time and no stack, however long a cell is.
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_CELL = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
+_QUOTED_START = rf'(?:"{_INSIDE_QUOTES}"?+)?+'
+_CELL = rf"{_QUOTED_START}(?:[^,\r\n]++|\r(?!\n|\z))*+"
 _BLANK = r"[ \t]*+\r?+"
 _RECORD = rf"\G(?:{_BYTE_ORDER_MARK})?+(?:{_BLANK}\n)*+(?!{_BLANK}\z)({_CELL}(?:,{_CELL})*+)\r?+(?:\n|\z)"
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_CELL},)*+"{_INSIDE_QUOTES}\z'
@@ -38,7 +39,7 @@ def _cells_sql(record: str) -> str:
     unquoted = f"""replace(regexp_extract(cell, {quoted}, 1), '""', '"') || regexp_extract(cell, {quoted}, 2)"""
     return f"""
         if(contains({record}, '"'),
-           transform(regexp_extract_all({record} || ',', {sql_literal(f"({_CELL}),")}),
+           transform(regexp_extract_all(',' || {record}, {sql_literal(f",({_QUOTED_START}[^,]*+)")}),
                      cell -> if(startswith(cell, '"'), {unquoted}, cell)),
            split({record}, ','))
     """

@@ -42,13 +42,6 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def make_temporary_folder(self, prefix: str) -> "Location":
-        """A new, uniquely named subfolder, which is removed again when the application exits."""
-        folder = self / f"{prefix}-{uuid4().hex}"
-        folder.make_folder()
-        self._system.deleteOnExit(folder._path)
-        return folder
-
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder. An existing ``target`` is never overwritten."""
         if target.exists():
@@ -72,6 +65,19 @@ class Location:
             stream.close()
 
 
+class TemporaryFolder(Location):
+    """A new, uniquely named folder under ``parent``. It is removed when the application exits, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/rollbook-{uuid4().hex}")
+        self.make_folder()
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
+
+
 def listed_files(scan: DataFrame) -> list[str]:
     """``scan.inputFiles()`` in one call to the JVM instead of one per file."""
     return scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join(" ", scan._jdf.inputFiles()).split()

@@ -82,6 +82,20 @@ class Landing:
         lines = lookup_join(self._large_file_lines(in_period), wanted, ["source_file"], "left_semi")
         return rows.unionByName(csv_records.rows_of_lines(lines, CONTENT))
 
+    def headers(self) -> DataFrame:
+        """Every ``source_file`` with its ``header`` record, or null. In a large file that must be a single line."""
+        small = self._scan.where(~self._is_large).select(
+            _source_file(), csv_records.first_record("CAST(content AS STRING)").alias("header")
+        )
+        large = (
+            self._large_file_lines(F.lit(True))
+            .withColumn("header", csv_records.first_record("line"))
+            .where("header IS NOT NULL")
+            .groupBy("source_file")
+            .agg(F.expr("min_by(header, struct(block, line_no)) AS header"))
+        )
+        return self.names.join(small.unionByName(large), "source_file", "left")
+
     def _large_file_lines(self, wanted: Column) -> DataFrame:
         scan = self.spark.read.text(self.folder, lineSep="\n", pathGlobFilter=f"*{CSV_SUFFIX}")
         return scan.where(wanted & self._is_large).select(

@@ -2,11 +2,14 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.sources.filesystem import Location
+from rollbook.sources.filesystem import TemporaryFolder
+
+_cleanups: ContextVar[ExitStack | None] = ContextVar("scratch_cleanups", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -20,27 +23,31 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``. What is written there lasts until the application exits."""
-    return f"{Location(spark, _shared_folder(spark)).make_temporary_folder('rollbook')}/{purpose}"
+    """An unused path under ``spark.checkpoint.dir``.
+
+    What is written there lasts until the enclosing `scratch_scope` ends, or else until the application exits.
+    """
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    if cleanups := _cleanups.get():
+        cleanups.callback(folder.remove)
+    return f"{folder}/{purpose}"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space that a block or a decorated job has used. No DataFrame made in it may be read later."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that back.
 
     This cuts the lineage, and it tells the optimizer the true size, so that a later join broadcasts
-    the table if and only if it is small.
+    the table only if it is small.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep deterministic ``rows`` on the executors for the actions in the block; lost parts are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook import schemas
 from rollbook.functions.text import sql_literal
@@ -24,6 +25,16 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence[str | int]], *col
     return spark.sql(f"VALUES {values} AS constants ({', '.join(columns)})")
 
 
+def read_lookup(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
+    """A lookup from a headered ``.csv`` file or from Parquet. A key with two values, or with none, is an error."""
+    rows = spark.read.csv(path, header=True, escape='"') if path.endswith(".csv") else spark.read.parquet(path)
+    lookup = rows.select(key, value).distinct()
+    keys = lookup.groupBy(key).agg(F.expr(f"count(*) = 1 AND count({value}) = 1 AS is_sound"))
+    if faulty := keys.where("NOT is_sound").first():
+        raise ValueError(f"{path} must give exactly one {value} for the {key} {faulty[key]!r}")
+    return lookup
+
+
 @dataclass(frozen=True)
 class InputTables:
     """A folder that holds each table as a Parquet file or folder named ``<table>.parquet``."""

@@ -9,7 +9,7 @@ One job writes to a warehouse at a time; readers need no coordination.
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
-from posixpath import basename
+from posixpath import basename, dirname
 from typing import Any
 from uuid import uuid4
 
@@ -52,13 +52,25 @@ class Snapshot:
 
     def read(self, table: str) -> DataFrame:
         schema = StructType.fromJson(self._entry(table)["schema"])
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*self.folders(table)).select(*schema.names)
+        reader = self.spark.read.schema(schema)
+        if folders := self.folders(table):
+            reader = reader.option("basePath", f"{self.root}/{table}")
+        return reader.parquet(*folders).selectExpr(*schema.names)
 
     def notes(self, subject: str) -> dict[str, Any]:
         """What jobs have recorded about ``subject``, such as a table's last id. Edits commit with a change."""
         return self._notes.setdefault(subject, {})
 
+    def retired_folders(self) -> list[str]:
+        """The folders of replaced or abandoned writes. They can be deleted once no job is running."""
+        in_use = {folder for table in self._tables.values() for folder in table["folders"]}
+        in_use |= {notes["folder"] for notes in self._notes.values() if "folder" in notes}
+        partly_used = {dirname(folder) for folder in in_use if not basename(folder).startswith("write=")}
+        root = Location(self.spark, self.root)
+        written = {f"{name}/{write}" for name in root.names("*") for write in (root / name).names("write=*")}
+        written |= {f"{write}/{partition}" for write in partly_used for partition in (root / write).names("*=*")}
+        return [f"{self.root}/{folder}" for folder in sorted(written - in_use - partly_used)]
+
 
 class Change(Snapshot):
     """Writes on top of a snapshot. The change reads its own writes; others see them after `commit`."""
@@ -115,6 +127,11 @@ class Change(Snapshot):
         touched = {basename(folder) for folder in written}
         self._record(table, rows, [folder for folder in stored if basename(folder) not in touched] + written)
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many small appends have built, as one folder of evenly sized files."""
+        if sum(basename(folder).startswith("write=") for folder in self.folders(table)) > 1:
+            self.replace(table, self.read(table).hint("rebalance"))
+
     def drop(self, *tables: str) -> None:
         """Forget the tables and their notes, so that the next append starts them afresh."""
         for table in tables:

@@ -1,12 +1,13 @@
 """Writing a stream to the warehouse exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook.session import changed_settings
+from rollbook.sources.scratch import scratch_scope
 from rollbook.sources.warehouse import Change, Warehouse
 
 # For state that grows with the data and must not live on the heap.
@@ -41,7 +42,7 @@ class Sink:
         """Call ``store`` for each batch. Its writes commit with the batch id, so a repeated batch is skipped."""
 
         def store_once(batch: DataFrame, batch_id: int) -> None:
-            with self.warehouse.change() as change:
+            with scratch_scope(), self.warehouse.change() as change:
                 progress = change.notes("streams")
                 if batch_id > progress.get(name, -1):
                     store(change, batch)
@@ -52,21 +53,6 @@ class Sink:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_once).trigger(**trigger)
-        with _session_settings(stream.sparkSession, settings or {}):
+        # A query takes a copy of the settings when it starts.
+        with changed_settings(stream.sparkSession, settings or {}):
             return writer.start(checkpointLocation=f"{self.warehouse.root}/_streams/{name}")
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need to hold only that long."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -1,12 +1,15 @@
+from contextlib import ExitStack
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook import regions
 from rollbook.operators import limits
-from rollbook.session import build_session
+from rollbook.session import build_session, changed_settings
+from rollbook.sources.tables import InputTables
 from rollbook.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests import awkward
+from tests.support import shared_data, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +25,16 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def awkward_tables(spark, tmp_path_factory) -> InputTables:
+    return InputTables(spark, write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables()))
+
+
+@pytest.fixture(params=["awkward", "shared"])
+def any_tables(request, spark, awkward_tables) -> InputTables:
+    return awkward_tables if request.param == "awkward" else InputTables(spark, shared_data("sf0.01"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
@@ -40,16 +53,8 @@ def islands(spark) -> DataFrame:
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""
-    before = {}
-
-    def change(values: dict) -> None:
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture
