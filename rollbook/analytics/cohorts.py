@@ -37,7 +37,9 @@ def survival(silver: DataFrame, entry_grade: int = 7, exit_grade: int = 10) -> D
     )
 
 
-def project(silver: DataFrame, base_year: int = REPORT_YEAR, horizon: int = 5, first_year: int = FIRST_YEAR) -> DataFrame:
+def project(
+    silver: DataFrame, base_year: int = REPORT_YEAR, horizon: int = 5, first_year: int = FIRST_YEAR
+) -> DataFrame:
     """Project each grade of ``base_year`` for ``horizon`` years by moving the school's cohorts up.
 
     A grade takes in the grade below at the rate at which it did so since ``first_year``, or in full if

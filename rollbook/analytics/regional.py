@@ -29,7 +29,7 @@ def roll_up(silver: DataFrame, islands: DataFrame) -> DataFrame:
     )
     places = (["island_group", "region_name"], ["island_group"], [])
     groupings = [["ay_start", *place, *level] for place in places for level in (["education_level"], [])]
-    scope = "CASE WHEN grouping(region_name) = 0 THEN 'region' WHEN grouping(island_group) = 0 THEN 'island' ELSE 'nation' END"
+    scope = "elt(1 + grouping(region_name) + grouping(island_group), 'region', 'island', 'nation')"
     return (
         with_island_group(per_school, islands)
         .groupingSets(groupings, *groupings[0])

@@ -1,6 +1,7 @@
 WITH RECURSIVE $returns,
 rates AS (
-    SELECT later.school_id, later.grade_order, sum(later.total_enrollment) / nullif(sum(earlier.total_enrollment), 0) AS rate
+    SELECT later.school_id, later.grade_order,
+           sum(later.total_enrollment) / nullif(sum(earlier.total_enrollment), 0) AS rate
     FROM returns AS later
     JOIN returns AS earlier ON earlier.school_id = later.school_id
      AND earlier.grade_order = later.grade_order - 1 AND earlier.ay_start = later.ay_start::BIGINT - 1

@@ -5,6 +5,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook import regions
 from rollbook.catalog import all_queries
@@ -97,7 +98,7 @@ class Commands:
                 silver.rebuild(change, change.read(bronze.BRONZE), self._aliases)
 
     def replay(self) -> None:
-        """Judge the rows quarantined for an unknown region again, with a lookup that has been extended."""
+        """Assess the rows quarantined for an unknown region again, with a lookup that has been extended."""
         with self._warehouse.change() as change:
             silver_runs.replay_unknown_regions(change, self._aliases)
 
@@ -162,7 +163,8 @@ _COMMAND_ARGUMENTS: dict[Callable, Sequence[str]] = {
 def _print(sections: Mapping[str, DataFrame]) -> None:
     for name, section in sections.items():
         print(report.TITLES[name])
-        section.show(ROWS_SHOWN, truncate=False)
+        rounded = {column: F.round(column, 4) for column, kind in section.dtypes if kind == "double"}
+        section.withColumns(rounded).show(ROWS_SHOWN, truncate=False)
 
 
 def _show_problems(problems: DataFrame) -> bool:

@@ -18,5 +18,5 @@ def summarize(change: Change, bronze: DataFrame) -> None:
 
 def screen(stored: Snapshot, rows: DataFrame) -> DataFrame:
     """Add ``maybe_seen``: true for every copy of a summarized row, and for about 0.4% of the other rows."""
-    summary = stored.read(SEEN_FILTER)
-    return bloom.probe_filter(with_row_hash(rows), "row_hash", summary, stored.notes(SEEN_FILTER)["words"], "maybe_seen")
+    summary, words = stored.read(SEEN_FILTER), stored.notes(SEEN_FILTER)["words"]
+    return bloom.probe_filter(with_row_hash(rows), "row_hash", summary, words, "maybe_seen")

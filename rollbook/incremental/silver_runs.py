@@ -4,36 +4,50 @@ from pyspark.sql import DataFrame, Row
 
 from rollbook.plans import cleaning, silver
 from rollbook.plans.bronze import BRONZE
-from rollbook.plans.silver import QUARANTINE, SILVER
+from rollbook.plans.silver import QUARANTINE, SEEN_ROWS, SILVER
+from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.sources.warehouse import Change, Snapshot
 
 
-def _judged(stored: Snapshot) -> DataFrame:
-    """The ``bronze_id`` and ``row_hash`` of every row that has been accepted or rejected."""
-    accepted, rejected = (stored.read(table).select("bronze_id", "row_hash") for table in (SILVER, QUARANTINE))
-    return accepted.union(rejected)
-
-
 def _next_run(stored: Snapshot) -> int:
     return stored.notes(SILVER).get("last_run", 0) + 1
 
 
-def append_new_rows(change: Change, landed: DataFrame, aliases: DataFrame, run_no: int) -> Row:
-    """Clean the ``landed`` rows of one run, except copies of rows that any earlier run accepted or rejected."""
-    fresh = cleaning.with_row_hash(cleaning.first_copies(landed))
-    if SILVER in change:
-        seen = _judged(change).selectExpr("row_hash", "true AS seen")
-        # An anti join would be pushed below the projection and hash every row a second time.
-        fresh = fresh.join(seen, "row_hash", "left").where("seen IS NULL").drop("seen")
-    return silver.store(change, cleaning.judge(fresh, aliases), landed, run_no)
+def _unseen(landed: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The first copies among ``landed`` whose ``row_hash`` is not among the ``earlier`` ones."""
+    seen = earlier.selectExpr("row_hash", "true AS seen")
+    hashed = cleaning.with_row_hash(cleaning.first_copies(landed))
+    # An anti join would be pushed below the projection and hash every row a second time.
+    return hashed.join(seen, "row_hash", "left").where("seen IS NULL").drop("seen")
 
 
+@scratch_scope()
 def catch_up(change: Change, aliases: DataFrame) -> Row:
-    """Clean the rows that stored Bronze has gained since Silver was last built or appended to."""
-    landed = change.read(BRONZE)
+    """Clean the rows that stored Bronze has gained since the last run, except copies of its older rows."""
+    last_id = 0
     if SILVER in change:
-        landed = landed.where(f"bronze_id > {_judged(change).selectExpr('coalesce(max(bronze_id), 0)').first()[0]}")
-    return append_new_rows(change, landed, aliases, _next_run(change))
+        assessed = change.read(SILVER).select("bronze_id").union(change.read(QUARANTINE).select("bronze_id"))
+        last_id = assessed.selectExpr("coalesce(max(bronze_id), 0)").first()[0]
+    landed = change.read(BRONZE).where(f"bronze_id > {last_id}")
+    earlier = change.read(BRONZE).where(f"bronze_id <= {last_id}").select("row_hash").distinct()
+    verdicts = silver.settle(cleaning.assess(_unseen(landed, earlier), aliases))
+    return silver.store(change, verdicts, landed, _next_run(change))
+
+
+def remember(change: Change, landed: DataFrame) -> None:
+    """Note the rows from which Silver was rebuilt, so that `append_new_rows` can carry on from there."""
+    change.replace(SEEN_ROWS, cleaning.with_row_hash(landed).select("row_hash").distinct())
+
+
+@scratch_scope()
+def append_new_rows(change: Change, landed: DataFrame, aliases: DataFrame, run_no: int) -> Row:
+    """Clean one run's rows from outside the warehouse, except copies of any that earlier runs have assessed."""
+    if SILVER in change and SEEN_ROWS not in change:
+        raise ValueError("Silver was rebuilt; first call remember() with the rows that it was built from")
+    change.create(SEEN_ROWS, "row_hash string")
+    verdicts = silver.settle(cleaning.assess(_unseen(landed, change.read(SEEN_ROWS)), aliases), "row_hash")
+    change.append(SEEN_ROWS, verdicts.select("row_hash"))
+    return silver.store(change, verdicts, landed, run_no)
 
 
 def with_official_names(aliases: DataFrame) -> DataFrame:
@@ -48,11 +62,12 @@ def replay_unknown_regions(change: Change, aliases: DataFrame) -> DataFrame:
     Recovered rows move to Silver. Rows that now fail a later rule stay in quarantine under that reason.
     The quality log gains entries for both and keeps the earlier rejections as history.
     """
-    was_unknown = f"issue_type <=> '{cleaning.UNKNOWN_REGION}'"
+    is_unknown = f"issue_type <=> '{cleaning.UNKNOWN_REGION}'"
     quarantine = change.read(QUARANTINE)
-    judged = cleaning.judge(quarantine.where(was_unknown).drop("issue_type", "original_value"), aliases)
-    overturned = judged.where(f"NOT {was_unknown}").selectExpr("*", "1L AS copies")
+    replayed = quarantine.where(is_unknown).selectExpr("* EXCEPT (issue_type, original_value)", "1L AS copies")
+    verdicts = materialize(cleaning.assess(replayed, aliases))
+    overturned = verdicts.where(f"NOT {is_unknown}")
     if not overturned.isEmpty():
         change.replace(QUARANTINE, quarantine.join(overturned, "bronze_id", "left_anti"))
-        silver.store(change, overturned, run_no=_next_run(change))
-    return judged
+        silver.store(change, overturned, quarantine, _next_run(change))
+    return verdicts

@@ -1,4 +1,4 @@
-WITH $landed, $judged
+WITH $landed, $assessed
 SELECT bronze_id,
        CASE WHEN ingested_at < TIMESTAMPTZ '2020-10-01 00:00:00+00' THEN 1
             WHEN ingested_at < TIMESTAMPTZ '2022-10-01 00:00:00+00' THEN 2 ELSE 3 END AS run_no,

@@ -1,4 +1,4 @@
-WITH $landed, $judged,
+WITH $landed, $assessed,
 candidates AS (
     SELECT school_id, ay_start, grade_level, male_enrollment, female_enrollment, total_enrollment,
            processed_at AS as_of, false AS is_new, silver_id AS id

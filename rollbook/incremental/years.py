@@ -15,10 +15,10 @@ def merge_by_year(
 ) -> None:
     """Replace the years that occur in ``updates`` with ``merge(stored rows of those years, updates)``.
 
-    Other years are neither read nor written. An absent table starts as ``updates``.
+    Other years are neither read nor written. An absent table counts as empty.
     """
     if table not in change:
-        change.replace(table, updates, partition_by="ay_start")
+        change.replace(table, merge(updates.limit(0), updates), partition_by="ay_start")
         return
     updates = materialize(updates)
     # One value per partition folder, which the commit lists in any case.

@@ -7,7 +7,7 @@ from rollbook.sources.scratch import materialize, scratch_path
 from rollbook.sources.tables import InputTables
 from rollbook.vocabulary import REPORT_YEAR
 
-# The last year whose outcome is known. Models learn from the years before it and are judged on it.
+# The last year whose outcome is known. Models learn from the years before it and are tested on it.
 HELD_OUT_YEAR = REPORT_YEAR - 1
 
 

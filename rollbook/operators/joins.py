@@ -20,17 +20,13 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     The table is broadcast only if it is known to be small; one whose size is in doubt is stored to
     measure it. With a large table, the common keys of ``rows`` are spread over many tasks.
     """
-    if _is_small(table) or _is_small(table := materialize(table)):
+    if limits.can_broadcast(table) or limits.can_broadcast(table := materialize(table)):
         return rows.join(F.broadcast(table), list(keys), how)
     if rows.isStreaming:
         return rows.join(table, list(keys), how)
     return _salted_join(rows, table, list(keys), how)
 
 
-def _is_small(table: DataFrame) -> bool:
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limits.BROADCAST_BYTES
-
-
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     sampled_per_task = limits.ONE_TASK_ROWS * _SAMPLE_FRACTION
     # The sample decides only how the work is spread. It is stored so that both sides see the same one.

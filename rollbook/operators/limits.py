@@ -1,7 +1,28 @@
 """The sizes at which operators change their method. Results are the same on either side of each."""
 
+from pyspark.sql import DataFrame
+
 # The most rows of one group that a single task is given.
 ONE_TASK_ROWS = 250_000
 
-# The largest table, as stored, that is sent to every executor.
+# A whole table of up to this size fits one task, so its groups need not be counted.
+ONE_TASK_BYTES = 2**20
+
+# The largest table that is sent to every executor.
 BROADCAST_BYTES = 10 * 2**20
+
+
+def size_in_bytes(table: DataFrame) -> int:
+    """The size of the files behind ``table``, scaled to its columns; huge where the optimizer cannot tell."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def groups_fit_one_task(rows: DataFrame, *keys: str) -> bool:
+    """Whether a single task can take each group of ``rows``. No keys make the table one group."""
+    if size_in_bytes(rows) <= ONE_TASK_BYTES:
+        return True
+    return rows.groupBy(*keys).count().selectExpr("coalesce(max(count), 0)").first()[0] <= ONE_TASK_ROWS
+
+
+def can_broadcast(table: DataFrame) -> bool:
+    return size_in_bytes(table) <= BROADCAST_BYTES

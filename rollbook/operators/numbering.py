@@ -1,7 +1,6 @@
 """Gapless ids in a given order, without sorting the table in one task."""
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +12,6 @@ from rollbook.sources.scratch import materialize
 BUCKET_BITS = 14
 
 
-class Numbered(NamedTuple):
-    """Rows with their numbers, and the number from which the next rows would count on."""
-
-    rows: DataFrame
-    last_number: int
-
-
 def with_offsets(rows: DataFrame, order: Sequence[str], weights: Mapping[str, str]) -> DataFrame:
     """Add, per named SQL expression in ``weights``, its sum over all rows that sort before this one."""
     folds = {name: Fold("sum", weight) for name, weight in weights.items()}
@@ -31,16 +23,14 @@ def number_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFra
     return with_offsets(rows, order, {name: "1"}).withColumn(name, F.expr(f"{name} + 1"))
 
 
-def number_by_key(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> Numbered:
+def number_by_key(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Put a number in front that counts on from ``after``. Cheaper than `number_in_order`: one shuffle, no copy.
 
     The first column of ``order`` must be an integer that only a few rows share, which bounds the size of
     a bucket. ``rows`` is read twice, first to size the buckets.
     """
     bucketed = rows.withColumn("_bucket", F.shiftright(order[0], BUCKET_BITS))
-    sizes = materialize(bucketed.groupBy("_bucket").agg(F.expr("count(*) AS _size")))
-    bucket_count, row_count = sizes.selectExpr("count(*)", "coalesce(sum(_size), 0)").first()
-    starts = running(sizes, [], ["_bucket"], {"_before": Fold("sum", "_size")}, largest_group=bucket_count)
+    sizes = bucketed.groupBy("_bucket").agg(F.expr("count(*) AS _size"))
+    starts = with_offsets(sizes, ["_bucket"], {"_start": "_size"})
     place = f"row_number() OVER (PARTITION BY _bucket ORDER BY {', '.join(order)})"
-    number = f"{after} + coalesce(_before, 0) + {place} AS {name}"
-    return Numbered(bucketed.join(starts, "_bucket").selectExpr(number, *rows.columns), after + row_count)
+    return bucketed.join(starts, "_bucket").selectExpr(f"{after} + _start + {place} AS {name}", *rows.columns)

@@ -37,21 +37,13 @@ class Fold:
         return F.expr(f"{self.function}({value}) OVER ({partition} ORDER BY {sort} {frame})")
 
 
-def running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    folds: Mapping[str, Fold],
-    largest_group: int | None = None,
-) -> DataFrame:
+def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
     """Add one column per fold, computed within ``keys`` along ``order``. No keys make the table one group.
 
-    The ``largest_group`` is counted unless it is given. If it is small, this is a plain window. Otherwise the
-    table is cut into sorted ranges of equal size; each is folded alone and then told what the others hold.
+    If every group is small, this is a plain window. Otherwise the table is cut into sorted ranges of equal
+    size; each is folded alone and then told what the others hold.
     """
-    if largest_group is None:
-        largest_group = rows.groupBy(*keys).count().selectExpr("coalesce(max(count), 0)").first()[0]
-    if largest_group <= limits.ONE_TASK_ROWS:
+    if limits.groups_fit_one_task(rows, *keys):
         return rows.withColumns({name: fold.over(fold.value, keys, order) for name, fold in folds.items()})
 
     # Range bounds come from a sample, so the cut is stored to be the same for both of its readers.

@@ -39,7 +39,9 @@ def validity_periods(states: DataFrame, key: str, time: str, attributes: Sequenc
     current = f"struct({', '.join(attributes)})"
     compared = running(states, [key], [time], {"_previous": Fold("max", f"struct({time}, {current} AS state)")})
     openings = compared.where(f"NOT _previous.state <=> {current}").drop("_previous")
-    periods = running(openings, [key], [time], {"_earlier": Fold("sum", "1"), "valid_to": Fold("min", time, after=True)})
+    periods = running(
+        openings, [key], [time], {"_earlier": Fold("sum", "1"), "valid_to": Fold("min", time, after=True)}
+    )
     return periods.selectExpr(
         key, "int(coalesce(_earlier, 0) + 1) AS version_no", *attributes, f"{time} AS valid_from", "valid_to"
     )

@@ -70,7 +70,7 @@ def store_rows(
     change: Change, landing: Landing, files: DataFrame | None = None, ingested_at: datetime | None = None
 ) -> DataFrame:
     """The first half of a load: append the records to Bronze. Returns the log entries that must follow."""
-    rows = materialize(typed(landing.rows(files)).withColumn("school_id", whole_number("school_id")))
+    rows = materialize(typed(landing.rows(files, gather=True)).withColumn("school_id", whole_number("school_id")))
     entries = log_entries(change, landing.names if files is None else files, rows, ingested_at)
     starts = entries.select("source_file", "ingested_at", "rows_before")
     numbered = lookup_join(rows, starts, ["source_file"], "inner").selectExpr(

@@ -1,10 +1,11 @@
 """The cleaning rules.
 
-`judge` gives every row a verdict: its repaired values, the first rule it fails and the fixes it needed.
+`assess` gives every row a verdict: its repaired values, the first rule it fails and the fixes it needed.
 Silver, the quarantine, the quality log and the counters are all projections of these verdicts.
 Rows may hold their years and counts as text or as the numbers of typed Bronze.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.hashing import row_fingerprint
 from rollbook.functions.numbers import whole_number
-from rollbook.functions.text import look_up, strip
+from rollbook.functions.text import look_up, sql_literal, strip
 from rollbook.operators.copies import keep_first
 from rollbook.operators.joins import lookup_join
 from rollbook.schemas import CONTENT
@@ -186,7 +187,7 @@ def resolve_regions(rows: DataFrame, aliases: DataFrame, spelling: str) -> DataF
     return lookup_join(rows, known, [spelling])
 
 
-def judge(rows: DataFrame, aliases: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
+def assess(rows: DataFrame, aliases: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
     """Add the verdict to each row. ``issue_type`` is null for an accepted one; the cells stay as received."""
     texts = {"region_text": strip("region"), "type_text": strip("school_type"), "grade_text": strip("grade_level")}
     read = rows.withColumns(_read_years(rows) | texts | _read_counts(rows))
@@ -196,9 +197,9 @@ def judge(rows: DataFrame, aliases: DataFrame, tolerance: int = TOLERANCE) -> Da
     repaired = _reconcile_counts(_label_years(resolved), tolerance)
     # Filters do not pass a generator. Without it, a filter on the verdict would be pushed below the
     # projections above and parse every cell again for each rule that mentions it.
-    judged = repaired.selectExpr("*", f"explode(array({_first_applying(*REJECTIONS)})) AS issue_type")
+    assessed = repaired.selectExpr("*", f"explode(array({_first_applying(*REJECTIONS)})) AS issue_type")
     offending = " ".join(f"WHEN '{rule.issue_type}' THEN {rule.offending}" for rule in REJECTIONS)
-    return judged.selectExpr(
+    return assessed.selectExpr(
         "* EXCEPT (has_years, has_negative, missing_counts, sum_overflows)",
         f"CASE issue_type {offending} END AS original_value",
         *(f"coalesce({fix.applies}, false) AS {fix.counter}" for fix in FIXES),
@@ -206,13 +207,13 @@ def judge(rows: DataFrame, aliases: DataFrame, tolerance: int = TOLERANCE) -> Da
 
 
 def verdicts(bronze: DataFrame, aliases: DataFrame, tolerance: int = TOLERANCE) -> DataFrame:
-    """Drop the copies in ``bronze`` and `judge` the rest."""
-    return judge(first_copies(bronze), aliases, tolerance)
+    """Drop the copies in ``bronze`` and `assess` the rest."""
+    return assess(first_copies(bronze), aliases, tolerance)
 
 
-def accepted_rows(judged: DataFrame, *keep: str) -> DataFrame:
+def accepted_rows(assessed: DataFrame, *keep: str) -> DataFrame:
     """The accepted rows with their cleaned content, after the columns named in ``keep``."""
-    return judged.where(ACCEPTED).selectExpr(
+    return assessed.where(ACCEPTED).selectExpr(
         *keep,
         "school_id",
         "sy_clean AS sy",
@@ -228,29 +229,36 @@ def accepted_rows(judged: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def rejected_rows(judged: DataFrame, *keep: str) -> DataFrame:
+def rejected_rows(assessed: DataFrame, *keep: str) -> DataFrame:
     """The rejected rows as they were received, with the reason and the offending value."""
-    return judged.where(f"NOT {ACCEPTED}").select(*keep, *CONTENT, "issue_type", "original_value")
+    return assessed.where(f"NOT {ACCEPTED}").select(*keep, *CONTENT, "issue_type", "original_value")
 
 
-def log_entries(judged: DataFrame) -> DataFrame:
+def log_entries(assessed: DataFrame) -> DataFrame:
     """One entry per rejected row and one per fix of an accepted row; ``step`` orders the entries of a row."""
-    entries = [f"if({ACCEPTED}, NULL, struct(0, issue_type, original_value, string(NULL), '{REJECTED}'))"]
-    for step, fix in enumerate(FIXES, start=1):
-        entry = f"struct({step}, '{fix.issue_type}', string({fix.before}), string({fix.after}), '{fix.action}')"
-        entries.append(f"if({ACCEPTED} AND {fix.counter}, {entry}, NULL)")
-    fields = "step: INT, issue_type: STRING, original_value: STRING, resolved_value: STRING, action: STRING"
-    candidates = ", ".join(f"CAST({entry} AS STRUCT<{fields}>)" for entry in entries)
+
+    def of_step(rejection: str, fixes: Iterable[str]) -> str:
+        return f"elt(step, {rejection}, {', '.join(f'string({value})' for value in fixes)})"
+
+    logged = [f"NOT {ACCEPTED}", *(f"{ACCEPTED} AND {fix.counter}" for fix in FIXES)]
+    steps = ", ".join(f"if({condition}, {step}, 0)" for step, condition in enumerate(logged, start=1))
     return (
-        judged.selectExpr("bronze_id", f"explode(array({candidates})) AS entry")
-        .where("entry IS NOT NULL")
-        .select("bronze_id", "entry.*")
+        assessed.selectExpr("*", f"explode(array({steps})) AS step")
+        .where("step > 0")
+        .selectExpr(
+            "bronze_id",
+            "step",
+            of_step("issue_type", (sql_literal(fix.issue_type) for fix in FIXES)) + " AS issue_type",
+            of_step("original_value", (fix.before for fix in FIXES)) + " AS original_value",
+            of_step("NULL", (fix.after for fix in FIXES)) + " AS resolved_value",
+            of_step(sql_literal(REJECTED), (sql_literal(fix.action) for fix in FIXES)) + " AS action",
+        )
     )
 
 
-def quality_stats(judged: DataFrame) -> DataFrame:
+def quality_stats(assessed: DataFrame) -> DataFrame:
     """One row that counts the copies, fixes and rejections among `verdicts`, with the pass rate."""
-    return judged.selectExpr(
+    return assessed.selectExpr(
         "coalesce(sum(copies - 1), 0) AS duplicates_dropped",
         *(f"count_if({fix.counter}) AS {fix.counter}" for fix in FIXES),
         "count(issue_type) AS rows_rejected",

@@ -5,7 +5,7 @@ or from a `Cube` that answers many questions after a single scan. Each sums befo
 only small aggregates meet the dimensions.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -30,11 +30,19 @@ ATTRIBUTES = {
 
 class Facts(Protocol):
     def totals(self, *attributes: str) -> DataFrame:
-        """One row per combination of ``attributes`` that has facts, with the three counts summed."""
+        """One row per combination of ``attributes`` that has facts, with the three counts summed.
 
+        Years that share a label merge under ``sy``; ``first_year`` then gives the earliest of them.
+        """
 
-def _summed(rows: DataFrame, keys: Iterable[str | Column]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.expr(f"sum({count}) AS {count}") for count in COUNTS))
+
+def _summed(rows: DataFrame, keys: Iterable[str | Column], *more: Column) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.expr(f"sum({count}) AS {count}") for count in COUNTS), *more)
+
+
+def _totals(described: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    first_year = [F.expr("min(ay_start) AS first_year")] if "sy" in attributes else []
+    return _summed(described, attributes, *first_year)
 
 
 def _keys_behind(attributes: Iterable[str]) -> list[str]:
@@ -66,7 +74,7 @@ class Star:
 
     def totals(self, *attributes: str) -> DataFrame:
         keys = _keys_behind(attributes)
-        return _summed(self._described(_summed(self.fact, keys), keys), attributes)
+        return _totals(self._described(_summed(self.fact, keys), keys), attributes)
 
 
 @dataclass(frozen=True)
@@ -92,7 +100,7 @@ class SilverFacts:
         described = summed.withColumns({name: derived[name] for name in attributes if name in derived})
         if "island_group" in attributes:
             described = with_island_group(described, self.islands)
-        return _summed(described, attributes)
+        return _totals(described, attributes)
 
 
 def _labelled_sums(rows: DataFrame, names: list[str]) -> DataFrame:
@@ -108,7 +116,7 @@ class Cube:
     def __init__(self, facts: Facts):
         cells = materialize(facts.totals(*(name for names in ATTRIBUTES.values() for name in names)))
         # Usually there are a few thousand cells, and as a single partition they need no further shuffle.
-        self._cells = cells.coalesce(1) if cells.count() <= limits.ONE_TASK_ROWS else cells
+        self._cells = cells.coalesce(1) if limits.groups_fit_one_task(cells) else cells
 
     def totals(self, *attributes: str) -> DataFrame:
-        return _summed(self._cells, attributes)
+        return _totals(self._cells, attributes)

@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollbook.functions.education import is_known_grade
 from rollbook.functions.numbers import percent
@@ -62,10 +61,10 @@ def layer_summary(stored: Snapshot, bronze: DataFrame) -> DataFrame:
     return _with_pass_rate(tagged.selectExpr(*(f"count_if(tag = {tag}) AS {name}" for tag, name in enumerate(counted))))
 
 
-def expected_layer_summary(judged: DataFrame) -> DataFrame:
+def expected_layer_summary(assessed: DataFrame) -> DataFrame:
     """The `layer_summary` that storing these verdicts and building Gold would give, in one pass."""
     fixes = " + ".join(f"count_if({cleaning.ACCEPTED} AND {fix.counter})" for fix in cleaning.FIXES)
-    counts = judged.withColumn("is_known_grade", is_known_grade("grade_text")).selectExpr(
+    counts = assessed.withColumn("is_known_grade", is_known_grade("grade_text")).selectExpr(
         "coalesce(sum(copies), 0) AS bronze_rows",
         f"count_if({cleaning.ACCEPTED}) AS silver_rows",
         f"count_if({cleaning.ACCEPTED} AND is_known_grade) AS fact_rows",
@@ -99,7 +98,9 @@ def sections(stored: Snapshot, bronze: DataFrame | None = None, year: int = REPO
 def _lines(name: str, section: DataFrame) -> DataFrame:
     if name not in _LINE_COLUMNS:
         cells = (f"struct({place}, '{column}', double({column}))" for place, column in enumerate(section.columns, 1))
-        return section.selectExpr(f"'{name}' AS section", f"inline(array({', '.join(cells)})) AS (position, item, value)")
+        return section.selectExpr(
+            f"'{name}' AS section", f"inline(array({', '.join(cells)})) AS (position, item, value)"
+        )
     item, value = _LINE_COLUMNS[name]
     position = "position"
     if "side" in section.columns:

@@ -1,2 +1,2 @@
-WITH $loaded, $judged, enrollment_history AS (SELECT * FROM silver)
+WITH $loaded, $assessed, enrollment_history AS (SELECT * FROM silver)
 SELECT * FROM ($vw_national_enrollment_trend)

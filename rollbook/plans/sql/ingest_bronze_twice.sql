@@ -1,4 +1,4 @@
-WITH $loaded, $judged
+WITH $loaded, $assessed
 SELECT range::INTEGER AS run_no,
        range * (SELECT count(*) FROM landed) AS bronze_rows,
        nullif(range * (SELECT count(*) FROM landed), 0) AS max_bronze_id,

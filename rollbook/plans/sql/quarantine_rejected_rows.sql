@@ -1,2 +1,2 @@
-WITH $landed, $judged
-SELECT bronze_id, source_file, issue_type, original_value FROM judged WHERE copy_no = 1 AND issue_type IS NOT NULL
+WITH $landed, $assessed
+SELECT bronze_id, source_file, issue_type, original_value FROM assessed WHERE copy_no = 1 AND issue_type IS NOT NULL

@@ -1,5 +1,5 @@
-WITH $landed, $judged,
-reached AS (SELECT *, copy_no = 1 AND start_year IS NOT NULL AND end_year IS NOT NULL AS dated FROM judged)
+WITH $landed, $assessed,
+reached AS (SELECT *, copy_no = 1 AND start_year IS NOT NULL AND end_year IS NOT NULL AS dated FROM assessed)
 SELECT count(*) FILTER (copy_no > 1) AS duplicates_dropped,
        count(*) FILTER (dated AND sy IS NULL) AS null_sy_imputed,
        count(*) FILTER (dated AND region_text <> region_clean) AS region_standardized,

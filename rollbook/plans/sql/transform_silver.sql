@@ -1,2 +1,2 @@
-WITH $landed, $judged
+WITH $landed, $assessed
 SELECT silver_id, bronze_id, $clean_content FROM silver

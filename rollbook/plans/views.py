@@ -14,15 +14,8 @@ from rollbook.vocabulary import GRADES, PARITY_BAND, PRE_PANDEMIC_YEAR
 
 
 def _per_label(facts: Facts, *attributes: str) -> DataFrame:
-    """Learners per year label and ``attributes``. Years that share a label merge and sort by ``first_year``."""
-    return (
-        facts.totals("sy", "ay_start", *attributes)
-        .groupBy("sy", *attributes)
-        .agg(
-            F.expr("min(ay_start) AS first_year"),
-            *(F.expr(f"sum({part}_enrollment) AS {part}_learners") for part in ("total", "male", "female")),
-        )
-    )
+    learners = (f"{part}_enrollment AS {part}_learners" for part in ("total", "male", "female"))
+    return facts.totals("sy", *attributes).selectExpr("sy", *attributes, "first_year", *learners)
 
 
 def national_enrollment_trend(facts: Facts) -> DataFrame:

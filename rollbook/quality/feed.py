@@ -97,7 +97,9 @@ def count_copies(bronze: DataFrame) -> DataFrame:
     """Every row's ``row_hash``, and how many rows have it."""
     hashed = _hashes(bronze, "bronze_id")
     repeated = hashed.groupBy("row_hash").count().where("count > 1")
-    return lookup_join(hashed, repeated, ["row_hash"]).selectExpr("bronze_id", "row_hash", "coalesce(count, 1) AS copies")
+    return lookup_join(hashed, repeated, ["row_hash"]).selectExpr(
+        "bronze_id", "row_hash", "coalesce(count, 1) AS copies"
+    )
 
 
 def _file_sizes(bronze: DataFrame, name: str) -> DataFrame:
@@ -130,13 +132,13 @@ def score_files(bronze: DataFrame, aliases: DataFrame) -> DataFrame:
     outcomes = (
         cleaning.verdicts(bronze, aliases)
         .groupBy("source_file", "issue_type")
-        .agg(F.expr("count(*) AS judged"), F.expr("count_if(total_recalculated) AS recalculated"))
+        .agg(F.expr("count(*) AS assessed"), F.expr("count_if(total_recalculated) AS recalculated"))
         .groupBy("source_file")
         .agg(
-            F.expr(f"sum(if({cleaning.ACCEPTED}, 0, judged)) AS rows_rejected"),
-            F.expr(f"sum(if({cleaning.ACCEPTED}, judged, 0)) AS rows_clean"),
+            F.expr(f"sum(if({cleaning.ACCEPTED}, 0, assessed)) AS rows_rejected"),
+            F.expr(f"sum(if({cleaning.ACCEPTED}, assessed, 0)) AS rows_clean"),
             F.expr("sum(recalculated) AS totals_recalculated"),
-            F.expr(f"min(struct(-judged, issue_type)) FILTER (WHERE NOT {cleaning.ACCEPTED}) AS top"),
+            F.expr(f"min(struct(-assessed, issue_type)) FILTER (WHERE NOT {cleaning.ACCEPTED}) AS top"),
         )
     )
     files = _file_sizes(bronze, "row_count").join(outcomes, "source_file", "left").fillna(0)

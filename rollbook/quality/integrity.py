@@ -16,7 +16,7 @@ from rollbook.vocabulary import GRADES, SCHOOL_TYPES
 
 def check_inputs(bronze: DataFrame, silver: DataFrame, register: DataFrame, islands: DataFrame) -> DataFrame:
     """Count the violations of the not-null, primary-key and foreign-key constraints among the input tables."""
-    references = {
+    parents = {
         "region_clean": islands.select("region_name"),
         "school_id": register.select("school_id"),
         "school_type_clean": SCHOOL_TYPES,
@@ -24,7 +24,7 @@ def check_inputs(bronze: DataFrame, silver: DataFrame, register: DataFrame, isla
     }
     return count_violations(
         Constraints("enrollment_raw", bronze, not_null=CELLS, primary_key="bronze_id"),
-        Constraints("enrollment_history", silver, primary_key="silver_id", foreign_keys=references),
+        Constraints("enrollment_history", silver, primary_key="silver_id", foreign_keys=parents),
         Constraints("school_register", register, primary_key="entry_id"),
     )
 
@@ -32,9 +32,9 @@ def check_inputs(bronze: DataFrame, silver: DataFrame, register: DataFrame, isla
 def check_layers(stored: Snapshot) -> DataFrame:
     """Count the violations of the constraints of whichever Silver and Gold tables are stored."""
 
-    def keyed(table: str, key: str, optional: tuple[str, ...] = (), **references: DataFrame) -> Constraints:
+    def keyed(table: str, key: str, optional: tuple[str, ...] = (), **parents: DataFrame) -> Constraints:
         rows = stored.read(table)
-        return Constraints(table, rows, [column for column in rows.columns if column not in optional], key, references)
+        return Constraints(table, rows, [column for column in rows.columns if column not in optional], key, parents)
 
     tables = []
     if SILVER in stored:

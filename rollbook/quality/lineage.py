@@ -11,7 +11,7 @@ from rollbook.plans import cleaning
 def _routed(bronze: DataFrame, aliases: DataFrame) -> DataFrame:
     """The verdicts on the first copies, each with the ``route`` that it takes."""
     route = F.when(~F.expr(cleaning.ACCEPTED), "QUARANTINE").when(is_known_grade("grade_text"), "FACT")
-    return cleaning.judge(bronze, aliases).withColumn("route", route.otherwise("SILVER_ONLY"))
+    return cleaning.assess(bronze, aliases).withColumn("route", route.otherwise("SILVER_ONLY"))
 
 
 def route_rows(bronze: DataFrame, aliases: DataFrame) -> DataFrame:

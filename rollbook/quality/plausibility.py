@@ -31,11 +31,11 @@ def find_gaps(silver: DataFrame, first_year: int = FIRST_YEAR, last_year: int =
     ``whole_school`` tells whether the school reported nothing at all that year.
     """
     in_period = silver.where(f"ay_start BETWEEN {first_year} AND {last_year}")
-    next_return = "lead(struct(ay_start, total_enrollment)) OVER (PARTITION BY school_id, grade_level ORDER BY ay_start)"
+    grade = Window.partitionBy("school_id", "grade_level").orderBy("ay_start")
     return (
         latest_returns(in_period, "total_enrollment")
-        .withColumn("school_years", F.expr("collect_set(ay_start) OVER (PARTITION BY school_id)"))
-        .withColumn("next", F.expr(next_return))
+        .withColumn("school_years", F.collect_set("ay_start").over(Window.partitionBy("school_id")))
+        .withColumn("next", F.lead(F.struct("ay_start", "total_enrollment")).over(grade))
         .where("next.ay_start > ay_start + 1")
         .withColumnRenamed("ay_start", "previous_year")
         .withColumn("ay_start", F.expr("explode(sequence(previous_year + 1, next.ay_start - 1))"))

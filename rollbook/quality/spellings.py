@@ -22,7 +22,9 @@ def _spellings(bronze: DataFrame, column: str) -> DataFrame:
 
 def list_school_types(bronze: DataFrame) -> DataFrame:
     """Every stripped school type with the official one it resolves to, and the rows and files that use it."""
-    resolved = _spellings(bronze, "school_type").withColumn("school_type_clean", look_up("spelling", SCHOOL_TYPE_SPELLINGS))
+    resolved = _spellings(bronze, "school_type").withColumn(
+        "school_type_clean", look_up("spelling", SCHOOL_TYPE_SPELLINGS)
+    )
     return resolved.selectExpr(
         "spelling",
         "school_type_clean",
@@ -67,7 +69,9 @@ def suggest_regions(bronze: DataFrame, aliases: DataFrame, max_distance: int = 2
         close_matches(unknown.selectExpr("spelling", "lower(spelling) AS text"), candidates.distinct(), max_distance)
         .groupBy("spelling")
         .agg(F.expr("min(distance) AS distance"), F.expr("collect_set(struct(distance, region_name)) AS matches"))
-        .selectExpr("spelling", "distance", "filter(matches, match -> match.distance = distance).region_name AS regions")
+        .selectExpr(
+            "spelling", "distance", "filter(matches, match -> match.distance = distance).region_name AS regions"
+        )
     )
     return unknown.join(nearest, "spelling", "left").selectExpr(
         "spelling", "row_count", "distance", *_verdict_on("regions", "suggested_region")

@@ -1,5 +1,5 @@
-WITH $landed, $judged,
-weighed AS (SELECT *, count(*) OVER (PARTITION BY source_file, issue_type, copy_no = 1) AS alike FROM judged)
+WITH $landed, $assessed,
+weighed AS (SELECT *, count(*) OVER (PARTITION BY source_file, issue_type, copy_no = 1) AS alike FROM assessed)
 SELECT source_file, count(*) AS row_count,
        count(*) FILTER (copy_no > 1) AS duplicates_dropped,
        count(issue_type) FILTER (copy_no = 1) AS rows_rejected,

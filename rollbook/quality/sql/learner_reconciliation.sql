@@ -1,8 +1,8 @@
-WITH $grades, $landed, $judged,
+WITH $grades, $landed, $assessed,
 learners AS (
-    SELECT judged.start_year, judged.copy_no, judged.issue_type, coalesce(judged.given_total, 0) AS given,
+    SELECT assessed.start_year, assessed.copy_no, assessed.issue_type, coalesce(assessed.given_total, 0) AS given,
            silver.total_enrollment AS kept, silver.grade_level IN (SELECT grade_level FROM grades) AS is_fact
-    FROM judged LEFT JOIN silver USING (bronze_id)
+    FROM assessed LEFT JOIN silver USING (bronze_id)
 )
 SELECT start_year AS ay_start, sum(given)::BIGINT AS reported,
        sum(if(copy_no > 1, given, 0))::BIGINT AS in_copies,

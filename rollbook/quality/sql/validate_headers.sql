@@ -8,7 +8,8 @@ compared AS (
 differences AS (
     SELECT *,
            [name FOR name IN list_sort(expected) IF NOT list_contains(found, name)] AS missing,
-           [name FOR name IN list_sort(list_distinct(found)) IF name <> '' AND NOT list_contains(expected, name)] AS extra,
+           [name FOR name IN list_sort(list_distinct(found))
+            IF name <> '' AND NOT list_contains(expected, name)] AS extra,
            [list_position(found, name) FOR name IN expected IF list_contains(found, name)] AS places
     FROM compared
 )

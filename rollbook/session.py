@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Enrollment rows compress so well that the default of 1 MB would merge seconds of work into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Most exports are a few kB; the default of 4 MB would pack only 32 of them into a task.
     "spark.sql.files.openCostInBytes": "32k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

@@ -21,7 +21,8 @@ class Location:
         return Location(self._spark, f"{self}/{name}")
 
     def uri(self) -> str:
-        return self._path.toUri().toASCIIString()
+        """Where this existing path really lies, after any mount points."""
+        return self._system.resolvePath(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:
         return self._system.exists(self._path)

@@ -6,7 +6,7 @@ from functools import cached_property
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ def delivered_name(uri: str) -> Column:
 
 
 class Landing:
-    """The ``*.csv`` files that lie directly in ``folder`` when this object is made.
+    """The ``*.csv`` files that lie directly in ``folder`` when this object is made. They must not change.
 
     Files of up to ``whole_file_bytes`` are parsed where they are read, many to a task. Larger ones
     are split among tasks, at the price of a shuffle.
@@ -57,13 +57,15 @@ class Landing:
 
     def files(self) -> DataFrame:
         """Every ``source_file`` with the time it was ``modified_at``, which is null for an empty file."""
-        filled = self._scan.select(_source_file(), F.col("modificationTime").alias("modified_at"))
+        filled = self._scan.select(_source_file(), F.expr("_metadata.file_modification_time AS modified_at"))
         return self.names.join(filled, "source_file", "left")
 
-    def rows(self, files: DataFrame | None = None) -> DataFrame:
+    def rows(self, files: DataFrame | None = None, gather: bool = False) -> DataFrame:
         """Every record as ``source_file``, ``row_no``, ``row_hash``, ``school_id`` and the nine cells.
 
         ``files``, a part of `files`, restricts the read. Files older or newer than all of them are not opened.
+        ``gather`` regroups the small files into evenly filled tasks, so that writing their rows does not
+        turn a crowd of tiny exports into a crowd of tiny Parquet files.
         """
         in_period = F.lit(True)
         if files is not None:
@@ -75,7 +77,7 @@ class Landing:
         )
         if files is not None:
             texts = lookup_join(texts, files, ["source_file"], "left_semi")
-        rows = csv_records.rows_of_texts(texts, CONTENT)
+        rows = csv_records.rows_of_texts(texts.hint("rebalance", "source_file") if gather else texts, CONTENT)
         if self._scan.where(in_period & self._is_large).isEmpty():
             return rows
         wanted = self.names if files is None else files
@@ -113,7 +115,8 @@ def _source_file() -> Column:
 def restore_files(archive: DataFrame, folder: str) -> None:
     """Write an archive of (``file_name``, ``file_text``) out as UTF-8 files in ``folder``.
 
-    The executors write. A file gets its name only once it is complete, so retried tasks do no harm.
+    The executors write. A file gets its name only once it is complete, and one that is already there
+    is left alone, so retried tasks do no harm.
     """
     target = Location(archive.sparkSession, folder)
     target.make_folder()
@@ -124,9 +127,11 @@ def restore_files(archive: DataFrame, folder: str) -> None:
         draft = f"{root}/.{uuid4().hex}"
         for batch in batches:
             for name, text in zip(batch["name"], batch["file_text"]):
-                with system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(text.as_buffer())
-                system.move(draft, f"{root}/{name}")
+                path = f"{root}/{name}"
+                if system.get_file_info(path).type == FileType.NotFound:
+                    with system.open_output_stream(draft, compression=None) as stream:
+                        stream.write(text.as_buffer())
+                    system.move(draft, path)
             yield batch.select(["name"])
 
     encoded = f"'{ENCODED_PREFIX}' || url_encode(file_name)"

@@ -1,6 +1,6 @@
 -- Every row of "landed" with its verdict; copy_no is 1 for the first of its copies.
 $parsed,
-judged AS (
+assessed AS (
     SELECT parsed.*,
            row_number() OVER (PARTITION BY content ORDER BY bronze_id) AS copy_no,
            region_name AS region_clean,
@@ -27,7 +27,7 @@ cleaned AS (
                grade_text AS grade_level, male AS male_enrollment, female AS female_enrollment,
                if(recalculated, male + female, total) AS total_enrollment),
            recalculated::INTEGER AS total_recalculated
-    FROM judged
+    FROM assessed
     WHERE issue_type IS NULL
 ),
 silver AS (SELECT row_number() OVER (ORDER BY bronze_id) AS silver_id, * FROM cleaned WHERE copy_no = 1)

@@ -4,7 +4,8 @@ stripped AS (
            regexp_replace(region, $padding, '', 'g') AS region_text,
            regexp_replace(school_type, $padding, '', 'g') AS type_text,
            regexp_replace(grade_level, $padding, '', 'g') AS grade_text,
-           [nullif(regexp_extract(regexp_replace(cell, $padding, '', 'g'), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z'), '')
+           [nullif(regexp_extract(regexp_replace(cell, $padding, '', 'g'),
+                                  '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z'), '')
             FOR cell IN [ay_start, ay_end, male_enrollment, female_enrollment, total_enrollment]] AS digits
     FROM landed
 ),

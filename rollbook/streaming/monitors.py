@@ -49,7 +49,9 @@ def record_arrivals(landed: DataFrame, aliases: DataFrame, sink: Sink) -> Stream
 
     def store(change: Change, batch: DataFrame) -> None:
         arrivals = batch.groupBy("region_name", "ingest_day", "source_file").agg(
-            F.expr("min(ingested_at) AS first_at"), F.expr("max(ingested_at) AS last_at"), F.expr("count(*) AS row_count")
+            F.expr("min(ingested_at) AS first_at"), F.expr("max(ingested_at) AS last_at"), F.expr(
+                "count(*) AS row_count"
+            )
         )
         change.append(ARRIVALS, arrivals)
 

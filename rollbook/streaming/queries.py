@@ -6,6 +6,7 @@ They work in a temporary warehouse and return what it holds at the end.
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.dates import periods, utc
+from rollbook.operators.limits import size_in_bytes
 from rollbook.plans.bronze import BRONZE
 from rollbook.plans.silver import SILVER
 from rollbook.schemas import CELLS, CLEAN_CONTENT
@@ -20,6 +21,15 @@ from rollbook.streaming.sink import Sink
 # The archived files reach the landing folder in three deliveries, divided at these instants.
 FILE_DELIVERY_CUTS = (utc(2020, 8), utc(2022, 8))
 
+INPUT_BYTES_PER_STATE_PARTITION = 2**30
+
+
+def _stateful_sink(table: DataFrame) -> Sink:
+    """A temporary sink with one state store per core, or more if the state of ``table`` calls for them."""
+    spark = table.sparkSession
+    needed = size_in_bytes(table) // INPUT_BYTES_PER_STATE_PARTITION
+    return Sink(Warehouse.temporary(spark), state_partitions=max(spark.sparkContext.defaultParallelism, needed))
+
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze as a stream builds it that watches the landing folder and loads each CSV export once."""
@@ -35,7 +45,7 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as a stream builds it that drops copies across batches and quarantines what it rejects."""
     tables = InputTables(spark, data_dir)
-    sink = Sink(Warehouse.temporary(spark))
+    sink = _stateful_sink(tables.raw)
     replay(tables.raw, "bronze_id", lambda landed: layers.clean_rows(landed, tables.aliases, sink))
     return sink.warehouse.read(SILVER).select(*CLEAN_CONTENT)
 
@@ -43,7 +53,7 @@ def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_national_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """National enrollment and gender parity per year, kept up to date from the raw feed."""
     tables = InputTables(spark, data_dir)
-    sink = Sink(Warehouse.temporary(spark))
+    sink = _stateful_sink(tables.raw)
     replay(tables.raw, "bronze_id", lambda landed: layers.track_national_trend(landed, tables.aliases, sink))
     return sink.warehouse.read(layers.NATIONAL_TREND)
 
@@ -51,7 +61,7 @@ def stream_national_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed day by day, with an alert where too many rows lack a usable region or total."""
     tables = InputTables(spark, data_dir)
-    sink = Sink(Warehouse.temporary(spark))
+    sink = _stateful_sink(tables.raw)
     feed = tables.raw.select("bronze_id", "ingested_at", "region", "total_enrollment")
     replay(feed, "bronze_id", lambda landed: monitors.monitor_quality(landed, tables.aliases, sink))
     return sink.warehouse.read(monitors.DAILY_QUALITY)

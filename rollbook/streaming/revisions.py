@@ -33,7 +33,7 @@ def track_revisions(silver: DataFrame, sink: Sink) -> StreamingQuery:
     )
 
     def upsert(change: Change, batch: DataFrame) -> None:
-        merge_by_year(change, REVISIONS, _combined(batch), lambda stored, new: _combined(stored.unionByName(new)))
+        merge_by_year(change, REVISIONS, batch, lambda stored, new: _combined(stored.unionByName(new)))
 
     return sink.start("track_revisions", rows, upsert)
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.session import changed_settings
@@ -26,10 +26,12 @@ class Sink:
 
     With an ``interval`` such as ``"1 minute"`` a job runs until it is stopped. Without one it works off
     what has arrived and ends. Progress is saved inside the warehouse, so a restart carries on from there.
+    A job's first start fixes its number of ``state_partitions``, by default ``spark.sql.shuffle.partitions``.
     """
 
     warehouse: Warehouse
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(
         self,
@@ -51,8 +53,11 @@ class Sink:
                     # Spark saves a batch's state only while its rows are being read.
                     batch.write.format("noop").mode("append").save()
 
+        settings = dict(settings or {})
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_once).trigger(**trigger)
         # A query takes a copy of the settings when it starts.
-        with changed_settings(stream.sparkSession, settings or {}):
+        with changed_settings(stream.sparkSession, settings):
             return writer.start(checkpointLocation=f"{self.warehouse.root}/_streams/{name}")

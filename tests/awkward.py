@@ -28,7 +28,19 @@ _PADS = [" ", "\t", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}", "\n", "\r\n"]
 _ODD_NUMBERS = ["", " ", "abc", "1,204", "inf", "NaN", "1d", "0x10", "1e30", "1e400", "-1", "-0.9", "0", "+7", "007"]
 _ODD_NUMBERS += ["12.9", ".5", "5.", "1.2E+02", "1e-400", "3000000000", "१२", "1_000", "1e", "-", ".", "5 .0", "4.0.0"]
 _ODD_TEXTS = ["", "  ", "null", "NA", 'say "when"', "a,b", "two\nlines", "two\r\nlines", "\N{ZERO WIDTH SPACE}North"]
-_ODD_REGIONS = ["north", "Nort", "Nor", "No", "Nxrt", "Zone XIII", "Zone X", "Zenith", "Ébano Isles", "ébana", "y" * 3000]
+_ODD_REGIONS = [
+    "north",
+    "Nort",
+    "Nor",
+    "No",
+    "Nxrt",
+    "Zone XIII",
+    "Zone X",
+    "Zenith",
+    "Ébano Isles",
+    "ébana",
+    "y" * 3000,
+]
 
 # Instants on and next to the bounds at which the incremental jobs divide their input.
 _INSTANTS = [
@@ -131,7 +143,9 @@ def _file_text(random: Random, shared: list[dict]) -> str:
     style = random.choice([str, str, str.upper, " {} ".format])
     text = io.StringIO(newline="")
     text.write(random.choice(["", "", "\N{BYTE ORDER MARK}", "\n", "\N{BYTE ORDER MARK}\r\n"]))
-    writer = csv.writer(text, lineterminator=random.choice(["\n", "\r\n"]), quoting=random.choice([0, 0, csv.QUOTE_ALL]))
+    writer = csv.writer(
+        text, lineterminator=random.choice(["\n", "\r\n"]), quoting=random.choice([0, 0, csv.QUOTE_ALL])
+    )
     writer.writerow([style(name) for name in names] + random.choice([[], [], ["REGION"], [""]]))
     for content in random.choices(shared, k=random.randint(1, 60)):
         cells = [content.get(name) for name in names]
@@ -141,11 +155,24 @@ def _file_text(random: Random, shared: list[dict]) -> str:
 
 def _files(random: Random) -> list[dict]:
     shared = [_content(random) for _ in range(300)]
-    names = ["a b+c.csv", "A.csv", "é.csv", "Z.csv", "[x]{y}*.csv", "50%25.csv", "_hidden.csv", ".csv", "a:b.csv", "k=v.csv"]
+    names = [
+        "a b+c.csv",
+        "A.csv",
+        "é.csv",
+        "Z.csv",
+        "[x]{y}*.csv",
+        "50%25.csv",
+        "_hidden.csv",
+        ".csv",
+        "a:b.csv",
+        "k=v.csv",
+    ]
     names += ["encoded~x.csv", "it's #1?.csv", "𝔸.csv", "Ｗ.csv", "upper.CSV", "notes.txt", "old.csv.bak"]
     texts = {name: _file_text(random, shared) for name in names}
     texts |= {"again.csv": texts["A.csv"], "empty.csv": "", "blank.csv": "\n\r\n", "header.csv": ",".join(CELLS)}
-    return [{"file_name": name, "delivered_at": random.choice(_INSTANTS), "file_text": text} for name, text in texts.items()]
+    return [
+        {"file_name": name, "delivered_at": random.choice(_INSTANTS), "file_text": text} for name, text in texts.items()
+    ]
 
 
 def tables(seed: int = 0) -> dict[str, list]:

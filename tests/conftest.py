@@ -17,6 +17,7 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -Xms2g",
         # Far from UTC, so that a result which depends on the session's zone fails its test.
         "spark.sql.session.timeZone": "Asia/Manila",
     }
@@ -61,5 +62,6 @@ def settings(spark):
 def large_scale(monkeypatch, settings) -> None:
     """Makes tiny tables take the paths meant for huge ones: no broadcasts, and groups split among tasks."""
     monkeypatch.setattr(limits, "ONE_TASK_ROWS", 3)
+    monkeypatch.setattr(limits, "ONE_TASK_BYTES", -1)
     monkeypatch.setattr(limits, "BROADCAST_BYTES", -1)
     settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})

@@ -1,7 +1,9 @@
 """Building small tables, and comparing results with their SQL definitions."""
 
+import io
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -104,6 +106,12 @@ def write_files(folder: Path, files: Mapping[str, str]) -> str:
     return str(folder)
 
 
+def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB ``sql`` over the input tables in ``data_dir``."""
     with duckdb.connect() as connection:
@@ -127,4 +135,6 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     for name in actual.column_names:
         for index, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
             if got != wanted and not (name in doubles and got == pytest.approx(wanted, rel=1e-11)):
-                pytest.fail(f"{name} differs: {actual.slice(index, 1).to_pylist()} != {expected.slice(index, 1).to_pylist()}")
+                pytest.fail(
+                    f"{name} differs: {actual.slice(index, 1).to_pylist()} != {expected.slice(index, 1).to_pylist()}"
+                )

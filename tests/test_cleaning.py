@@ -24,7 +24,9 @@ ACCEPTED = {
     "padding is no fix": ({"school_type": "\tPublic", "region": "\N{NO-BREAK SPACE}NCR "}, (60, 40, 100), [REGION_FIX]),
     "unknown grade": ({"grade_level": "Grade 13"}, (60, 40, 100), [REGION_FIX]),
     "total 5 off": (counts("60", "40", "105"), (60, 40, 105), [REGION_FIX]),
-    "total 6 off": (counts("60", "40", "94"), (60, 40, 100), [REGION_FIX, ("TOTAL_MISMATCH", "94", "100", "RECALCULATED")]),
+    "total 6 off": (
+        counts("60", "40", "94"), (60, 40, 100), [REGION_FIX, ("TOTAL_MISMATCH", "94", "100", "RECALCULATED")]
+    ),
     "male filled": (counts(None, "40", "100"), (60, 40, 100), [REGION_FIX]),
     "junk female filled": (counts("60", "abc", "100"), (60, 40, 100), [REGION_FIX]),
     "huge total filled": (counts("60.9", "4e1", "1e30"), (60, 40, 100), [REGION_FIX]),
@@ -58,9 +60,9 @@ NAMES = [*ACCEPTED, *REJECTED]
 def outcome_of(request, spark, aliases):
     """For a case's name, its rows in Silver and its log entries."""
     rows = landed(spark, *(change for change, *_ in [*ACCEPTED.values(), *REJECTED.values()]))
-    judged = cleaning.judge(rows if request.param == "text" else bronze.typed(rows), aliases)
-    stored = tuples(cleaning.accepted_rows(judged, "bronze_id"), "bronze_id", *COUNTS)
-    entries = cleaning.log_entries(judged)
+    assessed = cleaning.assess(rows if request.param == "text" else bronze.typed(rows), aliases)
+    stored = tuples(cleaning.accepted_rows(assessed, "bronze_id"), "bronze_id", *COUNTS)
+    entries = cleaning.log_entries(assessed)
     logged = tuples(entries, *entries.columns)
 
     def outcome(name):
@@ -96,8 +98,10 @@ def test_a_fix_is_counted_even_if_a_later_rule_rejects_the_row(spark, aliases):
     }
 
 
-def test_copies_are_judged_on_their_text(spark):
-    rows = landed(spark, {"bronze_id": 9}, {"source_file": "first.csv"}, {"male_enrollment": "60.0"}, {"school_id": None})
+def test_copies_are_compared_on_their_text(spark):
+    rows = landed(
+        spark, {"bronze_id": 9}, {"source_file": "first.csv"}, {"male_enrollment": "60.0"}, {"school_id": None}
+    )
     assert tuples(cleaning.first_copies(rows), "bronze_id", "source_file", "copies") == [
         (2, "first.csv", 2),
         (3, "export.csv", 1),

@@ -44,7 +44,9 @@ def test_rebuild_then_keep_the_layers_current(spark, run, tmp_path):
     assert "1,762" in run("report", root)
     assert "ay_start=2023" in run("export", root)
 
-    question = "SELECT (SELECT count(*) FROM bronze_enrollment_raw) AS landed, total_male FROM vw_national_enrollment_trend"
+    question = """
+        SELECT (SELECT count(*) FROM bronze_enrollment_raw) AS landed, total_male FROM vw_national_enrollment_trend
+    """
     run("sql", root, question, "--output", tmp_path / "answer")
     assert tuples(spark.read.parquet(str(tmp_path / "answer"))) == [(9, 1006)]
 

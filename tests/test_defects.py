@@ -44,7 +44,9 @@ def test_the_feed_does_not_depend_on_row_order(awkward_tables):
 
 def test_cleaning_undoes_every_defect_that_can_be_undone(spark, aliases):
     rows = silver(spark, *(counts(size, 2 * size, 3 * size) for size in range(500)))
-    defects = Defects(repeated_row=0.3, null_label=0.3, lower_case_type=0.3, null_male=0.3, null_female=0, shifted_total=0)
+    defects = Defects(
+        repeated_row=0.3, null_label=0.3, lower_case_type=0.3, null_male=0.3, null_female=0, shifted_total=0
+    )
     feed = inject_defects(rows, aliases, defects).withColumns(
         {"bronze_id": F.expr("2 * silver_id + copy_no"), "school_id": F.lit(1)}
     )

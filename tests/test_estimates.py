@@ -27,7 +27,9 @@ def test_school_counts_are_within_five_percent(spark, any_tables):
 def test_a_school_in_two_loads_counts_once(awkward_tables):
     load = sketches.sketch_schools(awkward_tables.history)
     columns = ("ay_start", "region_name", "schools")
-    assert tuples(sketches.estimate_schools(load.union(load)), *columns) == tuples(sketches.estimate_schools(load), *columns)
+    assert tuples(sketches.estimate_schools(load.union(load)), *columns) == tuples(
+        sketches.estimate_schools(load), *columns
+    )
 
 
 def test_quantiles_are_values_of_about_the_right_rank(spark, any_tables):

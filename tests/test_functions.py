@@ -1,6 +1,6 @@
 import math
 import re
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 from fractions import Fraction
 from random import Random
@@ -48,8 +48,10 @@ def test_numbers_at_the_edges_of_the_grammar_and_the_types(spark):
     assert_numbers_are_read(
         spark,
         [None, "", "12", "12.0", "-0.9", "+7", "000012", "1.2E+02", "5.", ".5", " 7\N{EM SPACE}", "7\n", "0.29e2"]
-        + ["1e30", "1e400", "1e-400", "0e999999999", "1e-999999999", "1" * 400, "0" * 400 + "7", "1" + "0" * 50 + "e-50"]
-        + ["inf", "NaN", "1d", "1f", "0x10", "1,204", "1_000", "१२", "7\x00", "\x017", "5 .0", "4.0.0", ".", "e5", "--1"]
+        + ["1e30", "1e400", "1e-400", "0e999999999", "1e-999999999"]
+        + ["1" * 400, "0" * 400 + "7", "1" + "0" * 50 + "e-50"]
+        + ["inf", "NaN", "1d", "1f", "0x10", "1,204", "1_000", "१२"]
+        + ["7\x00", "\x017", "5 .0", "4.0.0", ".", "e5", "--1"]
         + limits
         + [f"{limit}.5" for limit in limits],
     )
@@ -78,7 +80,9 @@ def test_quotients_are_rounded_exactly_also_on_ties(spark):
 
 
 def test_quotients_are_null_for_a_divisor_of_zero(spark):
-    quotients = spark.range(1).select(rounded_ratio("1", "id"), rounded_percent("1", "id"), ratio_ties_to_even("1", "id"))
+    quotients = spark.range(1).select(
+        rounded_ratio("1", "id"), rounded_percent("1", "id"), ratio_ties_to_even("1", "id")
+    )
     assert tuples(quotients) == [(None, None, None)]
 
 
@@ -103,7 +107,7 @@ def test_look_up_takes_keys_with_quotes_and_backslashes(spark):
 
 def test_days_and_periods_follow_utc(spark):
     tick = timedelta(microseconds=1)
-    instants = table(spark, [(utc(1970) - tick,), (utc(2020) - tick,), (datetime(2020, 1, 1, tzinfo=UTC),)], "at timestamp")
+    instants = table(spark, [(utc(1970) - tick,), (utc(2020) - tick,), (utc(2020),)], "at timestamp")
     assert tuples(instants.select(utc_day("at"), *periods("at", utc(2000), utc(2020)))) == [
         (date(1969, 12, 31), True, False, False),
         (date(2019, 12, 31), False, True, False),

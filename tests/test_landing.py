@@ -33,7 +33,9 @@ def parse(text):
     """The region and sy of each record, by Python's own CSV reader."""
     header, *records = (record for record in csv.reader(io.StringIO(text, newline="")) if record)
     cells = [dict(zip(header, record)) for record in records]
-    return [tuple(None if row.get(name, "") in NULL_TOKENS else row[name] for name in ("region", "sy")) for row in cells]
+    return [
+        tuple(None if row.get(name, "") in NULL_TOKENS else row[name] for name in ("region", "sy")) for row in cells
+    ]
 
 
 def test_any_mix_of_quotes_commas_and_line_ends_is_read_as_python_reads_it(landing):

@@ -1,4 +1,4 @@
-"""The models, judged on held-out data."""
+"""The models, tested on held-out data."""
 
 from random import Random
 
@@ -74,7 +74,9 @@ def test_the_forecast_beats_both_baselines(spark):
 def test_every_grade_gets_the_same_forecast_in_every_run(spark, awkward_tables):
     first, second = (queries.enrollment_forecast(spark, awkward_tables.folder).toArrow() for _ in range(2))
     assert_same_rows(first, second)
-    assert_same_rows(first.drop("forecast_total"), run_sql(expand(GRADES_OF_2022), awkward_tables.folder).drop("lower_total"))
+    assert_same_rows(
+        first.drop("forecast_total"), run_sql(expand(GRADES_OF_2022), awkward_tables.folder).drop("lower_total")
+    )
     assert all(0 <= total < np.inf for total in first["forecast_total"].to_pylist())
 
 
@@ -83,7 +85,9 @@ def test_no_feature_looks_past_its_year(awkward_tables):
         cohorts = dropout.cohorts(silver, awkward_tables.register, 2022).drop("outcome")
         return cohorts.toArrow(), forecast.grade_histories(silver, 2022).drop("actual_total", "next_size").toArrow()
 
-    for with_future, without in zip(features(awkward_tables.history), features(awkward_tables.history.where("ay_start < 2023"))):
+    for with_future, without in zip(
+        features(awkward_tables.history), features(awkward_tables.history.where("ay_start < 2023"))
+    ):
         assert_same_rows(with_future, without)
 
 
@@ -128,7 +132,9 @@ def test_invented_counts_lead_the_audit_ranking(spark, tmp_path):
     register = [{"entry_id": school, "school_id": school, "changed_at": NOON} for school in range(1, 300)]
     data_dir = write_tables(tmp_path, enrollment_history=silver_rows(*rows), school_register=register)
 
-    ranking = tuples(queries.suspicious_return_scores(spark, data_dir), "audit_rank", "school_id", "ay_start", "main_sign")
+    ranking = tuples(
+        queries.suspicious_return_scores(spark, data_dir), "audit_rank", "school_id", "ay_start", "main_sign"
+    )
     assert [rank for rank, *_ in ranking] == list(range(1, 601))
     leading = {school: sign for _, school, year, sign in ranking[:30] if year == 2023}
     assert ranking[0][1:3] == (1, 2023)

@@ -63,8 +63,7 @@ def test_numbers_by_key_have_no_gaps_however_the_keys_are_spread(spark, at_any_s
     keys = [-(2**63), 2**63 - 1, *Random(2).sample(range(-100_000, 100_000), 300)]
     pairs = sorted((key, step) for key in keys for step in range(1 + key % 3))
     numbered = number_by_key(table(spark, pairs[::-1], "key bigint, step int"), ["key", "step"], "id", after=10)
-    assert tuples(numbered.rows, "id", "key", "step") == [(number, *pair) for number, pair in enumerate(pairs, start=11)]
-    assert numbered.last_number == 10 + len(pairs)
+    assert tuples(numbered, "id", "key", "step") == [(number, *pair) for number, pair in enumerate(pairs, start=11)]
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -84,8 +83,13 @@ def test_lookup_join_spreads_a_hot_key_when_it_cannot_broadcast(spark, large_sca
 
 
 def test_one_row_per_group_keeps_its_own_nulls(spark):
-    rows = table(spark, [(None, 2, "b"), (None, 1, None), ("k", 3, "c"), ("k", 4, None)], "key string, id int, note string")
-    assert tuples(keep_first(rows, ["key"], "id"), "id", "key", "note", "copies") == [(1, None, None, 2), (3, "k", "c", 2)]
+    rows = table(
+        spark, [(None, 2, "b"), (None, 1, None), ("k", 3, "c"), ("k", 4, None)], "key string, id int, note string"
+    )
+    assert tuples(keep_first(rows, ["key"], "id"), "id", "key", "note", "copies") == [
+        (1, None, None, 2),
+        (3, "k", "c", 2),
+    ]
     assert tuples(keep_latest(rows, ["key"], ["id"]), "id", "note") == [(2, "b"), (4, None)]
 
 
@@ -116,7 +120,9 @@ def test_as_of_join_matches_a_search(spark, at_any_scale):
 
 def test_only_a_changed_state_opens_a_version(spark, at_any_scale):
     names = [None, None, "a", "a", "a", "b", "a", None, "c", "c"]
-    states = table(spark, [(1, at, name) for at, name in enumerate(names)] + [(2, 0, "c")], "key int, at int, name string")
+    states = table(
+        spark, [(1, at, name) for at, name in enumerate(names)] + [(2, 0, "c")], "key int, at int, name string"
+    )
     versions = validity_periods(states, "key", "at", ["name"])
     assert tuples(versions, *versions.columns) == [
         (1, 1, None, 0, 2),

@@ -8,7 +8,9 @@ from tests.support import tuples
 
 
 def feed_spellings(tables, normalize):
-    return Counter(normalize(region.strip()) for (region,) in tuples(tables.raw.select("region")) if region and region.strip())
+    return Counter(
+        normalize(region.strip()) for (region,) in tuples(tables.raw.select("region")) if region and region.strip()
+    )
 
 
 def verdict(regions):
@@ -23,7 +25,9 @@ def test_suggestions_are_the_closest_regions(spark, any_tables):
         if spelling not in lookup:
             distances = [(brute_force.edit_distance(spelling.lower(), text, 2), region) for text, region in candidates]
             best = min((distance for distance, _ in distances if distance <= 2), default=None)
-            expected.append((spelling, rows, best, *verdict({region for distance, region in distances if distance == best})))
+            expected.append(
+                (spelling, rows, best, *verdict({region for distance, region in distances if distance == best}))
+            )
     assert sorted(tuples(queries.suggest_region_aliases(spark, any_tables.folder))) == sorted(expected)
 
 

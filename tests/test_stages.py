@@ -1,5 +1,6 @@
 """What the stage jobs store, and how they behave when repeated or stopped."""
 
+from collections import Counter
 from unittest.mock import Mock
 
 import pytest
@@ -7,13 +8,16 @@ import pytest
 from rollbook.plans import bronze, exports, gold, rebuild, report, silver, views
 from rollbook.plans.facts import Cube, SilverFacts
 from rollbook.quality.integrity import check_layers
+from rollbook.quality.queries import star_constraint_checks
 from rollbook.schemas import CONTENT
 from rollbook.sources.landing import Landing
 from tests import support
 from tests.support import CAPITAL, HEADER, NOON, assert_same_rows, counts, landed, tuples, write_files
 
 EXPORTS = {
-    "b.csv": f"{HEADER}\n2023-2024,2023,2024,Davao,Private,Grade 10,5,5,10\n2023-2024,2023,2024,,Public,Grade 7,1,1,2\n",
+    "b.csv": (
+        f"{HEADER}\n2023-2024,2023,2024,Davao,Private,Grade 10,5,5,10\n2023-2024,2023,2024,,Public,Grade 7,1,1,2\n"
+    ),
     "a.csv": f"{HEADER}\n2023-2024,2023,2024,NCR,Public,Grade 7,60,40,\n",
     "c.csv": HEADER,
 }
@@ -48,7 +52,9 @@ def test_a_run_without_new_files_commits_nothing(spark, warehouse, folder):
 
 
 def test_a_rerun_of_silver_gives_the_same_rows_and_ids(spark, warehouse, aliases):
-    rows = landed(spark, *({"school_id": school % 40, "bronze_id": 9000 * school} for school in range(60)), {"region": " x"})
+    rows = landed(
+        spark, *({"school_id": school % 40, "bronze_id": 9000 * school} for school in range(60)), {"region": " x"}
+    )
     stored = []
     for partitions in (1, 7):
         with warehouse.change() as change:
@@ -57,16 +63,23 @@ def test_a_rerun_of_silver_gives_the_same_rows_and_ids(spark, warehouse, aliases
     for first, second in zip(*stored, strict=True):
         assert_same_rows(first, second)
     assert (stats.duplicates_dropped, stats.rows_rejected, stats.rows_clean) == (20, 1, 40)
-    assert tuples(warehouse.read(silver.QUARANTINE), "source_file", "region", "original_value") == [("export.csv", " x", "x")]
+    assert tuples(warehouse.read(silver.QUARANTINE), "source_file", "region", "original_value") == [
+        ("export.csv", " x", "x")
+    ]
 
 
 def test_labels_never_multiply_facts_and_unknown_grades_miss_them(spark, warehouse, islands):
     rows = support.silver(
-        spark, counts(32, 1, 33), {"sy": "SY2023", **counts(0, 4, 4)}, {"grade_level": "Grade 13", "region_clean": "Atoll"}
+        spark, counts(32, 1, 33), {"sy": "SY2023", **counts(0, 4, 4)}, {
+            "grade_level": "Grade 13", "region_clean": "Atoll"
+        }
     )
     with warehouse.change() as change:
         assert gold.rebuild(change, rows, islands) == 2
-    assert sorted(tuples(change.read(gold.FACT))) == [(1, 2, 1, 8, 2, 32, 1, 33, 0.0312), (2, 2, 1, 8, 2, 0, 4, 4, None)]
+    assert sorted(tuples(change.read(gold.FACT))) == [
+        (1, 2, 1, 8, 2, 32, 1, 33, 0.0312),
+        (2, 2, 1, 8, 2, 0, 4, 4, None),
+    ]
     assert sorted(tuples(change.read(gold.DIM_REGION))) == [(1, "Atoll", "Unknown"), (2, CAPITAL, "Luzon")]
     assert tuples(change.read(gold.DIM_SCHOOL_TYPE))[2] == (3, "SUCs/LUCs", "Government")
     assert tuples(change.read(gold.DIM_GRADE_LEVEL))[6:8] == [
@@ -78,6 +91,11 @@ def test_labels_never_multiply_facts_and_unknown_grades_miss_them(spark, warehou
     assert tuples(check_layers(change).where("violations > 0")) == [(gold.FACT, "region_id", "foreign_key", 2, 2)]
 
 
+def test_a_built_star_meets_all_its_constraints(spark, awkward_tables):
+    checks = tuples(star_constraint_checks(spark, awkward_tables.folder), "kind", "violations")
+    assert Counter(checks) == {("not_null", 0): 23, ("primary_key", 0): 5, ("foreign_key", 0): 4}
+
+
 def test_the_views_are_the_same_on_the_star_on_its_cube_and_on_silver(spark, warehouse, awkward_tables):
     with warehouse.change() as change:
         gold.rebuild(change, awkward_tables.history, awkward_tables.islands)
@@ -112,7 +130,18 @@ def test_a_new_run_replaces_bronze(warehouse, folder):
 
 def test_an_export_replaces_the_last_and_loads_again_unchanged(spark, warehouse):
     # Made-up cells with everything that needs quoting.
-    notes = [" padded ", 'a "b", c', "two\nlines", "two\r\nlines", "cr\rcr", "back\\slash\\", '\\"', "#x", "ñ\x00😀", '"']
+    notes = [
+        " padded ",
+        'a "b", c',
+        "two\nlines",
+        "two\r\nlines",
+        "cr\rcr",
+        "back\\slash\\",
+        '\\"',
+        "#x",
+        "ñ\x00😀",
+        '"',
+    ]
     rows = landed(spark, *({"region": note} for note in notes))
     for exported in (landed(spark, {"ay_start": "x"}), rows):
         with warehouse.change() as change:

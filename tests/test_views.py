@@ -29,7 +29,13 @@ def test_the_average_gpi_is_not_weighted(spark):
 
 def test_the_survival_proxy_needs_both_grades_and_may_exceed_100(spark):
     tenth = {"grade_level": "Grade 10"}
-    rows = [learners("A", 80), learners("A", 100, **tenth), learners("B", 5), learners("C", 0), learners("C", 3, **tenth)]
+    rows = [
+        learners("A", 80),
+        learners("A", 100, **tenth),
+        learners("B", 5),
+        learners("C", 0),
+        learners("C", 3, **tenth),
+    ]
     proxy = views.dropout_proxy(SilverFacts(silver(spark, *rows)))
     assert tuples(proxy, "region_name", "jhs_survival_rate_pct") == [("A", 125.0), ("C", None)]
 
