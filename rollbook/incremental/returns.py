@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from rollbook.incremental.years import merge_by_year
 from rollbook.operators.copies import keep_latest
 from rollbook.schemas import COUNTS, RETURN_KEY
+from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.sources.warehouse import Change
 
 LATEST_RETURNS = "latest_returns"
@@ -24,12 +25,13 @@ def initialize(change: Change, rows: DataFrame, order: tuple[str, str]) -> None:
     change.replace(LATEST_RETURNS, _latest(rows, order, "untouched"), partition_by="ay_start")
 
 
+@scratch_scope()
 def upsert(change: Change, rows: DataFrame, order: tuple[str, str]) -> None:
     """Merge cleaned ``rows`` into the table. Counts that are older than the stored ones never replace them.
 
     ``outcome`` tells what the last merge that named the key did: inserted, updated, or found its counts stale.
     """
-    merge_by_year(change, LATEST_RETURNS, _latest(rows, order, "inserted"), _merged)
+    merge_by_year(change, LATEST_RETURNS, materialize(_latest(rows, order, "inserted")), _merged)
 
 
 def _merged(stored: DataFrame, updates: DataFrame) -> DataFrame:

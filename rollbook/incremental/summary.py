@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.education import is_fact
 from rollbook.incremental.years import merge_by_year
+from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.sources.warehouse import Change
 
 SUMMARY = "gold_year_summary"
@@ -40,6 +41,7 @@ def rebuild(change: Change, silver: DataFrame) -> None:
     change.replace(SUMMARY, _summarize(silver, late=False), partition_by="ay_start")
 
 
+@scratch_scope()
 def fold_in(change: Change, late_silver: DataFrame, load_id: str) -> None:
     """Add late rows to the years they belong to, rewriting no other year.
 
@@ -47,5 +49,5 @@ def fold_in(change: Change, late_silver: DataFrame, load_id: str) -> None:
     """
     folded = change.notes(SUMMARY).setdefault("folded_loads", [])
     if load_id not in folded:
-        merge_by_year(change, SUMMARY, _summarize(late_silver, late=True), _folded)
+        merge_by_year(change, SUMMARY, materialize(_summarize(late_silver, late=True)), _folded)
         folded.append(load_id)

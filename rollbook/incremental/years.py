@@ -5,22 +5,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from rollbook.functions.text import is_one_of
-from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.sources.warehouse import Change
 
 
-@scratch_scope()
 def merge_by_year(
     change: Change, table: str, updates: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
     """Replace the years that occur in ``updates`` with ``merge(stored rows of those years, updates)``.
 
-    Other years are neither read nor written. An absent table counts as empty.
+    Other years are neither read nor written, and an absent table counts as empty. ``updates`` is read twice.
     """
     if table not in change:
         change.replace(table, merge(updates.limit(0), updates), partition_by="ay_start")
         return
-    updates = materialize(updates)
     # One value per partition folder, which the commit lists in any case.
     years = [row.ay_start for row in updates.select("ay_start").distinct().collect()]
     if years:

@@ -66,7 +66,7 @@ def train(known: DataFrame, path: str) -> None:
     """Fit a logistic regression to the `cohorts` that have an outcome, and save it under a new ``path``."""
     examples = known.where("outcome IS NOT NULL").select(vector(FEATURES.values()).alias("features"), "outcome")
     # One featureless example of each outcome keeps the fit defined however little history there is.
-    prior = known.sparkSession.range(2).select(vector(["0"] * len(FEATURES)), F.expr("int(id)")).coalesce(1)
+    prior = known.sparkSession.range(2, numPartitions=1).select(vector(["0"] * len(FEATURES)), F.expr("int(id)"))
     # With a dozen features, Newton steps need far fewer passes over the data than a gradient method.
     regression = GeneralizedLinearRegression(family="binomial", labelCol="outcome", regParam=0.01, tol=0.01)
     regression.fit(examples.union(prior)).save(path)

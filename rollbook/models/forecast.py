@@ -64,7 +64,7 @@ def train(known: DataFrame, path: str) -> None:
     )
     # One example per feature that predicts no change keeps the fit defined however little history there is.
     units = vector(f"id = {index}" for index in range(len(FEATURES)))
-    prior = known.sparkSession.range(len(FEATURES)).select(units, F.lit(0.0), F.lit(1.0)).coalesce(1)
+    prior = known.sparkSession.range(len(FEATURES), numPartitions=1).select(units, F.lit(0.0), F.lit(1.0))
     LinearRegression(weightCol="weight", fitIntercept=False, solver="normal").fit(examples.union(prior)).save(path)
 
 

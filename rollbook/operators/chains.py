@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from rollbook.operators import limits
 from rollbook.operators.joins import lookup_join
 from rollbook.sources.scratch import materialize
 
-# With three jumps between stored states, every pointer reaches four times as far after each pass.
-_JUMPS_PER_PASS = 3
+# One jump a pass doubles how far a pointer reaches. Jumps through a broadcast table are so cheap that more pay.
+_BROADCAST_JUMPS = 7
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     while unfinished not in (0, before):
         ahead = pointers.selectExpr("node AS via", "struct(target, hops, ended) AS next")
         moving = pointers.where("NOT ended")
-        for _ in range(_JUMPS_PER_PASS):
+        for _ in range(_BROADCAST_JUMPS if limits.can_broadcast(ahead) else 1):
             moving = lookup_join(moving.selectExpr("*", "target AS via"), ahead, ["via"]).selectExpr(
                 "node",
                 "coalesce(next.target, target) AS target",

@@ -47,17 +47,16 @@ def log_entries(stored: Snapshot, names: DataFrame, rows: DataFrame, ingested_at
     Files count in the order of their names. ``rows_before`` is the number of Bronze rows ahead of the
     file, so that a record's id is that number plus its position.
     """
-    last_load = last_entry = last_row = 0
+    last_entry = last_row = 0
     if INGESTION_LOG in stored:
-        ends = stored.read(INGESTION_LOG).selectExpr("max(load_no)", "max(log_id)", "sum(rows_ingested)").first()
-        last_load, last_entry, last_row = (end or 0 for end in ends)
+        ends = stored.read(INGESTION_LOG).selectExpr("max(log_id)", "sum(rows_ingested)").first()
+        last_entry, last_row = (end or 0 for end in ends)
 
     marks = rows.selectExpr("source_file", "1 AS records").union(names.selectExpr("source_file", "0"))
     sizes = marks.groupBy("source_file").agg(F.expr("sum(records) AS rows_ingested"))
     placed = with_offsets(sizes, ["source_file"], {"files_before": "1", "rows_before": "rows_ingested"})
     return placed.withColumn("ingested_at", F.lit(ingested_at or datetime.now(UTC))).selectExpr(
         f"files_before + {last_entry + 1} AS log_id",
-        f"{last_load + 1} AS load_no",
         "source_file",
         "ingested_at",
         "rows_ingested",

@@ -3,6 +3,14 @@
 `assess` gives every row a verdict: its repaired values, the first rule it fails and the fixes it needed.
 Silver, the quarantine, the quality log and the counters are all projections of these verdicts.
 Rows may hold their years and counts as text or as the numbers of typed Bronze.
+
+The rules are SQL over the cells as received and over these columns:
+
+- ``start_year``, ``end_year``, ``has_years``, ``sy_clean``: the years as integers, and their label;
+- ``region_text``, ``type_text``, ``grade_text``: the cells without surrounding white space;
+- ``region_clean``, ``school_type_clean``: the official names, null if the text is unknown;
+- ``male``, ``female``, ``filled_total``: the counts after filling one of the ``missing_counts``;
+- ``total``: ``filled_total``, or male + female if it was too far from that.
 """
 
 from collections.abc import Iterable
@@ -146,12 +154,12 @@ def _reconcile_counts(rows: DataFrame, tolerance: int) -> DataFrame:
         "coalesce(given_female, try_subtract(given_total, given_male)) AS female",
         "coalesce(given_total, try_add(given_male, given_female)) AS filled_total",
     )
-    too_far = f"try_subtract(greatest(both, filled_total), least(both, filled_total)) > {tolerance}"
-    return filled.selectExpr("*", "try_add(male, female) AS both").selectExpr(
-        "* EXCEPT (both)",
-        "both IS NULL AS sum_overflows",
+    too_far = f"try_subtract(greatest(summed, filled_total), least(summed, filled_total)) > {tolerance}"
+    return filled.selectExpr("*", "try_add(male, female) AS summed").selectExpr(
+        "* EXCEPT (summed)",
+        "summed IS NULL AS sum_overflows",
         "least(male, female, filled_total) < 0 AS has_negative",
-        f"if({too_far}, both, filled_total) AS total",
+        f"if({too_far}, summed, filled_total) AS total",
     )
 
 

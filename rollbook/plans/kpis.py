@@ -13,6 +13,11 @@ def _labelled(view: DataFrame, year: int) -> DataFrame:
     return view.where(f"sy = '{year_label(year)}'")
 
 
+def _mean_of_rounded(column: str) -> str:
+    """SQL for the mean of values with up to four places. Summed as decimals, it does not depend on row order."""
+    return f"try_divide(double(sum(CAST({column} AS DECIMAL(28, 4)))), count({column}))"
+
+
 def national_trend(trend: DataFrame) -> DataFrame:
     """The national trend in time order, with formatted totals and pandemic years flagged."""
     return with_position(trend, {"ay_start": "asc", "sy": "asc"}).selectExpr(
@@ -42,7 +47,7 @@ def level_parity(parity: DataFrame, year: int = REPORT_YEAR, level: str = JUNIOR
 
 def level_average_gpi(parity: DataFrame, year: int = REPORT_YEAR, level: str = JUNIOR_HIGH) -> DataFrame:
     """The unweighted mean of the rounded indexes in `level_parity`."""
-    return _level_grades(parity, year, level).selectExpr("avg(gpi) AS avg_gpi")
+    return _level_grades(parity, year, level).selectExpr(f"{_mean_of_rounded('gpi')} AS avg_gpi")
 
 
 def survival_extremes(proxy: DataFrame, year: int = REPORT_YEAR, count: int = 3) -> DataFrame:
@@ -54,7 +59,7 @@ def survival_extremes(proxy: DataFrame, year: int = REPORT_YEAR, count: int = 3)
 def survival_summary(proxy: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """The unweighted mean of the regional survival rates, and the gap between the best and the worst."""
     return proxy.where(f"ay_start = {year}").selectExpr(
-        "avg(jhs_survival_rate_pct) AS national_surv",
+        f"{_mean_of_rounded('jhs_survival_rate_pct')} AS national_surv",
         "max(jhs_survival_rate_pct) - min(jhs_survival_rate_pct) AS gap",
     )
 

@@ -104,24 +104,25 @@ def ingest_bronze_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     folder = _landing_folder(archive.where(earlier))
     with warehouse.change() as change:
-        bronze.load_new_files(change, Landing(spark, folder))
+        first_load_files = bronze.load_new_files(change, Landing(spark, folder))
 
     restore_files(archive.where(later), folder)
     landing = Landing(spark, folder)
+    # This load stops after storing its rows: it neither logs nor commits.
     stopped = warehouse.begin()
     bronze.store_rows(stopped, landing, bronze.unlogged(stopped, landing.files()))
 
     with warehouse.change() as change:
         bronze.load_new_files(change, Landing(spark, folder))
-    return _file_accounts(warehouse.snapshot())
+    return _file_accounts(warehouse.snapshot(), first_load_files)
 
 
-def _file_accounts(stored: Snapshot) -> DataFrame:
+def _file_accounts(stored: Snapshot, first_load_files: int) -> DataFrame:
     logged = (
         stored.read(bronze.INGESTION_LOG)
         .groupBy("source_file")
         .agg(
-            F.expr("min(load_no) AS load_no"),
+            F.expr(f"if(min(log_id) <= {first_load_files}, 1, 2) AS load_no"),
             F.expr("sum(rows_ingested) AS rows_logged"),
             F.expr("count(*) AS log_entries"),
         )
@@ -317,6 +318,7 @@ def rebuild_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     rebuild.refresh(warehouse, "first", tables.raw.where(earlier), tables.aliases, tables.islands)
 
     rebuild.silver_stage(warehouse, "second", tables.raw, tables.aliases)
+    # This Gold stage stops after the dimensions: it neither builds the facts nor commits.
     stopped = warehouse.begin()
     gold.store_dimensions(stopped, stopped.read(silver.SILVER), tables.islands)
 

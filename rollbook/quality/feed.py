@@ -114,7 +114,7 @@ def resent_overlap(bronze: DataFrame) -> DataFrame:
         .where("copies > 1")
         .selectExpr("row_hash", "bronze_id AS first_id", "source_file AS first_file")
     )
-    repeats = (
+    repeats = materialize(
         lookup_join(hashed, originals, ["row_hash"], "inner")
         .where("bronze_id <> first_id")
         .groupBy("source_file", "first_file")

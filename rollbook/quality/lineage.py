@@ -8,10 +8,10 @@ from rollbook.operators.joins import lookup_join
 from rollbook.plans import cleaning
 
 
-def _routed(bronze: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The verdicts on the first copies, each with the ``route`` that it takes."""
+def _routed(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The verdicts on ``rows``, each with the ``route`` that it takes unless it is a copy."""
     route = F.when(~F.expr(cleaning.ACCEPTED), "QUARANTINE").when(is_known_grade("grade_text"), "FACT")
-    return cleaning.assess(bronze, aliases).withColumn("route", route.otherwise("SILVER_ONLY"))
+    return cleaning.assess(rows, aliases).withColumn("route", route.otherwise("SILVER_ONLY"))
 
 
 def route_rows(bronze: DataFrame, aliases: DataFrame) -> DataFrame:

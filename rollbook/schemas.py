@@ -45,8 +45,7 @@ BRONZE_ROWS = """
 """
 
 INGESTION_ENTRIES = """
-    log_id bigint, load_no int, source_file string, ingested_at timestamp,
-    rows_ingested bigint, rows_before bigint, status string
+    log_id bigint, source_file string, ingested_at timestamp, rows_ingested bigint, rows_before bigint, status string
 """
 
 SILVER_ROWS = """

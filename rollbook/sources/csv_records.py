@@ -24,6 +24,9 @@ NULL_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+# A quoted cell that runs on for longer than this is taken for a quote that was never closed.
+LONGEST_CELL_BYTES = 64 * 2**20
+
 # All repetition is possessive: matching takes linear time and no stack, however long a cell is.
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
@@ -99,7 +102,7 @@ def rows_of_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The same as `rows_of_texts` for files of any size, with no more than one block in a task.
 
     ``lines`` holds (``source_file``, ``block``, ``line_no``, ``line``): text cut at every LF, in the
-    order of ``block`` and then ``line_no``.
+    order of ``block``, the byte at which a task began to read, and then ``line_no``.
     """
     records = _assemble_records(lines)
     headers = records.where("row_no = 0").selectExpr("source_file", "record AS header")
@@ -129,6 +132,34 @@ def _carry_quotes(pieces: DataFrame, order: WindowSpec) -> DataFrame:
     )
 
 
+def _place_blocks(counted: DataFrame) -> DataFrame:
+    """For each block, whether it ``begins_quoted`` and the number of ``records_before`` it in its file."""
+    summaries = counted.groupBy("source_file", "block").agg(
+        F.expr("max_by(if(quoted_0, stays, opens), line_no) AS opens"),
+        F.expr("max_by(if(quoted_1, stays, opens), line_no) AS stays"),
+        F.expr("max(begun_0) AS begun_0"),
+        F.expr("max(begun_1) AS begun_1"),
+    )
+    in_file = Window.partitionBy("source_file").orderBy("block")
+    begun = F.expr("if(quoted_0, begun_1, begun_0)")
+    blocks = materialize(
+        _carry_quotes(summaries, in_file).select(
+            "source_file",
+            "block",
+            F.col("quoted_0").alias("begins_quoted"),
+            (F.sum(begun).over(in_file) - begun).alias("records_before"),
+        )
+    )
+    spans = (
+        blocks.where("begins_quoted")
+        .groupBy("source_file", "records_before")
+        .agg(F.expr("max(block) - min(block) AS size"))
+    )
+    if runaway := spans.where(f"size > {LONGEST_CELL_BYTES}").first():
+        raise ValueError(f"record {runaway.records_before - 1} of {runaway.source_file} has an unclosed quote")
+    return blocks
+
+
 def _assemble_records(lines: DataFrame) -> DataFrame:
     """Lines to (``source_file``, ``row_no``, ``record``), the header being number 0.
 
@@ -151,22 +182,7 @@ def _assemble_records(lines: DataFrame) -> DataFrame:
         )
     )
 
-    summaries = counted.groupBy("source_file", "block").agg(
-        F.expr("max_by(if(quoted_0, stays, opens), line_no) AS opens"),
-        F.expr("max_by(if(quoted_1, stays, opens), line_no) AS stays"),
-        F.expr("max(begun_0) AS begun_0"),
-        F.expr("max(begun_1) AS begun_1"),
-    )
-    in_file = Window.partitionBy("source_file").orderBy("block")
-    begun = F.expr("if(quoted_0, begun_1, begun_0)")
-    blocks = _carry_quotes(summaries, in_file).select(
-        "source_file",
-        "block",
-        F.col("quoted_0").alias("begins_quoted"),
-        (F.sum(begun).over(in_file) - begun).alias("records_before"),
-    )
-
-    placed = counted.join(materialize(blocks), ["source_file", "block"]).selectExpr(
+    placed = counted.join(_place_blocks(counted), ["source_file", "block"]).selectExpr(
         "*",
         "records_before + if(begins_quoted, begun_1, begun_0) - 1 AS row_no",
         "opens OR if(begins_quoted, quoted_1, quoted_0) AS is_fragment",

@@ -144,7 +144,11 @@ class Change(Snapshot):
             return
         draft = self._commits / f"{uuid4().hex}.draft"
         draft.write_text(self._state())
-        draft.move_to(self._commit_file(self.version + 1))
+        try:
+            draft.move_to(self._commit_file(self.version + 1))
+        except FileExistsError as conflict:
+            conflict.add_note(f"Another job has changed {self.root} in the meantime; run this one again.")
+            raise
 
 
 class Warehouse:

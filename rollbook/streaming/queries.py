@@ -32,7 +32,7 @@ def _stateful_sink(table: DataFrame) -> Sink:
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze as a stream builds it that watches the landing folder and loads each CSV export once."""
+    """Bronze, built by a stream that watches the landing folder and loads each CSV export once."""
     archive = InputTables(spark, data_dir).files
     folder = scratch_path(spark, "landing")
     sink = Sink(Warehouse.temporary(spark))
@@ -43,7 +43,7 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver as a stream builds it that drops copies across batches and quarantines what it rejects."""
+    """Silver, built by a stream that drops copies across batches and quarantines what it rejects."""
     tables = InputTables(spark, data_dir)
     sink = _stateful_sink(tables.raw)
     replay(tables.raw, "bronze_id", lambda landed: layers.clean_rows(landed, tables.aliases, sink))
@@ -81,4 +81,4 @@ def stream_latest_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = Sink(Warehouse.temporary(spark))
     feed = InputTables(spark, data_dir).history.drop("sy", "ay_end", "region_clean", "school_type_clean")
     replay(feed, "silver_id", lambda silver: revisions.track_revisions(silver, sink))
-    return revisions.current_returns(sink.warehouse.read(revisions.REVISIONS))
+    return revisions.current_returns(sink.warehouse.snapshot())

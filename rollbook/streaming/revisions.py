@@ -5,41 +5,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.incremental.years import merge_by_year
+from rollbook.operators.limits import size_in_bytes
 from rollbook.schemas import COUNTS, RETURN_KEY, RETURN_ORDER
-from rollbook.sources.warehouse import Change
+from rollbook.sources.warehouse import Change, Snapshot
 from rollbook.streaming.sink import Sink
 
 REVISIONS = "return_revisions"
+PENDING = "return_revisions_pending"
 
 
-def _combined(parts: DataFrame) -> DataFrame:
+def _merged(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Minimum, maximum and sum do not depend on how their input was divided or ordered."""
-    return parts.groupBy(*RETURN_KEY).agg(
-        F.expr("min(earliest) AS earliest"), F.expr("max(latest) AS latest"), F.expr("sum(versions) AS versions")
-    )
+    folds = ("min(earliest) AS earliest", "max(latest) AS latest", "sum(versions) AS versions")
+    return stored.unionByName(updates).groupBy(*RETURN_KEY).agg(*map(F.expr, folds))
 
 
-def track_revisions(silver: DataFrame, sink: Sink) -> StreamingQuery:
+def track_revisions(silver: DataFrame, sink: Sink, merge_share: float = 0.1) -> StreamingQuery:
     """Upsert each batch into a table of every key's earliest row, latest row and number of rows.
 
-    That table is the only state, and a batch rewrites just the school years it touches.
+    That table is the only state, and a merge rewrites just the school years it touches. Small batches wait
+    beside it, visible to `current_returns`, until they amount to ``merge_share`` of its size; so the work
+    stays in proportion to what arrives.
     """
     order = ", ".join(RETURN_ORDER)
     rows = silver.where("school_id IS NOT NULL").selectExpr(
         *RETURN_KEY,
         f"struct({order}, total_enrollment) AS earliest",
         f"struct({order}, {', '.join(COUNTS)}) AS latest",
-        "1 AS versions",
+        "1L AS versions",
     )
 
     def upsert(change: Change, batch: DataFrame) -> None:
-        merge_by_year(change, REVISIONS, batch, lambda stored, new: _combined(stored.unionByName(new)))
+        change.append(PENDING, batch)
+        pending = change.read(PENDING)
+        if REVISIONS not in change or size_in_bytes(pending) >= merge_share * size_in_bytes(change.read(REVISIONS)):
+            merge_by_year(change, REVISIONS, pending, _merged)
+            change.drop(PENDING)
 
     return sink.start("track_revisions", rows, upsert)
 
 
-def current_returns(revisions: DataFrame) -> DataFrame:
+def current_returns(stored: Snapshot) -> DataFrame:
     """The latest counts per key, with its number of ``versions`` and how far its total has been revised."""
+    revisions = stored.read(REVISIONS)
+    if PENDING in stored:
+        revisions = _merged(revisions, stored.read(PENDING))
     return revisions.selectExpr(
         *RETURN_KEY,
         *(f"latest.{column}" for column in ("silver_id", *COUNTS)),

@@ -9,6 +9,7 @@ import pytest
 
 from rollbook.plans.cleaning import with_row_hash
 from rollbook.schemas import CONTENT, DELIVERED_FILES
+from rollbook.sources import csv_records
 from rollbook.sources.csv_records import NULL_TOKENS
 from rollbook.sources.landing import Landing, restore_files
 from tests.support import HEADER, LANDED_ROW, NOON, landed, table, tuples, write_files
@@ -53,6 +54,14 @@ def test_a_cell_may_span_many_blocks(landing):
     assert tuples(rows, "row_no", "region", "sy") == [(1, "first", "1"), (2, note, "2"), (3, "last", "3")]
 
 
+def test_an_unclosed_quote_cannot_turn_a_large_file_into_one_record(spark, tmp_path, settings, monkeypatch):
+    monkeypatch.setattr(csv_records, "LONGEST_CELL_BYTES", 2000)
+    settings({"spark.sql.files.maxPartitionBytes": 1000})
+    folder = write_files(tmp_path, {"a.csv": 'region\nfirst\n"second\n' + "later\n" * 1000})
+    with pytest.raises(ValueError, match="record 2 of a.csv has an unclosed quote"):
+        Landing(spark, folder, whole_file_bytes=0).rows()
+
+
 def test_each_file_is_matched_by_its_own_header(landing):
     folder = landing(
         {

@@ -113,6 +113,18 @@ def test_segments_are_tighter_than_size_classes(spark):
     assert squares[range(len(points)), schools.segment].sum() < size_classes
 
 
+def test_every_school_gets_a_segment_and_every_school_year_a_rank(spark, awkward_tables):
+    folder = awkward_tables.folder
+    segmented = queries.school_segments(spark, folder).toArrow()
+    assert_same_rows(segmented.drop("segment"), run_sql(expand(PROFILES), folder))
+
+    ranking = queries.suspicious_return_scores(spark, folder).toArrow().sort_by("audit_rank")
+    school_years = run_sql(expand("WITH $returns SELECT DISTINCT school_id, ay_start FROM returns"), folder)
+    assert_same_rows(ranking.select(["school_id", "ay_start"]), school_years)
+    scores = ranking["score"].to_pylist()
+    assert scores == sorted(scores, reverse=True) and scores[-1] >= 0
+
+
 def test_invented_counts_lead_the_audit_ranking(spark, tmp_path):
     # Made-up schools; the first four fake their returns of 2023, each in its own way.
     random = Random(1)
