@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from rollbook import regions
 from rollbook.catalog import all_queries
-from rollbook.incremental import silver_runs
+from rollbook.incremental import dimensions, silver_runs
 from rollbook.plans import bronze, exports, gold, rebuild, report, silver, views
 from rollbook.quality import feed, integrity
+from rollbook.schemas import REGISTER_ENTRIES
 from rollbook.session import build_session
 from rollbook.sources.landing import Landing
 from rollbook.sources.scratch import materialize
@@ -26,11 +27,12 @@ ROWS_SHOWN = 100
 _ARGUMENTS = {
     "landing": {"help": "folder with the CSV exports"},
     "warehouse": {"help": "folder with the stored tables"},
-    "data_dir": {"help": "folder with the input tables"},
+    "data_dir": {"help": "a warehouse, or a folder with the input tables"},
     "query": {"help": "a name that the list command shows", "choices": all_queries(), "metavar": "query"},
+    "entries": {"help": "Parquet table of school register entries"},
     "text": {"help": "a Spark SQL query"},
-    "--aliases": {"help": "CSV or Parquet table of spelling, region_name (default: the Philippine regions)"},
-    "--islands": {"help": "CSV or Parquet table of region_name, island_group (default: the Philippine regions)"},
+    "--aliases": {"help": "CSV or Parquet table of spelling, region_name to use from now on"},
+    "--islands": {"help": "CSV or Parquet table of region_name, island_group to use from now on"},
     "--run-id": {"help": "name of the run; repeat a stopped run's to skip the stages that it finished"},
     "--new-only": {"help": "process only what earlier runs have not", "action": "store_true"},
     "--year": {"help": "calendar year in which the reported school year starts", "type": int, "default": REPORT_YEAR},
@@ -50,17 +52,20 @@ class Commands:
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.options.warehouse)
 
-    @property
+    def _lookup(self, table: str, path: str | None, default: DataFrame) -> DataFrame:
+        """The lookup at ``path``, else the warehouse's own, else ``default``. It is stored for later runs."""
+        with self._warehouse.change() as change:
+            if path:
+                change.replace(table, read_lookup(self.spark, path, *default.columns))
+            elif table not in change:
+                change.replace(table, default)
+        return change.read(table)
+
     def _aliases(self) -> DataFrame:
-        if self.options.aliases is None:
-            return regions.default_aliases(self.spark)
-        return read_lookup(self.spark, self.options.aliases, "spelling", "region_name")
+        return self._lookup("region_aliases", self.options.aliases, regions.default_aliases(self.spark))
 
-    @property
     def _islands(self) -> DataFrame:
-        if self.options.islands is None:
-            return regions.default_islands(self.spark)
-        return read_lookup(self.spark, self.options.islands, "region_name", "island_group")
+        return self._lookup("region_islands", self.options.islands, regions.default_islands(self.spark))
 
     def _deliver(self, result: DataFrame) -> None:
         if self.options.output:
@@ -71,7 +76,7 @@ class Commands:
     def rebuild(self) -> None:
         """Rebuild Bronze, Silver and Gold from the exports and print the report."""
         options = self.options
-        _print(rebuild.rebuild(self._warehouse, options.landing, self._aliases, self._islands, options.run_id))
+        _print(rebuild.rebuild(self._warehouse, options.landing, self._aliases(), self._islands(), options.run_id))
 
     def headers(self) -> bool:
         """Show the exports that are empty or lack an expected column."""
@@ -93,19 +98,25 @@ class Commands:
         """Clean stored Bronze into Silver, the quarantine and the quality log."""
         with self._warehouse.change() as change:
             if self.options.new_only:
-                silver_runs.catch_up(change, self._aliases)
+                silver_runs.catch_up(change, self._aliases())
             else:
-                silver.rebuild(change, change.read(bronze.BRONZE), self._aliases)
+                silver.rebuild(change, change.read(bronze.BRONZE), self._aliases())
 
     def replay(self) -> None:
         """Assess the rows quarantined for an unknown region again, with a lookup that has been extended."""
         with self._warehouse.change() as change:
-            silver_runs.replay_unknown_regions(change, self._aliases)
+            silver_runs.replay_unknown_regions(change, self._aliases())
 
     def gold(self) -> None:
         """Rebuild the star schema from stored Silver."""
         with self._warehouse.change() as change:
-            gold.rebuild(change, change.read(silver.SILVER), self._islands)
+            gold.rebuild(change, change.read(silver.SILVER), self._islands())
+
+    def register(self) -> None:
+        """Merge school register entries into the school dimension with its validity periods."""
+        entries = self.spark.read.schema(REGISTER_ENTRIES).parquet(self.options.entries)
+        with self._warehouse.change() as change:
+            dimensions.merge_school_entries(change, entries)
 
     def report(self) -> None:
         """Print the load summary and the KPIs."""
@@ -139,7 +150,7 @@ class Commands:
         self._deliver(self.spark.sql(self.options.text))
 
     def query(self) -> None:
-        """Run a named query on a folder of input tables."""
+        """Run a named query on a warehouse or on a folder of input tables."""
         self._deliver(all_queries()[self.options.query](self.spark, self.options.data_dir))
 
 
@@ -151,6 +162,7 @@ _COMMAND_ARGUMENTS: dict[Callable, Sequence[str]] = {
     Commands.silver: ("warehouse", "--aliases", "--new-only"),
     Commands.replay: ("warehouse", "--aliases"),
     Commands.gold: ("warehouse", "--islands"),
+    Commands.register: ("entries", "warehouse"),
     Commands.report: ("warehouse", "--year"),
     Commands.check: ("warehouse",),
     Commands.export: ("warehouse",),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.education import is_fact
 from rollbook.quality.spellings import unknown_spellings
+from rollbook.sources.scratch import materialize
 
 SCHOOL_SKETCHES = "reporting_school_sketches"
 
@@ -54,7 +55,7 @@ def frequent_unknown_spellings(bronze: DataFrame, aliases: DataFrame, min_share:
 
     Tasks count their spellings before the shuffle, which is so cheap that the estimate can be exact.
     """
-    spellings = unknown_spellings(bronze, aliases)
+    spellings = materialize(unknown_spellings(bronze, aliases))
     return (
         spellings.withColumn("unknown_rows", spellings.selectExpr("sum(row_count)").scalar())
         .where(f"row_count >= {min_share} * unknown_rows")

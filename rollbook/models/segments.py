@@ -43,5 +43,6 @@ def assign_segments(profiles: DataFrame, segments: int = 5, seed: int = 1) -> Da
     if not profiles.selectExpr(" OR ".join(f"min({name}) < max({name})" for name in FEATURES)).first()[0]:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", vector(FEATURES))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.002, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    # With the default of two seeding steps, a few extreme schools can leave fewer centres than segments.
+    means = KMeans(k=segments, initSteps=segments, seed=seed, maxIter=50, tol=0.002, predictionCol="segment")
+    return means.fit(points).transform(points).drop("features")

@@ -37,8 +37,9 @@ def create_tables(change: Change) -> None:
 
 def typed(rows: DataFrame) -> DataFrame:
     """Give text years and counts their Bronze types. Junk becomes null, and no row is dropped."""
-    years = {column: whole_number(column, "int") for column in YEARS}
-    return rows.withColumns(years | {column: real_number(column) for column in COUNTS})
+    texts = {column for column, kind in rows.dtypes if kind == "string"}
+    years = {column: whole_number(column, "int") for column in YEARS if column in texts}
+    return rows.withColumns(years | {column: real_number(column) for column in COUNTS if column in texts})
 
 
 def log_entries(stored: Snapshot, names: DataFrame, rows: DataFrame, ingested_at: datetime | None = None) -> DataFrame:

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Most exports are a few kB; the default of 4 MB would pack only 32 of them into a task.
     "spark.sql.files.openCostInBytes": "32k",
+    # A task sorts its rows once it holds this many sketches; the default of 128 is less than regions times years.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Stages, loads and stream batches repeat the same generated code; the default keeps only 100 classes warm.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -1,13 +1,15 @@
-"""The input tables of a data folder."""
+"""The tables that the named queries read, and lookups."""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import schemas
 from rollbook.functions.text import sql_literal
+from rollbook.sources.warehouse import Snapshot
 
 SCHEMAS = {
     "enrollment_files": schemas.DELIVERED_FILES,
@@ -18,6 +20,13 @@ SCHEMAS = {
     "region_islands": schemas.REGION_ISLANDS,
 }
 
+# The names under which a warehouse holds the same data.
+STORED_AS = {
+    "enrollment_raw": "bronze_enrollment_raw",
+    "enrollment_history": "silver_enrollment",
+    "school_register": "school_register_entries",
+}
+
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[str | int]], *columns: str) -> DataFrame:
     """A short, non-empty list of constants as a table whose size the optimizer knows."""
@@ -37,12 +46,18 @@ def read_lookup(spark: SparkSession, path: str, key: str, value: str) -> DataFra
 
 @dataclass(frozen=True)
 class InputTables:
-    """A folder that holds each table as a Parquet file or folder named ``<table>.parquet``."""
+    """The tables in ``folder``: a warehouse, or Parquet files or folders named ``<table>.parquet``."""
 
     spark: SparkSession
     folder: str
 
+    @cached_property
+    def _stored(self) -> Snapshot:
+        return Snapshot(self.spark, self.folder)
+
     def read(self, table: str) -> DataFrame:
+        if self._stored.version:
+            return self._stored.read(STORED_AS.get(table, table))
         return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
 
     @property
@@ -52,7 +67,7 @@ class InputTables:
 
     @property
     def raw(self) -> DataFrame:
-        """Bronze rows as they landed, every cell still text."""
+        """Bronze rows as they landed. Outside a warehouse every cell is still text."""
         return self.read("enrollment_raw")
 
     @property

@@ -43,7 +43,7 @@ class Snapshot:
 
     def _entry(self, table: str) -> dict:
         if table not in self:
-            raise LookupError(f"{self.root} has no table {table}; run the stage that builds it first")
+            raise LookupError(f"{self.root} has no table {table}; it holds {list(self)}")
         return self._tables[table]
 
     def folders(self, table: str) -> list[str]:

@@ -19,7 +19,7 @@ assessed AS (
            rejection[1] AS issue_type,
            rejection[2] AS original_value,
            rejection IS NULL AND abs(male + female - total) > 5 AS recalculated
-    FROM parsed LEFT JOIN region_aliases ON spelling = region_text
+    FROM parsed LEFT JOIN region_aliases ON spelling = nullif(region_text, '')
 ),
 cleaned AS (
     SELECT * REPLACE (

@@ -25,7 +25,7 @@ def run(spark, monkeypatch, capsys):
     return command
 
 
-def test_rebuild_then_keep_the_layers_current(spark, run, tmp_path):
+def test_rebuild_then_keep_the_layers_current(spark, run, tmp_path, awkward_tables):
     landing, root = tmp_path / "landing", tmp_path / "warehouse"
     write_files(landing, {"first.csv": FIRST_EXPORT})
     assert "No problems" in run("headers", landing)
@@ -50,6 +50,11 @@ def test_rebuild_then_keep_the_layers_current(spark, run, tmp_path):
     run("sql", root, question, "--output", tmp_path / "answer")
     assert tuples(spark.read.parquet(str(tmp_path / "answer"))) == [(9, 1006)]
 
+    run("register", f"{awkward_tables.folder}/school_register.parquet", root)
+    assert "CYCLE" in run("query", "school_successors", root)
+    assert "Mindanao" in run("query", "enrollment_rollup", root)
+    assert "DROPPED_COPY" in run("query", "route_rows", root)
+
 
 def test_an_incomplete_header_fails_the_check(run, tmp_path):
     write_files(tmp_path, {"short.csv": HEADER.replace("region,", "")})
