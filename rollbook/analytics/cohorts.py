@@ -1,6 +1,6 @@
 """Following the same learners as they move up one grade each year."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.analytics.returns import latest_returns, neighbour
@@ -9,6 +9,11 @@ from rollbook.schemas import COUNTS
 from rollbook.vocabulary import FIRST_YEAR, GRADES, REPORT_YEAR
 
 
+def _kept(part: str) -> Column:
+    """The summed male, female or total count of the ``later`` returns, as a percentage of the earlier ones'."""
+    return percent(f"sum(later.{part}_enrollment)", f"sum({part}_enrollment)")
+
+
 def survival(silver: DataFrame, entry_grade: int = 7, exit_grade: int = 10) -> DataFrame:
     """Per region and entry year, the share of Grade 7 that the same schools have in Grade 10 three years on."""
 
@@ -17,22 +22,38 @@ def survival(silver: DataFrame, entry_grade: int = 7, exit_grade: int = 10) -> D
 
     entries = returns_of(entry_grade, "region_clean")
     exits = returns_of(exit_grade).selectExpr(
-        "school_id", f"ay_start - {exit_grade - entry_grade}L AS ay_start", f"struct({', '.join(COUNTS)}) AS exit"
+        "school_id", f"ay_start - {exit_grade - entry_grade}L AS ay_start", f"struct({', '.join(COUNTS)}) AS later"
     )
-
-    def rate(part: str):
-        return percent(f"sum(exit.{part}_enrollment)", f"sum({part}_enrollment)")
-
     return (
         entries.join(exits, ["school_id", "ay_start"])
         .groupBy(F.expr("region_clean AS region_name"), F.expr("ay_start AS entry_year"))
         .agg(
             F.expr("count(*) AS schools"),
             F.expr("sum(total_enrollment) AS entrants"),
-            F.expr("sum(exit.total_enrollment) AS survivors"),
-            rate("total").alias("survival_pct"),
-            rate("male").alias("male_survival_pct"),
-            rate("female").alias("female_survival_pct"),
+            F.expr("sum(later.total_enrollment) AS survivors"),
+            _kept("total").alias("survival_pct"),
+            _kept("male").alias("male_survival_pct"),
+            _kept("female").alias("female_survival_pct"),
+        )
+    )
+
+
+def transitions(silver: DataFrame) -> DataFrame:
+    """Per year and grade, the share of learners that the same schools have one grade higher a year later.
+
+    It shows at which step of the ladder learners are lost, and whether boys or girls more often.
+    """
+    followed = latest_returns(silver, *COUNTS).withColumn(
+        "later", neighbour(f"struct({', '.join(COUNTS)})", years=1, grades=1)
+    )
+    rates = {"total": "transition_pct", "male": "male_transition_pct", "female": "female_transition_pct"}
+    return (
+        followed.where("later IS NOT NULL")
+        .groupBy("ay_start", "grade_level")
+        .agg(
+            F.expr("count(*) AS schools"),
+            F.expr("sum(total_enrollment) AS learners"),
+            *(_kept(part).alias(name) for part, name in rates.items()),
         )
     )
 

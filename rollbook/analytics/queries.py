@@ -50,6 +50,12 @@ def persistent_parity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return schools.lasting_parity_gaps(InputTables(spark, data_dir).history)
 
 
+def setting_equity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollment, gender parity and junior high survival in urban, rural and remote schools."""
+    tables = InputTables(spark, data_dir)
+    return schools.compare_settings(tables.history, tables.register)
+
+
 def school_successors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The school that carries each id on today, after closures, mergers and changes of id."""
     return schools.resolve_successors(InputTables(spark, data_dir).register)
@@ -66,6 +72,11 @@ def cohort_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.survival(InputTables(spark, data_dir).history)
 
 
+def grade_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each grade that reaches the next one a year later, by sex, to show where learners are lost."""
+    return cohorts.transitions(InputTables(spark, data_dir).history)
+
+
 def cohort_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each school's enrollment by grade five years ahead, at its past rates of progression."""
     return cohorts.project(InputTables(spark, data_dir).history)

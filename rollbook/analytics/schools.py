@@ -9,6 +9,8 @@ from rollbook.functions.numbers import percent
 from rollbook.operators.chains import follow_chains
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.ranking import first_rows_per_group
+from rollbook.operators.temporal import as_of_join
+from rollbook.schemas import COUNTS, ENTRY_ORDER, RETURN_ORDER
 from rollbook.sources.scratch import materialize
 from rollbook.vocabulary import AT_PARITY
 
@@ -37,6 +39,7 @@ def lasting_parity_gaps(silver: DataFrame, min_years: int = 3) -> DataFrame:
     run = "bigint(ay_start) - row_number() OVER (PARTITION BY school_id, parity_status ORDER BY ay_start)"
     return (
         latest_returns(silver, "male_enrollment", "female_enrollment")
+        # One shuffle then serves both aggregations and the window.
         .repartition("school_id")
         .groupBy("school_id", "ay_start")
         .agg(F.expr("sum(male_enrollment) AS male"), F.expr("sum(female_enrollment) AS female"))
@@ -56,6 +59,26 @@ def lasting_parity_gaps(silver: DataFrame, min_years: int = 3) -> DataFrame:
     )
 
 
+def compare_settings(silver: DataFrame, register: DataFrame) -> DataFrame:
+    """Learners, GPI and the survival proxy per year for urban, rural and remote schools.
+
+    A return counts under the setting that the register gave its school when it was processed; null if none.
+    """
+    returns = latest_returns(silver, *COUNTS).drop("grade_level", "slot")
+    settings = register.select("school_id", *ENTRY_ORDER, "setting")
+    in_grade = "sum(total_enrollment) FILTER (WHERE grade_order = {})".format
+    return (
+        as_of_join(materialize(returns), settings, "school_id", RETURN_ORDER, ENTRY_ORDER)
+        .groupBy("ay_start", "in_force.setting")
+        .agg(
+            F.expr("count(DISTINCT school_id) AS schools"),
+            F.expr("sum(total_enrollment) AS total_learners"),
+            F.expr("try_divide(sum(female_enrollment), sum(male_enrollment)) AS gpi"),
+            percent(in_grade(10), in_grade(7)).alias("survival_pct"),
+        )
+    )
+
+
 def resolve_successors(register: DataFrame) -> DataFrame:
     """For each registered school, the id that carries it on today after any closures and mergers.
 

@@ -76,7 +76,7 @@ def score(current: DataFrame, path: str) -> DataFrame:
     """Give `cohorts` the ``risk``, from 0 to 1, that the saved model sees of their shrinking sharply."""
     model = GeneralizedLinearRegressionModel.load(path)
     scored = model.transform(current.withColumn("features", vector(FEATURES.values())))
-    return scored.selectExpr("school_id", "grade_level", "learners", "outcome", "prediction AS risk")
+    return scored.selectExpr("school_id", "grade_level", "learners", "outcome", "round(prediction, 6) AS risk")
 
 
 def evaluate(scored: DataFrame) -> float:

@@ -24,6 +24,7 @@ def described_returns(silver: DataFrame) -> DataFrame:
     size = f"greatest(total_enrollment, 0) / if(total_enrollment / {typical} > {SLIP_FACTOR}, 10, 1)"
     return (
         latest_returns(silver, "total_enrollment")
+        # One shuffle then serves every window, here and in the models.
         .repartition("school_id")
         .withColumn("size", F.expr(size))
         .withColumn("intake", neighbour("size", years=-1, grades=-1))

@@ -19,6 +19,7 @@ FEATURES = {
     "moves_into_secondary": "moves_up AND grade_order BETWEEN 7 AND 11",
     "moves_into_last_grade": "moves_up AND grade_order = 12",
     "secondary_retention": "if(moves_up AND grade_order >= 7, secondary_retention, 0)",
+    "cohort_against_own_grade": "least(try_divide(size, base) - 1, 1)",
     "is_entry_grade": "NOT moves_up",
     "entry_against_own_past": "if(moves_up, 0, least(try_divide(grade_mean, base) - 1, 1))",
     "entry_against_school": "if(moves_up, 0, least(try_divide(school_mean, base) - 1, 1))",
@@ -43,7 +44,8 @@ def grade_histories(silver: DataFrame, last_year: int) -> DataFrame:
             }
         )
         .selectExpr(
-            *("school_id", "ay_start", "grade_level", "grade_order", "lower_total", "next_size", "actual_total"),
+            *("school_id", "ay_start", "grade_level", "grade_order", "size", "lower_total", "next_size"),
+            "actual_total",
             "total_enrollment AS last_total",
             "lower_size IS NOT NULL AS moves_up",
             "coalesce(lower_size, size) AS base",

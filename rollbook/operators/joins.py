@@ -1,4 +1,4 @@
-"""Attaching one row per key to a table in which a single key may be very common."""
+"""Looking rows up for a table in which a single key may be very common."""
 
 from collections.abc import Sequence
 
@@ -15,7 +15,7 @@ _HOT_KEYS = 1000
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` with unique ``keys``; ``how`` is left, inner, left_semi or left_anti.
+    """Join ``rows`` to a ``table`` with few rows per key; ``how`` is left, inner, left_semi or left_anti.
 
     The table is broadcast only if it is known to be small; one whose size is in doubt is stored to
     measure it. With a large table, the common keys of ``rows`` are spread over many tasks.
