@@ -17,7 +17,7 @@ from rollbook.session import build_session
 from rollbook.sources.landing import Landing
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import read_lookup
-from rollbook.sources.warehouse import Warehouse
+from rollbook.sources.warehouse import Change, Warehouse
 from rollbook.streaming import layers
 from rollbook.streaming.sink import Sink
 from rollbook.vocabulary import REPORT_YEAR
@@ -52,20 +52,11 @@ class Commands:
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.options.warehouse)
 
-    def _lookup(self, table: str, path: str | None, default: DataFrame) -> DataFrame:
-        """The lookup at ``path``, else the warehouse's own, else ``default``. It is stored for later runs."""
-        with self._warehouse.change() as change:
-            if path:
-                change.replace(table, read_lookup(self.spark, path, *default.columns))
-            elif table not in change:
-                change.replace(table, default)
-        return change.read(table)
-
-    def _aliases(self) -> DataFrame:
-        return self._lookup("region_aliases", self.options.aliases, regions.default_aliases(self.spark))
+    def _aliases(self, change: Change) -> DataFrame:
+        return _lookup(change, "region_aliases", self.options.aliases, regions.default_aliases(self.spark))
 
-    def _islands(self) -> DataFrame:
-        return self._lookup("region_islands", self.options.islands, regions.default_islands(self.spark))
+    def _islands(self, change: Change) -> DataFrame:
+        return _lookup(change, "region_islands", self.options.islands, regions.default_islands(self.spark))
 
     def _deliver(self, result: DataFrame) -> None:
         if self.options.output:
@@ -75,8 +66,9 @@ class Commands:
 
     def rebuild(self) -> None:
         """Rebuild Bronze, Silver and Gold from the exports and print the report."""
-        options = self.options
-        _print(rebuild.rebuild(self._warehouse, options.landing, self._aliases(), self._islands(), options.run_id))
+        with self._warehouse.change() as change:
+            aliases, islands = self._aliases(change), self._islands(change)
+        _print(rebuild.rebuild(self._warehouse, self.options.landing, aliases, islands, self.options.run_id))
 
     def headers(self) -> bool:
         """Show the exports that are empty or lack an expected column."""
@@ -98,19 +90,19 @@ class Commands:
         """Clean stored Bronze into Silver, the quarantine and the quality log."""
         with self._warehouse.change() as change:
             if self.options.new_only:
-                silver_runs.catch_up(change, self._aliases())
+                silver_runs.catch_up(change, self._aliases(change))
             else:
-                silver.rebuild(change, change.read(bronze.BRONZE), self._aliases())
+                silver.rebuild(change, change.read(bronze.BRONZE), self._aliases(change))
 
     def replay(self) -> None:
         """Assess the rows quarantined for an unknown region again, with a lookup that has been extended."""
         with self._warehouse.change() as change:
-            silver_runs.replay_unknown_regions(change, self._aliases())
+            silver_runs.replay_unknown_regions(change, self._aliases(change))
 
     def gold(self) -> None:
         """Rebuild the star schema from stored Silver."""
         with self._warehouse.change() as change:
-            gold.rebuild(change, change.read(silver.SILVER), self._islands())
+            gold.rebuild(change, change.read(silver.SILVER), self._islands(change))
 
     def register(self) -> None:
         """Merge school register entries into the school dimension with its validity periods."""
@@ -172,6 +164,15 @@ _COMMAND_ARGUMENTS: dict[Callable, Sequence[str]] = {
 }
 
 
+def _lookup(change: Change, table: str, path: str | None, default: DataFrame) -> DataFrame:
+    """The lookup at ``path``, else the warehouse's own, else ``default``. It is stored for later runs."""
+    if path:
+        change.replace(table, read_lookup(change.spark, path, *default.columns))
+    elif table not in change:
+        change.replace(table, default)
+    return change.read(table)
+
+
 def _print(sections: Mapping[str, DataFrame]) -> None:
     for name, section in sections.items():
         print(report.TITLES[name])

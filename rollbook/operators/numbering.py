@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from rollbook.operators.running import Fold, running
 from rollbook.sources.scratch import materialize
 
-# Rows are numbered in buckets of 2^14 consecutive key values.
-BUCKET_BITS = 14
-
 
 def with_offsets(rows: DataFrame, order: Sequence[str], weights: Mapping[str, str]) -> DataFrame:
     """Add, per named SQL expression in ``weights``, its sum over all rows that sort before this one."""
@@ -23,13 +20,14 @@ def number_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFra
     return with_offsets(rows, order, {name: "1"}).withColumn(name, F.expr(f"{name} + 1"))
 
 
-def number_by_key(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+def number_by_key(rows: DataFrame, order: Sequence[str], name: str, expected_rows: int, after: int = 0) -> DataFrame:
     """Put a number in front that counts on from ``after``. Cheaper than `number_in_order`: one shuffle, no copy.
 
-    The first column of ``order`` must be an integer that only a few rows share, which bounds the size of
-    a bucket. ``rows`` is read twice, first to size the buckets.
+    The first column of ``order`` must be an integer that only a few rows share. Rows are numbered in buckets
+    of its consecutive values, as many as about the square root of ``expected_rows``, which keeps both a bucket
+    and the list of buckets small. ``rows`` is read twice, first to size the buckets.
     """
-    bucketed = rows.withColumn("_bucket", F.shiftright(order[0], BUCKET_BITS))
+    bucketed = rows.withColumn("_bucket", F.shiftright(order[0], expected_rows.bit_length() // 2 + 1))
     sizes = bucketed.groupBy("_bucket").agg(F.expr("count(*) AS _size"))
     starts = with_offsets(sizes, ["_bucket"], {"_start": "_size"})
     place = f"row_number() OVER (PARTITION BY _bucket ORDER BY {', '.join(order)})"

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import sql_literal
 from rollbook.operators.joins import lookup_join
+from rollbook.operators.limits import size_in_bytes
 from rollbook.schemas import CONTENT
 from rollbook.sources import csv_records
 from rollbook.sources.filesystem import Location, listed_files
 
 CSV_SUFFIX = ".csv"
 WHOLE_FILE_BYTES = 8 * 2**20
+TASK_BYTES = (256 * 2**10, 256 * 2**20)
 
 # Spark skips names that start with "_" or ".", and file systems differ in the characters they take.
 # A file with such a name lies in the folder under this prefix and its percent-encoded name.
@@ -56,8 +58,12 @@ class Landing:
         return self.spark.createDataFrame(uris).select(delivered_name("uri").alias("source_file"))
 
     def files(self) -> DataFrame:
-        """Every ``source_file`` with the time it was ``modified_at``, which is null for an empty file."""
-        filled = self._scan.select(_source_file(), F.expr("_metadata.file_modification_time AS modified_at"))
+        """Every ``source_file`` with its ``size`` and when it was ``modified_at``; both are null if it is empty."""
+        filled = self._scan.select(
+            _source_file(),
+            F.expr("_metadata.file_size AS size"),
+            F.expr("_metadata.file_modification_time AS modified_at"),
+        )
         return self.names.join(filled, "source_file", "left")
 
     def rows(self, files: DataFrame | None = None, gather: bool = False) -> DataFrame:
@@ -67,9 +73,11 @@ class Landing:
         ``gather`` regroups the small files into evenly filled tasks, so that writing their rows does not
         turn a crowd of tiny exports into a crowd of tiny Parquet files.
         """
-        in_period = F.lit(True)
+        in_period, total_bytes = F.lit(True), size_in_bytes(self._scan)
         if files is not None:
-            first, last = files.selectExpr("unix_micros(min(modified_at))", "unix_micros(max(modified_at))").first()
+            first, last, total_bytes = files.selectExpr(
+                "unix_micros(min(modified_at))", "unix_micros(max(modified_at))", "coalesce(sum(size), 0)"
+            ).first()
             in_period = F.expr("unix_micros(_metadata.file_modification_time)").between(F.lit(first), F.lit(last))
 
         texts = self._scan.where(in_period & ~self._is_large).select(
@@ -77,7 +85,9 @@ class Landing:
         )
         if files is not None:
             texts = lookup_join(texts, files, ["source_file"], "left_semi")
-        rows = csv_records.rows_of_texts(texts.hint("rebalance", "source_file") if gather else texts, CONTENT)
+        if gather:
+            texts = texts.repartition(self._task_count(total_bytes), "source_file")
+        rows = csv_records.rows_of_texts(texts, CONTENT)
         if self._scan.where(in_period & self._is_large).isEmpty():
             return rows
         wanted = self.names if files is None else files
@@ -98,6 +108,11 @@ class Landing:
         )
         return self.names.join(small.unionByName(large), "source_file", "left")
 
+    def _task_count(self, total_bytes: int) -> int:
+        """One task per core, as far as that keeps a task's share of the text within `TASK_BYTES`."""
+        most, fewest = (total_bytes // task_bytes + 1 for task_bytes in TASK_BYTES)
+        return max(fewest, min(self.spark.sparkContext.defaultParallelism, most))
+
     def _large_file_lines(self, wanted: Column) -> DataFrame:
         scan = self.spark.read.text(self.folder, lineSep="\n", pathGlobFilter=f"*{CSV_SUFFIX}")
         return scan.where(wanted & self._is_large).select(

@@ -62,7 +62,7 @@ def test_numbers_follow_code_point_order(spark, at_any_scale):
 def test_numbers_by_key_have_no_gaps_however_the_keys_are_spread(spark, at_any_scale):
     keys = [-(2**63), 2**63 - 1, *Random(2).sample(range(-100_000, 100_000), 300)]
     pairs = sorted((key, step) for key in keys for step in range(1 + key % 3))
-    numbered = number_by_key(table(spark, pairs[::-1], "key bigint, step int"), ["key", "step"], "id", after=10)
+    numbered = number_by_key(table(spark, pairs[::-1], "key bigint, step int"), ["key", "step"], "id", 10**6, after=10)
     assert tuples(numbered, "id", "key", "step") == [(number, *pair) for number, pair in enumerate(pairs, start=11)]
 
 
