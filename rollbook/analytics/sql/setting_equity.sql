@@ -1,9 +1,8 @@
-WITH $returns,
+WITH $returns, $entries,
 placed AS (
     SELECT returns.*, setting
     FROM returns
-    LEFT JOIN school_register AS entry ON entry.school_id = returns.school_id AND changed_at <= processed_at
-    QUALIFY row_number() OVER (PARTITION BY silver_id ORDER BY changed_at DESC, entry_id DESC) = 1
+    ASOF LEFT JOIN entries AS entry ON entry.school_id = returns.school_id AND processed_at >= changed_at
 )
 SELECT ay_start, setting, count(DISTINCT school_id) AS schools, sum(total_enrollment)::BIGINT AS total_learners,
        sum(female_enrollment) / nullif(sum(male_enrollment), 0) AS gpi,

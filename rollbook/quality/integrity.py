@@ -42,10 +42,12 @@ def check_layers(stored: Snapshot) -> DataFrame:
             keyed(SILVER, "silver_id", optional=("school_id",)),
             keyed(QUALITY_LOG, "log_id", optional=("original_value", "resolved_value")),
         ]
-    if gold.FACT in stored or not tables:
+    if gold.FACT in stored:
         dimension_keys = {key: stored.read(table).select(key) for key, table in gold.DIMENSIONS.items()}
         tables += [keyed(table, key) for key, table in gold.DIMENSIONS.items()]
         tables += [keyed(gold.FACT, "fact_id", optional=("gender_parity_index",), **dimension_keys)]
+    if not tables:
+        raise LookupError(f"{stored.root} holds neither Silver nor Gold")
     return count_violations(*tables)
 
 

@@ -1,4 +1,5 @@
-WITH checked AS (
+WITH $entries,
+checked AS (
     SELECT silver_id, silver.school_id,
            CASE WHEN silver.school_id NOT IN (SELECT school_id FROM school_register) THEN ['UNREGISTERED']
                 WHEN entry_id IS NULL THEN ['NOT_YET_REGISTERED']
@@ -7,9 +8,8 @@ WITH checked AS (
            END AS finding,
            entry_id
     FROM enrollment_history AS silver
-    LEFT JOIN school_register AS entry ON entry.school_id = silver.school_id AND changed_at <= processed_at
+    ASOF LEFT JOIN entries AS entry ON entry.school_id = silver.school_id AND processed_at >= changed_at
     WHERE silver.school_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY silver_id ORDER BY changed_at DESC, entry_id DESC) = 1
 )
 SELECT silver_id, school_id, finding[1] AS problem, entry_id, finding[2] AS register_value
 FROM checked
