@@ -1,7 +1,7 @@
 """Intermediate results that survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -41,13 +41,18 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read that back.
+    """Compute ``rows`` once into a scratch table and read that back, which cuts the lineage."""
+    return _stored(rows, scratch_path(rows.sparkSession, "table"))
 
-    This cuts the lineage, and it tells the optimizer the true size, so that a later join broadcasts
-    the table only if it is small.
-    """
-    spark = rows.sparkSession
+
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what ``job`` returns, and free the scratch space that it needed on the way."""
     path = scratch_path(spark, "table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope():
+        return _stored(job(), path)
