@@ -4,12 +4,15 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import text_slices
 from rollbook.llm.sharing import share
 
+# A trained classifier, of a size that does not grow with the corpus: texts to one probability each.
+Model = Callable[[pa.Array], np.ndarray]
+
 
 def whole_text() -> Column:
     """The ``text`` column as valid UTF-8, empty where it is null."""
@@ -34,12 +37,18 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def with_score(docs: DataFrame, score: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """Add the ``score`` that a model of bounded size gives each text, and ``predicted``: 1 from 0.5 on, else 0."""
-    shared = share(docs.sparkSession, score)
+def score_of(spark: SparkSession, model: Model) -> Column:
+    """The score that ``model`` gives the whole of each ``text``. A null text is scored as an empty one."""
+    shared = share(spark, model)
 
     @F.arrow_udf("double")
-    def scored(texts: pa.Array) -> pa.Array:
+    def score(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([shared.value(texts[part]) for part in text_slices(texts)]))
 
-    return docs.withColumn("score", scored(whole_text())).withColumn("predicted", F.expr("int(score >= 0.5)"))
+    return score(whole_text())
+
+
+def with_score(docs: DataFrame, model: Model) -> DataFrame:
+    """Every row with its ``score``, which depends on its text alone, and ``predicted``: 1 from 0.5 on, else 0."""
+    scored = docs.withColumn("score", score_of(docs.sparkSession, model))
+    return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))

@@ -114,23 +114,19 @@ def _kept_lines(lines: Column, flips: Column) -> Column:
     return F.flatten(F.zip_with(starts, stops, lambda start, stop: F.slice(lines, start + 1, stop - start)))
 
 
-def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Every row of ``docs`` with only the kept lines in ``text``, and with ``n_lines`` before and ``n_dropped``.
+def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, with_counts: bool = False) -> DataFrame:
+    """Every row of ``docs`` with only the kept lines in ``text``.
 
-    A null or empty text is one empty line. It comes back as an empty text, as does one that loses all its lines.
+    ``with_counts`` adds its ``n_lines`` before and its ``n_dropped``. A null or empty text is one empty line.
+    It comes back as an empty text, as does one that loses all its lines.
     """
     key, flips, lines, kept = (unused_name(docs, name) for name in ("doc_key", "flips", "lines", "kept"))
-    results = {"text": F.array_join(kept, "\n"), "n_lines": F.size(lines), "n_dropped": F.size(lines) - F.size(kept)}
+    counts = {"n_lines": F.size(lines).cast("long"), "n_dropped": (F.size(lines) - F.size(kept)).cast("long")}
     return (
         docs.withColumn(key, document_key())
         .join(bitmaps.select("doc_key", "flips").toDF(key, flips), key, "left")
         .withColumn(lines, lines_of(whole_text()))
         .withColumn(kept, F.coalesce(_kept_lines(F.col(lines), F.col(flips)), lines))
-        .withColumns(results)
+        .withColumns({"text": F.array_join(kept, "\n"), **(counts if with_counts else {})})
         .drop(key, flips, lines, kept)
     )
-
-
-def drop_repeated_lines(docs: DataFrame, min_length: int = 20, min_documents: int = 3) -> DataFrame:
-    """Find the `keep_bitmaps` of ``docs`` and apply them."""
-    return apply_bitmaps(docs, keep_bitmaps(docs, min_length, min_documents))

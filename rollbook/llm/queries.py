@@ -1,25 +1,50 @@
 """Each corpus operator over the whole tables in ``data_dir``, with the parameters used in production."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm import jaccard, line_dedup, packing, sharding, token_files, top_k
+from rollbook.llm import decontamination, jaccard, line_dedup, packing, quality, sharding, token_files, top_k, toxicity
 from rollbook.llm.corpus import CorpusTables
+from rollbook.llm.documents import with_score
 from rollbook.llm.tokens import Encoder
 from rollbook.sources.scratch import scratch_path
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that quotes a benchmark item, with the item, the place and how much of it is quoted."""
+    tables = CorpusTables(spark, data_dir)
+    return decontamination.find_leaks(tables.documents, tables.benchmark).drop("doc_key")
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each embedding whose id is divisible by 50, the five others with the highest quantized inner product."""
     vectors = top_k.quantize(CorpusTables(spark, data_dir).embeddings)
     return top_k.top_k(vectors.where("vec_id % 50 = 0").withColumnRenamed("vec_id", "query_id"), vectors, k=5)
 
 
+def _scored(tables: CorpusTables, train: Callable, folds: int, held_out_fold: int) -> DataFrame:
+    held_out = F.expr(f"crc32(string(doc_id)) % {folds} = {held_out_fold}")
+    model = train(tables.documents, tables.labels.where(~held_out))
+    return with_score(tables.documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good text. A third of the labels are held out to judge the model."""
+    return _scored(CorpusTables(spark, data_dir), quality.train, folds=3, held_out_fold=1)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic. A fifth of the labels are held out to judge the model."""
+    return _scored(CorpusTables(spark, data_dir), toxicity.train, folds=5, held_out_fold=0)
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to line deduplication, and the SHA-256 of the text that stays."""
-    return line_dedup.drop_repeated_lines(CorpusTables(spark, data_dir).documents).selectExpr(
-        "doc_id", "bigint(n_lines) AS n_lines", "bigint(n_dropped) AS n_dropped", "sha2(text, 256) AS kept_sha256"
-    )
+    docs = CorpusTables(spark, data_dir).documents
+    kept = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs), with_counts=True)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
