@@ -7,6 +7,7 @@ from rollbook.functions.text import sql_literal, strip_sql
 
 # Decimal text. Spark's casts are wider: they also take "inf", "NaN", "1d" and hexadecimal floats.
 _DECIMAL = sql_literal(r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z")
+_PARTS = sql_literal(r"([+-]?)([0-9]*+)\.?([0-9]*+)[eE]?(.*)")
 
 
 def _number(text: str, data_type: str, convert: str) -> Column:
@@ -26,10 +27,13 @@ def whole_number(text: str, data_type: str = "bigint") -> Column:
 
     A sign, a fraction, an exponent and surrounding white space are allowed.
     """
+    sign, whole, fraction, exponent = (f"regexp_extract(digits, {_PARTS}, {group})" for group in range(1, 5))
+    # The fraction is cut off as text, because every numeric type would first round a long one.
+    point = f"length({whole}) + coalesce(try_cast({exponent} AS INT), 0)"
     truncate = f"""
         CASE WHEN abs(CAST(digits AS DOUBLE)) < 1 THEN 0
              WHEN abs(CAST(digits AS DOUBLE)) < 1e19
-             THEN try_cast(try_cast(digits AS DECIMAL(38, 18)) AS {data_type})
+             THEN try_cast({sign} || '0' || rpad({whole} || {fraction}, {point}, '0') AS {data_type})
         END
     """
     return _number(text, data_type, truncate)

@@ -36,7 +36,8 @@ def reconcile_learners(bronze: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per ``ay_start``, the bridge from the learners that were reported to those in the fact table.
 
     reported - in_copies - in_rejected + from_repairs - in_unknown_grades = in_facts. Repairs are filled and
-    recalculated totals. An unreadable total counts as 0, and an unreadable year as null.
+    recalculated totals. An unreadable total counts as 0, and an unreadable year as null. The sums are
+    decimals, since absurd reported totals that cleaning repairs may add up to more than 64 bits.
     """
     parts = {
         "reported": "given_total * copies",
@@ -48,7 +49,7 @@ def reconcile_learners(bronze: DataFrame, aliases: DataFrame) -> DataFrame:
     }
     return (
         _routed(cleaning.first_copies(bronze), aliases)
-        .withColumn("given_total", cleaning.read_integer(bronze, "total_enrollment"))
+        .withColumn("given_total", cleaning.read_integer(bronze, "total_enrollment").cast("decimal(19, 0)"))
         .groupBy(F.expr("start_year AS ay_start"))
-        .agg(*(F.expr(f"sum(coalesce({learners}, 0)) AS {name}") for name, learners in parts.items()))
+        .agg(*(F.expr(f"sum(coalesce({part}, 0)::DECIMAL(38, 0)) AS {name}") for name, part in parts.items()))
     )

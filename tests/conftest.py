@@ -18,6 +18,8 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -Xms2g",
+        # Tests that count shuffled rows look up the stages of their jobs, skipped ones too.
+        "spark.ui.retainedStages": "100000",
         # Far from UTC, so that a result which depends on the session's zone fails its test.
         "spark.sql.session.timeZone": "Asia/Manila",
     }

@@ -2,10 +2,11 @@
 
 import io
 import os
-from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -46,6 +47,8 @@ _ARROW_TYPES = {
 
 def shared_data(scale: str) -> str:
     """The folder with the shared test tables of one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
@@ -112,11 +115,29 @@ def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """The result of DuckDB ``sql`` over the input tables in ``data_dir``."""
+@contextmanager
+def rows_shuffled(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that tells how many rows the jobs of the block wrote to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+
+    def total() -> int:
+        scheduler, tracker = context._jsc.sc(), context.statusTracker()
+        scheduler.listenerBus().waitUntilEmpty()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        return sum(scheduler.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield total
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
+    """The result of DuckDB ``sql`` over the ``tables`` in ``data_dir``."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in tables:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return pa.table(connection.sql(sql))
 

@@ -52,6 +52,7 @@ def test_numbers_at_the_edges_of_the_grammar_and_the_types(spark):
         + ["1" * 400, "0" * 400 + "7", "1" + "0" * 50 + "e-50"]
         + ["inf", "NaN", "1d", "1f", "0x10", "1,204", "1_000", "१२"]
         + ["7\x00", "\x017", "5 .0", "4.0.0", ".", "e5", "--1"]
+        + ["12." + "9" * 19, "-0." + "9" * 20, "1.2" + "9" * 40 + "e1", "9" * 30 + "e-30", f"{2**63 - 1}." + "9" * 25]
         + limits
         + [f"{limit}.5" for limit in limits],
     )
