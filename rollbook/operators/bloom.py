@@ -7,6 +7,7 @@ Spark's own filter is one array that must fit into a single JVM. Here a key sets
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators import limits
 from rollbook.operators.joins import lookup_join
 
 # Four keys in a word, with six bits each, give about 0.4% false positives.
@@ -37,3 +38,14 @@ def probe_filter(rows: DataFrame, key: str, bloom: DataFrame, words: int, name:
     """Add the column ``name``: true for every key in the filter, and for a few that are not."""
     probed = lookup_join(_placed(rows, key, words), bloom, ["word_no"])
     return probed.selectExpr(*rows.columns, f"coalesce(bits & _mask = _mask, false) AS {name}")
+
+
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in the stored table ``wanted``, and a few others. ``rows`` is not shuffled.
+
+    If the filter would be too large to broadcast, nothing is gained by it, and all rows come back.
+    """
+    words = words_for(wanted.count())
+    if words * (limits.ROW_OVERHEAD_BYTES + 16) > limits.BROADCAST_BYTES:
+        return rows
+    return probe_filter(rows, key, build_filter(wanted, key, words), words, "_passes").where("_passes").drop("_passes")

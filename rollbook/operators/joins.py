@@ -1,6 +1,6 @@
 """Looking rows up for a table in which a single key may be very common."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,43 +8,38 @@ from pyspark.sql import functions as F
 from rollbook.operators import limits
 from rollbook.sources.scratch import materialize
 
-_SAMPLE_FRACTION = 0.01
-
 # Any key beyond the commonest thousand holds less than a thousandth of the rows and needs no salt.
 _HOT_KEYS = 1000
 
+# A stream cannot be sampled, so every key is spread over this many tasks.
+_STREAM_SALTS = 16
+
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key; ``how`` is left, inner, left_semi or left_anti.
 
-    The table is broadcast only if it is known to be small; one whose size is in doubt is stored to
-    measure it. With a large table, the common keys of ``rows`` are spread over many tasks.
+    The table is broadcast only if its decoded size is measured to be small; one whose size is in doubt is
+    stored first. With a large table, the common keys of ``rows`` are spread over many tasks.
     """
-    if limits.can_broadcast(table) or limits.can_broadcast(table := materialize(table)):
-        return rows.join(F.broadcast(table), list(keys), how)
+    keys = list(keys)
+    if limits.size_in_bytes(table) > limits.BROADCAST_BYTES:
+        table = materialize(table)
+    if limits.can_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    with_tasks = _task_counter(rows, keys)
+    spread = with_tasks(rows).withColumn("_salt", F.expr("spark_partition_id() % _tasks")).drop("_tasks")
+    repeated = with_tasks(table).withColumn("_salt", F.expr("explode(sequence(0, _tasks - 1))")).drop("_tasks")
+    # Without the hint, Spark would go by the compressed size and might broadcast the table after all.
+    return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _task_counter(rows: DataFrame, keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds to either side of the join the number of ``_tasks`` over which its key is spread."""
     if rows.isStreaming:
-        return rows.join(table, list(keys), how)
-    return _salted_join(rows, table, list(keys), how)
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    sampled_per_task = limits.ONE_TASK_ROWS * _SAMPLE_FRACTION
+        return lambda side: side.withColumn("_tasks", F.lit(_STREAM_SALTS))
     # The sample decides only how the work is spread. It is stored so that both sides see the same one.
-    hot_keys = materialize(
-        rows.sample(_SAMPLE_FRACTION, seed=0)
-        .groupBy(keys)
-        .agg(F.expr(f"ceil(count(*) / {sampled_per_task}D) AS _pieces"))
-        .where("_pieces > 1")
-        .orderBy(F.desc("_pieces"))
-        .limit(_HOT_KEYS)
-    )
-    hot = F.broadcast(hot_keys.select(F.struct(*keys).alias("_hot_key"), "_pieces"))
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        # Comparing structs lets null be a hot key as well.
-        marked = side.join(hot, F.struct(*keys) == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop(*hot.columns)
-
-    spread = salted(rows, "spark_partition_id() % coalesce(_pieces, 1)")
-    repeated = salted(table, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    hot_keys = materialize(limits.large_groups(rows, *keys).orderBy(F.desc("_tasks")).limit(_HOT_KEYS))
+    hot = F.broadcast(hot_keys.select(F.struct(*keys).alias("_hot_key"), "_tasks"))
+    # Comparing structs lets null be a hot key as well.
+    is_hot = F.struct(*keys) == F.col("_hot_key")
+    return lambda side: side.join(hot, is_hot, "left").drop("_hot_key").fillna({"_tasks": 1})

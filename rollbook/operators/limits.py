@@ -1,28 +1,76 @@
 """The sizes at which operators change their method. Results are the same on either side of each."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-# The most rows of one group that a single task is given.
+# About the most rows of one group that a single task is given.
 ONE_TASK_ROWS = 250_000
 
 # A whole table of up to this size fits one task, so its groups need not be counted.
 ONE_TASK_BYTES = 2**20
 
-# The largest table that is sent to every executor.
-BROADCAST_BYTES = 10 * 2**20
+# The largest table that is sent to every executor, as it lies in memory there.
+BROADCAST_BYTES = 32 * 2**20
+
+# What a row costs in a broadcast hash table besides its values. It also limits such a table to a million rows.
+ROW_OVERHEAD_BYTES = 32
+
+# A group of `ONE_TASK_ROWS` has this many rows in the samples that look for large groups.
+_SAMPLED_ROWS = 2500
+
+# About what a row of enrollment takes in Parquet.
+_STORED_ROW_BYTES = 8
 
 
 def size_in_bytes(table: DataFrame) -> int:
-    """The size of the files behind ``table``, scaled to its columns; huge where the optimizer cannot tell."""
+    """The compressed size of the files behind ``table``, scaled to its columns; huge if the optimizer cannot tell."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def estimated_rows(table: DataFrame) -> int:
+    """The order of magnitude of the rows in ``table``, without reading it."""
+    return size_in_bytes(table) // _STORED_ROW_BYTES
+
+
+def large_groups(rows: DataFrame, *keys: str) -> DataFrame:
+    """The groups that are too large for one task, judged by a sample, with the number of ``_tasks`` each needs."""
+    fraction = min(1.0, _SAMPLED_ROWS / ONE_TASK_ROWS)
+    tasks = F.expr(f"ceil(count(*) / {fraction * ONE_TASK_ROWS}D) AS _tasks")
+    return rows.sample(fraction, seed=0).groupBy(*keys).agg(tasks).where("_tasks > 1")
+
+
 def groups_fit_one_task(rows: DataFrame, *keys: str) -> bool:
     """Whether a single task can take each group of ``rows``. No keys make the table one group."""
-    if size_in_bytes(rows) <= ONE_TASK_BYTES:
-        return True
-    return rows.groupBy(*keys).count().selectExpr("coalesce(max(count), 0)").first()[0] <= ONE_TASK_ROWS
+    return size_in_bytes(rows) <= ONE_TASK_BYTES or large_groups(rows, *keys).isEmpty()
+
+
+def _decoded_size(value: Column, kind: DataType) -> Column:
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum((_decoded_size(value[field.name], field.dataType) for field in kind), F.lit(0))
+        case ArrayType(elementType=inner):
+            content = F.aggregate(value, F.expr("0L"), lambda total, item: total + _decoded_size(item, inner))
+        case MapType(keyType=key, valueType=inner):
+            entry = StructType().add("key", key).add("value", inner)
+            content = _decoded_size(F.map_entries(value), ArrayType(entry))
+        case _:
+            return F.expr("8L")
+    return F.coalesce(content, F.expr("0L")) + 8
 
 
 def can_broadcast(table: DataFrame) -> bool:
-    return size_in_bytes(table) <= BROADCAST_BYTES
+    """Whether ``table`` is proven to fit `BROADCAST_BYTES`.
+
+    Small files are no proof, since repeated text compresses a thousandfold. So they are read and measured.
+    """
+    stored_bytes = size_in_bytes(table)
+    if stored_bytes > BROADCAST_BYTES:
+        return False
+    if stored_bytes <= ONE_TASK_BYTES:
+        table = table.coalesce(1)
+    row_size = sum((_decoded_size(table[field.name], field.dataType) for field in table.schema), ROW_OVERHEAD_BYTES)
+    ((decoded_bytes,),) = table.select(F.sum(row_size)).collect()
+    return (decoded_bytes or 0) <= BROADCAST_BYTES
