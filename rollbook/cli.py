@@ -100,7 +100,7 @@ class Commands:
             silver_runs.replay_unknown_regions(change, self._aliases(change))
 
     def gold(self) -> None:
-        """Rebuild the star schema from stored Silver."""
+        """Rebuild the star schema from stored Silver and publish the six views."""
         with self._warehouse.change() as change:
             gold.rebuild(change, change.read(silver.SILVER), self._islands(change))
 
@@ -138,7 +138,7 @@ class Commands:
         for table in stored:
             stored.read(table).createOrReplaceTempView(table)
         if gold.FACT in stored:
-            views.register(gold.star(stored))
+            views.register(gold.cube(stored))
         self._deliver(self.spark.sql(self.options.text))
 
     def query(self) -> None:

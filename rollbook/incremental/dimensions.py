@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.incremental.partitions import merge_partitions, school_bucket
 from rollbook.operators.copies import keep_latest
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.numbering import number_in_order
@@ -40,20 +41,23 @@ def merge_regions(change: Change, silver: DataFrame, islands: DataFrame, load_no
 
 
 @scratch_scope()
-def merge_school_entries(change: Change, entries: DataFrame) -> None:
+def merge_school_entries(change: Change, entries: DataFrame, buckets: int = 16) -> None:
     """Merge register entries into the school dimension, which has one row per period of unchanged attributes.
 
     An entry may arrive late and split, join or move stored periods. All entries are therefore kept, and
-    the schools named in this load get their versions worked out afresh.
+    the schools named in this load get their versions worked out afresh. The dimension is split into
+    ``buckets`` of schools, and only the ``school_bucket`` of a named school is rewritten.
     """
     change.append(REGISTER_ENTRIES, entries)
-    if SCHOOL_VERSIONS not in change:
-        change.replace(SCHOOL_VERSIONS, _school_versions(change.read(REGISTER_ENTRIES)))
-        return
     schools = materialize(entries.select("school_id").distinct())
     affected = lookup_join(change.read(REGISTER_ENTRIES), schools, ["school_id"], "left_semi")
-    untouched = lookup_join(change.read(SCHOOL_VERSIONS), schools, ["school_id"], "left_anti")
-    change.replace(SCHOOL_VERSIONS, untouched.unionByName(_school_versions(affected)))
+    versions = _school_versions(affected).withColumn("school_bucket", school_bucket(change, SCHOOL_VERSIONS, buckets))
+
+    def merged(stored: DataFrame, updates: DataFrame) -> DataFrame:
+        untouched = lookup_join(stored, schools, ["school_id"], "left_anti")
+        return untouched.unionByName(updates).hint("rebalance", "school_bucket")
+
+    merge_partitions(change, SCHOOL_VERSIONS, materialize(versions), merged, "school_bucket")
 
 
 def _school_versions(entries: DataFrame) -> DataFrame:

@@ -87,4 +87,4 @@ def school_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
     for in_load in reversed(periods("changed_at", RECENT_ENTRIES_FROM)):
         with warehouse.change() as change:
             dimensions.merge_school_entries(change, register.where(in_load))
-    return warehouse.read(dimensions.SCHOOL_VERSIONS)
+    return warehouse.read(dimensions.SCHOOL_VERSIONS).drop("school_bucket")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from rollbook.incremental.years import merge_by_year
+from rollbook.incremental.partitions import merge_partitions
 from rollbook.operators.copies import keep_latest
 from rollbook.schemas import COUNTS, RETURN_KEY
 from rollbook.sources.scratch import materialize, scratch_scope
@@ -31,7 +31,7 @@ def upsert(change: Change, rows: DataFrame, order: tuple[str, str]) -> None:
 
     ``outcome`` tells what the last merge that named the key did: inserted, updated, or found its counts stale.
     """
-    merge_by_year(change, LATEST_RETURNS, materialize(_latest(rows, order, "inserted")), _merged)
+    merge_partitions(change, LATEST_RETURNS, materialize(_latest(rows, order, "inserted")), _merged, "ay_start")
 
 
 def _merged(stored: DataFrame, updates: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, Row
 
+from rollbook.operators import bloom
 from rollbook.plans import cleaning, silver
 from rollbook.plans.bronze import BRONZE
 from rollbook.plans.silver import QUARANTINE, SEEN_ROWS, SILVER
@@ -14,11 +15,14 @@ def _next_run(stored: Snapshot) -> int:
 
 
 def _unseen(landed: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The first copies among ``landed`` whose ``row_hash`` is not among the ``earlier`` ones."""
-    seen = earlier.selectExpr("row_hash", "true AS seen")
-    hashed = cleaning.with_row_hash(cleaning.first_copies(landed))
-    # An anti join would be pushed below the projection and hash every row a second time.
-    return hashed.join(seen, "row_hash", "left").where("seen IS NULL").drop("seen")
+    """The first copies among ``landed`` whose ``row_hash`` is not among the ``earlier`` ones.
+
+    A Bloom filter of the new hashes sifts the earlier ones where they lie, so a small run shuffles few of them.
+    """
+    first = cleaning.first_copies(cleaning.with_file_key(landed).drop("source_file"))
+    new = materialize(cleaning.with_row_hash(first))
+    seen = bloom.sift(earlier.select("row_hash"), new, "row_hash").distinct()
+    return new.join(seen, "row_hash", "left_anti")
 
 
 @scratch_scope()
@@ -29,8 +33,8 @@ def catch_up(change: Change, aliases: DataFrame) -> Row:
         assessed = change.read(SILVER).select("bronze_id").union(change.read(QUARANTINE).select("bronze_id"))
         last_id = assessed.selectExpr("coalesce(max(bronze_id), 0)").first()[0]
     landed = change.read(BRONZE).where(f"bronze_id > {last_id}")
-    earlier = change.read(BRONZE).where(f"bronze_id <= {last_id}").select("row_hash").distinct()
-    verdicts = silver.settle(cleaning.assess(_unseen(landed, earlier), aliases))
+    earlier = change.read(BRONZE).where(f"bronze_id <= {last_id}")
+    verdicts = silver.settle(cleaning.assess(_unseen(landed, earlier), aliases), landed)
     return silver.store(change, verdicts, landed, _next_run(change))
 
 
@@ -45,7 +49,7 @@ def append_new_rows(change: Change, landed: DataFrame, aliases: DataFrame, run_n
     if SILVER in change and SEEN_ROWS not in change:
         raise ValueError("Silver was rebuilt; first call remember() with the rows that it was built from")
     change.create(SEEN_ROWS, "row_hash string")
-    verdicts = silver.settle(cleaning.assess(_unseen(landed, change.read(SEEN_ROWS)), aliases), "row_hash")
+    verdicts = silver.settle(cleaning.assess(_unseen(landed, change.read(SEEN_ROWS)), aliases), landed, "row_hash")
     change.append(SEEN_ROWS, verdicts.select("row_hash"))
     return silver.store(change, verdicts, landed, run_no)
 
@@ -65,9 +69,9 @@ def replay_unknown_regions(change: Change, aliases: DataFrame) -> DataFrame:
     is_unknown = f"issue_type <=> '{cleaning.UNKNOWN_REGION}'"
     quarantine = change.read(QUARANTINE)
     replayed = quarantine.where(is_unknown).selectExpr("* EXCEPT (issue_type, original_value)", "1L AS copies")
-    verdicts = materialize(cleaning.assess(replayed, aliases))
+    verdicts = materialize(cleaning.assess(cleaning.with_file_key(replayed), aliases))
     overturned = verdicts.where(f"NOT {is_unknown}")
     if not overturned.isEmpty():
         change.replace(QUARANTINE, quarantine.join(overturned, "bronze_id", "left_anti"))
-        silver.store(change, overturned, quarantine, _next_run(change))
+        silver.store(change, silver.settle(overturned, quarantine), quarantine, _next_run(change))
     return verdicts

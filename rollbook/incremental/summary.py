@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.education import is_fact
-from rollbook.incremental.years import merge_by_year
+from rollbook.incremental.partitions import merge_partitions
 from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.sources.warehouse import Change
 
@@ -49,5 +49,5 @@ def fold_in(change: Change, late_silver: DataFrame, load_id: str) -> None:
     """
     folded = change.notes(SUMMARY).setdefault("folded_loads", [])
     if load_id not in folded:
-        merge_by_year(change, SUMMARY, materialize(_summarize(late_silver, late=True)), _folded)
+        merge_partitions(change, SUMMARY, materialize(_summarize(late_silver, late=True)), _folded, "ay_start")
         folded.append(load_id)

@@ -2,12 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import lookup_join
 from rollbook.operators.running import Fold, running
 from rollbook.sources.scratch import materialize
 
+_LARGEST_BUCKET_BITS = 21
+
 
 def with_offsets(rows: DataFrame, order: Sequence[str], weights: Mapping[str, str]) -> DataFrame:
     """Add, per named SQL expression in ``weights``, its sum over all rows that sort before this one."""
@@ -20,15 +23,38 @@ def number_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFra
     return with_offsets(rows, order, {name: "1"}).withColumn(name, F.expr(f"{name} + 1"))
 
 
+def _bucket(key: str, expected_rows: int) -> Column:
+    """Runs of about sqrt(``expected_rows``) consecutive keys, so that a bucket and the list of buckets are small."""
+    bits = min(expected_rows.bit_length() // 2 + 1, _LARGEST_BUCKET_BITS)
+    return F.expr(f"coalesce(shiftright({key}, {bits}), 0)")
+
+
 def number_by_key(rows: DataFrame, order: Sequence[str], name: str, expected_rows: int, after: int = 0) -> DataFrame:
     """Put a number in front that counts on from ``after``. Cheaper than `number_in_order`: one shuffle, no copy.
 
     The first column of ``order`` must be an integer that only a few rows share. Rows are numbered in buckets
-    of its consecutive values, as many as about the square root of ``expected_rows``, which keeps both a bucket
-    and the list of buckets small. ``rows`` is read twice, first to size the buckets.
+    of its consecutive values. ``rows`` is read twice, first to size the buckets.
     """
-    bucketed = rows.withColumn("_bucket", F.shiftright(order[0], expected_rows.bit_length() // 2 + 1))
+    bucketed = rows.withColumn("_bucket", _bucket(order[0], expected_rows))
     sizes = bucketed.groupBy("_bucket").agg(F.expr("count(*) AS _size"))
     starts = with_offsets(sizes, ["_bucket"], {"_start": "_size"})
     place = f"row_number() OVER (PARTITION BY _bucket ORDER BY {', '.join(order)})"
     return bucketed.join(starts, "_bucket").selectExpr(f"{after} + _start + {place} AS {name}", *rows.columns)
+
+
+def store_with_offsets(rows: DataFrame, key: str, weights: Mapping[str, str], expected_rows: int) -> DataFrame:
+    """`with_offsets` along an integer ``key`` that only a few rows share, for rows that are costly to compute.
+
+    They are computed, shuffled and stored once, however many ``weights`` and readers there are.
+    """
+    earlier = f"OVER (PARTITION BY _bucket ORDER BY {key} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    placed = materialize(
+        rows.withColumn("_bucket", _bucket(key, expected_rows)).selectExpr(
+            "*", *(f"coalesce(sum({weight}) {earlier}, 0) AS _inner_{name}" for name, weight in weights.items())
+        )
+    )
+    sizes = placed.groupBy("_bucket").agg(*(F.expr(f"sum({weight}) AS _{name}") for name, weight in weights.items()))
+    starts = with_offsets(sizes, ["_bucket"], {name: f"_{name}" for name in weights}).select("_bucket", *weights)
+    return lookup_join(placed, starts, ["_bucket"], "inner").selectExpr(
+        *rows.columns, *(f"{name} + _inner_{name} AS {name}" for name in weights)
+    )

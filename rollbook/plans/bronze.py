@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import real_number, whole_number
-from rollbook.operators.joins import lookup_join
 from rollbook.operators.numbering import with_offsets
 from rollbook.schemas import BRONZE_ROWS, CONTENT, COUNTS, INGESTION_ENTRIES, YEARS
 from rollbook.sources.landing import Landing
@@ -42,8 +41,8 @@ def typed(rows: DataFrame) -> DataFrame:
     return rows.withColumns(years | {column: real_number(column) for column in COUNTS if column in texts})
 
 
-def log_entries(stored: Snapshot, names: DataFrame, rows: DataFrame, ingested_at: datetime | None = None) -> DataFrame:
-    """The log entries for loading ``rows`` from the files in ``names``, numbered on from the stored log.
+def plan_load(stored: Snapshot, pieces: DataFrame, ingested_at: datetime | None = None) -> DataFrame:
+    """Give the counted ``pieces`` of some files their place after what the stored log holds.
 
     Files count in the order of their names. ``rows_before`` is the number of Bronze rows ahead of the
     file, so that a record's id is that number plus its position.
@@ -53,31 +52,39 @@ def log_entries(stored: Snapshot, names: DataFrame, rows: DataFrame, ingested_at
         ends = stored.read(INGESTION_LOG).selectExpr("max(log_id)", "sum(rows_ingested)").first()
         last_entry, last_row = (end or 0 for end in ends)
 
-    marks = rows.selectExpr("source_file", "1 AS records").union(names.selectExpr("source_file", "0"))
-    sizes = marks.groupBy("source_file").agg(F.expr("sum(records) AS rows_ingested"))
-    placed = with_offsets(sizes, ["source_file"], {"files_before": "1", "rows_before": "rows_ingested"})
+    weights = {"files_ahead": "int(block = 0)", "records_ahead": "records"}
+    placed = with_offsets(pieces, ["source_file", "block"], weights)
     return placed.withColumn("ingested_at", F.lit(ingested_at or datetime.now(UTC))).selectExpr(
-        f"files_before + {last_entry + 1} AS log_id",
+        "* EXCEPT (files_ahead, records_ahead)",
+        f"{last_entry + 1} + files_ahead AS log_id",
+        f"{last_row} + records_ahead - records_before AS rows_before",
+    )
+
+
+def log_entries(plan: DataFrame) -> DataFrame:
+    """One entry per file of a `plan_load`. A file that ends inside quotes loads only the records before them."""
+    return plan.where("block = 0").selectExpr(
+        "log_id",
         "source_file",
         "ingested_at",
-        "rows_ingested",
-        f"rows_before + {last_row} AS rows_before",
-        "'SUCCESS' AS status",
+        "file_records AS rows_ingested",
+        "rows_before",
+        "if(is_unclosed, 'UNCLOSED_QUOTE', 'SUCCESS') AS status",
     )
 
 
 def store_rows(
     change: Change, landing: Landing, files: DataFrame | None = None, ingested_at: datetime | None = None
 ) -> DataFrame:
-    """The first half of a load: append the records to Bronze. Returns the log entries that must follow."""
-    rows = materialize(typed(landing.rows(files, gather=True)).withColumn("school_id", whole_number("school_id")))
-    entries = log_entries(change, landing.names if files is None else files, rows, ingested_at)
-    starts = entries.select("source_file", "ingested_at", "rows_before")
-    numbered = lookup_join(rows, starts, ["source_file"], "inner").selectExpr(
-        "rows_before + row_no AS bronze_id", "source_file", "row_no", "ingested_at", "row_hash", *CONTENT
-    )
-    change.append(BRONZE, numbered)
-    return entries
+    """The first half of a load: append the records to Bronze. Returns the log entries that must follow.
+
+    The records are counted first, so each is written once with its final id, and none is shuffled or joined.
+    """
+    plan = plan_load(change, landing.pieces(files), ingested_at)
+    rows = typed(landing.rows(plan, "ingested_at", "rows_before")).withColumn("school_id", whole_number("school_id"))
+    lineage = ("rows_before + row_no AS bronze_id", "source_file", "row_no", "ingested_at", "row_hash")
+    change.append(BRONZE, rows.selectExpr(*lineage, *CONTENT))
+    return log_entries(plan)
 
 
 @scratch_scope()
@@ -104,9 +111,9 @@ def load_new_files(change: Change, landing: Landing, candidates: DataFrame | Non
     """Append only the files that are not logged yet, and return their number.
 
     Rows and log entries commit together, so this is safe to repeat after any stop. ``candidates``
-    narrows the choice to a part of ``landing.files()``.
+    narrows the choice to a part of ``landing.files``.
     """
-    files = unlogged(change, landing.files() if candidates is None else candidates)
+    files = unlogged(change, landing.files if candidates is None else candidates)
     file_count = files.count()
     create_tables(change)
     if file_count:

@@ -105,12 +105,26 @@ FIXES = (
 # The SQL condition for a verdict that accepts its row.
 ACCEPTED = "issue_type IS NULL"
 
+# When a verdict has each kind of log entry, and SQL for how many it has.
+_LOGGED = (f"NOT {ACCEPTED}", *(f"{ACCEPTED} AND {fix.counter}" for fix in FIXES))
+ENTRY_COUNT = " + ".join(f"int({condition})" for condition in _LOGGED)
+
+FILE_KEY = ("file_key_1", "file_key_2")
+
 
 def with_row_hash(rows: DataFrame) -> DataFrame:
     """``rows`` with a ``row_hash`` of their content, unless they got one when they were loaded."""
     return rows if "row_hash" in rows.columns else rows.withColumn("row_hash", row_fingerprint(CONTENT))
 
 
+def with_file_key(rows: DataFrame) -> DataFrame:
+    """Add the `FILE_KEY`, 128 bits that stand for ``source_file``.
+
+    Numbers pass through `first_copies` in a hash aggregation, where carrying the name would cost two sorts.
+    """
+    return rows.withColumns({name: F.xxhash64(F.lit(name), "source_file") for name in FILE_KEY})
+
+
 def first_copies(bronze: DataFrame) -> DataFrame:
     """The first loaded row of each group of copies, with the group's size as ``copies``.
 
@@ -242,25 +256,21 @@ def rejected_rows(assessed: DataFrame, *keep: str) -> DataFrame:
     return assessed.where(f"NOT {ACCEPTED}").select(*keep, *CONTENT, "issue_type", "original_value")
 
 
-def log_entries(assessed: DataFrame) -> DataFrame:
-    """One entry per rejected row and one per fix of an accepted row; ``step`` orders the entries of a row."""
+def log_entries(assessed: DataFrame, *keep: str) -> DataFrame:
+    """One entry per rejected row and one per fix of an accepted row; ``entry_no`` counts those of a row from 1."""
 
     def of_step(rejection: str, fixes: Iterable[str]) -> str:
         return f"elt(step, {rejection}, {', '.join(f'string({value})' for value in fixes)})"
 
-    logged = [f"NOT {ACCEPTED}", *(f"{ACCEPTED} AND {fix.counter}" for fix in FIXES)]
-    steps = ", ".join(f"if({condition}, {step}, 0)" for step, condition in enumerate(logged, start=1))
-    return (
-        assessed.selectExpr("*", f"explode(array({steps})) AS step")
-        .where("step > 0")
-        .selectExpr(
-            "bronze_id",
-            "step",
-            of_step("issue_type", (sql_literal(fix.issue_type) for fix in FIXES)) + " AS issue_type",
-            of_step("original_value", (fix.before for fix in FIXES)) + " AS original_value",
-            of_step("NULL", (fix.after for fix in FIXES)) + " AS resolved_value",
-            of_step(sql_literal(REJECTED), (sql_literal(fix.action) for fix in FIXES)) + " AS action",
-        )
+    steps = ", ".join(f"if({condition}, {step}, 0)" for step, condition in enumerate(_LOGGED, start=1))
+    return assessed.selectExpr("*", f"posexplode(array_remove(array({steps}), 0)) AS (place, step)").selectExpr(
+        *keep,
+        "bronze_id",
+        "place + 1 AS entry_no",
+        of_step("issue_type", (sql_literal(fix.issue_type) for fix in FIXES)) + " AS issue_type",
+        of_step("original_value", (fix.before for fix in FIXES)) + " AS original_value",
+        of_step("NULL", (fix.after for fix in FIXES)) + " AS resolved_value",
+        of_step(sql_literal(REJECTED), (sql_literal(fix.action) for fix in FIXES)) + " AS action",
     )
 
 

@@ -41,18 +41,17 @@ def export_csv(change: Change, rows: DataFrame) -> None:
         .groupBy("year_folder")
         .agg(F.expr("count(*) AS row_count"), F.expr("try_sum(total) AS learners"))
     )
-    change.notes(CSV_EXPORT)["folder"] = change.new_folder(CSV_EXPORT)
     writer = exported.write.options(**_CSV_OPTIONS, quoteAll=True, maxRecordsPerFile=ROWS_PER_CSV_FILE)
     run_together(
         change.spark,
-        lambda: writer.partitionBy("year_folder").csv(csv_folder(change)),
+        lambda: writer.partitionBy("year_folder").csv(change.draft(CSV_EXPORT)),
         lambda: change.replace(CSV_EXPORT_TOTALS, totals),
     )
 
 
 def csv_folder(stored: Snapshot) -> str:
-    """Where the current CSV export lies."""
-    return f"{stored.root}/{stored.notes(CSV_EXPORT)['folder']}"
+    """The fixed path of the one current CSV export. It can be loaded as a landing folder."""
+    return stored.published(CSV_EXPORT)
 
 
 def read_csv_export(stored: Snapshot) -> DataFrame:

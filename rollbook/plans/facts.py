@@ -7,6 +7,7 @@ only small aggregates meet the dimensions.
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
@@ -63,18 +64,14 @@ class Star:
     fact: DataFrame
     dimensions: dict[str, DataFrame]
 
-    def _described(self, rows: DataFrame, keys: Iterable[str]) -> DataFrame:
-        for key in keys:
-            rows = lookup_join(rows, self.dimensions[key], [key], "inner")
-        return rows
-
     def wide(self) -> DataFrame:
         """Every fact with the attributes of all four dimensions."""
-        return self._described(self.fact, ATTRIBUTES)
+        return reduce(lambda rows, key: lookup_join(rows, self.dimensions[key], [key], "inner"), ATTRIBUTES, self.fact)
 
     def totals(self, *attributes: str) -> DataFrame:
         keys = _keys_behind(attributes)
-        return _totals(self._described(_summed(self.fact, keys), keys), attributes)
+        described = reduce(lambda sums, key: sums.join(self.dimensions[key], key), keys, _summed(self.fact, keys))
+        return _totals(described, attributes)
 
 
 @dataclass(frozen=True)
@@ -110,13 +107,21 @@ def _labelled_sums(rows: DataFrame, names: list[str]) -> DataFrame:
     return summed.withColumn("sy", F.max("sy").over(Window.partitionBy(*YEARS))).where("is_fact")
 
 
+def cube_cells(facts: Facts) -> DataFrame:
+    """``facts`` summed by all attributes. The number of cells depends on the dimensions, not on the facts."""
+    return facts.totals(*(name for names in ATTRIBUTES.values() for name in names)).drop("first_year")
+
+
 class Cube:
-    """``facts`` summed once by all attributes. Its size depends on the dimensions, not on the facts."""
+    """The facts behind stored `cube_cells`."""
 
-    def __init__(self, facts: Facts):
-        cells = materialize(facts.totals(*(name for names in ATTRIBUTES.values() for name in names)))
+    def __init__(self, cells: DataFrame):
         # Usually there are a few thousand cells, and as a single partition they need no further shuffle.
         self._cells = cells.coalesce(1) if limits.groups_fit_one_task(cells) else cells
 
+    @classmethod
+    def of(cls, facts: Facts) -> "Cube":
+        return cls(materialize(cube_cells(facts)))
+
     def totals(self, *attributes: str) -> DataFrame:
         return _totals(self._cells, attributes)

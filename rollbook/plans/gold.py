@@ -1,7 +1,8 @@
-"""The Gold stage: four dimensions and the enrollment fact table, built from Silver."""
+"""The Gold stage: four dimensions and the enrollment fact table from Silver, their summary and the six views."""
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +11,20 @@ from rollbook import vocabulary
 from rollbook.functions import education
 from rollbook.functions.numbers import ratio_ties_to_even
 from rollbook.functions.text import look_up
+from rollbook.operators.constraints import enforce
 from rollbook.operators.joins import lookup_join
+from rollbook.operators.limits import estimated_rows
 from rollbook.operators.numbering import number_by_key, number_in_order
-from rollbook.plans.facts import Star, with_island_group
+from rollbook.plans import views
+from rollbook.plans.facts import Cube, Star, cube_cells, with_island_group
 from rollbook.schemas import COUNTS, YEARS
 from rollbook.session import run_together
-from rollbook.sources.scratch import scratch_scope
+from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.sources.tables import literal_table
 from rollbook.sources.warehouse import Change, Snapshot
 
 FACT = "fact_enrollment"
+CUBE = "enrollment_cube"
 DIM_REGION = "dim_region"
 DIM_SCHOOL_TYPE = "dim_school_type"
 DIM_GRADE_LEVEL = "dim_grade_level"
@@ -32,6 +37,9 @@ DIMENSIONS = {
     "year_id": DIM_ACADEMIC_YEAR,
 }
 
+# Each table's primary key, and its columns that may be null.
+CONSTRAINTS = {table: (key, ()) for key, table in DIMENSIONS.items()} | {FACT: ("fact_id", ("gender_parity_index",))}
+
 SCHOOL_TYPE_IDS = {name: number for number, name in enumerate(vocabulary.SCHOOL_TYPES, start=1)}
 GRADE_IDS = {name: number for number, name in enumerate(vocabulary.GRADES, start=1)}
 
@@ -80,23 +88,26 @@ def fact_enrollment(silver: DataFrame, regions: DataFrame, years: DataFrame) ->
         }
     )
     parity = F.when(F.expr("male_enrollment > 0"), ratio_ties_to_even("female_enrollment", "male_enrollment"))
-    return number_by_key(keyed, ["silver_id"], "fact_id", silver.count()).select(
+    return number_by_key(keyed, ["silver_id"], "fact_id", estimated_rows(silver)).select(
         "fact_id", *DIMENSIONS, *COUNTS, parity.alias("gender_parity_index")
     )
 
 
-def store_dimensions(change: Change, silver: DataFrame, islands: DataFrame) -> None:
-    """The first half of the stage: replace the four dimension tables."""
+def _store(change: Change, table: str, build: Callable[..., DataFrame], *inputs) -> int:
+    """Replace ``table``, check what was written and return its number of rows."""
+    change.replace(table, build(*inputs))
+    return enforce(table, change.read(table), *CONSTRAINTS[table])
 
-    def store(table: str, build: Callable[..., DataFrame], *inputs) -> Callable[[], None]:
-        return lambda: change.replace(table, build(*inputs))
 
+def store_dimensions(change: Change, silver: DataFrame, islands: DataFrame) -> None:
+    """The first half of the stage: replace the four dimension tables, after one scan of ``silver``."""
+    present = materialize(silver.select("region_clean", "sy", *YEARS).distinct())
     run_together(
         change.spark,
-        store(DIM_REGION, dim_region, silver, islands),
-        store(DIM_ACADEMIC_YEAR, dim_academic_year, silver),
-        store(DIM_SCHOOL_TYPE, dim_school_type, change.spark),
-        store(DIM_GRADE_LEVEL, dim_grade_level, change.spark),
+        partial(_store, change, DIM_REGION, dim_region, present, islands),
+        partial(_store, change, DIM_ACADEMIC_YEAR, dim_academic_year, present),
+        partial(_store, change, DIM_SCHOOL_TYPE, dim_school_type, change.spark),
+        partial(_store, change, DIM_GRADE_LEVEL, dim_grade_level, change.spark),
     )
 
 
@@ -105,16 +116,35 @@ def keyed_facts(stored: Snapshot, silver: DataFrame) -> DataFrame:
     return fact_enrollment(silver, stored.read(DIM_REGION), stored.read(DIM_ACADEMIC_YEAR))
 
 
+def publish_views(change: Change) -> None:
+    """Store the facts' `cube`, and publish each view from it as plain Parquet for readers without this library."""
+    change.replace(CUBE, cube_cells(star(change)))
+    facts = cube(change)
+
+    def publish(name: str) -> None:
+        views.in_order(facts, name).write.parquet(change.draft(name))
+
+    run_together(change.spark, *(partial(publish, name) for name in views.VIEWS))
+
+
 @scratch_scope()
 def rebuild(change: Change, silver: DataFrame, islands: DataFrame) -> int:
-    """Replace all five tables and return the number of facts."""
+    """Replace the star, its cube and the published views, and return the number of facts.
+
+    Raises `ConstraintError` if a table violates its `CONSTRAINTS`, so that the change is not committed.
+    """
     store_dimensions(change, silver, islands)
-    change.replace(FACT, keyed_facts(change, silver))
-    fact_count = change.read(FACT).count()
+    fact_count = _store(change, FACT, keyed_facts, change, silver)
+    publish_views(change)
     logger.info("Gold: %d facts", fact_count)
     return fact_count
 
 
+def cube(stored: Snapshot) -> Cube:
+    """The stored facts summed by all their attributes, from which views and reports come without a scan."""
+    return Cube(stored.read(CUBE)) if CUBE in stored else Cube.of(star(stored))
+
+
 def star(stored: Snapshot, fact: DataFrame | None = None) -> Star:
     """The stored dimensions around ``fact``, by default the stored fact table."""
     dimensions = {key: stored.read(table) for key, table in DIMENSIONS.items()}

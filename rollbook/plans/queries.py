@@ -66,7 +66,7 @@ def ingestion_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log of a load: one entry per CSV file with its number of records."""
     landing = _landing(spark, data_dir)
     with Warehouse.temporary(spark).change() as change:
-        change.append(bronze.INGESTION_LOG, bronze.log_entries(change, landing.names, landing.rows()))
+        change.append(bronze.INGESTION_LOG, bronze.log_entries(bronze.plan_load(change, landing.pieces())))
     return change.read(bronze.INGESTION_LOG).select("log_id", "source_file", "rows_ingested", "status")
 
 
@@ -110,7 +110,7 @@ def ingest_bronze_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, folder)
     # This load stops after storing its rows: it neither logs nor commits.
     stopped = warehouse.begin()
-    bronze.store_rows(stopped, landing, bronze.unlogged(stopped, landing.files()))
+    bronze.store_rows(stopped, landing, bronze.unlogged(stopped, landing.files))
 
     with warehouse.change() as change:
         bronze.load_new_files(change, Landing(spark, folder))
@@ -170,7 +170,8 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that cleaning rejects, each with the first rule it fails and the offending value."""
     tables = InputTables(spark, data_dir)
     with Warehouse.temporary(spark).change() as change:
-        change.replace(silver.QUARANTINE, silver.quarantine(cleaning.verdicts(tables.raw, tables.aliases), tables.raw))
+        verdicts = cleaning.verdicts(cleaning.with_file_key(tables.raw), tables.aliases)
+        change.replace(silver.QUARANTINE, silver.quarantine(verdicts, tables.raw))
     return change.read(silver.QUARANTINE).select("bronze_id", "source_file", "issue_type", "original_value")
 
 
@@ -206,13 +207,12 @@ def dim_academic_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star schema from Silver, register its six views and return the fact table."""
+    """Build the star schema from Silver, publish and register its six views, and return the fact table."""
     tables = InputTables(spark, data_dir)
     with Warehouse.temporary(spark).change() as change:
         gold.rebuild(change, tables.history, tables.islands)
-    star = gold.star(change)
-    views.register(star)
-    return star.fact
+    views.register(gold.cube(change))
+    return change.read(gold.FACT)
 
 
 def vw_national_enrollment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +249,7 @@ def vw_covid_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_scorecard_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, parity, survival and pandemic change per region, asked in SQL over the registered views."""
     tables = InputTables(spark, data_dir)
-    views.register(Cube(SilverFacts(tables.history, tables.islands)))
+    views.register(Cube.of(SilverFacts(tables.history, tables.islands)))
     return spark.sql(REGIONAL_SCORECARD)
 
 
@@ -307,7 +307,7 @@ def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     warehouse = Warehouse.temporary(spark)
     rebuild.rebuild(warehouse, _landing_folder(tables.files), tables.aliases, tables.islands)
-    return views.national_enrollment_trend(gold.star(warehouse.snapshot()))
+    return views.national_enrollment_trend(gold.cube(warehouse.snapshot()))
 
 
 def rebuild_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,7 +323,7 @@ def rebuild_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     gold.store_dimensions(stopped, stopped.read(silver.SILVER), tables.islands)
 
     rebuild.refresh(warehouse, "second", tables.raw, tables.aliases, tables.islands)
-    return views.regional_enrollment(gold.star(warehouse.snapshot()))
+    return views.regional_enrollment(gold.cube(warehouse.snapshot()))
 
 
 def export_csv_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def silver_stage(warehouse: Warehouse, run_id: str, bronze_rows: DataFrame, alia
 def gold_stage(warehouse: Warehouse, run_id: str, islands: DataFrame) -> None:
     """Replace the star from stored Silver and register the views on it."""
     _run_stage(warehouse, "gold", run_id, lambda change: gold.rebuild(change, change.read(silver.SILVER), islands))
-    views.register(gold.star(warehouse.snapshot()))
+    views.register(gold.cube(warehouse.snapshot()))
 
 
 def refresh(warehouse: Warehouse, run_id: str, bronze_rows: DataFrame, aliases: DataFrame, islands: DataFrame) -> None:

@@ -9,7 +9,6 @@ from rollbook.functions.education import is_known_grade
 from rollbook.functions.numbers import percent
 from rollbook.plans import cleaning, gold, kpis, views
 from rollbook.plans.bronze import BRONZE
-from rollbook.plans.facts import Cube
 from rollbook.plans.silver import QUALITY_LOG, QUARANTINE, SILVER
 from rollbook.sources.warehouse import Snapshot
 from rollbook.vocabulary import REPORT_YEAR
@@ -75,11 +74,11 @@ def expected_layer_summary(assessed: DataFrame) -> DataFrame:
 
 
 def sections(stored: Snapshot, bronze: DataFrame | None = None, year: int = REPORT_YEAR) -> dict[str, DataFrame]:
-    """The sections of the report by name, in reading order. The fact table is scanned once for all of them.
+    """The sections of the report by name, in reading order. The KPIs come from the stored cube.
 
     ``bronze`` is needed only if Bronze is kept outside the warehouse.
     """
-    facts = Cube(gold.star(stored))
+    facts = gold.cube(stored)
     parity = views.gender_parity(facts)
     survival = views.dropout_proxy(facts)
     return {

@@ -120,7 +120,13 @@ VIEWS = {
 }
 
 
+def in_order(facts: Facts, name: str) -> DataFrame:
+    """The view ``name`` with its rows in their usual order."""
+    view, order = VIEWS[name]
+    return view(facts).orderBy(*sort_keys(order))
+
+
 def register(facts: Facts) -> None:
     """Make the six views available to the session's SQL, replacing earlier ones."""
-    for name, (view, order) in VIEWS.items():
-        view(facts).orderBy(*sort_keys(order)).createOrReplaceTempView(name)
+    for name in VIEWS:
+        in_order(facts, name).createOrReplaceTempView(name)

@@ -12,7 +12,7 @@ from rollbook.operators.joins import lookup_join
 from rollbook.plans import cleaning
 from rollbook.schemas import CELLS
 from rollbook.sources.csv_records import header_names
-from rollbook.sources.landing import CSV_SUFFIX
+from rollbook.sources.file_tasks import CSV_SUFFIX
 from rollbook.sources.scratch import materialize
 
 
@@ -130,10 +130,10 @@ def score_files(bronze: DataFrame, aliases: DataFrame) -> DataFrame:
     A copy counts against the file it stands in, wherever its original lies.
     """
     outcomes = (
-        cleaning.verdicts(bronze, aliases)
-        .groupBy("source_file", "issue_type")
+        cleaning.verdicts(cleaning.with_file_key(bronze), aliases)
+        .groupBy(*cleaning.FILE_KEY, "issue_type")
         .agg(F.expr("count(*) AS assessed"), F.expr("count_if(total_recalculated) AS recalculated"))
-        .groupBy("source_file")
+        .groupBy(*cleaning.FILE_KEY)
         .agg(
             F.expr(f"sum(if({cleaning.ACCEPTED}, 0, assessed)) AS rows_rejected"),
             F.expr(f"sum(if({cleaning.ACCEPTED}, assessed, 0)) AS rows_clean"),
@@ -141,7 +141,8 @@ def score_files(bronze: DataFrame, aliases: DataFrame) -> DataFrame:
             F.expr(f"min(struct(-assessed, issue_type)) FILTER (WHERE NOT {cleaning.ACCEPTED}) AS top"),
         )
     )
-    files = _file_sizes(bronze, "row_count").join(outcomes, "source_file", "left").fillna(0)
+    sizes = cleaning.with_file_key(_file_sizes(bronze, "row_count"))
+    files = sizes.join(outcomes, list(cleaning.FILE_KEY), "left").fillna(0)
     return files.select(
         "source_file",
         "row_count",

@@ -8,7 +8,8 @@ from rollbook.operators.constraints import Constraints, count_violations
 from rollbook.operators.copies import keep_latest
 from rollbook.operators.temporal import as_of_join
 from rollbook.plans import gold
-from rollbook.plans.silver import QUALITY_LOG, SILVER
+from rollbook.plans.silver import CONSTRAINTS as SILVER_CONSTRAINTS
+from rollbook.plans.silver import SILVER
 from rollbook.schemas import CELLS, COUNTS, ENTRY_ORDER, RETURN_KEY, RETURN_ORDER, YEARS
 from rollbook.sources.warehouse import Snapshot
 from rollbook.vocabulary import GRADES, SCHOOL_TYPES
@@ -32,20 +33,16 @@ def check_inputs(bronze: DataFrame, silver: DataFrame, register: DataFrame, isla
 def check_layers(stored: Snapshot) -> DataFrame:
     """Count the violations of the constraints of whichever Silver and Gold tables are stored."""
 
-    def keyed(table: str, key: str, optional: tuple[str, ...] = (), **parents: DataFrame) -> Constraints:
-        rows = stored.read(table)
-        return Constraints(table, rows, [column for column in rows.columns if column not in optional], key, parents)
+    def keyed(table: str, **parents: DataFrame) -> Constraints:
+        rows, (key, nullable) = stored.read(table), (SILVER_CONSTRAINTS | gold.CONSTRAINTS)[table]
+        return Constraints(table, rows, [column for column in rows.columns if column not in nullable], key, parents)
 
     tables = []
     if SILVER in stored:
-        tables += [
-            keyed(SILVER, "silver_id", optional=("school_id",)),
-            keyed(QUALITY_LOG, "log_id", optional=("original_value", "resolved_value")),
-        ]
+        tables += map(keyed, SILVER_CONSTRAINTS)
     if gold.FACT in stored:
         dimension_keys = {key: stored.read(table).select(key) for key, table in gold.DIMENSIONS.items()}
-        tables += [keyed(table, key) for key, table in gold.DIMENSIONS.items()]
-        tables += [keyed(gold.FACT, "fact_id", optional=("gender_parity_index",), **dimension_keys)]
+        tables += [*map(keyed, gold.DIMENSIONS.values()), keyed(gold.FACT, **dimension_keys)]
     if not tables:
         raise LookupError(f"{stored.root} holds neither Silver nor Gold")
     return count_violations(*tables)

@@ -2,21 +2,21 @@
 
 Spark's CSV source applies one schema by position to all files, cannot tell a record's position, and
 gives a whole file to one task as soon as cells may hold line breaks. Exports need all three solved,
-so they are read as text and split with regular expressions.
+so they are read as text and split with regular expressions. Files of every size take the same two steps:
+`find_pieces` counts the records in each block of a file, and `rows_of_pieces` parses them.
 
 Records end in LF or CRLF. A cell that starts with a double quote may hold commas, line breaks and
-doubled quotes; a quote anywhere else is an ordinary character. Blank lines are no records.
+doubled quotes; a quote anywhere else is an ordinary character. Blank lines are no records, and neither is
+the rest of a file after a quote that is never closed.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.hashing import fingerprint
 from rollbook.functions.text import sql_literal, strip_sql
-from rollbook.operators.joins import lookup_join
-from rollbook.sources.scratch import materialize
 
 # Cells that stand for a missing value.
 NULL_TOKENS = (
@@ -24,17 +24,18 @@ NULL_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# A quoted cell that runs on for longer than this is taken for a quote that was never closed.
-LONGEST_CELL_BYTES = 64 * 2**20
-
 # All repetition is possessive: matching takes linear time and no stack, however long a cell is.
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _QUOTED_START = rf'(?:"{_INSIDE_QUOTES}"?+)?+'
 _CELL = rf"{_QUOTED_START}(?:[^,\r\n]++|\r(?!\n|\z))*+"
 _BLANK = r"[ \t]*+\r?+"
-_RECORD = rf"\G(?:{_BYTE_ORDER_MARK})?+(?:{_BLANK}\n)*+(?!{_BLANK}\z)({_CELL}(?:,{_CELL})*+)\r?+(?:\n|\z)"
-_ENDS_INSIDE_QUOTES = rf'\A(?:{_CELL},)*+"{_INSIDE_QUOTES}\z'
+_RECORD = rf"(?:{_BLANK}\n)*+(?!{_BLANK}\z)({_CELL}(?:,{_CELL})*+)\r?+(?:\n|\z)"
+_ENDS_INSIDE_QUOTES = rf'(?:{_BLANK}\n)*+(?:{_CELL},)*+"{_INSIDE_QUOTES}\z'
+
+
+def _records_sql(text: str) -> str:
+    each_record = sql_literal(rf"\G{_RECORD}")
+    return f"regexp_extract_all({text}, {each_record})"
 
 
 def _cells_sql(record: str) -> str:
@@ -55,144 +56,122 @@ def header_names(record: str) -> Column:
 
 def first_record(text: str) -> Column:
     """The header record of a file's ``text``; null if the file has no record."""
-    return F.expr(f"nullif(regexp_extract({text}, {sql_literal(_RECORD)}), '')")
+    after_byte_order_mark = sql_literal(rf"\A\x{{FEFF}}?+(?!{_ENDS_INSIDE_QUOTES}){_RECORD}")
+    return F.expr(f"nullif(regexp_extract({text}, {after_byte_order_mark}), '')")
 
 
-def _describe_headers(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Work out once per file, from its ``header``, where its records hold what."""
-    wanted = f"array({', '.join(map(sql_literal, columns))})"
-    position = "name -> CAST(array_position(names, name) AS INT) - 1"
-    return (
-        files.withColumn("names", header_names("header"))
-        .selectExpr("*", "sort_array(array_distinct(names)) AS sorted_names")
-        .selectExpr(
-            "* EXCEPT (header, names, sorted_names)",
-            "to_json(sorted_names) AS layout",
-            f"transform(sorted_names, {position}) AS hashed_at",
-            f"transform({wanted}, {position}) AS wanted_at",
-        )
-    )
+def _summarize(blocks: DataFrame) -> DataFrame:
+    """Reduce each block to what it holds if it begins ``outside`` a quoted cell, and if it begins ``inside`` one.
 
-
-def _pick_columns(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    tokens = ", ".join(map(sql_literal, NULL_TOKENS))
-    cells = F.expr(f"transform({_cells_sql('record')}, text -> if(text IN ({tokens}), NULL, text))")
-    return records.withColumn("cells", cells).select(
-        "source_file",
-        F.expr("CAST(row_no AS BIGINT) AS row_no"),
-        fingerprint("layout", "transform(hashed_at, place -> get(cells, place))").alias("row_hash"),
-        *(F.expr(f"get(cells, wanted_at[{index}]) AS {name}") for index, name in enumerate(columns)),
-    )
-
-
-def rows_of_texts(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The records of files given as (``source_file``, ``text``), without a shuffle.
-
-    Returns ``source_file``, ``row_no`` from 1, ``row_hash`` and ``columns`` as text. Columns are matched
-    by name, the first of equal names counts, and absent ones are null. The hash covers every named
-    column of the file, wanted or not.
+    That is the number of ``records`` that it touches, the ``first_length`` of the first, and whether it
+    ``ends_quoted``. Latin-1 has a character for every byte, so these lengths are in bytes.
     """
-    split = files.select("source_file", F.expr(f"regexp_extract_all(text, {sql_literal(_RECORD)}) AS records"))
-    described = _describe_headers(split.withColumn("header", F.expr("get(records, 0)")), columns)
-    records = described.selectExpr("* EXCEPT (records)", "posexplode(records) AS (row_no, record)")
-    return _pick_columns(records.where("row_no > 0"), columns)
+    first, open_end = sql_literal(rf"\A{_RECORD}"), sql_literal(rf"\A{_ENDS_INSIDE_QUOTES}")
+
+    def summary(text: str) -> str:
+        return f"""transform(array({_records_sql(text)}), found -> named_struct(
+            'records', size(found),
+            'first_length', length(regexp_extract({text}, {first}, 0)),
+            'ends_quoted', coalesce(try_element_at(found, -1) RLIKE {open_end}, false)))[0]"""
+
+    return blocks.withColumn("text", F.decode("content", "ISO-8859-1")).selectExpr(
+        "* EXCEPT (content, text)",
+        f"{summary('text')} AS outside",
+        f"if(block > 0, {summary('chr(34) || text')}, NULL) AS inside",
+    )
 
 
-def rows_of_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The same as `rows_of_texts` for files of any size, with no more than one block in a task.
+def _carry_quotes(summaries: DataFrame) -> DataFrame:
+    """Settle which of its two summaries holds for each block, and where its first new record starts.
 
-    ``lines`` holds (``source_file``, ``block``, ``line_no``, ``line``): text cut at every LF, in the
-    order of ``block``, the byte at which a task began to read, and then ``line_no``.
+    A block keeps, flips or resets the state of being inside quotes. So the state in which a block begins is
+    that after the last reset, flipped once for every flip since.
     """
-    records = _assemble_records(lines)
-    headers = records.where("row_no = 0").selectExpr("source_file", "record AS header")
-    described = _describe_headers(headers, columns)
-    return _pick_columns(lookup_join(records.where("row_no > 0"), described, ["source_file"]), columns)
+    earlier = "OVER (PARTITION BY path ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    resets = "inside IS NULL OR inside.ends_quoted = outside.ends_quoted"
+    return (
+        summaries.selectExpr("*", f"count_if(outside.ends_quoted AND NOT inside.ends_quoted) {earlier} AS flips")
+        .selectExpr("*", f"last(if({resets}, int(outside.ends_quoted) + flips, NULL), true) {earlier} AS reset")
+        .selectExpr("*", "(reset + flips) % 2 <=> 1 AS begins_quoted")
+        .selectExpr(
+            "source_file",
+            "path",
+            "size",
+            "block",
+            "start + if(begins_quoted, inside.first_length - 1, 0) AS start",
+            "if(begins_quoted, inside.records - 1, outside.records) AS begun",
+            "if(begins_quoted, inside, outside).ends_quoted AS ends_quoted",
+            "outside.first_length",
+        )
+    )
 
 
-def _carry_quotes(pieces: DataFrame, order: WindowSpec) -> DataFrame:
-    """Find out which consecutive pieces of text begin inside a quoted cell.
+def find_pieces(blocks: DataFrame) -> DataFrame:
+    """Cut files between their records. Only one short row per block is shuffled.
 
-    A piece ``opens`` if it ends inside quotes when entered outside them, and ``stays`` if it does so
-    when entered inside. Adds ``quoted_0`` and ``quoted_1``: whether the piece begins inside quotes if
-    the first piece begins outside or inside. Each piece keeps, flips or resets that state, so it is
-    the state after the last reset, flipped once for every flip since.
+    ``blocks`` has ``source_file``, ``path``, the file's ``size``, the number of the ``block``, and the ``start``
+    and ``content`` of its whole lines. A piece keeps the first four. It has ``records`` from the byte ``start`` to
+    before ``stop``, after ``records_before`` others, and the file's header ends at ``header_stop``. Block 0 of
+    every file gives a piece, even without records; it tells the ``file_records`` and whether it ``is_unclosed``.
     """
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    flips = F.count_if(F.expr("opens AND NOT stays")).over(earlier)
-    reset = F.last(F.expr("if(opens = stays, int(opens) + flips, NULL)"), ignorenulls=True).over(earlier)
+    in_file = "PARTITION BY path ORDER BY block"
+    whole_file = f"OVER ({in_file} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    header_stop = "if(before = 0 AND begun > 0 AND complete > 0, if(begun = 1, stop, start + first_length), 0)"
     return (
-        pieces.withColumn("flips", flips)
-        .withColumn("reset", reset)
+        _carry_quotes(_summarize(blocks))
         .selectExpr(
-            "* EXCEPT (flips, reset)",
-            "(coalesce(reset, 0) + flips) % 2 = 1 AS quoted_0",
-            "(coalesce(reset, 1) + flips) % 2 = 1 AS quoted_1",
+            "*",
+            f"sum(begun) OVER ({in_file}) - begun AS before",
+            f"coalesce(lead(if(begun > 0, start, NULL)) IGNORE NULLS OVER ({in_file}), size) AS stop",
+            f"last(ends_quoted) {whole_file} AS is_unclosed",
+            f"sum(begun) {whole_file} - int(last(ends_quoted) {whole_file}) AS complete",
         )
-    )
-
-
-def _place_blocks(counted: DataFrame) -> DataFrame:
-    """For each block, whether it ``begins_quoted`` and the number of ``records_before`` it in its file."""
-    summaries = counted.groupBy("source_file", "block").agg(
-        F.expr("max_by(if(quoted_0, stays, opens), line_no) AS opens"),
-        F.expr("max_by(if(quoted_1, stays, opens), line_no) AS stays"),
-        F.expr("max(begun_0) AS begun_0"),
-        F.expr("max(begun_1) AS begun_1"),
-    )
-    in_file = Window.partitionBy("source_file").orderBy("block")
-    begun = F.expr("if(quoted_0, begun_1, begun_0)")
-    blocks = materialize(
-        _carry_quotes(summaries, in_file).select(
+        .selectExpr("*", f"max({header_stop}) {whole_file} AS header_stop")
+        .selectExpr(
             "source_file",
+            "path",
+            "size",
             "block",
-            F.col("quoted_0").alias("begins_quoted"),
-            (F.sum(begun).over(in_file) - begun).alias("records_before"),
+            "header_stop",
+            "greatest(start, header_stop) AS start",
+            # The complete records before an unclosed one all end in its block, so the rest need not be read.
+            f"if(before + begun > complete, coalesce(lead(start) OVER ({in_file}), size), stop) AS stop",
+            "greatest(least(before + begun, complete) - greatest(before, 1), 0) AS records",
+            "greatest(before - 1, 0) AS records_before",
+            "greatest(complete - 1, 0) AS file_records",
+            "is_unclosed",
         )
+        .where("block = 0 OR records > 0")
     )
-    spans = (
-        blocks.where("begins_quoted")
-        .groupBy("source_file", "records_before")
-        .agg(F.expr("max(block) - min(block) AS size"))
-    )
-    if runaway := spans.where(f"size > {LONGEST_CELL_BYTES}").first():
-        raise ValueError(f"record {runaway.records_before - 1} of {runaway.source_file} has an unclosed quote")
-    return blocks
 
 
-def _assemble_records(lines: DataFrame) -> DataFrame:
-    """Lines to (``source_file``, ``row_no``, ``record``), the header being number 0.
+def rows_of_pieces(pieces: DataFrame, columns: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+    """The records of `find_pieces` whose ``text``, header included, has been read. Nothing is shuffled.
 
-    A block cannot know whether it begins inside a quoted cell, so it numbers its records for both
-    cases. One summary row per block then settles which case holds and how many records came before.
+    Returns ``source_file``, ``row_no`` from 1, the ``carried`` columns, ``row_hash`` and ``columns`` as text.
+    Columns are matched by name, the first of equal names counts, and absent ones are null. The hash covers
+    every named column of the file, wanted or not.
     """
-    ends_inside = sql_literal(_ENDS_INSIDE_QUOTES)
-    blank = sql_literal(rf"\A{_BLANK}\z")
-    marked = lines.selectExpr(
-        "*",
-        f"""contains(line, '"') AND line RLIKE {ends_inside} AS opens""",
-        f"""NOT contains(line, '"') OR '"' || line RLIKE {ends_inside} AS stays""",
-        f"line RLIKE {blank} AS blank",
-    )
-    in_block = Window.partitionBy("source_file", "block").orderBy("line_no")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = materialize(
-        _carry_quotes(marked, in_block).withColumns(
-            {f"begun_{case}": F.expr(f"count_if(NOT quoted_{case} AND NOT blank)").over(so_far) for case in (0, 1)}
+    wanted = f"array({', '.join(map(sql_literal, columns))})"
+    position = "name -> CAST(array_position(names, name) AS INT) - 1"
+    tokens = ", ".join(map(sql_literal, NULL_TOKENS))
+    records = (
+        pieces.withColumn("found", F.expr(_records_sql("text")))
+        .withColumn("names", header_names("get(found, 0)"))
+        .selectExpr("*", "sort_array(array_distinct(names)) AS sorted_names")
+        .selectExpr(
+            "*",
+            "to_json(sorted_names) AS layout",
+            f"transform(sorted_names, {position}) AS hashed_at",
+            f"transform({wanted}, {position}) AS wanted_at",
         )
+        .selectExpr("* EXCEPT (found)", "posexplode(slice(found, 2, int(records))) AS (place, record)")
+        .withColumn("cells", F.expr(f"transform({_cells_sql('record')}, text -> if(text IN ({tokens}), NULL, text))"))
     )
-
-    placed = counted.join(_place_blocks(counted), ["source_file", "block"]).selectExpr(
-        "*",
-        "records_before + if(begins_quoted, begun_1, begun_0) - 1 AS row_no",
-        "opens OR if(begins_quoted, quoted_1, quoted_0) AS is_fragment",
-    )
-    whole = placed.where("NOT is_fragment AND NOT blank").select("source_file", "row_no", "line")
-    rejoined = (
-        placed.where("is_fragment")
-        .groupBy("source_file", "row_no")
-        .agg(F.expr(r"array_join(sort_array(collect_list(struct(block, line_no, line))).line, '\n') AS line"))
-    )
-    return whole.unionByName(rejoined).selectExpr(
-        "source_file", "row_no", r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
+    return records.select(
+        "source_file",
+        F.expr("records_before + place + 1 AS row_no"),
+        *carried,
+        fingerprint("layout", "transform(hashed_at, place -> get(cells, place))").alias("row_hash"),
+        *(F.expr(f"get(cells, wanted_at[{index}]) AS {name}") for index, name in enumerate(columns)),
     )

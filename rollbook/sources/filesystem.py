@@ -1,8 +1,9 @@
 """Small file operations through Spark's Hadoop client, so that any path Spark can read works here too."""
 
+import re
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Location:
@@ -21,8 +22,8 @@ class Location:
         return Location(self._spark, f"{self}/{name}")
 
     def uri(self) -> str:
-        """Where this existing path really lies, after any mount points."""
-        return self._system.resolvePath(self._path).toUri().toASCIIString()
+        """Where this existing path really lies, after any mount points, as ``pyarrow.fs`` names it in a task."""
+        return re.sub(r"\As3[an]:", "s3:", self._system.resolvePath(self._path).toUri().toASCIIString())
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -36,9 +37,13 @@ class Location:
         """The sorted names in this folder that match the glob ``pattern``."""
         return sorted(status.getPath().getName() for status in self._matches(pattern))
 
-    def count(self, pattern: str) -> int:
-        """How many names in this folder match the glob ``pattern``."""
-        return len(self._matches(pattern))
+    def last_name(self, pattern: str) -> str | None:
+        """The last of the `names`, without fetching all the others from the JVM."""
+        if not (matches := self._matches(pattern)):
+            return None
+        scala = self._spark._jvm.scala
+        statuses = scala.jdk.javaapi.CollectionConverters.asJavaCollection(scala.Predef.genericWrapArray(matches))
+        return self._spark._jvm.java.util.Collections.max(statuses).getPath().getName()
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
@@ -77,8 +82,3 @@ class TemporaryFolder(Location):
     def remove(self) -> None:
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
-
-
-def listed_files(scan: DataFrame) -> list[str]:
-    """``scan.inputFiles()`` in one call to the JVM instead of one per file."""
-    return scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join(" ", scan._jdf.inputFiles()).split()

@@ -1,156 +1,95 @@
 """The landing folder, in which CSV exports arrive."""
 
-import re
-from collections.abc import Iterator
-from functools import cached_property
-from uuid import uuid4
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import cached_property, partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import sql_literal
-from rollbook.operators.joins import lookup_join
-from rollbook.operators.limits import size_in_bytes
 from rollbook.schemas import CONTENT
-from rollbook.sources import csv_records
-from rollbook.sources.filesystem import Location, listed_files
+from rollbook.sources import csv_records, file_tasks
+from rollbook.sources.file_tasks import CSV_SUFFIX, RENAMED_PREFIX
+from rollbook.sources.filesystem import Location
+from rollbook.sources.scratch import materialize
 
-CSV_SUFFIX = ".csv"
-WHOLE_FILE_BYTES = 8 * 2**20
-TASK_BYTES = (256 * 2**10, 256 * 2**20)
+BLOCK_BYTES = 8 * 2**20
 
-# Spark skips names that start with "_" or ".", and file systems differ in the characters they take.
-# A file with such a name lies in the folder under this prefix and its percent-encoded name.
-ENCODED_PREFIX = "encoded~"
-_NEEDS_ENCODING = rf"\A(?:[_.]|{ENCODED_PREFIX}|\z)|[^ -~]|[:/\\]"
+# The least and the most text that a task is given, and what opening a file counts for.
+TASK_BYTES = (256 * 2**10, 128 * 2**20)
+_OPENING_BYTES = 2**10
 
+_FILES = "path string, size long, source_file string"
 
-def delivered_name(uri: str) -> Column:
-    """The name under which the file at ``uri`` was delivered."""
-    name = f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B'))"
-    decoded = f"try_url_decode(substring({name}, {len(ENCODED_PREFIX) + 1}))"
-    return F.expr(f"coalesce(if(startswith({name}, '{ENCODED_PREFIX}'), {decoded}, NULL), {name})")
+# Names that some file system refuses or that Spark's file stream would hide.
+_NEEDS_RENAMING = rf"\A(?:[_.]|{RENAMED_PREFIX}|\z|.{{200}})|[^ -~]|[:/\\]"
 
 
 class Landing:
-    """The ``*.csv`` files that lie directly in ``folder`` when this object is made. They must not change.
+    """The ``*.csv`` files in ``folder`` and in its subfolders named like ``key=value``. They must not change.
 
-    Files of up to ``whole_file_bytes`` are parsed where they are read, many to a task. Larger ones
-    are split among tasks, at the price of a shuffle.
+    A file's ``source_file`` is its path inside the folder. Files are read in blocks of ``block_bytes``, so small
+    ones share a task and large ones are split among many. Their names stay in tables throughout.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
+    def __init__(self, spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES):
         self.spark = spark
-        self.folder = str(folder)
-        self._is_large = F.expr(f"_metadata.file_size > {whole_file_bytes}")
-        self._scan = spark.read.load(self.folder, format="binaryFile", pathGlobFilter=f"*{CSV_SUFFIX}")
-        if self._scan.columns[-1] != "content":
-            raise ValueError(f"{folder} has subfolders named like partitions; load each of them on its own")
-        if skipped := Location(spark, self.folder).names(f"_*{CSV_SUFFIX}"):
-            raise ValueError(f"Spark cannot read {skipped}; put {ENCODED_PREFIX} in front of these names")
+        self._uri = Location(spark, folder).uri()
+        self._block_bytes = block_bytes
 
     @cached_property
-    def names(self) -> DataFrame:
-        """One ``source_file`` per file. It comes from the listing, since a scan skips empty files."""
-        uris = pa.table({"uri": pa.array(listed_files(self._scan), pa.string())})
-        return self.spark.createDataFrame(uris).select(delivered_name("uri").alias("source_file"))
-
     def files(self) -> DataFrame:
-        """Every ``source_file`` with its ``size`` and when it was ``modified_at``; both are null if it is empty."""
-        filled = self._scan.select(
-            _source_file(),
-            F.expr("_metadata.file_size AS size"),
-            F.expr("_metadata.file_modification_time AS modified_at"),
-        )
-        return self.names.join(filled, "source_file", "left")
-
-    def rows(self, files: DataFrame | None = None, gather: bool = False) -> DataFrame:
+        """The ``path``, ``size`` and ``source_file`` of the files that are there when this is first asked."""
+        uri = self._uri
+
+        def list_named(_: file_tasks.Batches) -> file_tasks.Batches:
+            return file_tasks.add_delivered_names(uri, file_tasks.list_exports(uri))
+
+        return materialize(self.spark.range(1, numPartitions=1).mapInArrow(list_named, _FILES))
+
+    def named(self, files: DataFrame) -> DataFrame:
+        """Some of `files`, given by their ``path`` and ``size``, without listing the folder."""
+        return files.select("path", "size").mapInArrow(partial(file_tasks.add_delivered_names, self._uri), _FILES)
+
+    def pieces(self, files: DataFrame | None = None) -> DataFrame:
+        """Count the records of all `files` or of a stored part of them; see `csv_records.find_pieces`."""
+        files = self.files if files is None else files
+        blocks = files.selectExpr("*", f"explode(sequence(0, greatest(size - 1, 0) div {self._block_bytes})) AS block")
+        dealt = self._dealt(blocks, f"least(size, {self._block_bytes})")
+        read = partial(file_tasks.read_blocks, self._uri, self._block_bytes)
+        return csv_records.find_pieces(dealt.mapInArrow(read, f"{dealt.schema.toDDL()}, start long, content binary"))
+
+    def rows(self, pieces: DataFrame | None = None, *carried: str) -> DataFrame:
         """Every record as ``source_file``, ``row_no``, ``row_hash``, ``school_id`` and the nine cells.
 
-        ``files``, a part of `files`, restricts the read. Files older or newer than all of them are not opened.
-        ``gather`` regroups the small files into evenly filled tasks, so that writing their rows does not
-        turn a crowd of tiny exports into a crowd of tiny Parquet files.
+        Stored ``pieces`` restrict the read, and pass their ``carried`` columns on to their records.
         """
-        in_period, total_bytes = F.lit(True), size_in_bytes(self._scan)
-        if files is not None:
-            first, last, total_bytes = files.selectExpr(
-                "unix_micros(min(modified_at))", "unix_micros(max(modified_at))", "coalesce(sum(size), 0)"
-            ).first()
-            in_period = F.expr("unix_micros(_metadata.file_modification_time)").between(F.lit(first), F.lit(last))
-
-        texts = self._scan.where(in_period & ~self._is_large).select(
-            _source_file(), F.expr("CAST(content AS STRING) AS text")
-        )
-        if files is not None:
-            texts = lookup_join(texts, files, ["source_file"], "left_semi")
-        if gather:
-            texts = texts.repartition(self._task_count(total_bytes), "source_file")
-        rows = csv_records.rows_of_texts(texts, CONTENT)
-        if self._scan.where(in_period & self._is_large).isEmpty():
-            return rows
-        wanted = self.names if files is None else files
-        lines = lookup_join(self._large_file_lines(in_period), wanted, ["source_file"], "left_semi")
-        return rows.unionByName(csv_records.rows_of_lines(lines, CONTENT))
+        pieces = materialize(self.pieces()) if pieces is None else pieces
+        return csv_records.rows_of_pieces(self._with_text(pieces.where("records > 0")), CONTENT, carried)
 
     def headers(self) -> DataFrame:
-        """Every ``source_file`` with its ``header`` record, or null. In a large file that must be a single line."""
-        small = self._scan.where(~self._is_large).select(
-            _source_file(), csv_records.first_record("CAST(content AS STRING)").alias("header")
-        )
-        large = (
-            self._large_file_lines(F.lit(True))
-            .withColumn("header", csv_records.first_record("line"))
-            .where("header IS NOT NULL")
-            .groupBy("source_file")
-            .agg(F.expr("min_by(header, struct(block, line_no)) AS header"))
-        )
-        return self.names.join(small.unionByName(large), "source_file", "left")
-
-    def _task_count(self, total_bytes: int) -> int:
-        """One task per core, as far as that keeps a task's share of the text within `TASK_BYTES`."""
-        most, fewest = (total_bytes // task_bytes + 1 for task_bytes in TASK_BYTES)
-        return max(fewest, min(self.spark.sparkContext.defaultParallelism, most))
+        """Every ``source_file`` with its ``header`` record, or null."""
+        no_records = dict.fromkeys(("start", "stop"), F.col("header_stop"))
+        heads = self._with_text(materialize(self.pieces().where("block = 0").withColumns(no_records)))
+        return heads.select("source_file", csv_records.first_record("text").alias("header"))
 
-    def _large_file_lines(self, wanted: Column) -> DataFrame:
-        scan = self.spark.read.text(self.folder, lineSep="\n", pathGlobFilter=f"*{CSV_SUFFIX}")
-        return scan.where(wanted & self._is_large).select(
-            _source_file(),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").alias("line"),
-        )
+    def _with_text(self, pieces: DataFrame) -> DataFrame:
+        read = partial(file_tasks.read_pieces, self._uri)
+        filled = self._dealt(pieces, "stop - start").mapInArrow(read, f"{pieces.schema.toDDL()}, content binary")
+        return filled.withColumn("text", F.col("content").cast("string"))
 
-
-def _source_file() -> Column:
-    return delivered_name("_metadata.file_path").alias("source_file")
+    def _dealt(self, ranges: DataFrame, size: str) -> DataFrame:
+        """One task per core, as far as that keeps a task's share of the text within `TASK_BYTES`."""
+        ((total_bytes,),) = ranges.selectExpr(f"coalesce(sum({size} + {_OPENING_BYTES}), 0)").collect()
+        most, fewest = (total_bytes // task_bytes + 1 for task_bytes in TASK_BYTES)
+        return ranges.repartition(max(fewest, min(self.spark.sparkContext.defaultParallelism, most)), "path", "block")
 
 
 def restore_files(archive: DataFrame, folder: str) -> None:
-    """Write an archive of (``file_name``, ``file_text``) out as UTF-8 files in ``folder``.
-
-    The executors write. A file gets its name only once it is complete, and one that is already there
-    is left alone, so retried tasks do no harm.
-    """
+    """Have the executors write an archive of (``file_name``, ``file_text``) out as UTF-8 files in ``folder``."""
     target = Location(archive.sparkSession, folder)
     target.make_folder()
-    uri = re.sub(r"\As3[an]:", "s3:", target.uri())
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(uri)
-        draft = f"{root}/.{uuid4().hex}"
-        for batch in batches:
-            for name, text in zip(batch["name"], batch["file_text"]):
-                path = f"{root}/{name}"
-                if system.get_file_info(path).type == FileType.NotFound:
-                    with system.open_output_stream(draft, compression=None) as stream:
-                        stream.write(text.as_buffer())
-                    system.move(draft, path)
-            yield batch.select(["name"])
-
-    encoded = f"'{ENCODED_PREFIX}' || url_encode(file_name)"
-    named = archive.selectExpr(
-        f"if(file_name RLIKE {sql_literal(_NEEDS_ENCODING)}, {encoded}, file_name) AS name", "file_text"
-    )
-    named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    suffix = f"if(endswith(file_name, '{CSV_SUFFIX}'), '{CSV_SUFFIX}', '')"
+    made_up = f"'{RENAMED_PREFIX}' || sha2(file_name, 256) || {suffix}"
+    path = f"if(file_name RLIKE {sql_literal(_NEEDS_RENAMING)}, {made_up}, file_name) AS path"
+    placed = archive.selectExpr(path, "file_name", "file_text")
+    placed.mapInArrow(partial(file_tasks.write_files, target.uri()), "path string").collect()

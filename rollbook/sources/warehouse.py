@@ -4,6 +4,9 @@ Every write goes to a new subfolder, ``<table>/write=<id>``. A commit then adds
 to ``_commits`` that lists the subfolders each table now consists of. A job that stops early has
 therefore changed nothing that a reader can see, and nothing is ever overwritten or deleted.
 One job writes to a warehouse at a time; readers need no coordination.
+
+Results for readers without this library are *published*: after the commit their folder moves to the fixed
+path ``published/<name>``, and what lay there becomes a retired folder.
 """
 
 import json
@@ -19,6 +22,8 @@ from pyspark.sql.types import StructType
 from rollbook.sources.filesystem import Location
 from rollbook.sources.scratch import scratch_path
 
+PUBLISHED = "published"
+
 
 class Snapshot:
     """The tables as the latest commit left them."""
@@ -27,7 +32,7 @@ class Snapshot:
         self.spark = spark
         self.root = root
         self._commits = Location(spark, f"{root}/_commits")
-        self.version = self._commits.count("*.json")
+        self.version = int((self._commits.last_name("[0-9]*.json") or "0").removesuffix(".json"))
         state = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
         self._tables: dict[str, dict] = state.get("tables", {})
         self._notes: dict[str, dict] = state.get("notes", {})
@@ -50,13 +55,24 @@ class Snapshot:
         """The folders that hold ``table`` now, for tools that read Parquet directly."""
         return [f"{self.root}/{folder}" for folder in self._entry(table)["folders"]]
 
-    def read(self, table: str) -> DataFrame:
+    def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._entry(table)["schema"])
         reader = self.spark.read.schema(schema)
-        if folders := self.folders(table):
+        if folders:
             reader = reader.option("basePath", f"{self.root}/{table}")
         return reader.parquet(*folders).selectExpr(*schema.names)
 
+    def read(self, table: str) -> DataFrame:
+        return self._read_folders(table, self.folders(table))
+
+    def read_last_write(self, table: str) -> DataFrame:
+        """The rows that the latest append has added to ``table``."""
+        return self._read_folders(table, self.folders(table)[-1:])
+
+    def published(self, name: str) -> str:
+        """The fixed path of a published result."""
+        return f"{self.root}/{PUBLISHED}/{name}"
+
     def notes(self, subject: str) -> dict[str, Any]:
         """What jobs have recorded about ``subject``, such as a table's last id. Edits commit with a change."""
         return self._notes.setdefault(subject, {})
@@ -64,7 +80,7 @@ class Snapshot:
     def retired_folders(self) -> list[str]:
         """The folders of replaced or abandoned writes. They can be deleted once no job is running."""
         in_use = {folder for table in self._tables.values() for folder in table["folders"]}
-        in_use |= {notes["folder"] for notes in self._notes.values() if "folder" in notes}
+        in_use |= set(self.notes(PUBLISHED).values())
         partly_used = {dirname(folder) for folder in in_use if not basename(folder).startswith("write=")}
         root = Location(self.spark, self.root)
         written = {f"{name}/{write}" for name in root.names("*") for write in (root / name).names("write=*")}
@@ -83,12 +99,12 @@ class Change(Snapshot):
         notes = {subject: notes for subject, notes in self._notes.items() if notes}
         return json.dumps({"tables": self._tables, "notes": notes})
 
-    def new_folder(self, name: str) -> str:
+    def _new_folder(self, name: str) -> str:
         """An unused folder for a write to ``name``, relative to the warehouse."""
         return f"{name}/write=w{uuid4().hex}"
 
     def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> list[str]:
-        folder = self.new_folder(table)
+        folder = self._new_folder(table)
         path = f"{self.root}/{folder}"
         rows.write.parquet(path, partitionBy=partition_by)
         if partition_by is None:
@@ -138,17 +154,33 @@ class Change(Snapshot):
             self._tables.pop(table, None)
             self._notes.pop(table, None)
 
+    def draft(self, name: str) -> str:
+        """An unused path to write to, whose content becomes `published` under ``name`` with the commit."""
+        self.notes(PUBLISHED)[name] = self._new_folder(name)
+        return f"{self.root}/{self.notes(PUBLISHED)[name]}"
+
+    def _publish_drafts(self) -> None:
+        """Move the committed drafts into place, also those of a job that stopped right after its commit."""
+        root = Location(self.spark, self.root)
+        for name, folder in self.notes(PUBLISHED).items():
+            if (draft := root / folder).exists():
+                (root / PUBLISHED).make_folder()
+                target = root / f"{PUBLISHED}/{name}"
+                if target.exists():
+                    target.move_to(root / self._new_folder(name))
+                draft.move_to(target)
+
     def commit(self) -> None:
-        """Publish the change, if any. Raises `FileExistsError` if another job has committed since it began."""
-        if self._state() == self._initial_state:
-            return
-        draft = self._commits / f"{uuid4().hex}.draft"
-        draft.write_text(self._state())
-        try:
-            draft.move_to(self._commit_file(self.version + 1))
-        except FileExistsError as conflict:
-            conflict.add_note(f"Another job has changed {self.root} in the meantime; run this one again.")
-            raise
+        """Make the change visible, if any. Raises `FileExistsError` if another job has committed since it began."""
+        if self._state() != self._initial_state:
+            draft = self._commits / f"{uuid4().hex}.draft"
+            draft.write_text(self._state())
+            try:
+                draft.move_to(self._commit_file(self.version + 1))
+            except FileExistsError as conflict:
+                conflict.add_note(f"Another job has changed {self.root} in the meantime; run this one again.")
+                raise
+        self._publish_drafts()
 
 
 class Warehouse:

@@ -22,6 +22,7 @@ from rollbook.streaming.sink import Sink
 FILE_DELIVERY_CUTS = (utc(2020, 8), utc(2022, 8))
 
 INPUT_BYTES_PER_STATE_PARTITION = 2**30
+INPUT_BYTES_PER_BUCKET = 2**30
 
 
 def _stateful_sink(table: DataFrame) -> Sink:
@@ -80,5 +81,6 @@ def stream_latest_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current counts per school, year and grade, from corrections that arrive out of order."""
     sink = Sink(Warehouse.temporary(spark))
     feed = InputTables(spark, data_dir).history.drop("sy", "ay_end", "region_clean", "school_type_clean")
-    replay(feed, "silver_id", lambda silver: revisions.track_revisions(silver, sink))
+    buckets = size_in_bytes(feed) // INPUT_BYTES_PER_BUCKET + 4
+    replay(feed, "silver_id", lambda silver: revisions.track_revisions(silver, sink, buckets))
     return revisions.current_returns(sink.warehouse.snapshot())

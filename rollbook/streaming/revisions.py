@@ -4,28 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.incremental.years import merge_by_year
-from rollbook.operators.limits import size_in_bytes
+from rollbook.incremental.partitions import merge_partitions, school_bucket
 from rollbook.schemas import COUNTS, RETURN_KEY, RETURN_ORDER
 from rollbook.sources.warehouse import Change, Snapshot
 from rollbook.streaming.sink import Sink
 
 REVISIONS = "return_revisions"
-PENDING = "return_revisions_pending"
 
 
 def _merged(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Minimum, maximum and sum do not depend on how their input was divided or ordered."""
     folds = ("min(earliest) AS earliest", "max(latest) AS latest", "sum(versions) AS versions")
-    return stored.unionByName(updates).groupBy(*RETURN_KEY).agg(*map(F.expr, folds))
+    merged = stored.unionByName(updates).groupBy(*RETURN_KEY, "year_bucket").agg(*map(F.expr, folds))
+    return merged.hint("rebalance", "year_bucket")
 
 
-def track_revisions(silver: DataFrame, sink: Sink, merge_share: float = 0.1) -> StreamingQuery:
-    """Upsert each batch into a table of every key's earliest row, latest row and number of rows.
+def track_revisions(silver: DataFrame, sink: Sink, buckets: int = 64) -> StreamingQuery:
+    """Upsert every batch into a table of each key's earliest row, latest row and number of rows.
 
-    That table is the only state, and a merge rewrites just the school years it touches. Small batches wait
-    beside it, visible to `current_returns`, until they amount to ``merge_share`` of its size; so the work
-    stays in proportion to what arrives.
+    That table is the only state. Each school year is split into ``buckets`` of schools, and a batch rewrites just
+    those that it touches. The first batch fixes their number; choose about one per 100 MB of a year.
     """
     order = ", ".join(RETURN_ORDER)
     rows = silver.where("school_id IS NOT NULL").selectExpr(
@@ -36,21 +34,15 @@ def track_revisions(silver: DataFrame, sink: Sink, merge_share: float = 0.1) ->
     )
 
     def upsert(change: Change, batch: DataFrame) -> None:
-        change.append(PENDING, batch)
-        pending = change.read(PENDING)
-        if REVISIONS not in change or size_in_bytes(pending) >= merge_share * size_in_bytes(change.read(REVISIONS)):
-            merge_by_year(change, REVISIONS, pending, _merged)
-            change.drop(PENDING)
+        year_bucket = F.concat_ws("_", "ay_start", school_bucket(change, REVISIONS, buckets))
+        merge_partitions(change, REVISIONS, batch.withColumn("year_bucket", year_bucket), _merged, "year_bucket")
 
     return sink.start("track_revisions", rows, upsert)
 
 
 def current_returns(stored: Snapshot) -> DataFrame:
     """The latest counts per key, with its number of ``versions`` and how far its total has been revised."""
-    revisions = stored.read(REVISIONS)
-    if PENDING in stored:
-        revisions = _merged(revisions, stored.read(PENDING))
-    return revisions.selectExpr(
+    return stored.read(REVISIONS).selectExpr(
         *RETURN_KEY,
         *(f"latest.{column}" for column in ("silver_id", *COUNTS)),
         "versions",

@@ -3,6 +3,8 @@
 import pytest
 
 from rollbook import cli
+from rollbook.plans.bronze import BRONZE
+from rollbook.sources.warehouse import Warehouse
 from tests.support import CAPITAL, HEADER, tuples, write_files
 
 FIRST_EXPORT = f"""{HEADER}
@@ -56,6 +58,22 @@ def test_rebuild_then_keep_the_layers_current(spark, run, tmp_path, awkward_tabl
     assert "DROPPED_COPY" in run("query", "route_rows", root)
 
 
+def test_a_repeated_export_leaves_one_copy_that_loads_again_in_full(spark, run, tmp_path):
+    years = (2021, 2022, 2023)
+    records = "".join(f"\n{year}-{year + 1},{year},{year + 1},NCR,Public,Grade 7,6,4,10" for year in years)
+    run("rebuild", write_files(tmp_path / "landing", {"all.csv": HEADER + records}), tmp_path / "first")
+    for _ in range(2):
+        run("export", tmp_path / "first")
+
+    export = tmp_path / "first" / "published" / "csv_export"
+    assert sorted(file.parent.name for file in export.rglob("*.csv")) == [f"year_folder={year}" for year in years]
+    run("bronze", export, tmp_path / "loaded", "--new-only")
+    run("watch", export, tmp_path / "watched")
+    run("bronze", export, tmp_path / "watched", "--new-only")
+    for copy in ("loaded", "watched"):
+        assert tuples(Warehouse(spark, str(tmp_path / copy)).read(BRONZE), "ay_start") == list(zip(years))
+
+
 def test_an_incomplete_header_fails_the_check(run, tmp_path):
     write_files(tmp_path, {"short.csv": HEADER.replace("region,", "")})
     assert "INCOMPLETE" in run("headers", tmp_path, status=1)

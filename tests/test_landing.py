@@ -2,37 +2,33 @@
 
 import csv
 import io
-import os
 from random import Random
 
 import pytest
 
+from rollbook.plans import bronze
 from rollbook.plans.cleaning import with_row_hash
 from rollbook.schemas import CONTENT, DELIVERED_FILES
-from rollbook.sources import csv_records
 from rollbook.sources.csv_records import NULL_TOKENS
 from rollbook.sources.landing import Landing, restore_files
 from tests.support import HEADER, LANDED_ROW, NOON, landed, table, tuples, write_files
 
 
 @pytest.fixture(params=["whole files", "split files"])
-def landing(request, spark, tmp_path, settings):
-    """Makes a landing folder. Split files are cut every 300 bytes, often in the middle of a quoted cell."""
+def landing(request, spark, tmp_path):
+    """Makes a landing folder. Split files are cut every few bytes, often in the middle of a quoted cell."""
 
-    def make(files):
+    def make(files, block_bytes=7):
         folder = write_files(tmp_path / "landing", files)
-        if request.param == "whole files":
-            return Landing(spark, folder)
-        settings({"spark.sql.files.minPartitionNum": 1 + sum(map(len, files.values())) // 300})
-        settings({"spark.sql.files.openCostInBytes": 1})
-        return Landing(spark, folder, whole_file_bytes=0)
+        return Landing(spark, folder) if request.param == "whole files" else Landing(spark, folder, block_bytes)
 
     return make
 
 
 def parse(text):
-    """The region and sy of each record, by Python's own CSV reader."""
-    header, *records = (record for record in csv.reader(io.StringIO(text, newline="")) if record)
+    """The region and sy of each complete record, by Python's own CSV reader."""
+    # The added line is the last record, unless an unclosed quote swallows it. Either way the last is none of the text.
+    header, *records, _ = (record for record in csv.reader(io.StringIO(f"{text}\nend", newline="")) if record)
     cells = [dict(zip(header, record)) for record in records]
     return [
         tuple(None if row.get(name, "") in NULL_TOKENS else row[name] for name in ("region", "sy")) for row in cells
@@ -42,7 +38,7 @@ def parse(text):
 def test_any_mix_of_quotes_commas_and_line_ends_is_read_as_python_reads_it(landing):
     random = Random(1)
     pieces = ['"', '"', '""', ",", ",", "\n", "\r\n", "a", "é b", "NA"]
-    files = {f"{number}.csv": "sy,x,region\n" + "".join(random.choices(pieces, k=900)) + "z" for number in range(4)}
+    files = {f"{number}.csv": "sy,x,region\n" + "".join(random.choices(pieces, k=900)) + "z" for number in range(8)}
     expected = [(name, row_no, *cells) for name in files for row_no, cells in enumerate(parse(files[name]), start=1)]
     assert tuples(landing(files).rows(), "source_file", "row_no", "region", "sy") == expected
 
@@ -54,12 +50,27 @@ def test_a_cell_may_span_many_blocks(landing):
     assert tuples(rows, "row_no", "region", "sy") == [(1, "first", "1"), (2, note, "2"), (3, "last", "3")]
 
 
-def test_an_unclosed_quote_cannot_turn_a_large_file_into_one_record(spark, tmp_path, settings, monkeypatch):
-    monkeypatch.setattr(csv_records, "LONGEST_CELL_BYTES", 2000)
-    settings({"spark.sql.files.maxPartitionBytes": 1000})
-    folder = write_files(tmp_path, {"a.csv": 'region\nfirst\n"second\n' + "later\n" * 1000})
-    with pytest.raises(ValueError, match="record 2 of a.csv has an unclosed quote"):
-        Landing(spark, folder, whole_file_bytes=0).rows()
+def test_an_unclosed_quote_is_logged_and_only_the_records_before_it_load(landing, warehouse):
+    files = {
+        "a.csv": 'region\nfirst\n"second\n' + "later\n" * 1000,
+        "b.csv": 'region,"sy\nx,1\n',
+        "c.csv": 'region\n"closed\nat the very end"',
+    }
+    with warehouse.change() as change:
+        bronze.load(change, landing(files))
+    assert tuples(change.read(bronze.BRONZE), "bronze_id", "region") == [(1, "first"), (2, "closed\nat the very end")]
+    assert tuples(change.read(bronze.INGESTION_LOG), "source_file", "rows_ingested", "status") == [
+        ("a.csv", 1, "UNCLOSED_QUOTE"),
+        ("b.csv", 0, "UNCLOSED_QUOTE"),
+        ("c.csv", 1, "SUCCESS"),
+    ]
+
+
+def test_a_header_may_hold_line_breaks(landing):
+    header = '"notes\nof the\nhead teacher",sy,region'
+    folder = landing({"a.csv": f"\n\n\n\n\n\n\n\n\n{header}\nfine,1,x\nlate,2,y"})
+    assert tuples(folder.headers()) == [("a.csv", header)]
+    assert tuples(folder.rows(), "row_no", "sy", "region") == [(1, "1", "x"), (2, "2", "y")]
 
 
 def test_each_file_is_matched_by_its_own_header(landing):
@@ -93,10 +104,10 @@ def test_each_file_is_matched_by_its_own_header(landing):
     ]
 
 
-def test_very_long_cells_and_records_are_read_whole(spark, tmp_path):
-    text = "region,sy\n" + '"' + 'a""' * 300_000 + '",1' + ',"x"' * 50_000 + "\n" * 100_000
-    rows = Landing(spark, write_files(tmp_path, {"a.csv": text})).rows()
-    assert tuples(rows, "region", "sy") == [('a"' * 300_000, "1")]
+def test_very_long_cells_and_records_are_read_whole(landing):
+    text = "region,sy\n" + '"' + 'a""' * 300_000 + "\n" * 50_000 + '",1' + ',"x"' * 50_000 + "\n" * 100_000
+    rows = landing({"a.csv": text}, block_bytes=10_000).rows()
+    assert tuples(rows, "region", "sy") == [('a"' * 300_000 + "\n" * 50_000, "1")]
 
 
 def test_a_record_has_the_same_hash_as_the_equal_landed_row(spark, tmp_path):
@@ -106,36 +117,29 @@ def test_a_record_has_the_same_hash_as_the_equal_landed_row(spark, tmp_path):
 
 
 def test_file_names_come_back_unchanged(spark, tmp_path):
-    names = ["a b+c.csv", "révision [1].csv", "100%25.csv", "encoded~100%.csv"]
+    names = ["a b+c.csv", "révision [1].csv", "100%25.csv", "renamed~1.csv", "_x.csv", ".x.csv", "é" * 125 + ".csv"]
     folder = write_files(tmp_path / "in coming", dict.fromkeys(names, "sy\n1"))
     write_files(tmp_path / "in coming" / "archive", {"old.csv": "sy\n1"})
     landing = Landing(spark, folder)
-    assert tuples(landing.names, "source_file") == tuples(landing.rows(), "source_file") == sorted(zip(names))
+    assert tuples(landing.files, "source_file") == tuples(landing.rows(), "source_file") == sorted(zip(names))
 
 
 def test_restored_files_keep_names_that_a_file_system_would_refuse(spark, tmp_path):
-    names = ["plain name+.csv", "_a.csv", ".b.csv", "c:d.csv", "../e.csv", "é +.csv", "encoded~f.csv"]
+    names = ["plain +.csv", "_a.csv", ".b.csv", "c:d.csv", "../e.csv", "é +.csv", "renamed~f.csv", "é" * 300 + ".csv"]
     restore_files(table(spark, [(name, NOON, "sy\né") for name in names], DELIVERED_FILES), str(tmp_path / "a b"))
-    assert (tmp_path / "a b" / "plain name+.csv").read_text("utf-8") == "sy\né"
+    assert (tmp_path / "a b" / "plain +.csv").read_text("utf-8") == "sy\né"
     assert tuples(Landing(spark, str(tmp_path / "a b")).rows(), "source_file") == sorted(zip(names))
 
 
-def test_only_the_chosen_files_are_read(landing, tmp_path):
-    files = {f"{number}.csv": f"sy\n{number}" for number in range(5)}
-    write_files(tmp_path / "landing", files)
-    for number, name in enumerate(files):
-        os.utime(tmp_path / "landing" / name, (number, number))
-    folder = landing({})
-    chosen = folder.files().where("source_file IN ('1.csv', '3.csv')")
-    assert tuples(folder.rows(chosen), "sy") == [("1",), ("3",)]
-
-
-def test_files_that_spark_would_skip_are_an_error(spark, tmp_path):
-    with pytest.raises(ValueError, match="_late.csv"):
-        Landing(spark, write_files(tmp_path, {"_late.csv": "sy\n1"}))
+def test_only_the_chosen_files_are_opened(landing, tmp_path):
+    folder = landing({f"{number}.csv": f"sy\n{number}" for number in range(5)})
+    chosen = folder.files.where("source_file IN ('1.csv', '3.csv')")
+    (tmp_path / "landing" / "2.csv").unlink()
+    assert tuples(folder.rows(folder.pieces(chosen)), "sy") == [("1",), ("3",)]
 
 
-def test_partition_folders_are_an_error(spark, tmp_path):
-    write_files(tmp_path / "year=2020", {"a.csv": "sy\n1"})
-    with pytest.raises(ValueError, match="partitions"):
-        Landing(spark, str(tmp_path))
+def test_files_in_partition_folders_are_known_by_their_path(spark, tmp_path):
+    for year in (2020, 2021):
+        write_files(tmp_path / f"year={year}", {"a.csv": f"sy\n{year}"})
+    rows = Landing(spark, str(tmp_path)).rows()
+    assert tuples(rows, "source_file", "sy") == [("year=2020/a.csv", "2020"), ("year=2021/a.csv", "2021")]

@@ -3,11 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.catalog import all_queries, definition
-from rollbook.plans import cleaning
+from rollbook.operators import limits
+from rollbook.operators.joins import lookup_join
+from rollbook.plans import bronze, cleaning, silver
 from rollbook.sources.landing import Landing
-from tests.support import HEADER, assert_same_rows, physical_plan, run_sql, write_files
+from rollbook.sources.scratch import materialize
+from tests.support import HEADER, assert_same_rows, landed, physical_plan, rows_shuffled, run_sql, write_files
 
 QUERIES = all_queries()
 
@@ -30,6 +34,7 @@ def plan_of(spark, awkward_tables):
         "register_mismatches",
         "school_successors",
         "school_dimension_history",
+        "stream_quality_monitor",
     ],
 )
 def test_the_methods_for_large_tables_give_the_same_result(spark, awkward_tables, large_scale, name):
@@ -59,17 +64,44 @@ def test_a_schools_windows_share_one_shuffle(plan_of):
     assert plan_of("cohort_projection").count("hashpartitioning") == 2
 
 
-def test_copies_are_reduced_before_the_shuffle_without_sorting(plan_of):
+def test_copies_are_reduced_before_the_shuffle_without_sorting(plan_of, awkward_tables):
     plan = plan_of("silver_quality_stats")
     assert "partial_count(1)" in plan and "Sort" not in plan
+    verdicts = cleaning.verdicts(cleaning.with_file_key(awkward_tables.raw), awkward_tables.aliases)
+    assert "Sort" not in physical_plan(silver.quarantine(verdicts, awkward_tables.raw))
 
 
 def test_a_sample_is_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 20, Partial", plan_of("audit_sample"))
 
 
-def test_small_files_are_parsed_without_a_shuffle(spark, tmp_path):
-    assert "Exchange" not in physical_plan(Landing(spark, write_files(tmp_path, {"a.csv": HEADER})).rows())
+def test_a_load_shuffles_no_records_even_of_a_file_that_it_splits(spark, warehouse, tmp_path):
+    folder = write_files(tmp_path / "landing", {"a.csv": HEADER + '\n"x\ny"' * 50_000, "b.csv": HEADER})
+    with rows_shuffled(spark) as shuffled, warehouse.change() as change:
+        assert bronze.load(change, Landing(spark, folder, block_bytes=30_000)).rows_loaded == 50_000
+    assert shuffled() < 100
+
+
+def test_silver_shuffles_its_rows_twice_for_all_three_tables(spark, warehouse, aliases, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = landed(spark, {}).withColumn("bronze_id", F.expr("explode(sequence(1L, 20000L))"))
+    cells = {"school_id": F.col("bronze_id"), "region": F.expr("if(bronze_id > 9000, 'NCR', '')")}
+    rows = materialize(rows.withColumns(cells))
+    with rows_shuffled(spark) as shuffled, warehouse.change() as change:
+        assert silver.rebuild(change, rows, aliases).rows_rejected == 9000
+    assert 40_000 <= shuffled() < 42_000
+
+
+@pytest.mark.parametrize("note", ["repeat('x', 7000)", "array(struct(repeat('x', 7000)))", "map(1, repeat('x', 7000))"])
+def test_a_small_file_of_long_repeated_notes_is_not_broadcast(spark, note):
+    notes = materialize(spark.range(10_000).selectExpr("id", f"{note} AS note"))
+    assert limits.size_in_bytes(notes) < 2**20
+    assert limits.can_broadcast(notes.select("id")) and not limits.can_broadcast(notes)
+    assert "SortMergeJoin" in physical_plan(lookup_join(spark.range(10), notes, ["id"]))
+
+
+def test_a_small_file_of_very_many_rows_is_not_broadcast(spark):
+    assert not limits.can_broadcast(materialize(spark.range(2 * 10**6).selectExpr("1 AS key")))
 
 
 def test_cleaning_parses_each_number_once_in_code_that_gets_compiled(awkward_tables, settings):

@@ -3,10 +3,13 @@
 from collections import Counter
 from unittest.mock import Mock
 
+import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from rollbook.operators.constraints import ConstraintError
 from rollbook.plans import bronze, exports, gold, rebuild, report, silver, views
-from rollbook.plans.facts import Cube, SilverFacts
+from rollbook.plans.facts import SilverFacts
 from rollbook.quality.integrity import check_layers
 from rollbook.quality.queries import star_constraint_checks
 from rollbook.schemas import CONTENT
@@ -96,16 +99,28 @@ def test_a_built_star_meets_all_its_constraints(spark, awkward_tables):
     assert Counter(checks) == {("not_null", 0): 23, ("primary_key", 0): 5, ("foreign_key", 0): 4}
 
 
-def test_the_views_are_the_same_on_the_star_on_its_cube_and_on_silver(spark, warehouse, awkward_tables):
-    with warehouse.change() as change:
-        gold.rebuild(change, awkward_tables.history, awkward_tables.islands)
-    star = gold.star(change)
-    views.register(star)
-    cube = Cube(star)
+def test_the_views_are_the_same_on_the_star_on_its_cube_on_silver_and_as_published(spark, warehouse, awkward_tables):
+    for history in (support.silver(spark, {}), awkward_tables.history):
+        with warehouse.change() as change:
+            gold.rebuild(change, history, awkward_tables.islands)
+    views.register(gold.star(change))
     for name, (view, _) in views.VIEWS.items():
         expected = view(SilverFacts(awkward_tables.history, awkward_tables.islands)).toArrow()
         assert_same_rows(spark.table(name).toArrow(), expected)
-        assert_same_rows(view(cube).toArrow(), expected)
+        assert_same_rows(view(gold.cube(change)).toArrow(), expected)
+        files = f"{warehouse.root.removeprefix('file:')}/published/{name}/*.parquet"
+        assert_same_rows(duckdb.read_parquet(files).to_arrow_table(), expected)
+
+
+def test_a_stage_that_violates_a_constraint_commits_nothing(spark, warehouse, aliases, islands, monkeypatch):
+    with pytest.raises(ConstraintError, match="nulls in bronze_id"), warehouse.change() as change:
+        silver.rebuild(change, landed(spark, {}, {"school_id": 2, "bronze_id": None}), aliases)
+    with pytest.raises(ConstraintError, match="nulls in male_enrollment"), warehouse.change() as change:
+        gold.rebuild(change, support.silver(spark, {}, {"male_enrollment": None}), islands)
+    monkeypatch.setattr(gold, "number_by_key", lambda rows, order, name, _: rows.withColumn(name, F.lit(1)))
+    with pytest.raises(ConstraintError, match="values of fact_id"), warehouse.change() as change:
+        gold.rebuild(change, support.silver(spark, {}, {}), islands)
+    assert warehouse.snapshot().version == 0
 
 
 def test_a_failed_stage_stops_the_run_and_a_restart_begins_there(warehouse, folder, aliases, islands, monkeypatch):
@@ -148,5 +163,5 @@ def test_an_export_replaces_the_last_and_loads_again_unchanged(spark, warehouse)
             exports.export_csv(change, exported)
     assert tuples(exports.read_csv_export(change), *CONTENT) == tuples(rows, *CONTENT)
     assert tuples(change.read(exports.CSV_EXPORT_TOTALS)) == [("2023", len(notes), 100 * len(notes))]
-    reloaded = Landing(spark, f"{exports.csv_folder(change)}/year_folder=2023").rows()
+    reloaded = Landing(spark, exports.csv_folder(change)).rows()
     assert tuples(reloaded, "region") == sorted(zip(notes))

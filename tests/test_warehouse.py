@@ -71,6 +71,30 @@ def test_replacing_partitions_leaves_the_other_folders_in_place(spark, warehouse
     assert second.retired_folders() == first.folders("notes")[1:]
 
 
+def test_the_latest_commit_counts_even_if_old_ones_are_gone(spark, warehouse):
+    for size in (1, 2, 3):
+        with warehouse.change() as change:
+            change.replace("numbers", spark.range(size))
+    min((local(warehouse.root) / "_commits").glob("*.json")).unlink()
+    assert (warehouse.snapshot().version, warehouse.read("numbers").count()) == (3, 3)
+
+
+def test_a_draft_is_published_only_by_a_commit_and_retires_the_last_one(spark, warehouse, monkeypatch):
+    def published_rows():
+        return spark.read.parquet(warehouse.snapshot().published("numbers")).count()
+
+    with warehouse.change() as change:
+        spark.range(1).write.parquet(change.draft("numbers"))
+    spark.range(2).write.parquet(warehouse.begin().draft("numbers"))
+    assert published_rows() == 1
+
+    with monkeypatch.context() as patch, pytest.raises(OSError), warehouse.change() as change:
+        patch.setattr(change, "_publish_drafts", Mock(side_effect=OSError))
+        spark.range(3).write.parquet(change.draft("numbers"))
+    warehouse.begin().commit()
+    assert published_rows() == 3 and len(warehouse.snapshot().retired_folders()) == 2
+
+
 def test_a_missing_table_is_named(warehouse):
     with pytest.raises(LookupError, match="no table numbers"):
         warehouse.read("numbers")
