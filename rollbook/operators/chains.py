@@ -1,34 +1,43 @@
 """Following links to their end by pointer jumping."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from rollbook.operators import limits
 from rollbook.operators.joins import lookup_join
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import Passes
 
 # One jump a pass doubles how far a pointer reaches. Jumps through a broadcast table are so cheap that more pay.
 _BROADCAST_JUMPS = 7
 
 
+def _jumped(pointers: DataFrame) -> DataFrame:
+    ahead = pointers.selectExpr("node AS via", "struct(target, hops, ended) AS next")
+    moving, is_small = pointers.where("NOT ended"), limits.can_broadcast(ahead)
+    for _ in range(_BROADCAST_JUMPS if is_small else 1):
+        asking = moving.selectExpr("*", "target AS via")
+        told = asking.join(ahead.hint("broadcast"), "via", "left") if is_small else lookup_join(asking, ahead, ["via"])
+        moving = told.selectExpr(
+            "node",
+            "coalesce(next.target, target) AS target",
+            "hops + coalesce(next.hops, 0) AS hops",
+            "coalesce(next.ended, true) AS ended",
+        )
+    return moving.unionByName(pointers.where("ended")).hint("rebalance")
+
+
 def follow_chains(links: DataFrame) -> DataFrame:
     """For links (``node``, ``target``), one per node, find the first target that has no link of its own.
 
     Returns ``node``, that last ``target`` and the ``hops`` to it. Both are null for a node that lies on
     or leads into a loop. The number of passes is logarithmic in the longest chain.
     """
-    pointers = materialize(links.selectExpr("node", "target", "1L AS hops", "false AS ended"))
+    passes = Passes(links.sparkSession)
+    pointers = passes.store(lambda: links.selectExpr("node", "target", "1L AS hops", "false AS ended"))
     unfinished, before = pointers.count(), None
     # Of the nodes that have an end, the one nearest to it finishes in every pass. So once none does, none is left.
     while unfinished not in (0, before):
-        ahead = pointers.selectExpr("node AS via", "struct(target, hops, ended) AS next")
-        moving = pointers.where("NOT ended")
-        for _ in range(_BROADCAST_JUMPS if limits.can_broadcast(ahead) else 1):
-            moving = lookup_join(moving.selectExpr("*", "target AS via"), ahead, ["via"]).selectExpr(
-                "node",
-                "coalesce(next.target, target) AS target",
-                "hops + coalesce(next.hops, 0) AS hops",
-                "coalesce(next.ended, true) AS ended",
-            )
-        pointers = materialize(moving.unionByName(pointers.where("ended")).hint("rebalance"))
+        pointers = passes.store(partial(_jumped, pointers))
         unfinished, before = pointers.where("NOT ended").count(), unfinished
     return pointers.selectExpr("node", "if(ended, target, NULL) AS target", "if(ended, hops, NULL) AS hops")

@@ -1,12 +1,13 @@
 """Exact matching by edit distance through equi-joins. Distances count code points, over whole texts."""
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup_join
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import Passes, materialize
 
 _HOPS_PER_PASS = 4
 
@@ -82,6 +83,14 @@ def _advance(frontier: DataFrame, waiting: DataFrame, hops: range) -> DataFrame:
     return links.where(f"hops >= {hops.start}").selectExpr("text", "hops", "sort_array(labels) AS labels").distinct()
 
 
+def _next_state(state: DataFrame, frontier: DataFrame, hops: range, longest_seed: int) -> DataFrame:
+    # An edit adds at most one code point, so longer texts are out of reach until a later pass.
+    waiting = state.where(f"hops IS NULL AND length(text) <= {longest_seed + hops[-1]}").select(*frontier.columns)
+    reached = _advance(frontier, waiting, hops).toDF("text", "new_hops", "new_labels")
+    found = {name: F.coalesce(name, f"new_{name}") for name in ("hops", "labels")}
+    return state.join(reached, "text", "left").withColumns(found).select(*state.columns)
+
+
 def spread_labels(seeds: DataFrame, texts: DataFrame) -> DataFrame:
     """Search outward from ``seeds`` (``text``, ``label``) through other, distinct ``texts``, one edit at a time.
 
@@ -90,16 +99,11 @@ def spread_labels(seeds: DataFrame, texts: DataFrame) -> DataFrame:
     """
     longest_seed = seeds.selectExpr("coalesce(max(length(text)), 0)").first()[0]
     frontier = seeds.groupBy("text").agg(F.expr("0 AS hops"), F.expr("collect_set(label) AS labels"))
-    state = materialize(texts.selectExpr("*", "int(NULL) AS hops", "CAST(NULL AS ARRAY<STRING>) AS labels"))
+    passes = Passes(texts.sparkSession)
+    state = passes.store(lambda: texts.selectExpr("*", "int(NULL) AS hops", "CAST(NULL AS ARRAY<STRING>) AS labels"))
     for first_hop in count(1, _HOPS_PER_PASS):
         hops = range(first_hop, first_hop + _HOPS_PER_PASS)
-        # An edit adds at most one code point, so longer texts are out of reach until a later pass.
-        waiting = state.where(f"hops IS NULL AND length(text) <= {longest_seed + hops[-1]}").select(*frontier.columns)
-        reached = _advance(frontier, waiting, hops).toDF("text", "new_hops", "new_labels")
-        updated = state.join(reached, "text", "left").selectExpr(
-            *texts.columns, "coalesce(hops, new_hops) AS hops", "coalesce(labels, new_labels) AS labels"
-        )
-        state = materialize(updated)
+        state = passes.store(partial(_next_state, state, frontier, hops, longest_seed))
         frontier = state.where(f"hops = {hops[-1]}").select(*frontier.columns)
         if frontier.isEmpty():
             return state

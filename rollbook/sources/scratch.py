@@ -22,15 +22,19 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    if cleanups := _cleanups.get():
+        cleanups.callback(folder.remove)
+    return folder
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path under ``spark.checkpoint.dir``.
 
     What is written there lasts until the enclosing `scratch_scope` ends, or else until the application exits.
     """
-    folder = TemporaryFolder(spark, _shared_folder(spark))
-    if cleanups := _cleanups.get():
-        cleanups.callback(folder.remove)
-    return f"{folder}/{purpose}"
+    return f"{_new_folder(spark)}/{purpose}"
 
 
 @contextmanager
@@ -51,8 +55,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored(rows, scratch_path(rows.sparkSession, "table"))
 
 
+class Passes:
+    """The state of a loop. Only the table of the latest pass is kept."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder: TemporaryFolder | None = None
+
+    def store(self, job: Callable[[], DataFrame]) -> DataFrame:
+        """`materialize` what ``job`` returns. Then free the scratch space it needed, and the table before."""
+        previous, self._folder = self._folder, _new_folder(self._spark)
+        with scratch_scope():
+            state = _stored(job(), f"{self._folder}/table")
+        if previous:
+            previous.remove()
+        return state
+
+
 def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
     """`materialize` what ``job`` returns, and free the scratch space that it needed on the way."""
-    path = scratch_path(spark, "table")
-    with scratch_scope():
-        return _stored(job(), path)
+    return Passes(spark).store(job)

@@ -4,7 +4,7 @@ from unittest.mock import Mock
 import pytest
 
 from rollbook.session import run_together
-from rollbook.sources.scratch import materialize, scratch_path, scratch_scope
+from rollbook.sources.scratch import Passes, materialize, scratch_path, scratch_scope
 from rollbook.sources.tables import read_lookup
 from tests.support import table, tuples, write_files
 
@@ -109,6 +109,13 @@ def test_a_scope_frees_only_the_scratch_space_used_inside_it(spark):
     assert outside.count() == 3
 
 
+def test_a_loop_keeps_only_the_table_of_its_latest_pass(spark):
+    passes = Passes(spark)
+    first = passes.store(lambda: spark.range(3))
+    second = passes.store(lambda: first.where("id > 0"))
+    assert second.count() == 2 and not local(first.inputFiles()[0]).exists()
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark, tmp_path):
     session = Mock(_jvm=spark._jvm, _jsc=spark._jsc, conf={"spark.checkpoint.dir": str(tmp_path)})
     assert local(scratch_path(session, "test")).is_relative_to(tmp_path)
