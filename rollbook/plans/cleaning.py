@@ -25,6 +25,7 @@ from rollbook.functions.text import look_up, sql_literal, strip
 from rollbook.operators.copies import keep_first
 from rollbook.operators.joins import lookup_join
 from rollbook.schemas import CONTENT
+from rollbook.sources.scratch import materialize
 from rollbook.vocabulary import SCHOOL_TYPES
 
 # A reported total may differ from male + female by this much before it is recalculated.
@@ -125,6 +126,12 @@ def with_file_key(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.xxhash64(F.lit(name), "source_file") for name in FILE_KEY})
 
 
+def with_file_name(rows: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Turn the `FILE_KEY` of ``rows`` back into ``source_file``. Of ``bronze`` only the list of names is read."""
+    names = materialize(with_file_key(bronze.select("source_file").distinct()))
+    return lookup_join(rows, names, FILE_KEY).drop(*FILE_KEY)
+
+
 def first_copies(bronze: DataFrame) -> DataFrame:
     """The first loaded row of each group of copies, with the group's size as ``copies``.
 

@@ -81,6 +81,15 @@ class SilverFacts:
     silver: DataFrame
     islands: DataFrame | None = None
 
+    def around(self, label: str) -> "SilverFacts":
+        """Only the years from the first to the last that is reported under ``label``.
+
+        A filter on the label cannot reach the scan, since it depends on all rows of a year. One on these years can.
+        """
+        labelled = self.silver.groupBy(*YEARS).agg(F.max("sy").alias("sy")).where(F.col("sy") == label)
+        ((first, last),) = labelled.selectExpr("min(ay_start)", "max(ay_start)").collect()
+        return SilverFacts(self.silver.where(F.col("ay_start").between(F.lit(first), F.lit(last))), self.islands)
+
     def totals(self, *attributes: str) -> DataFrame:
         names = [ATTRIBUTES[key][0] for key in _keys_behind(attributes)]
         rows = self.silver.withColumn("is_fact", education.is_fact()).withColumnsRenamed(

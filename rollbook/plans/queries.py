@@ -15,6 +15,7 @@ from rollbook.sources.landing import Landing, restore_files
 from rollbook.sources.scratch import scratch_path
 from rollbook.sources.tables import InputTables
 from rollbook.sources.warehouse import Snapshot, Warehouse
+from rollbook.vocabulary import REPORT_YEAR, year_label
 
 # Where the recovery drills divide their input into an earlier and a later run.
 SECOND_RUN_FROM = utc(2021, 8)
@@ -45,6 +46,10 @@ def _facts(spark: SparkSession, data_dir: str) -> SilverFacts:
     return SilverFacts(InputTables(spark, data_dir).history)
 
 
+def _report_year(spark: SparkSession, data_dir: str) -> SilverFacts:
+    return _facts(spark, data_dir).around(year_label(REPORT_YEAR))
+
+
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the CSV exports as nine text columns, matched by each file's own header."""
     return _landing(spark, data_dir).rows().select("source_file", "row_no", *CELLS)
@@ -110,7 +115,7 @@ def ingest_bronze_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, folder)
     # This load stops after storing its rows: it neither logs nor commits.
     stopped = warehouse.begin()
-    bronze.store_rows(stopped, landing, bronze.unlogged(stopped, landing.files))
+    bronze.store_rows(stopped, landing, bronze.unlogged(stopped, landing.files()))
 
     with warehouse.change() as change:
         bronze.load_new_files(change, Landing(spark, folder))
@@ -144,8 +149,9 @@ def _file_accounts(stored: Snapshot, first_load_files: int) -> DataFrame:
 
 def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first loaded row of each group of copies, across all files, and how many copies it had."""
-    first = cleaning.first_copies(InputTables(spark, data_dir).raw)
-    return first.selectExpr("* EXCEPT (copies)", "copies - 1 AS copies_dropped")
+    raw = InputTables(spark, data_dir).raw
+    first = cleaning.first_copies(cleaning.with_file_key(raw).drop("source_file"))
+    return cleaning.with_file_name(first, raw).selectExpr(*raw.columns, "copies - 1 AS copies_dropped")
 
 
 def impute_school_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,17 +266,17 @@ def kpi_national_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_regional_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three largest and the three smallest regions by learners in 2023-2024."""
-    return kpis.regional_extremes(views.regional_enrollment(_facts(spark, data_dir)))
+    return kpis.regional_extremes(views.regional_enrollment(_report_year(spark, data_dir)))
 
 
 def kpi_jhs_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender parity of each junior high grade in 2023-2024."""
-    return kpis.level_parity(vw_gender_parity(spark, data_dir))
+    return kpis.level_parity(views.gender_parity(_report_year(spark, data_dir)))
 
 
 def kpi_jhs_average_gpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean gender parity index of the junior high grades in 2023-2024."""
-    return kpis.level_average_gpi(vw_gender_parity(spark, data_dir))
+    return kpis.level_average_gpi(views.gender_parity(_report_year(spark, data_dir)))
 
 
 def kpi_survival_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,7 +296,7 @@ def kpi_covid_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_level_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each education level's share of the learners of 2023-2024, largest first."""
-    return kpis.level_share(vw_education_level_summary(spark, data_dir))
+    return kpis.level_share(views.education_level_summary(_report_year(spark, data_dir)))
 
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:

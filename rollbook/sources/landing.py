@@ -1,6 +1,6 @@
 """The landing folder, in which CSV exports arrive."""
 
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +36,8 @@ class Landing:
         self._uri = Location(spark, folder).uri()
         self._block_bytes = block_bytes
 
-    @cached_property
     def files(self) -> DataFrame:
-        """The ``path``, ``size`` and ``source_file`` of the files that are there when this is first asked."""
+        """The ``path``, ``size`` and ``source_file`` of the files that are there now."""
         uri = self._uri
 
         def list_named(_: file_tasks.Batches) -> file_tasks.Batches:
@@ -52,7 +51,7 @@ class Landing:
 
     def pieces(self, files: DataFrame | None = None) -> DataFrame:
         """Count the records of all `files` or of a stored part of them; see `csv_records.find_pieces`."""
-        files = self.files if files is None else files
+        files = self.files() if files is None else files
         blocks = files.selectExpr("*", f"explode(sequence(0, greatest(size - 1, 0) div {self._block_bytes})) AS block")
         dealt = self._dealt(blocks, f"least(size, {self._block_bytes})")
         read = partial(file_tasks.read_blocks, self._uri, self._block_bytes)

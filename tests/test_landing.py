@@ -121,7 +121,7 @@ def test_file_names_come_back_unchanged(spark, tmp_path):
     folder = write_files(tmp_path / "in coming", dict.fromkeys(names, "sy\n1"))
     write_files(tmp_path / "in coming" / "archive", {"old.csv": "sy\n1"})
     landing = Landing(spark, folder)
-    assert tuples(landing.files, "source_file") == tuples(landing.rows(), "source_file") == sorted(zip(names))
+    assert tuples(landing.files(), "source_file") == tuples(landing.rows(), "source_file") == sorted(zip(names))
 
 
 def test_restored_files_keep_names_that_a_file_system_would_refuse(spark, tmp_path):
@@ -133,7 +133,7 @@ def test_restored_files_keep_names_that_a_file_system_would_refuse(spark, tmp_pa
 
 def test_only_the_chosen_files_are_opened(landing, tmp_path):
     folder = landing({f"{number}.csv": f"sy\n{number}" for number in range(5)})
-    chosen = folder.files.where("source_file IN ('1.csv', '3.csv')")
+    chosen = folder.files().where("source_file IN ('1.csv', '3.csv')")
     (tmp_path / "landing" / "2.csv").unlink()
     assert tuples(folder.rows(folder.pieces(chosen)), "sy") == [("1",), ("3",)]
 

@@ -55,6 +55,11 @@ def test_a_kpi_reads_only_its_columns_and_pushes_its_filters_to_the_scan(plan_of
     assert "EqualTo(ay_start,2023)" in plan and "In(grade_level, [Grade 10,Grade 7])" in plan
 
 
+@pytest.mark.parametrize("name", ["kpi_jhs_parity", "kpi_regional_extremes"])
+def test_a_kpi_for_one_label_pushes_its_years_to_the_scan(plan_of, name):
+    assert "GreaterThanOrEqual(ay_start," in plan_of(name)
+
+
 @pytest.mark.parametrize("name", ["vw_national_enrollment_trend", "vw_dropout_proxy", "cohort_projection"])
 def test_silver_is_scanned_once(plan_of, name):
     assert plan_of(name).count("ReadSchema") == 1
