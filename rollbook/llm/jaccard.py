@@ -27,12 +27,13 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
-    """Per ``fingerprint``: the row that stands for it as ``set_id``, its ``copies`` and its ``first`` document."""
+    """Per ``fingerprint``: one of its rows as ``set_id``, its ``size``, its ``copies`` and its ``first`` document."""
     return (
         profiles.where("size > 0")
         .groupBy("fingerprint")
         .agg(
             F.expr("min(row_id) AS set_id"),
+            F.expr("min(size) AS size"),
             F.expr("count(*) AS copies"),
             F.expr("min(struct(doc_key.doc_id IS NULL AS lacks_id, doc_key)) AS first"),
         )
@@ -46,9 +47,11 @@ def _find_links(
     prefixes = materialize(prefixes.select("set_id", "size", "prefix", "n_rare"))
     if boundary is None:
         boundary = set_candidates.choose_boundary(prefixes, threshold)
-    guests = materialize(set_candidates.cell_guests(prefixes, threshold, boundary).distinct())
+    guests = set_candidates.cell_guests(prefixes, threshold, boundary)
+    guests = materialize(guests.join(sets.select("set_id", "size"), "set_id"))
     wanted = set_tiles.plan_cells(guests).join(sets.select("set_id", "copies", "first.doc_key"), "set_id")
-    members = texts.join(materialize(wanted), "doc_key").drop("doc_key").dropDuplicates(["set_id"])
+    # The wanted sets grow with the corpus, so they are not broadcast. Hashing them spares sorting the texts.
+    members = texts.join(materialize(wanted).hint("shuffle_hash"), "doc_key").drop("doc_key").dropDuplicates(["set_id"])
     members = members.withColumn("shingles", shingles_of(F.col("text"), width)).drop("text")
     return set_tiles.compare_cells(members, threshold)
 

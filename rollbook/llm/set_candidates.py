@@ -2,11 +2,12 @@
 
 Two different sets with a Jaccard similarity over one half share at least two elements, and the first two of them
 lie in both prefixes. A small set enumerates the 2-subsets of its prefix, which other sets hardly ever share by
-chance. A large set has too many of those, and scans the inverted lists of its single prefix elements instead.
-The boundary between small and large is where the measured cost is least; it never changes the result.
+chance. A large set has too many of those. It scans the inverted lists of its single prefix elements instead, for
+sets that it meets twice. The boundary between small and large is where the measured cost is least; it never
+changes the result.
 
-No pair is listed. The sets under one signature, be it a subset or an element, form a *cell* that is named after
-the smallest of them. Near copies share many signatures but few cells.
+The sets under one signature, be it a subset or an element, form a *cell*: the smallest of them gives it its name,
+and the others are its guests. Near copies share many signatures but few cells, so their pairs are never listed.
 """
 
 from fractions import Fraction
@@ -16,10 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup_join
+from rollbook.sources.scratch import materialize
 
 # What it costs to verify a set that a list has turned up, in rows of signatures.
 _CANDIDATE_COST = 8
 
+# Meetings are counted only in cells of up to this many guests. Those of a fuller one are all verified.
+COUNTED_GUESTS = 8
+
 # Subsets grow with the square of the size. At the usual thresholds they never pay beyond this one.
 _LARGEST_BOUNDARY = 128
 
@@ -27,25 +32,26 @@ _LARGEST_BOUNDARY = 128
 def _signatures(sets: DataFrame, threshold: Fraction, boundary: int, common: bool) -> DataFrame:
     """The rare or the ``common`` signatures of each set. A subset is common if both its elements are.
 
-    ``reach`` is the size of the largest set that can be similar if this is the first signature they share.
+    A signature stands for ``weight`` shared elements. ``reach`` is the size of the largest set that can be similar
+    if these are among the first two that they share.
     """
     above, below = threshold.as_integer_ratio()
     sets = sets.selectExpr("set_id", "size", "n_rare", "prefix").where("n_rare < size(prefix)" if common else "true")
     # A small set is on the lists too if a large one can be similar to it.
     elements = sets.where(F.col("size") >= ceil(threshold * (boundary + 1))).selectExpr(
-        "* EXCEPT (prefix)",
-        f"posexplode(slice(prefix, 1, int(size * {below - above}L div {below}) + 1)) AS (skipped, signature)",
+        "* EXCEPT (prefix)", "posexplode(prefix) AS (place, signature)", "1 AS weight"
     )
     subsets = (
         sets.where(F.col("size") <= boundary)
         .selectExpr("*", "posexplode(slice(prefix, 2, size)) AS (skipped, second)")
         .selectExpr("* EXCEPT (prefix)", "posexplode(slice(prefix, 1, skipped + 1)) AS (place, first)")
-        .selectExpr("* EXCEPT (first, second)", "xxhash64(first, second) AS signature")
+        .selectExpr("* EXCEPT (first, second)", "xxhash64(first, second) AS signature", "2 AS weight")
     )
+    reach = f"(size - skipped) * {above + below}L div {above} - size"
     return (
-        subsets.unionByName(elements.withColumn("place", F.col("skipped")))
+        subsets.unionByName(elements.withColumn("skipped", F.expr("greatest(place - 1, 0)")))
         .where("place >= n_rare" if common else "place < n_rare")
-        .selectExpr("signature", "size", "set_id", f"(size - skipped) * {above + below}L div {above} - size AS reach")
+        .selectExpr("signature", "size", "set_id", "weight", f"{reach} AS reach")
     )
 
 
@@ -54,20 +60,45 @@ def _scan_lists(postings: DataFrame) -> DataFrame:
     earlier = "OVER (PARTITION BY signature ORDER BY size, set_id ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
     return postings.selectExpr(
         "*", f"if(max(reach) {earlier.format('1 PRECEDING')} >= size, NULL, set_id) AS opened"
-    ).selectExpr("signature", "size", "set_id", f"last(opened, true) {earlier.format('CURRENT ROW')} AS cell")
+    ).selectExpr("* EXCEPT (reach, opened)", f"last(opened, true) {earlier.format('CURRENT ROW')} AS cell")
+
+
+def _rare_visits(sets: DataFrame, threshold: Fraction, boundary: int) -> DataFrame:
+    """One row for each rare signature that makes a set the guest of a cell."""
+    return _scan_lists(_signatures(sets, threshold, boundary, common=False)).where("set_id != cell")
+
+
+def _confirmed_guests(visits: DataFrame) -> DataFrame:
+    """Leave out the guests that share just one element with any other set, as unrelated texts do by chance."""
+    in_cell = "PARTITION BY signature, cell ORDER BY set_id ROWS BETWEEN"
+    is_full = f"count(*) OVER ({in_cell} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) > {COUNTED_GUESTS}"
+    earlier = f"collect_list(set_id) OVER ({in_cell} {COUNTED_GUESTS} PRECEDING AND 1 PRECEDING)"
+    return (
+        visits.selectExpr("*", f"{is_full} AS is_full", f"{earlier} AS earlier")
+        .selectExpr("*", "explode(if(is_full, array(cell), array_append(earlier, cell))) AS other")
+        .groupBy("set_id", "other")
+        .agg(F.expr("min(cell) AS cell"), F.expr("bool_or(is_full) OR sum(weight) >= 2 AS is_confirmed"))
+        .where("is_confirmed")
+        .selectExpr("explode(array(set_id, other)) AS set_id", "cell")
+    )
+
+
+def _common_guests(sets: DataFrame, threshold: Fraction, boundary: int) -> DataFrame:
+    """The list of a common signature may hold much of the corpus. It is reduced to one entry per size for the walk."""
+    common = _signatures(sets, threshold, boundary, common=True)
+    reduced = common.groupBy("signature", "size").agg(F.min("set_id").alias("set_id"), F.max("reach").alias("reach"))
+    cells = materialize(_scan_lists(reduced).drop("set_id"))
+    return lookup_join(common, cells, ["signature", "size"], "inner").select("set_id", "cell")
 
 
 def cell_guests(sets: DataFrame, threshold: Fraction, boundary: int) -> DataFrame:
-    """``set_id``, ``size`` and ``cell``, once for each signature that puts a set into the cell of another.
+    """The distinct ``set_id`` and ``cell`` of all guests.
 
     ``sets`` has a unique ``set_id`` and the ``size``, ``prefix`` and ``n_rare`` of distinct sets. Any two similar
     ones are guests of one cell, or one is a guest of the other.
     """
-    rare, common = (_signatures(sets, threshold, boundary, is_common) for is_common in (False, True))
-    # The list of a common signature may hold much of the corpus. It is reduced to one entry per size for the walk.
-    reduced = common.groupBy("signature", "size").agg(F.min("set_id").alias("set_id"), F.max("reach").alias("reach"))
-    placed = lookup_join(common.drop("reach"), _scan_lists(reduced).drop("set_id"), ["signature", "size"], "inner")
-    return _scan_lists(rare).unionByName(placed).where("set_id != cell").select("set_id", "size", "cell")
+    guests = _confirmed_guests(_rare_visits(sets, threshold, boundary)).union(_common_guests(sets, threshold, boundary))
+    return guests.where("set_id != cell").distinct()
 
 
 def cheapest_boundary(sets_by_size: dict[int, int], guests_by_size: dict[int, int], threshold: Fraction) -> int:
@@ -76,9 +107,9 @@ def cheapest_boundary(sets_by_size: dict[int, int], guests_by_size: dict[int, in
     def cost(boundary: int) -> int:
         total = 0
         for size, number in sets_by_size.items():
-            elements = size - ceil(threshold * size) + 1
+            elements = min(size, size - ceil(threshold * size) + 2)
             if size <= boundary:
-                total += number * comb(min(size, elements + 1), 2)
+                total += number * comb(elements, 2)
             if size >= threshold * (boundary + 1):
                 total += number * elements + _CANDIDATE_COST * guests_by_size.get(size, 0)
         return total
@@ -89,6 +120,6 @@ def cheapest_boundary(sets_by_size: dict[int, int], guests_by_size: dict[int, in
 def choose_boundary(sets: DataFrame, threshold: Fraction) -> int:
     """Try the inverted lists on all sets that could count as small, and weigh their cost against that of subsets."""
     sets = sets.where(F.col("size") <= _LARGEST_BOUNDARY)
-    guests = cell_guests(sets, threshold, boundary=0)
+    guests = _rare_visits(sets, threshold, boundary=0)
     sets_by_size, guests_by_size = (dict(rows.groupBy("size").count().collect()) for rows in (sets, guests))
     return cheapest_boundary(sets_by_size, guests_by_size, threshold)
