@@ -12,11 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup_join
+from rollbook.sources.scratch import materialize
 
 # A block has about this many sets, or fewer if they have more than this many elements together.
-BLOCK_SETS = 512
+BLOCK_SETS = 1024
 _BLOCK_ELEMENTS = 2**19
 
+# Until a cell has this many blocks they are smaller, so that its tiles are enough to occupy many tasks.
+_SPREAD_BLOCKS = 32
+_SPREAD_BLOCK_SETS = 100
+
 # How many entries of the matrix of sets by elements are in memory at a time.
 _MATRIX_ENTRIES = 2**22
 
@@ -26,7 +31,8 @@ _FINDINGS = pa.schema({"set_id": pa.int64(), "root": pa.int64(), "n_links": pa.i
 def plan_cells(guests: DataFrame) -> DataFrame:
     """Per ``set_id`` its ``cells``, each with its number of ``blocks``, from the distinct guests of the cells."""
     share_of_block = f"least(greatest(size / {_BLOCK_ELEMENTS}, 1 / {BLOCK_SETS}), 0.5)"
-    cells = guests.groupBy("cell").agg(F.expr(f"int(ceil(sum({share_of_block}))) AS blocks"))
+    blocks = f"greatest(sum({share_of_block}), least(count(*) / {_SPREAD_BLOCK_SETS}, {_SPREAD_BLOCKS}))"
+    cells = materialize(guests.groupBy("cell").agg(F.expr(f"int(ceil({blocks})) AS blocks")))
     hosts = cells.withColumn("set_id", F.col("cell"))
     members = lookup_join(guests.drop("size"), cells, ["cell"], "inner").unionByName(hosts)
     # A set is in no more cells than it has signatures.
