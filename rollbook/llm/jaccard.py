@@ -10,6 +10,7 @@ Nothing is sampled or capped, so every link is found, short of a collision of 64
 """
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,9 +41,10 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _find_links(
+def _cell_members(
     texts: DataFrame, profiles: DataFrame, sets: DataFrame, width: int, threshold: Fraction, boundary: int | None
 ) -> DataFrame:
+    """The sets that may be similar to another, with their cells and all their shingles."""
     prefixes = profiles.withColumnRenamed("row_id", "set_id").join(sets, "set_id", "left_semi")
     prefixes = materialize(prefixes.select("set_id", "size", "prefix", "n_rare"))
     if boundary is None:
@@ -52,8 +54,7 @@ def _find_links(
     wanted = set_tiles.plan_cells(guests).join(sets.select("set_id", "copies", "first.doc_key"), "set_id")
     # The wanted sets grow with the corpus, so they are not broadcast. Hashing them spares sorting the texts.
     members = texts.join(materialize(wanted).hint("shuffle_hash"), "doc_key").drop("doc_key").dropDuplicates(["set_id"])
-    members = members.withColumn("shingles", shingles_of(F.col("text"), width)).drop("text")
-    return set_tiles.compare_cells(members, threshold)
+    return members.withColumn("shingles", shingles_of(F.col("text"), width)).drop("text")
 
 
 def _grouped(profiles: DataFrame, sets: DataFrame, findings: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def _grouped(profiles: DataFrame, sets: DataFrame, findings: DataFrame) -> DataF
 
 
 def similarity_groups(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, boundary: int | None = None
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, boundary: int | None = None, count_links: bool = True
 ) -> DataFrame:
     """Link the documents whose sets of ``width``-word shingles have a similarity of ``threshold`` or more.
 
@@ -86,7 +87,8 @@ def similarity_groups(
     text or one without words has none and links with nothing. Returns one row per row of ``docs``:
 
     - ``doc_id``, its ``doc_key`` (see `document_key`) and its ``n_shingles``.
-    - ``n_links``: how many other rows it is linked with. A repeated row is linked with its repeats.
+    - ``n_links``: how many other rows it is linked with. A repeated row is linked with its repeats. Counting
+      compares all different near copies of a text with each other; without ``count_links`` that work is saved.
     - ``component_id``: the smallest id that links lead to, its own included; null only if all of them are.
     - ``is_first``: whether this is the document with that id. A hash of the text breaks a tie.
 
@@ -100,8 +102,10 @@ def similarity_groups(
     def join() -> DataFrame:
         profiles = materialize(profile_sets(texts, width, exact).withColumn("row_id", F.monotonically_increasing_id()))
         sets = materialize(_distinct_sets(profiles))
-        findings = materialize_result(spark, lambda: _find_links(texts, profiles, sets, width, exact, boundary))
-        return _grouped(profiles, sets, findings)
+        members = partial(_cell_members, texts, profiles, sets, width, exact, boundary)
+        compare = set_tiles.count_links if count_links else set_tiles.connect
+        groups = _grouped(profiles, sets, materialize_result(spark, lambda: compare(members(), exact)))
+        return groups if count_links else groups.drop("n_links")
 
     with changed_settings(spark, _FREE_SHUFFLES):
         return materialize_result(spark, join)
@@ -110,5 +114,6 @@ def similarity_groups(
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Of each of the `similarity_groups` only the row with the smallest id stays, and of repeated rows only one."""
     key = unused_name(docs, "doc_key")
-    others = similarity_groups(docs, width, threshold).where("NOT is_first").select(F.col("doc_key").alias(key))
+    groups = similarity_groups(docs, width, threshold, count_links=False)
+    others = groups.where("NOT is_first").select(F.col("doc_key").alias(key))
     return docs.withColumn(key, document_key()).dropDuplicates([key]).join(others, key, "left_anti").drop(key)

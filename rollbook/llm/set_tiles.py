@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.components import connected_components
 from rollbook.operators.joins import lookup_join
 from rollbook.sources.scratch import materialize
 
@@ -87,22 +88,49 @@ def _compare_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return findings.filter(linked.any(axis=1))
 
 
-def compare_cells(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """What the tiles find for ``members``, which have ``set_id``, ``copies``, ``shingles`` and ``cells``.
+def _seats(members: DataFrame) -> DataFrame:
+    """One row for each set in each of its cells, with its ``block`` there."""
+    return members.selectExpr("*", "inline(cells)").selectExpr(
+        "* EXCEPT (cells)",
+        "size(shingles) AS size",
+        "filter(cells.cell, other -> other < cell) AS earlier_cells",
+        "int(pmod(xxhash64(set_id), blocks)) AS block",
+    )
 
-    Returns rows of ``set_id``, a ``root`` that it is connected with, and ``n_links``. These add up to the
-    ``copies`` of all other sets that are similar to it.
-    """
-    seats = (
-        members.selectExpr("*", "inline(cells)")
-        .selectExpr(
-            "* EXCEPT (cells)",
-            "size(shingles) AS size",
-            "filter(cells.cell, other -> other < cell) AS earlier_cells",
-            "int(pmod(xxhash64(set_id), blocks)) AS block",
-        )
-        .selectExpr("* EXCEPT (blocks)", "explode(sequence(0, blocks - 1)) AS other")
+
+def _compare_with(seats: DataFrame, other_blocks: str, threshold: Fraction) -> DataFrame:
+    """Send each set to the tiles of its own block with the ``other_blocks``, and compare each tile."""
+    tiles = (
+        seats.selectExpr("*", f"explode({other_blocks}) AS other")
         .selectExpr("* EXCEPT (other)", "least(block, other) AS left_block", "greatest(block, other) AS right_block")
+        .groupBy("cell", "left_block", "right_block")
     )
-    tiles = seats.groupBy("cell", "left_block", "right_block")
     return tiles.applyInArrow(lambda tile: _compare_tile(tile, threshold), "set_id long, root long, n_links long")
+
+
+def count_links(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Compare all tiles of ``members``, which have ``set_id``, ``copies``, ``shingles`` and ``cells``.
+
+    Returns rows of ``set_id``, a ``root`` that it is connected with, and ``n_links``. These add up to the
+    ``copies`` of all other sets that are similar to it.
+    """
+    return _compare_with(_seats(members), "sequence(0, blocks - 1)", threshold)
+
+
+def connect(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Connect the same sets as `count_links`, with work that is linear in the size of a group of near copies.
+
+    Every set first meets one block of its cell, which unites most of such a group. After that, only the strays
+    outside the cell's main component have to meet anyone. So ``n_links`` does not count all links.
+    """
+    seats = materialize(_seats(members))
+    first = materialize(_compare_with(seats, "sequence(0, if(block = 0, blocks - 1, 0))", threshold))
+    roots = connected_components(first.select("set_id", "root")).withColumnRenamed("node", "set_id")
+    waiting = seats.where("block > 0").join(roots, "set_id", "left").withColumn("root", F.nvl("root", "set_id"))
+    stray_blocks = "int(ceil(max(blocks) * (1 - max(count) / sum(count)))) AS stray_blocks"
+    components = waiting.groupBy("cell", "blocks", "root").count()
+    cells = components.groupBy("cell").agg(F.expr("max_by(root, count) AS main"), F.expr(stray_blocks))
+    block = "if(root = main, block, blocks + int(pmod(xxhash64(set_id), stray_blocks)))"
+    reseated = lookup_join(waiting, materialize(cells.where("stray_blocks > 0")), ["cell"], "inner")
+    others = "sequence(if(root = main, blocks, 1), blocks + stray_blocks - 1)"
+    return first.union(_compare_with(reseated.withColumn("block", F.expr(block)), others, threshold))
