@@ -12,16 +12,20 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import text_slices, to_strings
-from rollbook.llm.documents import document_key, unused_name, whole_text
+from rollbook.llm.documents import document_key, whole_text
 from rollbook.llm.folding import Folding
 from rollbook.llm.qgram_filter import PassageIndex
 from rollbook.llm.sharing import share
 from rollbook.operators.numbering import with_offsets
-from rollbook.sources.scratch import materialize, materialize_result
+from rollbook.sources.scratch import materialize
+
+# So much of the benchmark, give or take one item, is indexed at a time. That takes up to about 100 MB.
+BLOCK_CHARACTERS = 2**20
 
 _LEAKS = "doc_key struct<doc_id: long, doc_hash: long>, item_id long, start long, end long, edits long, coverage double"
 
@@ -64,6 +68,12 @@ class _Searcher:
             for part in text_slices(batch["text"]):
                 yield self._leaks(batch[part])
 
+    def are_clean(self, texts: pa.Array) -> np.ndarray:
+        clean = np.ones(len(texts), bool)
+        for part in text_slices(texts) if self._index else ():
+            clean[part.start + self._occurrences(to_strings(texts[part]))["document"]] = False
+        return clean
+
     def _occurrences(self, texts: list[str]) -> pd.DataFrame:
         """Every passage found, with its document and its span in that document's own characters."""
         folded, bounds, places, origins = self._folding.fold(texts)
@@ -96,40 +106,47 @@ class _Searcher:
         )
 
 
-def _leaks_of_block(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    searcher = share(texts.sparkSession, _Searcher(items.toArrow(), matching))
-    leaks = materialize(texts.mapInArrow(lambda batches: searcher.value.leaks_in(batches), _LEAKS))
-    searcher.destroy()
-    return leaks
+def _searchers(benchmark: DataFrame, matching: Matching) -> Iterator[Broadcast]:
+    """A broadcast `_Searcher` for each block of the benchmark in turn. There is at least one."""
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+    placed = with_offsets(items, ["item_id", "text"], {"before": "length(text) + 1"})
+    blocks = placed.selectExpr("item_id", "text", f"before div {BLOCK_CHARACTERS} AS block")
+    for block in range(blocks.selectExpr("coalesce(max(block), 0)").first()[0] + 1):
+        yield share(benchmark.sparkSession, _Searcher(blocks.where(F.col("block") == block).toArrow(), matching))
 
 
-def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), block_characters: int = 2**20
-) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row for each document and benchmark item (``item_id``, ``text``) of which it holds a passage.
 
     Besides ``doc_id``, ``doc_key`` (see `document_key`) and ``item_id``, a row has the share of the item's
     passages that were found as ``coverage``, the fewest ``edits`` of any, and the characters from ``start`` to
     before ``end`` that hold them all; ``start`` may be off by the number of edits.
 
-    The documents are read once per ``block_characters`` of benchmark. Null and empty texts on either side match
+    The documents are read once per `BLOCK_CHARACTERS` of benchmark. Null and empty texts on either side match
     nothing, null ids are reported as null, and repeated rows on either side are reported once.
     """
     texts = docs.select(document_key().alias("doc_key"), whole_text().alias("text"))
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
 
-    def search() -> DataFrame:
-        placed = with_offsets(items, ["item_id", "text"], {"before": "length(text) + 1"})
-        blocks = placed.selectExpr("item_id", "text", f"before div {block_characters} AS block")
-        last = blocks.selectExpr("coalesce(max(block), 0)").first()[0]
-        found = (_leaks_of_block(texts, blocks.where(F.col("block") == block), matching) for block in range(last + 1))
-        return reduce(DataFrame.union, found).distinct().select("doc_key.doc_id", "*")
+    def search(searcher: Broadcast) -> DataFrame:
+        leaks = materialize(texts.mapInArrow(lambda batches: searcher.value.leaks_in(batches), _LEAKS))
+        searcher.destroy()
+        return leaks
+
+    found = reduce(DataFrame.union, map(search, _searchers(benchmark, matching)))
+    return found.distinct().select("doc_key.doc_id", "*")
+
+
+def _is_clean(searcher: Broadcast) -> Column:
+    @F.arrow_udf("boolean")
+    def is_clean(texts: pa.Array) -> pa.Array:
+        return pa.array(searcher.value.are_clean(texts))
 
-    return materialize_result(docs.sparkSession, search)
+    return is_clean(whole_text())
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows of ``docs`` in which `find_leaks` finds nothing."""
-    key = unused_name(docs, "doc_key")
-    contaminated = find_leaks(docs, benchmark, matching).select(F.col("doc_key").alias(key))
-    return docs.withColumn(key, document_key()).join(contaminated, key, "left_anti").drop(key)
+    """The rows of ``docs`` in which `find_leaks` would find nothing. They are filtered in place, without a join."""
+    for block, searcher in enumerate(_searchers(benchmark, matching)):
+        # Storing what the last block has left keeps a task from needing two indexes at once.
+        docs = (materialize(docs) if block else docs).where(_is_clean(searcher))
+    return docs
