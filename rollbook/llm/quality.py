@@ -1,8 +1,8 @@
 """A text classifier on supervised subword embeddings (Joulin et al., 2017; Bojanowski et al., 2017).
 
-The features of a text are its words, its pairs of neighbouring words and the character n-grams of its words. Each
-is hashed to a row of an embedding table. The mean of those rows goes through a linear layer and a softmax, and
-both are learnt by stochastic gradient descent.
+Words, their character n-grams and pairs of neighbouring words are each hashed to a row of an embedding table. A
+word's vector is the mean of its own row and those of its n-grams, and a text's vector is the mean over its words
+and pairs. That goes through a linear layer and a softmax. Table and layer are learnt by stochastic gradient descent.
 """
 
 from dataclasses import dataclass
@@ -62,11 +62,12 @@ def features_of(texts: pa.Array) -> Features:
 
 
 def feature_shares(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct buckets of a single text, and the share of its features that each has."""
+    """The distinct buckets of a single text, and the share that each has in its vector."""
     features = features_of(text)
-    repeats = np.bincount(features.words, minlength=features.owners.max() + 1)[features.owners]
+    per_word = np.bincount(features.owners)
+    weights = (np.bincount(features.words, minlength=len(per_word)) / per_word)[features.owners]
     buckets, place = np.unique(np.concatenate([features.word_buckets, features.pair_buckets]), return_inverse=True)
-    counts = np.bincount(place, np.concatenate([repeats, np.ones(len(features.words))]))
+    counts = np.bincount(place, np.concatenate([weights, np.ones(len(features.words))]))
     return buckets.astype(np.int32), (counts / max(counts.sum(), 1)).astype(np.float32)
 
 
@@ -87,10 +88,10 @@ class SubwordClassifier:
         features = features_of(texts)
 
         def total(of_bucket: np.ndarray) -> np.ndarray:
-            of_word = np.bincount(features.owners, of_bucket[features.word_buckets])
+            of_word = np.bincount(features.owners, of_bucket[features.word_buckets]) / np.bincount(features.owners)
             return np.bincount(features.texts, of_word[features.words] + of_bucket[features.pair_buckets], len(texts))
 
-        number = np.bincount(features.texts, np.bincount(features.owners)[features.words] + 1, len(texts))
+        number = 2 * np.bincount(features.texts, minlength=len(texts))
         logits = np.column_stack([total(of_class) for of_class in self.bucket_logits])
         return softmax(logits / np.maximum(number, 1)[:, None] + self.bias)[:, 1]
 
