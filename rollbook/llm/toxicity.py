@@ -12,6 +12,7 @@ and those that are much more frequent in its own kind of text.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -38,7 +39,11 @@ _LEAST_CERTAINTY = 10
 # Windows are graded by how many of these numbers of bytes the toxic dictionary saves.
 _SAVINGS = np.array([4, 9, 14, 20, 30])
 
+# Evidence counts in full up to about this log-likelihood ratio, and beyond it by its logarithm.
+_EVIDENCE_SCALE = 8
+
 _FOLDS = 4
+_RECODED_BYTES = 2**18
 
 
 def recode(texts: pa.Array, folding: Folding) -> list[np.ndarray]:
@@ -59,22 +64,27 @@ def recode(texts: pa.Array, folding: Folding) -> list[np.ndarray]:
     return [codes[first:last] for first, last in pairwise(np.searchsorted(starts, folded.bounds))]
 
 
-def _sightings(recoded: Sequence[np.ndarray]) -> pd.DataFrame:
-    """Every use of a ``code`` that has several, with the number of its ``text``.
+class Sightings(NamedTuple):
+    """The distinct ``codes`` of a sample, and for every use of one its number among them and that of its text."""
 
-    A word between the same neighbours as in an earlier text is left out, or the rare words of a text with many
-    near copies would seem telling.
-    """
+    codes: np.ndarray
+    code_numbers: np.ndarray
+    text_numbers: np.ndarray
+
+
+def _sightings(recoded: Sequence[np.ndarray]) -> Sightings:
+    """A word between the same neighbours as before is left out, or near copies would make their rare words telling."""
     codes = np.concatenate([np.empty((0, len(_STEM_LENGTHS) + 1), np.uint64), *recoded])
     texts = np.repeat(np.arange(len(recoded), dtype=np.int32), [len(words) for words in recoded])
     words = codes[:, -1]
     is_new = ~pd.Index((np.roll(words, 1) * MULTIPLIER + words) * MULTIPLIER + np.roll(words, -1)).duplicated()
-    columns = (pd.DataFrame({"code": column[is_new], "text": texts[is_new]}) for column in codes.T)
-    return pd.concat(seen[seen["code"].duplicated(keep=False)] for seen in columns)
+    numbers, distinct = pd.factorize(codes[is_new].ravel(), size_hint=2**16)
+    return Sightings(distinct, numbers, np.repeat(texts[is_new], codes.shape[1]))
 
 
 def _dictionary_content(codes: np.ndarray, own: np.ndarray, other: np.ndarray) -> bytes:
     """The codes for one kind of text, given how often each was seen in its ``own`` and in the ``other`` kind."""
+    codes, own, other = (values[own + other > 1] for values in (codes, own, other))
     both = own + other
     share = (own.sum() + 1) / (both.sum() + 2)
     certainty = sum(n * np.log(np.maximum(n, 1) / (both * part)) for n, part in ((own, share), (other, 1 - share)))
@@ -95,9 +105,11 @@ class Dictionaries:
     toxic: bytes
 
     @classmethod
-    def train(cls, sightings: pd.DataFrame, labels: np.ndarray) -> "Dictionaries":
-        number, codes = pd.factorize(sightings["code"].to_numpy())
-        ordinary, toxic = (np.bincount(number, labels[sightings["text"]] == kind, len(codes)) for kind in (0, 1))
+    def train(cls, sightings: Sightings, labels: np.ndarray, held_out: Sequence[int] = ()) -> "Dictionaries":
+        is_used = ~np.isin(np.arange(len(labels)), held_out)
+        codes, code_numbers, text_numbers = sightings
+        seen = (code_numbers[(is_used & (labels == kind))[text_numbers]] for kind in (0, 1))
+        ordinary, toxic = (np.bincount(numbers, minlength=len(codes)) for numbers in seen)
         return cls(_dictionary_content(codes, ordinary, toxic), _dictionary_content(codes, toxic, ordinary))
 
     def savings(self, recoded: Sequence[np.ndarray]) -> list[np.ndarray]:
@@ -134,14 +146,14 @@ def _grade_evidence(grades: Sequence[np.ndarray], labels: np.ndarray) -> np.ndar
 
 
 def _summaries(grades: Sequence[np.ndarray], evidence: np.ndarray) -> np.ndarray:
-    """Per text: 1, the most evidence in any run of its windows, and the log of their number.
+    """Per text, 1 and the most evidence in any run of its windows, on a flattening scale.
 
-    The run lets one toxic paragraph mark a long text, and the number allows for its many chances to seem so.
+    The run lets one toxic paragraph mark a long text. It is discounted by the number of places it could start at.
     """
-    rows = np.ones((len(grades), 3))
+    rows = np.ones((len(grades), 2))
     for row, of_text in zip(rows, grades):
         sums = np.concatenate([[0], np.cumsum(evidence[of_text])])
-        row[1:] = np.log1p((sums - np.minimum.accumulate(sums)).max()), np.log(len(sums))
+        row[1] = np.arcsinh(((sums - np.minimum.accumulate(sums)).max() - np.log(len(sums))) / _EVIDENCE_SCALE)
     return rows
 
 
@@ -175,13 +187,15 @@ class CompressionClassifier:
 
 def fit(examples: Examples) -> CompressionClassifier:
     """Train the dictionaries, and calibrate with ones that have not seen the text. No examples give 0.5."""
-    folding, labels = Folding(), examples.labels
-    recoded = [words for part in text_slices(examples.texts) for words in recode(examples.texts[part], folding)]
+    folding, (texts, labels) = Folding(), examples
+    recoded = [words for part in text_slices(texts, _RECODED_BYTES) for words in recode(texts[part], folding)]
     sightings = _sightings(recoded)
     grades = [None] * len(recoded)
     for fold in range(_FOLDS):
-        unaware = Dictionaries.train(sightings[sightings["text"] % _FOLDS != fold], labels)
-        grades[fold::_FOLDS] = unaware.grades(recoded[fold::_FOLDS])
+        held_out = np.argsort(labels, kind="stable")[fold::_FOLDS]
+        unaware = Dictionaries.train(sightings, labels, held_out)
+        for number, of_text in zip(held_out, unaware.grades([recoded[number] for number in held_out])):
+            grades[number] = of_text
     evidence = _grade_evidence(grades, labels)
     weights = _fit_logistic(_summaries(grades, evidence), labels)
     return CompressionClassifier(folding, Dictionaries.train(sightings, labels), evidence, weights)
