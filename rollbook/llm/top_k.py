@@ -18,6 +18,7 @@ from rollbook.llm.arrays import unfold
 from rollbook.sources.scratch import materialize, materialize_result
 
 _BIN_BITS = 10
+_LARGEST_SCORE = 2**63 - 1
 
 # How many scores of a tile are in memory at a time.
 _SCORES_AT_ONCE = 2**20
@@ -47,7 +48,10 @@ def _scored(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[dict, np.
     for first in range(0, len(queries), step):
         state = {name: values[first : first + step] for name, values in states.items()}
         is_other = candidates["vec_id"].to_numpy() != state["query_id"][:, None]
-        yield state, (left[first : first + step] @ right.T).astype(np.int64), is_other
+        some = left[first : first + step]
+        if largest_sum > _LARGEST_SCORE and (np.abs(some.astype(np.float64) @ right.T)[is_other] >= 2**63).any():
+            raise OverflowError("an inner product does not fit 64 bits")
+        yield state, (some @ right.T).astype(np.int64), is_other
 
 
 def _histograms(queries: pa.Table, candidates: pa.Table) -> Iterator[dict]:
@@ -123,9 +127,7 @@ def _search(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int)
     queries, of_queries = _usable(queries, "query_id")
     candidates, of_candidates = _usable(candidates, "vec_id")
     # No score is beyond the product of the lengths. The margin covers the rounding in them.
-    reach = int(of_queries.longest * of_candidates.longest * (1 + 1e-9)) + 1
-    if reach >= 2**63:
-        raise OverflowError("the vectors are so long that their inner products may not fit 64 bits")
+    reach = min(int(of_queries.longest * of_candidates.longest * (1 + 1e-9)) + 1, _LARGEST_SCORE)
     query_blocks = ("query_block", of_queries.number // block_rows + 1)
     candidate_blocks = ("candidate_block", of_candidates.number // block_rows + 1)
 
@@ -157,8 +159,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 8
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. The candidate with the query's own id is left out.
 
     A row takes no part if its id, its vector or a component is null. Of the vectors under one id the greatest
-    counts, so repeated rows count once. A short or empty vector is padded with zeros. Raises `OverflowError` if
-    a score might not fit 64 bits.
+    counts, so repeated rows count once. A short or empty vector is padded with zeros. A score that does not
+    fit 64 bits fails the job rather than wrap around.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -40,8 +40,9 @@ def test_odd_rows_and_fewer_candidates_than_k(spark):
     assert search(spark, usable[:1], k=1) == []
 
 
-def test_scores_beyond_64_bits_are_refused(spark):
-    with pytest.raises(OverflowError):
+def test_only_a_score_that_is_needed_must_fit_64_bits(spark):
+    assert search(spark, [(0, [2**40]), (1, [-(2**22)]), (2, [3])], k=2) == [(0, 1, 2, 3 * 2**40), (0, 2, 1, -(2**62))]
+    with pytest.raises(Exception, match="does not fit 64 bits"):
         search(spark, [(0, [2**32]), (1, [2**32])], k=1)
 
 
