@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup_join
-from rollbook.sources.scratch import materialize, materialize_result
+from rollbook.sources.scratch import Passes, materialize
 
 
 def _with_lowest_parent(links: DataFrame, of: str) -> DataFrame:
@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     No step adds edges, and the neighbours of a node are reduced by aggregation, so it may have any number.
     """
     ordered = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    links = materialize(ordered.distinct())
+    passes = Passes(edges.sparkSession)
+    links = passes.store(ordered.distinct)
     while not _are_stars(links):
-        links = materialize_result(edges.sparkSession, partial(_flattened, links))
+        links = passes.store(partial(_flattened, links))
     return links.withColumnRenamed("parent", "root")
