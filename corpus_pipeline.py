@@ -4,6 +4,7 @@ Every stage takes the documents that the one before has kept, and the folder wit
 last return the columns they were given.
 """
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,8 @@ from rollbook.llm import decontamination, jaccard, line_dedup, packing, quality
 from rollbook.llm.corpus import CorpusTables
 from rollbook.llm.documents import score_of
 from rollbook.llm.tokens import Encoder
-from rollbook.sources.scratch import materialize_result
+from rollbook.session import build_session
+from rollbook.sources.scratch import Passes
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,7 +56,19 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the corpus's documents. Each result is written as Parquet and read again by the next."""
-    docs = CorpusTables(spark, data_dir).documents
+    docs, results = CorpusTables(spark, data_dir).documents, Passes(spark)
     for _, stage in STAGES:
-        docs = materialize_result(spark, partial(stage, spark, docs, data_dir))
+        docs = results.store(partial(stage, spark, docs, data_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a table of documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the pieces of the sequences, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
