@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.documents import whole_text
 from rollbook.llm.sharing import share
 from rollbook.llm.tokens import Encoder
+from rollbook.operators import bloom
 from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.sources.warehouse import Warehouse
 
@@ -50,15 +51,17 @@ def _net(entries: DataFrame, *keys: str) -> DataFrame:
 
 
 def signed_entries(ledger: DataFrame, counts: DataFrame, deleted: DataFrame) -> DataFrame:
-    """The entries that take the ``deleted`` ids out of ``ledger`` and then bring it to the given ``counts``."""
-    touched = (
-        counts.selectExpr("doc_id AS touched_id", "tokenizer_version AS touched_version", "false AS is_deleted")
-        .union(deleted.selectExpr("doc_id", "NULL", "true"))
-        .distinct()
-    )
-    is_outdated = F.expr("doc_id = touched_id AND (is_deleted OR tokenizer_version <=> touched_version)")
+    """The entries that take the ``deleted`` ids out of ``ledger`` and then bring it to the given ``counts``.
+
+    A Bloom filter of the touched ids sifts the ledger where it lies, so a small batch shuffles little of it.
+    """
+    revised = counts.selectExpr("bigint(doc_id) AS doc_id", "tokenizer_version AS version", "false AS is_deleted")
+    touched = materialize(revised.union(deleted.selectExpr("doc_id", "NULL", "true")).distinct())
+    is_outdated = F.expr("doc_id = touched_id AND (is_deleted OR tokenizer_version <=> version)")
+    suspects = bloom.sift(ledger, touched, "doc_id")
+    outdated = suspects.join(touched.withColumnRenamed("doc_id", "touched_id"), is_outdated, "left_semi")
     credits = counts.selectExpr("doc_id", *_GROUP, "1L AS n_documents", "coalesce(n_tokens, 0) AS n_tokens")
-    debits = ledger.join(touched, is_outdated, "left_semi").selectExpr("doc_id", *_GROUP, "-n_documents", "-n_tokens")
+    debits = outdated.selectExpr("doc_id", *_GROUP, "-n_documents", "-n_tokens")
     return _net(credits.union(debits), "doc_id", *_GROUP)
 
 

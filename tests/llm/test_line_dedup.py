@@ -18,7 +18,8 @@ def brute_force(rows, min_documents):
     for doc in rows:
         for line in (doc[1] or "").split("\n"):
             holders[key_of(line)].add(doc)
-    keepers = {key: in_order(docs)[-1] for key, docs in holders.items() if len(key) >= 20 and len(docs) >= min_documents}
+    common = (key for key, docs in holders.items() if len(key) >= 20 and len(docs) >= min_documents)
+    keepers = {key: in_order(holders[key])[-1] for key in common}
     for doc in rows:
         lines = (doc[1] or "").split("\n")
         kept = [line for line in lines if keepers.get(key_of(line), doc) == doc]
@@ -28,8 +29,9 @@ def brute_force(rows, min_documents):
 @pytest.mark.parametrize("min_documents", [2, 3, 5])
 def test_hashes_that_span_ranges_and_batches_are_judged_as_by_brute_force(spark, small_batches, min_documents):
     random = Random(min_documents)
-    edge_cases = ["", "é" * 19, "é" * 20, "É" * 20, "😀" * 19, f"\x0b {BANNER.upper()}\r", f"\xa0{BANNER}", "Ab" + "é" * 18]
-    lines = [*edge_cases, "aB" + "é" * 18, *[BANNER] * 40, *(f"a line with the number {number}" for number in range(90))]
+    at_the_limit = ["", "é" * 19, "é" * 20, "É" * 20, "😀" * 19, "Ab" + "é" * 18, "aB" + "é" * 18]
+    banners = [*[BANNER] * 40, f"\x0b {BANNER.upper()}\r", f"\xa0{BANNER}"]
+    lines = [*at_the_limit, *banners, *(f"a line with the number {number}" for number in range(90))]
     rows = [(doc_id, "\n".join(random.choices(lines, k=random.randrange(9)))) for doc_id in range(100)]
     rows += [*ODD_ROWS, *rows[-10:], (None, BANNER), *[(500, f"{BANNER}\n{BANNER}")] * 40]
     docs = documents(spark, rows)
@@ -42,7 +44,7 @@ def test_a_bitmap_holds_runs_instead_of_lines(spark):
     long_text = "\n".join(["kept", "kept", *[BANNER] * 100_000, "kept", BANNER])
     docs = documents(spark, [(1, long_text), (2, BANNER), (3, BANNER), (4, "alone")])
     bitmaps = keep_bitmaps(docs)
-    assert sorted(tuples(bitmaps.select("doc_key.doc_id", "flips"))) == [(1, [2, 100_002, 100_003, 100_004]), (2, [0, 1])]
+    assert dict(tuples(bitmaps.select("doc_key.doc_id", "flips"))) == {1: [2, 100_002, 100_003, 100_004], 2: [0, 1]}
     kept = apply_bitmaps(docs, bitmaps)
     assert tuples(kept, "doc_id", "text") == [(1, "kept\nkept\nkept"), (2, ""), (3, BANNER), (4, "alone")]
     assert_columns_pass(kept, docs)

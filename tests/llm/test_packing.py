@@ -2,6 +2,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 from random import Random
 
+from rollbook.llm import packing
 from rollbook.llm.packing import LevelPacker, assemble_sequences, pack_documents
 from rollbook.llm.tokens import Encoder
 from tests.llm.support import ODD_ROWS, documents, ids_in, in_order, sentence
@@ -22,7 +23,8 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
         assert levels[window] <= 12 and sum_of_squares(levels) == least
 
 
-def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, encode, small_batches):
+def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, encode, small_batches, monkeypatch):
+    monkeypatch.setattr(packing, "_LEAST_PACKER_BYTES", 1)
     rows = [*ODD_ROWS, (1, "a " * 63), (2, "a " * 64), *((seed, sentence(seed, seed % 40)) for seed in range(3, 200))]
     pieces = pack_documents(documents(spark, rows), Encoder(), end_id=1, capacity=64)
     placed = pieces.collect()

@@ -7,7 +7,7 @@ from rollbook.llm.token_ledger import COUNTS, ENTRIES, TOTALS, commit_batch, cou
 from rollbook.llm.tokens import Encoder
 from rollbook.sources.warehouse import Change
 from tests.llm.support import ODD_ROWS, documents, in_order
-from tests.support import table, tuples
+from tests.support import rows_shuffled, table, tuples
 
 
 @pytest.fixture
@@ -54,6 +54,15 @@ def test_repeated_rows_and_nulls_are_counted_and_can_be_taken_back(commit):
     assert commit("b", [(1, None, None, None, 3), odd[-1]], deleted=[2]) == [(None, None, None, 3, 5)]
 
 
+def test_a_small_batch_does_not_shuffle_a_large_ledger(spark, warehouse, commit, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    counts = spark.range(50_000).selectExpr("id", "'web'", "'en'", "'v1'", "2")
+    commit_batch(warehouse, "all", counts.toDF("doc_id", "source", "lang", "tokenizer_version", "n_tokens"))
+    with rows_shuffled(spark) as shuffled:
+        assert commit("one", deleted=[7]) == [("web", "en", "v1", 49_999, 99_998)]
+    assert shuffled() < 1000
+
+
 def test_a_batch_counts_once_whether_it_was_stopped_or_comes_again_late(commit, warehouse, monkeypatch):
     insert = [(1, "web", "en", "v1", 10), (2, "web", "en", "v1", 1)]
     with monkeypatch.context() as patch, pytest.raises(OSError):
