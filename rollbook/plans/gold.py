@@ -16,7 +16,7 @@ from rollbook.operators.joins import lookup_join
 from rollbook.operators.limits import estimated_rows
 from rollbook.operators.numbering import number_by_key, number_in_order
 from rollbook.plans import views
-from rollbook.plans.facts import Cube, Star, cube_cells, with_island_group
+from rollbook.plans.facts import Cube, SilverFacts, Star, cube_cells, with_island_group
 from rollbook.schemas import COUNTS, YEARS
 from rollbook.session import run_together
 from rollbook.sources.scratch import materialize, scratch_scope
@@ -99,13 +99,19 @@ def _store(change: Change, table: str, build: Callable[..., DataFrame], *inputs)
     return enforce(table, change.read(table), *CONSTRAINTS[table])
 
 
+def _condensed(silver: DataFrame) -> DataFrame:
+    """A few stored rows with the same regions, years and totals as ``silver``, from one scan of it."""
+    of_facts = (F.when(education.is_fact(), F.col(name)).alias(name) for name in ("school_type_clean", "grade_level"))
+    groups = silver.groupBy("region_clean", "sy", *YEARS, *of_facts)
+    return materialize(groups.agg(*(F.sum(count).alias(count) for count in COUNTS)))
+
+
 def store_dimensions(change: Change, silver: DataFrame, islands: DataFrame) -> None:
-    """The first half of the stage: replace the four dimension tables, after one scan of ``silver``."""
-    present = materialize(silver.select("region_clean", "sy", *YEARS).distinct())
+    """The first half of the stage: replace the four dimension tables."""
     run_together(
         change.spark,
-        partial(_store, change, DIM_REGION, dim_region, present, islands),
-        partial(_store, change, DIM_ACADEMIC_YEAR, dim_academic_year, present),
+        partial(_store, change, DIM_REGION, dim_region, silver, islands),
+        partial(_store, change, DIM_ACADEMIC_YEAR, dim_academic_year, silver),
         partial(_store, change, DIM_SCHOOL_TYPE, dim_school_type, change.spark),
         partial(_store, change, DIM_GRADE_LEVEL, dim_grade_level, change.spark),
     )
@@ -116,9 +122,9 @@ def keyed_facts(stored: Snapshot, silver: DataFrame) -> DataFrame:
     return fact_enrollment(silver, stored.read(DIM_REGION), stored.read(DIM_ACADEMIC_YEAR))
 
 
-def publish_views(change: Change) -> None:
+def publish_views(change: Change, silver: DataFrame, islands: DataFrame) -> None:
     """Store the facts' `cube`, and publish each view from it as plain Parquet for readers without this library."""
-    change.replace(CUBE, cube_cells(star(change)))
+    change.replace(CUBE, cube_cells(SilverFacts(silver, islands)))
     facts = cube(change)
 
     def publish(name: str) -> None:
@@ -133,9 +139,13 @@ def rebuild(change: Change, silver: DataFrame, islands: DataFrame) -> int:
 
     Raises `ConstraintError` if a table violates its `CONSTRAINTS`, so that the change is not committed.
     """
-    store_dimensions(change, silver, islands)
-    fact_count = _store(change, FACT, keyed_facts, change, silver)
-    publish_views(change)
+    condensed = _condensed(silver)
+
+    def store_star() -> int:
+        store_dimensions(change, condensed, islands)
+        return _store(change, FACT, keyed_facts, change, silver)
+
+    fact_count, _ = run_together(change.spark, store_star, partial(publish_views, change, condensed, islands))
     logger.info("Gold: %d facts", fact_count)
     return fact_count
 
