@@ -28,28 +28,22 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
-    """Per ``fingerprint``: one of its rows as ``set_id``, its ``size``, its ``copies`` and its ``first`` document."""
+    """Per ``fingerprint``: one of its rows as ``set_id``, its profile, its ``copies`` and its ``first`` document."""
     return (
         profiles.where("size > 0")
         .groupBy("fingerprint")
         .agg(
             F.expr("min(row_id) AS set_id"),
-            F.expr("min(size) AS size"),
+            *(F.any_value(name).alias(name) for name in ("size", "prefix", "n_rare")),
             F.expr("count(*) AS copies"),
             F.expr("min(struct(doc_key.doc_id IS NULL AS lacks_id, doc_key)) AS first"),
         )
     )
 
 
-def _cell_members(
-    texts: DataFrame, profiles: DataFrame, sets: DataFrame, width: int, threshold: Fraction, boundary: int | None
-) -> DataFrame:
+def _cell_members(texts: DataFrame, sets: DataFrame, width: int, threshold: Fraction, boundary: int) -> DataFrame:
     """The sets that may be similar to another, with their cells and all their shingles."""
-    prefixes = profiles.withColumnRenamed("row_id", "set_id").join(sets, "set_id", "left_semi")
-    prefixes = materialize(prefixes.select("set_id", "size", "prefix", "n_rare"))
-    if boundary is None:
-        boundary = set_candidates.choose_boundary(prefixes, threshold)
-    guests = set_candidates.cell_guests(prefixes, threshold, boundary)
+    guests = set_candidates.cell_guests(sets, threshold, boundary)
     guests = materialize(guests.join(sets.select("set_id", "size"), "set_id"))
     wanted = set_tiles.plan_cells(guests).join(sets.select("set_id", "copies", "first.doc_key"), "set_id")
     # The wanted sets grow with the corpus, so they are not broadcast. Hashing them spares sorting the texts.
@@ -102,7 +96,8 @@ def similarity_groups(
     def join() -> DataFrame:
         profiles = materialize(profile_sets(texts, width, exact).withColumn("row_id", F.monotonically_increasing_id()))
         sets = materialize(_distinct_sets(profiles))
-        members = partial(_cell_members, texts, profiles, sets, width, exact, boundary)
+        largest_small = set_candidates.choose_boundary(sets, exact) if boundary is None else boundary
+        members = partial(_cell_members, texts, sets, width, exact, largest_small)
         compare = set_tiles.count_links if count_links else set_tiles.connect
         groups = _grouped(profiles, sets, materialize_result(spark, lambda: compare(members(), exact)))
         return groups if count_links else groups.drop("n_links")
