@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import text_slices, to_strings
-from rollbook.llm.documents import document_key, whole_text
+from rollbook.llm.documents import KEY_TYPE, document_key, whole_text
 from rollbook.llm.folding import Folding
 from rollbook.llm.qgram_filter import PassageIndex
 from rollbook.llm.sharing import share
@@ -27,7 +27,7 @@ from rollbook.sources.scratch import materialize
 # So much of the benchmark, give or take one item, is indexed at a time. That takes up to about 100 MB.
 BLOCK_CHARACTERS = 2**20
 
-_LEAKS = "doc_key struct<doc_id: long, doc_hash: long>, item_id long, start long, end long, edits long, coverage double"
+_LEAKS = f"doc_key {KEY_TYPE}, item_id long, start long, end long, edits long, coverage double"
 
 
 @dataclass(frozen=True)

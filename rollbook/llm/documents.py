@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from rollbook.llm.arrays import text_slices
 from rollbook.llm.sharing import share
 
+KEY_TYPE = "struct<doc_id: long, doc_hash: long>"
+
 # A trained classifier, of a size that does not grow with the corpus: texts to one probability each.
 Model = Callable[[pa.Array], np.ndarray]
 
@@ -27,7 +29,8 @@ def texts_of(docs: DataFrame) -> DataFrame:
 def document_key() -> Column:
     """The struct (``doc_id``, ``doc_hash``), which tells documents apart even if their ids are null or repeated."""
     doc_id = F.col("doc_id").cast("long")
-    return F.struct(doc_id.alias("doc_id"), F.xxhash64(doc_id, whole_text()).alias("doc_hash"))
+    # A stored key has nullable fields. With any other type, a join with it would cast and shuffle again.
+    return F.struct(doc_id, F.xxhash64(doc_id, whole_text())).cast(KEY_TYPE)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import MULTIPLIER, split_words, text_slices
+from rollbook.llm.documents import KEY_TYPE
 from rollbook.llm.sharing import share
 
 # Shingles are counted in a table of fixed size, by the leading bits of their hash: 32 MB at any corpus size.
@@ -23,7 +24,7 @@ _COUNTER_PARTS = 256
 # than this many documents, or else in more than a two-millionth of all occurrences.
 COMMON_COUNT = 1000
 
-_PROFILES = "doc_key struct<doc_id: long, doc_hash: long>, fingerprint binary, size int, prefix array<long>, n_rare int"
+_PROFILES = f"doc_key {KEY_TYPE}, fingerprint binary, size int, prefix array<long>, n_rare int"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:

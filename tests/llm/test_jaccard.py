@@ -7,7 +7,7 @@ from rollbook.llm import set_candidates, set_tiles, shingles
 from rollbook.llm.components import connected_components
 from rollbook.llm.jaccard import drop_near_duplicates, similarity_groups
 from tests.llm.support import ODD_ROWS, assert_columns_pass, documents, in_order, prose, sentence
-from tests.support import rows_shuffled, table, tuples
+from tests.support import physical_plan, rows_shuffled, table, tuples
 
 
 def brute_force(rows, width=5, threshold=Fraction(4, 5)):
@@ -83,10 +83,12 @@ def test_a_large_group_of_near_copies_is_connected_without_meeting_in_all_tiles(
     assert tuples(connected_components(spark.createDataFrame(findings)), "root") == [(0,)] * 1999
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     text = sentence(1, 60)
     docs = documents(spark, [(3, text), (2, f"{text} more"), (2, f"{text} more"), (None, text), *ODD_ROWS])
     kept = drop_near_duplicates(docs)
+    assert physical_plan(kept, "simple").count("Exchange hashpartitioning") == 2
     assert in_order(kept.select("doc_id", "text").collect()) == in_order({(2, f"{text} more"), *ODD_ROWS})
     assert_columns_pass(kept, docs)
 
