@@ -23,6 +23,9 @@ _BLOCK_ELEMENTS = 2**19
 _SPREAD_BLOCKS = 32
 _SPREAD_BLOCK_SETS = 100
 
+# Where only one block of a cell meets the others, blocks cost no copies and are this many times smaller.
+_PROBES_PER_BLOCK = 4
+
 # How many entries of the matrix of sets by elements are in memory at a time.
 _MATRIX_ENTRIES = 2**22
 
@@ -89,19 +92,23 @@ def _compare_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
 
 
 def _seats(members: DataFrame) -> DataFrame:
-    """One row for each set in each of its cells, with its ``block`` there."""
+    """One row for each set in each of its cells."""
     return members.selectExpr("*", "inline(cells)").selectExpr(
         "* EXCEPT (cells)",
         "size(shingles) AS size",
         "filter(cells.cell, other -> other < cell) AS earlier_cells",
-        "int(pmod(xxhash64(set_id), blocks)) AS block",
     )
 
 
-def _compare_with(seats: DataFrame, other_blocks: str, threshold: Fraction) -> DataFrame:
-    """Send each set to the tiles of its own block with the ``other_blocks``, and compare each tile."""
+def _one_of(blocks: str) -> str:
+    return f"int(pmod(xxhash64(set_id), {blocks}))"
+
+
+def _compare_with(seats: DataFrame, block: str, other_blocks: str, threshold: Fraction) -> DataFrame:
+    """Send each set to the tiles of its own ``block`` with the ``other_blocks``, and compare each tile."""
     tiles = (
-        seats.selectExpr("*", f"explode({other_blocks}) AS other")
+        seats.withColumn("block", F.expr(block))
+        .selectExpr("*", f"explode({other_blocks}) AS other")
         .selectExpr("* EXCEPT (other)", "least(block, other) AS left_block", "greatest(block, other) AS right_block")
         .groupBy("cell", "left_block", "right_block")
     )
@@ -114,23 +121,25 @@ def count_links(members: DataFrame, threshold: Fraction) -> DataFrame:
     Returns rows of ``set_id``, a ``root`` that it is connected with, and ``n_links``. These add up to the
     ``copies`` of all other sets that are similar to it.
     """
-    return _compare_with(_seats(members), "sequence(0, blocks - 1)", threshold)
+    return _compare_with(_seats(members), _one_of("blocks"), "sequence(0, blocks - 1)", threshold)
 
 
 def connect(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Connect the same sets as `count_links`, with work that is linear in the size of a group of near copies.
 
-    Every set first meets one block of its cell, which unites most of such a group. After that, only the strays
-    outside the cell's main component have to meet anyone. So ``n_links`` does not count all links.
+    Every set first meets one small block of its cell, which unites most of such a group. After that, only the
+    strays outside the cell's main component have to meet anyone. So ``n_links`` does not count all links.
     """
-    seats = materialize(_seats(members))
-    first = materialize(_compare_with(seats, "sequence(0, if(block = 0, blocks - 1, 0))", threshold))
+    seats = materialize(_seats(members)).withColumn("probes", F.expr(f"(blocks - 1) * {_PROBES_PER_BLOCK} + 1"))
+    first = materialize(_compare_with(seats, _one_of("probes"), "sequence(0, if(block = 0, probes - 1, 0))", threshold))
     roots = connected_components(first.select("set_id", "root")).withColumnRenamed("node", "set_id")
-    waiting = seats.where("block > 0").join(roots, "set_id", "left").withColumn("root", F.nvl("root", "set_id"))
-    stray_blocks = "int(ceil(max(blocks) * (1 - max(count) / sum(count)))) AS stray_blocks"
+    waiting = seats.where(f"{_one_of('probes')} > 0").join(roots, "set_id", "left")
+    waiting = waiting.withColumn("root", F.nvl("root", "set_id"))
+
     components = waiting.groupBy("cell", "blocks", "root").count()
+    stray_blocks = "int(ceil(max(blocks) * (1 - max(count) / sum(count)))) AS stray_blocks"
     cells = components.groupBy("cell").agg(F.expr("max_by(root, count) AS main"), F.expr(stray_blocks))
-    block = "if(root = main, block, blocks + int(pmod(xxhash64(set_id), stray_blocks)))"
-    reseated = lookup_join(waiting, materialize(cells.where("stray_blocks > 0")), ["cell"], "inner")
-    others = "sequence(if(root = main, blocks, 1), blocks + stray_blocks - 1)"
-    return first.union(_compare_with(reseated.withColumn("block", F.expr(block)), others, threshold))
+    unsettled = lookup_join(waiting, materialize(cells.where("stray_blocks > 0")), ["cell"], "inner")
+    block = f"if(root = main, {_one_of('blocks')}, blocks + {_one_of('stray_blocks')})"
+    others = "sequence(if(root = main, blocks, 0), blocks + stray_blocks - 1)"
+    return first.union(_compare_with(unsettled, block, others, threshold))
