@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rollbook.llm.arrays import MULTIPLIER, code_points, split_words, to_strings
-from rollbook.llm.training import Examples, draw_examples
+from rollbook.llm.training import Examples, draw_examples, fit_in_task
+from rollbook.sources.scratch import scratch_scope
 
 _BUCKET_BITS = 19
 _GRAM_LENGTHS = range(3, 6)
@@ -118,8 +119,9 @@ def fit(examples: Examples, dimensions: int = 8, epochs: int = 5, rate: float =
     return SubwordClassifier(output @ embeddings.T, bias)
 
 
+@scratch_scope()
 def train(
     docs: DataFrame, labels: DataFrame, label: str = "quality", max_documents: int = 8000, max_bytes: int = 16 * 2**20
 ) -> SubwordClassifier:
     """`fit` a model to a sample within the two bounds; see `draw_examples`. Apply it with `with_score`."""
-    return fit(draw_examples(docs, labels, label, max_documents, max_bytes))
+    return SubwordClassifier(*fit_in_task(fit, draw_examples(docs, labels, label, max_documents, max_bytes)))

@@ -11,6 +11,7 @@ and those that are much more frequent in its own kind of text.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -22,7 +23,8 @@ from pyspark.sql import DataFrame
 
 from rollbook.llm.arrays import MULTIPLIER, text_slices, to_strings
 from rollbook.llm.folding import SPACE, Folding
-from rollbook.llm.training import Examples, draw_examples
+from rollbook.llm.training import Examples, draw_examples, fit_in_task
+from rollbook.sources.scratch import scratch_scope
 
 _STEM_LENGTHS = (5, 7)
 _WINDOW_WORDS = 16
@@ -174,11 +176,14 @@ def _fit_logistic(rows: np.ndarray, labels: np.ndarray, ridge: float = 0.1) -> n
 class CompressionClassifier:
     """A trained model: the dictionaries, the evidence of each grade of window, and the weights of a text's score."""
 
-    folding: Folding
     dictionaries: Dictionaries
     evidence: np.ndarray
     weights: np.ndarray
 
+    @cached_property
+    def folding(self) -> Folding:
+        return Folding()
+
     def __call__(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text. One without words has no evidence, like a harmless one."""
         grades = self.dictionaries.grades(recode(texts, self.folding))
@@ -198,11 +203,13 @@ def fit(examples: Examples) -> CompressionClassifier:
             grades[number] = of_text
     evidence = _grade_evidence(grades, labels)
     weights = _fit_logistic(_summaries(grades, evidence), labels)
-    return CompressionClassifier(folding, Dictionaries.train(sightings, labels), evidence, weights)
+    return CompressionClassifier(Dictionaries.train(sightings, labels), evidence, weights)
 
 
+@scratch_scope()
 def train(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", max_documents: int = 8000, max_bytes: int = 12 * 2**20
 ) -> CompressionClassifier:
     """`fit` a model to a sample within the two bounds; see `draw_examples`. Apply it with `with_score`."""
-    return fit(draw_examples(docs, labels, label, max_documents, max_bytes))
+    contents, evidence, weights = fit_in_task(fit, draw_examples(docs, labels, label, max_documents, max_bytes))
+    return CompressionClassifier(Dictionaries(*contents), evidence, weights)

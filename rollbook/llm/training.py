@@ -1,5 +1,8 @@
-"""The bounded sample of labelled texts that a classifier is fitted on."""
+"""Fitting a classifier on a bounded sample of labelled texts."""
 
+import pickle
+from collections.abc import Callable, Iterator
+from dataclasses import astuple
 from typing import NamedTuple
 
 import numpy as np
@@ -7,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.documents import texts_of
-from rollbook.sources.scratch import materialize, scratch_scope
+from rollbook.llm.documents import Model, texts_of
+from rollbook.sources.scratch import materialize
 
 
 class Examples(NamedTuple):
@@ -18,12 +21,12 @@ class Examples(NamedTuple):
     labels: np.ndarray
 
 
-@scratch_scope()
-def draw_examples(docs: DataFrame, labels: DataFrame, label: str, max_documents: int, max_bytes: int) -> Examples:
-    """Collect at most ``max_documents`` distinct texts of ``max_bytes`` in all, half of each bound per class.
+def draw_examples(docs: DataFrame, labels: DataFrame, label: str, max_documents: int, max_bytes: int) -> DataFrame:
+    """At most ``max_documents`` distinct texts of ``max_bytes`` in all, half of each bound per class.
 
     ``labels`` has ``doc_id`` and the column ``label``. Labels other than 0 and 1, ids that have both, and ids
-    that are null or not in ``docs`` are ignored. The draw is by hash, so it does not depend on the partitioning.
+    that are null or not in ``docs`` are ignored. Returns ``text``, ``label`` and the hash by which each text was
+    drawn, ``draw``. So the sample does not depend on the partitioning.
     """
     marks = (
         labels.select("doc_id", F.col(label).cast("double").alias("label"))
@@ -45,6 +48,18 @@ def draw_examples(docs: DataFrame, labels: DataFrame, label: str, max_documents:
             room[value] -= size
             chosen.append({"draw": draw, "label": value})
     keys = pa.Table.from_pylist(chosen, pa.schema({"draw": pa.int64(), "label": pa.int32()}))
-    sample = drawn.join(F.broadcast(docs.sparkSession.createDataFrame(keys)), keys.column_names, "left_semi").toArrow()
-    sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
-    return Examples(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    return drawn.join(F.broadcast(docs.sparkSession.createDataFrame(keys)), keys.column_names, "left_semi")
+
+
+def fit_in_task(fit: Callable[[Examples], Model], sample: DataFrame) -> tuple:
+    """The fields of the model that ``fit`` makes of `draw_examples`. Only they reach the application's memory."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            rows = pa.concat_batches(batches).sort_by([("draw", "ascending"), ("label", "ascending")])
+            model = fit(Examples(rows["text"], rows["label"].to_numpy()))
+            yield pa.record_batch({"fields": [pickle.dumps(astuple(model))]})
+
+    if fitted := sample.coalesce(1).mapInArrow(run, "fields binary").collect():
+        return pickle.loads(fitted[0].fields)
+    return astuple(fit(Examples(pa.array([], pa.string()), np.empty(0, np.int32))))

@@ -11,7 +11,7 @@ from rollbook.llm import quality, toxicity
 from rollbook.llm.documents import with_score
 from rollbook.llm.training import Examples, draw_examples
 from tests.llm.support import ODD_ROWS, assert_columns_pass, documents, in_order, prose, sentence
-from tests.support import table
+from tests.support import table, tuples
 
 INSULTS = ["grobnik", "snarfle", "twerpish", "zob"]
 
@@ -106,8 +106,7 @@ def test_the_sample_keeps_its_bounds_and_ignores_unusable_labels(spark):
 
     def draw(labels, max_documents, max_bytes):
         marks = table(spark, labels, "doc_id bigint, good int")
-        sample = draw_examples(docs, marks, "good", max_documents, max_bytes)
-        return sorted(zip(sample.labels.tolist(), sample.texts.to_pylist()))
+        return tuples(draw_examples(docs, marks, "good", max_documents, max_bytes), "label", "text")
 
     assert draw([*unusable, (901, 1), (902, 1), (3, 0), (3, 0)], 100, 1000) == [(0, "text 00003"), (1, "")]
     assert [label for label, _ in draw(usable, 40, 1000)] == [0] * 20 + [1] * 10
