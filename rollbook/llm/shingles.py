@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +17,10 @@ from rollbook.llm.arrays import MULTIPLIER, split_words, text_slices
 from rollbook.llm.documents import KEY_TYPE
 from rollbook.llm.sharing import share
 
-# Shingles are counted in a table of fixed size, by the leading bits of their hash: 32 MB at any corpus size.
+# Shingles are counted in a table of fixed size, by the leading bits of their hash: at most 32 MB for any corpus.
 _COUNTER_BITS = 22
 _COUNTER_PARTS = 256
+_PART_COUNTERS = (1 << _COUNTER_BITS) // _COUNTER_PARTS
 
 # A shingle is common if its counter is beyond this and beyond twice the mean. So no other shingle is in more
 # than this many documents, or else in more than a two-millionth of all occurrences.
@@ -61,6 +63,16 @@ def _counters_of(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> (64 - _COUNTER_BITS)) + (1 << (_COUNTER_BITS - 1))
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counters in the narrowest type that holds them, compressed."""
+    return zstandard.compress(counts.astype(np.min_scalar_type(counts.max())).tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    content = zstandard.decompress(packed)
+    return np.frombuffer(content, f"u{len(content) // _PART_COUNTERS}")
+
+
 def count_shingles(texts: DataFrame, width: int) -> np.ndarray:
     """The table of counters over all of ``texts``. A shingle's counter is at least its number of documents."""
 
@@ -70,21 +82,20 @@ def count_shingles(texts: DataFrame, width: int) -> np.ndarray:
             for shingles in shingle_sets(batch["text"], width):
                 counts[_counters_of(shingles)] += 1
         if counts.any():
-            parts = [part.tobytes() for part in np.split(counts, _COUNTER_PARTS)]
+            parts = [_packed(part) for part in np.split(counts, _COUNTER_PARTS)]
             yield pa.record_batch({"part": np.arange(_COUNTER_PARTS), "counts": parts})
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((1 << _COUNTER_BITS) // _COUNTER_PARTS, np.int64)
+        total = np.zeros(_PART_COUNTERS, np.uint64)
         for batch in batches:
             for counts in batch["counts"]:
-                total += np.frombuffer(counts.as_buffer(), np.uint32)
-        yield pa.record_batch({"part": [key[0].as_py()], "counts": [total.tobytes()]})
+                total += _unpacked(counts.as_py())
+        yield pa.record_batch({"part": [key[0].as_py()], "counts": [_packed(total)]})
 
     schema = "part long, counts binary"
-    table = np.zeros(1 << _COUNTER_BITS, np.int64).reshape(_COUNTER_PARTS, -1)
-    for row in texts.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add_up, schema).collect():
-        table[row.part] = np.frombuffer(row.counts, np.int64)
-    return table.ravel().astype(np.min_scalar_type(table.max()))
+    totals = texts.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add_up, schema)
+    parts = [_unpacked(counts) for _, counts in sorted(totals.collect())]
+    return np.concatenate(parts) if parts else np.zeros(1 << _COUNTER_BITS, np.uint8)
 
 
 def profile_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
