@@ -93,6 +93,8 @@ class Encoder:
         for batch in batches:
             for part in text_slices(batch["text"], _SLICE_BYTES):
                 yield batch[part], self.encode(batch["text"][part])
+                # Arrow would hold on to its freed buffers for as long as the worker lives.
+                pa.default_memory_pool().release_unused()
 
     def _encode_each(self, texts: Iterable[str]) -> Tokens:
         encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
