@@ -73,13 +73,15 @@ def _confirmed_guests(visits: DataFrame) -> DataFrame:
     in_cell = "PARTITION BY signature, cell ORDER BY set_id ROWS BETWEEN"
     is_full = f"count(*) OVER ({in_cell} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) > {COUNTED_GUESTS}"
     earlier = f"collect_list(set_id) OVER ({in_cell} {COUNTED_GUESTS} PRECEDING AND 1 PRECEDING)"
+    # A guest of a full cell has to stay in that cell, because its meetings with the other guests were not counted.
+    cell = "nvl(min(cell) FILTER (WHERE is_full), min(cell))"
     return (
         visits.selectExpr("*", f"{is_full} AS is_full", f"{earlier} AS earlier")
         .selectExpr("*", "explode(if(is_full, array(cell), array_append(earlier, cell))) AS other")
-        .groupBy("set_id", "other")
-        .agg(F.expr("min(cell) AS cell"), F.expr("bool_or(is_full) OR sum(weight) >= 2 AS is_confirmed"))
+        .groupBy(F.least("set_id", "other").alias("low"), F.greatest("set_id", "other").alias("high"))
+        .agg(F.expr(f"{cell} AS cell"), F.expr("bool_or(is_full) OR sum(weight) >= 2 AS is_confirmed"))
         .where("is_confirmed")
-        .selectExpr("explode(array(set_id, other)) AS set_id", "cell")
+        .selectExpr("explode(array(low, high)) AS set_id", "cell")
     )
 
 

@@ -72,6 +72,20 @@ def test_the_groups_are_the_same_without_counting_links(spark, crowded):
     assert groups_of(documents(spark, rows), count_links=False) == in_order(row[:3] for row in brute_force(rows))
 
 
+@pytest.mark.parametrize("step", [1, -1], ids=["longest first", "shortest first"])
+def test_meetings_as_host_and_as_fellow_guest_add_up(spark, step):
+    words = [f"w{number}" for number in range(204)]
+    rows = [(doc_id, " ".join(words[:length])) for doc_id, length in [(1, 204), (2, 164), (3, 163)]][::step]
+    assert groups_of(table(spark, rows, "doc_id bigint, text string").coalesce(1)) == in_order(brute_force(rows))
+
+
+def test_a_guest_stays_in_a_full_cell_though_it_meets_the_host_elsewhere(spark):
+    in_full_cell = [(set_id, 5) for set_id in range(10, 11 + set_candidates.COUNTED_GUESTS)]
+    rows = [*((100, *guest, 1) for guest in in_full_cell), (200, 5, 1, 1), (200, 10, 1, 1)]
+    visits = table(spark, rows, "signature bigint, set_id bigint, cell bigint, weight int")
+    assert set(in_full_cell) <= set(tuples(set_candidates._confirmed_guests(visits)))
+
+
 def test_a_large_group_of_near_copies_is_connected_without_meeting_in_all_tiles(spark, monkeypatch):
     monkeypatch.setattr(set_tiles, "BLOCK_SETS", 10)
     sets = spark.range(2000).selectExpr("id AS set_id", "1L AS copies", "sequence(1L, 50L) || array(-id) AS shingles")
