@@ -1,24 +1,27 @@
 """Finding documents that quote a benchmark, also in part, reformatted or slightly edited.
 
 Texts are compared in folded form: lower case, with each run of anything but letters and digits as one space. The
-benchmark's items are cut into overlapping passages, whose q-gram index is broadcast in blocks of bounded size.
-Documents are searched where they lie, with `qgram_filter`; no text is shuffled.
+q-grams of the benchmark's items are indexed by characters, for mistyped quotations, and by words, for reworded ones.
+The indexes are broadcast in blocks of bounded size. Documents are searched where they lie, with `qgram_filter`; no
+text is shuffled.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import text_slices, to_strings
 from rollbook.llm.documents import KEY_TYPE, document_key, whole_text
-from rollbook.llm.folding import Folding
+from rollbook.llm.folding import SPACE, Folded, Folding
 from rollbook.llm.qgram_filter import PassageIndex
 from rollbook.llm.sharing import share
 from rollbook.operators.numbering import with_offsets
@@ -28,27 +31,90 @@ from rollbook.sources.scratch import materialize
 BLOCK_CHARACTERS = 2**20
 
 _LEAKS = f"doc_key {KEY_TYPE}, item_id long, start long, end long, edits long, coverage double"
+_QUOTATION = ("document", "item", "edits", "start", "item_start", "end", "item_end")
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a quotation.
 
-    With the defaults, any 99 folded characters of an item contain a passage, which may have five edits. An item
-    shorter than a passage must occur whole. One under ``shortest_item``, like "yes", is no evidence of anything.
+    A passage is any stretch of an item, at any offset, of one of the ``passage_lengths`` in folded characters or of
+    ``passage_words`` in words; of a shorter item it is the whole. With the defaults, 50 characters may have three
+    edits and 80 five, and ten words may have one replaced, added or left out, however long it is, and 13 two.
+    An item under ``shortest_item`` characters, like "yes", is no evidence of anything.
+
+    ``q`` and ``word_q`` change the speed of the search, never its result.
     """
 
-    passage_length: int = 80
-    stride: int = 20
+    passage_lengths: tuple[int, ...] = (50, 80)
     error_rate: float = 1 / 16
     q: int = 11
+    passage_words: tuple[int, ...] = (10, 13)
+    word_error_rate: float = 1 / 6
+    word_q: int = 3
     shortest_item: int = 40
 
-    def passages(self, item: np.ndarray) -> list[np.ndarray]:
-        if len(item) < self.shortest_item:
-            return []
-        last = max(len(item) - self.passage_length, 0)
-        return [item[start : start + self.passage_length] for start in (*range(0, last, self.stride), last)]
+
+class _Symbols(NamedTuple):
+    """Folded texts as characters or as words. Those of text ``i`` are ``codes[bounds[i] : bounds[i + 1]]``."""
+
+    codes: np.ndarray
+    bounds: np.ndarray
+    # For words: the folded character at which each begins, and the one after the last.
+    word_starts: np.ndarray | None = None
+
+    def of(self, text: int) -> np.ndarray:
+        """The symbols of one text, without the space that ends it."""
+        codes = self.codes[self.bounds[text] : self.bounds[text + 1]]
+        return codes[:-1] if self.word_starts is None else codes
+
+    def span(self, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The range of folded characters for each range of symbols, as far as it lies in its ``text``."""
+        final = self.bounds[text + 1] - (2 if self.word_starts is None else 1)
+        first, last = (np.clip(place, self.bounds[text], final) for place in (start, end - 1))
+        if self.word_starts is None:
+            return first, last + 1
+        return self.word_starts[first], self.word_starts[last + 1] - 1
+
+
+def _words(folded: Folded) -> tuple[pa.Array, np.ndarray]:
+    """The spelling of every word, and the ``word_starts`` of `_Symbols`."""
+    starts = np.append(0, np.flatnonzero(folded.characters == SPACE) + 1)
+    buffers = [None, pa.py_buffer(starts * folded.characters.itemsize), pa.py_buffer(folded.characters)]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers), starts
+
+
+class _Search:
+    """Looks for the passages of the ``chosen`` items in one kind of symbols."""
+
+    def __init__(self, items: _Symbols, chosen: np.ndarray, error_rate: float, q: int, windows: tuple[int, ...]):
+        self._items, self._chosen = items, chosen
+        self._index = PassageIndex([items.of(item) for item in chosen], error_rate, q, windows)
+
+    def quotations(self, texts: _Symbols) -> Iterator[np.ndarray]:
+        """The rows of `_QUOTATION` for each run of consecutive passages found. Spans are in folded characters."""
+        index, bounds = self._index, texts.bounds
+        # More blanks than any budget after each document keep an occurrence from spanning two of them.
+        gap = index.largest_budget + 1
+        spaced_bounds = bounds + gap * np.arange(len(bounds))
+        for passage, end, edits in index.search(np.insert(texts.codes, np.repeat(bounds[1:], gap), 0)):
+            if not len(passage):
+                continue
+            item, lengths = self._chosen[index.items[passage]], index.lengths[passage]
+            place = self._items.bounds[item] + index.places[passage]
+            document = np.searchsorted(spaced_bounds, end - 1 - lengths // 2, "right") - 1
+            end = end - gap * document
+            follows = (np.diff(place) == 1) & (np.diff(item) == 0) & (np.diff(document) == 0)
+            follows &= (np.diff(lengths) == 0) & (np.abs(np.diff(end)) < 2 * gap)
+            # A passage with more edits than its neighbour only reaches further over the edge of the quotation.
+            rise = np.diff(edits) * follows
+            kept = np.append(True, rise <= 0) & np.append(rise >= 0, True)
+            start, end = texts.span(document, end - lengths, end)
+            item_start, item_end = self._items.span(item, place, place + lengths)
+            rows = np.stack([document, item, edits, start, item_start, end, item_end])[:, kept]
+            runs = np.flatnonzero(~np.append(False, follows & kept[:-1])[kept])
+            ends = np.maximum.reduceat(rows[-2:], runs, axis=1)
+            yield np.vstack([np.minimum.reduceat(rows[:-2], runs, axis=1), ends])
 
 
 class _Searcher:
@@ -56,52 +122,70 @@ class _Searcher:
 
     def __init__(self, items: pa.Table, matching: Matching):
         self._folding = Folding()
-        by_item = [matching.passages(self._folding.fold([text]).characters[:-1]) for text in items["text"].to_pylist()]
+        folded = self._folding.fold(items["text"].to_pylist())
         self._item_ids = items["item_id"].combine_chunks()
-        self._passage_counts = np.array([len(passages) for passages in by_item], np.int64)
-        self._item_of = np.repeat(np.arange(len(by_item)), self._passage_counts)
-        passages = [passage for passages in by_item for passage in passages]
-        self._index = PassageIndex(passages, matching.error_rate, matching.q) if passages else None
+        self._item_lengths = np.diff(folded.bounds) - 1
+        self._vocabulary = _words(folded)[0].unique()
+        symbols = self._symbols(folded)
+        is_long, n_words = self._item_lengths >= matching.shortest_item, np.diff(symbols["words"].bounds)
+        has_grams = n_words >= matching.word_q
+        rules = [
+            ("characters", is_long, matching.error_rate, matching.q, matching.passage_lengths),
+            ("words", is_long & has_grams, matching.word_error_rate, matching.word_q, matching.passage_words),
+        ]
+        self._searches = [
+            (unit, _Search(symbols[unit], np.flatnonzero(applies), *rule))
+            for unit, applies, *rule in rules
+            if applies.any()
+        ]
 
     def leaks_in(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches if self._index else ():
+        for batch in batches if self._searches else ():
             for part in text_slices(batch["text"]):
                 yield self._leaks(batch[part])
 
     def are_clean(self, texts: pa.Array) -> np.ndarray:
         clean = np.ones(len(texts), bool)
-        for part in text_slices(texts) if self._index else ():
-            clean[part.start + self._occurrences(to_strings(texts[part]))["document"]] = False
+        for part in text_slices(texts) if self._searches else ():
+            clean[part.start + self._quotations(to_strings(texts[part]))["document"]] = False
         return clean
 
-    def _occurrences(self, texts: list[str]) -> pd.DataFrame:
-        """Every passage found, with its document and its span in that document's own characters."""
-        folded, bounds, places, origins = self._folding.fold(texts)
-        # More blanks than any budget after each document keep an occurrence from spanning two of them.
-        gap = int(self._index.budgets.max()) + 1
-        found = [np.empty((3, 0), np.int64), *self._index.search(np.insert(folded, np.repeat(bounds[1:], gap), 0))]
-        passage, end, edits = np.concatenate(found, axis=1)
-        start = end - self._index.lengths[passage]
-        document = np.searchsorted(bounds + gap * np.arange(len(bounds)), (start + end) // 2, "right") - 1
-        first, last = (
-            places[np.clip(place - gap * document, bounds[document], bounds[document + 1] - 2)] - origins[document]
-            for place in (start, end - 1)
-        )
-        return pd.DataFrame({"document": document, "passage": passage, "start": first, "end": last + 1, "edits": edits})
+    def _symbols(self, folded: Folded) -> dict[str, _Symbols]:
+        """Words are numbered from 1 by the items' vocabulary. All others share the next number."""
+        words, starts = _words(folded)
+        numbers = pc.index_in(words, self._vocabulary).fill_null(len(self._vocabulary)).to_numpy()
+        return {
+            "characters": _Symbols(folded.characters, folded.bounds),
+            "words": _Symbols(numbers.astype(np.uint32) + 1, np.searchsorted(starts, folded.bounds), starts),
+        }
+
+    def _quotations(self, texts: list[str]) -> pd.DataFrame:
+        """Every stretch of an item found, with its document and its span in that document's own characters."""
+        folded = self._folding.fold(texts)
+        symbols = self._symbols(folded)
+        parts = (part for unit, search in self._searches for part in search.quotations(symbols[unit]))
+        found = dict(zip(_QUOTATION, np.hstack([np.empty((len(_QUOTATION), 0), np.int64), *parts])))
+        origins = folded.origins[found["document"]]
+        found["start"] = folded.places[found["start"]] - origins
+        found["end"] = folded.places[found["end"] - 1] + 1 - origins
+        return pd.DataFrame(found)
 
     def _leaks(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        found = self._occurrences(to_strings(docs["text"]))
+        pair = ["document", "item"]
+        found = self._quotations(to_strings(docs["text"])).sort_values([*pair, "item_start"])
+        found["reached"] = found.groupby(pair)["item_end"].cummax()
+        counted = np.maximum(found.groupby(pair)["reached"].shift(fill_value=0), found["item_start"])
         leaks = (
-            found.assign(item=self._item_of[found["passage"]])
-            .groupby(["document", "item"], as_index=False)
-            .agg({"start": "min", "end": "max", "edits": "min", "passage": "nunique"})
+            found.assign(covered=found["reached"] - counted)
+            .groupby(pair, as_index=False)
+            .agg({"start": "min", "end": "max", "edits": "min", "covered": "sum"})
         )
         return pa.record_batch(
             {
                 "doc_key": docs["doc_key"].take(leaks["document"].to_numpy()),
                 "item_id": self._item_ids.take(leaks["item"].to_numpy()),
                 **{name: leaks[name].to_numpy() for name in ("start", "end", "edits")},
-                "coverage": leaks["passage"].to_numpy() / self._passage_counts[leaks["item"]],
+                "coverage": leaks["covered"].to_numpy() / self._item_lengths[leaks["item"]],
             }
         )
 
@@ -119,8 +203,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """One row for each document and benchmark item (``item_id``, ``text``) of which it holds a passage.
 
     Besides ``doc_id``, ``doc_key`` (see `document_key`) and ``item_id``, a row has the share of the item's
-    passages that were found as ``coverage``, the fewest ``edits`` of any, and the characters from ``start`` to
-    before ``end`` that hold them all; ``start`` may be off by the number of edits.
+    folded characters that lie in a passage found as ``coverage``, the fewest ``edits`` of any such passage, in its
+    own characters or words, and the characters from ``start`` to before ``end`` that hold them all. Either end may
+    be off by the edits that a passage is allowed.
 
     The documents are read once per `BLOCK_CHARACTERS` of benchmark. Null and empty texts on either side match
     nothing, null ids are reported as null, and repeated rows on either side are reported once.

@@ -4,6 +4,9 @@ An edit destroys at most q of a passage's q-grams and shifts the rest by at most
 with k edits of a passage of length m shares at least m + 1 - q(k + 1) q-grams with it, all within k + 1 adjacent
 diagonals. Counting shared q-grams in overlapping bands of diagonals (Rasmussen, Stoye and Myers, 2006) therefore
 loses no occurrence, and leaves only a few bands for the alignment to verify.
+
+The passages are all stretches of given lengths in some items. An item's q-grams are indexed once, and the lemma is
+applied to a window that slides along each band.
 """
 
 from collections.abc import Iterator, Sequence
@@ -29,6 +32,23 @@ class Occurrences(NamedTuple):
     edits: np.ndarray
 
 
+class _Hits(NamedTuple):
+    """Shared q-grams, ordered by the number of their band and their place in its item."""
+
+    band: np.ndarray
+    # The lowest diagonal of the band.
+    lowest: np.ndarray
+    item: np.ndarray
+    place: np.ndarray
+    diagonal: np.ndarray
+
+
+def _stretches(symbols: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A row of ``length`` symbols from each of the ``starts``, with zeros beyond either end."""
+    places = starts[:, None] + np.arange(length)
+    return symbols.take(places, mode="clip") * ((places >= 0) & (places < len(symbols)))
+
+
 def _gram_hashes(characters: np.ndarray, q: int) -> np.ndarray:
     """A hash of every q-gram along the last axis. A collision only adds a hit, which verification discards."""
     count = max(characters.shape[-1] - q + 1, 0)
@@ -58,27 +78,43 @@ def banded_distances(passages: np.ndarray, lengths: np.ndarray, regions: np.ndar
 
 
 class PassageIndex:
-    """The q-grams of passages, each an array of non-zero code points that may have ``error_rate`` of them edited."""
+    """The q-grams of items, each an array of non-zero symbols such as code points or the numbers of words.
+
+    Every stretch of an item that is as long as one of the ``windows`` is a passage, and may have ``error_rate`` of
+    its symbols edited. An item is a passage as a whole if it is shorter than a window, or if there are none.
+    Passage ``p`` is the ``lengths[p]`` symbols from ``places[p]`` on in the item numbered ``items[p]``.
+    """
 
-    def __init__(self, passages: Sequence[np.ndarray], error_rate: float, q: int):
+    def __init__(self, items: Sequence[np.ndarray], error_rate: float, q: int, windows: Sequence[int] = ()):
         self.q = q
-        self.lengths = np.array([len(passage) for passage in passages])
-        self.budgets = (self.lengths * error_rate).astype(np.int64)
-        self._least_hits = self.lengths + 1 - q * (self.budgets + 1)
+        sizes = np.array([len(item) for item in items])
+        self._symbols, self._offsets = np.concatenate(items), offsets_of(sizes)
+
+        # These have a row for each window and a column for each item.
+        self._windows = np.minimum.outer(np.array(windows or [sizes.max()]), sizes)
+        self._least_hits = self._windows + 1 - q * ((self._windows * error_rate).astype(np.int64) + 1)
         if self._least_hits.min() < 1:
             raise ValueError("an occurrence need not share any q-gram; lower q or the error rate")
-        self._passages = np.zeros((len(passages), self.lengths.max()), np.uint32)
-        self._passages[np.arange(self.lengths.max()) < self.lengths[:, None]] = np.concatenate(passages)
+        self._last_places = sizes - self._windows
+        self._first_passages = offsets_of(self._last_places.ravel() + 1)[:-1].reshape(self._windows.shape)
+
+        run, place = unfold(self._last_places.ravel() + 1)
+        self.items, self.places = (run % len(items)).astype(np.int32), place.astype(np.int32)
+        self.lengths = self._windows.ravel()[run].astype(np.int32)
+        self._error_rate = error_rate
+        self.largest_budget = int(self._windows.max() * error_rate)
 
         # A band is two adjacent bins of diagonals, so that any k + 1 adjacent diagonals lie in one band.
-        self._bin_bits = int(self.budgets.max()).bit_length()
-        self._longest_occurrence = int((self.lengths + self.budgets).max())
+        self._bin_bits = self.largest_budget.bit_length()
+        self._longest_occurrence = int(self._windows.max()) + self.largest_budget
+        # The diagonals are counted from far enough before a stretch of text that no bin number is 0 or less.
+        self._lead = int(sizes.max()) + (1 << self._bin_bits)
 
         # A sparse hash table, so that most q-grams of a text are turned away by one look at `_is_used`.
-        passage, place = unfold(self.lengths - q + 1)
-        hashes = _gram_hashes(self._passages, q)[passage, place]
+        item, place = unfold(sizes - q + 1)
+        hashes = _gram_hashes(self._symbols, q)[self._offsets[item] + place]
         order = np.argsort(hashes)
-        self._passage, self._place = passage[order].astype(np.int32), place[order].astype(np.int32)
+        self._item, self._place = item[order].astype(np.int32), place[order].astype(np.int32)
         self._hashes, counts = np.unique(hashes, return_counts=True)
         self._starts = offsets_of(counts)
         self._shift = np.uint32(max(32 - len(self._hashes).bit_length() - 4, 0))
@@ -86,15 +122,15 @@ class PassageIndex:
         self._is_used[self._hashes >> self._shift] = True
 
     def search(self, text: np.ndarray) -> Iterator[Occurrences]:
-        """The best occurrence in every band that has one within the budget. Bands overlap, so some come twice."""
+        """Each passage's best occurrence in every band that has one within the budget. Some come twice."""
         for start in range(0, len(text), _CHARACTERS_AT_ONCE):
-            for passage, diagonal in self._promising_bands(text, start, _CHARACTERS_AT_ONCE):
-                for first in range(0, len(passage), _BANDS_AT_ONCE):
-                    part = slice(first, first + _BANDS_AT_ONCE)
-                    yield self._verified(text, passage[part], diagonal[part])
+            for hits in self._promising_bands(text, start, _CHARACTERS_AT_ONCE):
+                candidates = np.concatenate(list(self._promising_passages(hits)), axis=1)
+                for first in range(0, candidates.shape[1], _BANDS_AT_ONCE):
+                    yield self._verified(text, *candidates[:, first : first + _BANDS_AT_ONCE])
 
-    def _promising_bands(self, text: np.ndarray, start: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and first diagonal of the bands with enough hits, for occurrences that begin in this stretch."""
+    def _promising_bands(self, text: np.ndarray, start: int, size: int) -> Iterator[_Hits]:
+        """The hits of the bands that have enough of them, for occurrences that begin in this stretch."""
         hashes = _gram_hashes(text[start : start + size + self._longest_occurrence], self.q)
         positions = np.flatnonzero(self._is_used.take(hashes >> self._shift))
         entries = np.minimum(np.searchsorted(self._hashes, hashes[positions]), len(self._hashes) - 1)
@@ -105,20 +141,46 @@ class PassageIndex:
             return
         gram, number = unfold(counts)
         hits = self._starts[entries][gram] + number
-        # The diagonals are counted from far enough before the stretch that no bin number is 0 or less.
-        lead = self._longest_occurrence + (1 << self._bin_bits)
-        bins = (positions[gram] - self._place[hits] + lead) >> self._bin_bits
-        cells, in_band = np.unique(self._passage[hits].astype(np.int64) << 32 | bins, return_counts=True)
+        item, place = self._item[hits].astype(np.int64), self._place[hits]
+        diagonal = positions[gram] - place
+        keys = item << 32 | (diagonal + self._lead) >> self._bin_bits
+        by_cell = np.argsort(keys)
+        firsts = np.flatnonzero(np.diff(keys[by_cell], prepend=-1))
+        cells, in_band = keys[by_cell[firsts]], np.diff(firsts, append=len(keys))
         in_band[:-1] += in_band[1:] * (np.diff(cells) == 1)
-        cells = cells[in_band >= self._least_hits[cells >> 32]]
-        yield cells >> 32, ((cells & 0xFFFFFFFF) << self._bin_bits) + start - lead
-
-    def _verified(self, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> Occurrences:
-        # A band starts at the bin of its first hit, and an alignment may run up to its budget under that.
-        margin = int(self.budgets.max())
-        places = diagonal[:, None] + np.arange(-margin, self._passages.shape[1] + (2 << self._bin_bits) - 1)
-        regions = text.take(places, mode="clip") * ((places >= 0) & (places < len(text)))
-        costs = banded_distances(self._passages[passage], self.lengths[passage], regions)
-        edits, end = costs.min(axis=1), places[:, 0] + costs.argmin(axis=1) + self.lengths[passage]
-        within = edits <= self.budgets[passage]
+        enough = np.flatnonzero(in_band >= self._least_hits.min(axis=0)[cells >> 32])
+        if len(enough):
+            band, number = unfold(in_band[enough])
+            kept = by_cell[firsts[enough][band] + number]
+            kept = kept[np.lexsort((place[kept], band))]
+            lowest = ((cells[enough] & 0xFFFFFFFF) << self._bin_bits) + start - self._lead
+            yield _Hits(band, lowest[band], item[kept], place[kept], diagonal[kept] + start)
+
+    def _promising_passages(self, hits: _Hits) -> Iterator[np.ndarray]:
+        """Per window: the passages with enough hits in a band, its lowest diagonal, and that of their first hit."""
+        after_previous = np.where(np.diff(hits.band, prepend=-1) == 0, np.roll(hits.place, 1) + 1, 0)
+        for window, lengths in enumerate(self._windows):
+            # A passage begins after the hit before its first one, and has to reach the last one that it needs.
+            needed = np.arange(len(hits.band)) + self._least_hits[window, hits.item] - 1
+            in_band = np.append(hits.band, -1).take(needed, mode="clip") == hits.band
+            earliest = np.maximum(hits.place.take(needed, mode="clip") + self.q - lengths[hits.item], after_previous)
+            latest = np.minimum(hits.place, self._last_places[window, hits.item])
+            hit, step = unfold(np.maximum(latest - earliest + 1, 0) * in_band)
+            passage = self._first_passages[window, hits.item[hit]] + earliest[hit] + step
+            yield np.stack([passage, hits.lowest[hit], hits.diagonal[hit]])
+
+    def _verified(self, text: np.ndarray, passage: np.ndarray, lowest: np.ndarray, likely: np.ndarray) -> Occurrences:
+        place, lengths = self.places[passage], self.lengths[passage]
+        longest = lengths.max()
+        symbols = _stretches(self._symbols, self._offsets[self.items[passage]] + place, longest)
+        edits, end = np.zeros(len(passage), np.int64), likely + place + lengths
+        # A passage that stands verbatim on its likely diagonal needs no alignment.
+        differs = (symbols != _stretches(text, likely + place, longest)) & (np.arange(longest) < lengths[:, None])
+        if len(edited := np.flatnonzero(differs.any(axis=1))):
+            # A band starts at the bin of its first hit, and an alignment may run up to its budget under that.
+            first = (lowest + place)[edited] - self.largest_budget
+            regions = _stretches(text, first, self.largest_budget + longest + (2 << self._bin_bits) - 1)
+            costs = banded_distances(symbols[edited], lengths[edited], regions)
+            edits[edited], end[edited] = costs.min(axis=1), first + costs.argmin(axis=1) + lengths[edited]
+        within = edits <= lengths * self._error_rate
         return Occurrences(passage[within], end[within], edits[within])

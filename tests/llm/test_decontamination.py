@@ -5,7 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from rollbook.llm import decontamination, qgram_filter
+from rollbook.llm import decontamination, line_dedup, qgram_filter
 from rollbook.llm.arrays import code_points
 from rollbook.llm.decontamination import drop_contaminated, find_leaks
 from rollbook.llm.qgram_filter import PassageIndex
@@ -48,6 +48,27 @@ def test_the_filter_loses_no_occurrence_within_the_budget_and_admits_no_other(mo
     assert {number: edits[numbers == number].min() for number in numbers.tolist()} == expected
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_sliding_windows_give_the_occurrences_of_brute_force(monkeypatch, seed):
+    monkeypatch.setattr(qgram_filter, "_CHARACTERS_AT_ONCE", 70)
+    monkeypatch.setattr(qgram_filter, "_HITS_AT_ONCE", 300)
+    monkeypatch.setattr(qgram_filter, "_BANDS_AT_ONCE", 50)
+    random = Random(seed)
+    items = ["ab" * 15, *("".join(random.choices("abcd", k=length)) for length in (12, 20, 50, 90))]
+    text = "c".join(corrupted(random, item[random.randrange(5) :], len(item) // 7) for item in items)
+
+    index = PassageIndex([code_points(item) for item in items], error_rate=1 / 8, q=5, windows=(16, 24))
+    numbers, _, edits = np.concatenate(list(index.search(code_points(text))), axis=1)
+    found = {(index.items[no], index.places[no], index.lengths[no]): edits[numbers == no].min() for no in numbers}
+    distances = {
+        (number, place, length): fewest_edits(item[place : place + length], text)
+        for number, item in enumerate(items)
+        for length in (min(16, len(item)), min(24, len(item)))
+        for place in range(len(item) - length + 1)
+    }
+    assert found == {passage: distance for passage, distance in distances.items() if distance <= passage[2] // 8}
+
+
 def test_a_budget_that_the_lemma_cannot_bound_is_refused():
     with pytest.raises(ValueError, match="lower q"):
         PassageIndex([code_points("x" * 40)], error_rate=0.1, q=11)
@@ -55,13 +76,14 @@ def test_a_budget_that_the_lemma_cannot_bound_is_refused():
 
 LONG, SHORT = sentence(1, 40), sentence(2, 7)
 ITEMS = [(1, LONG), (1, LONG), (2, f'"{SHORT}?"'), (None, sentence(3, 20)), (4, "repeated"), (5, None), (6, "")]
-CLEAN = [*ODD_ROWS, (10, LONG[:60]), (11, SHORT[:30]), (12, SHORT[30:]), (13, corrupted(Random(1), LONG, 150))]
+CLEAN = [*ODD_ROWS, (10, LONG[:45]), (11, SHORT[:30]), (12, SHORT[30:]), (13, corrupted(Random(1), LONG, 150))]
 LEAKS = [
     (1, f"…😀 {LONG}!"),
     (1, f"…😀 {LONG}!"),
     (2, LONG.upper().replace(" ", ",\n  ")),
     (3, "".join("x" if place % 17 == 3 else character for place, character in enumerate(LONG))),
     (4, f"{sentence(4, 400_000)} {LONG[31:130]}"),
+    (5, LONG[:60]),
     (None, f"{SHORT} and {sentence(3, 20)}"),
 ]
 
@@ -81,6 +103,7 @@ def test_reformatted_edited_and_partial_quotations_are_found(spark, benchmark):
         (2, 1, True, False),
         (3, 1, True, True),
         (4, 1, False, False),
+        (5, 1, False, False),
     ]
     assert [(leak.start, leak.end) for leak in leaks if leak.doc_id == 1] == [(3, 3 + len(LONG))]
 
@@ -92,6 +115,45 @@ def test_only_contaminated_documents_go(spark, benchmark):
     assert_columns_pass(kept, docs)
 
 
+def leaks_of(spark, items, texts):
+    """The leak of each text that has one, by the text's number."""
+    benchmark = table(spark, list(enumerate(items)), "item_id bigint, text string")
+    return {leak.doc_id: leak for leak in find_leaks(documents(spark, list(enumerate(texts))), benchmark).collect()}
+
+
+def test_excerpts_are_found_at_every_offset(spark):
+    terse = [f"{letter}{digit}" for letter in "abc" for digit in range(10)]
+    excerpts = [LONG[at : at + length] for length in (50, 80) for at in range(len(LONG) - length + 1)]
+    excerpts += [" ".join(terse[at : at + 13]) for at in range(len(terse) - 12)]
+    clean = [*(LONG[at : at + 40] for at in range(len(LONG))), *(sentence(seed, 200) for seed in range(100, 200))]
+    leaks = leaks_of(spark, [LONG, " ".join(terse)], [f"xxxxxxx {text} xxxxxxx" for text in excerpts + clean])
+    assert set(leaks) == set(range(len(excerpts)))
+
+
+def test_a_word_of_any_length_may_be_replaced_added_or_left_out(spark):
+    texts = [
+        " ".join([*words[:at], *new, *words[at + 1 :]])
+        for words in (SHORT.split(), LONG.split()[7:17])
+        for at in range(len(words))
+        for new in (["x" * 25], [words[at], "x" * 25], [])
+    ]
+    assert set(leaks_of(spark, [LONG, SHORT], texts)) == set(range(len(texts)))
+
+
+def test_span_and_coverage_end_where_an_excerpt_does(spark):
+    excerpt, filler = " ".join(LONG.split()[10:26]), " ".join(["x" * 9] * 4)
+    leak = leaks_of(spark, [LONG], [f"{filler} {excerpt} {filler}"])[0]
+    assert (leak.start, leak.end) == pytest.approx((len(filler) + 1, len(filler) + 1 + len(excerpt)), abs=1)
+    assert round(leak.coverage * len(LONG)) == pytest.approx(len(excerpt), abs=2)
+
+
+def test_what_line_deduplication_leaves_of_an_item_still_contaminates(spark, benchmark):
+    shared, rest = " ".join(LONG.split()[:33]), " ".join(LONG.split()[33:])
+    docs = documents(spark, [(1, f"{sentence(5, 30)}\n{shared}\n{rest}"), (2, f"other\n{shared}"), (3, shared)])
+    deduplicated = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs))
+    assert [row.doc_id for row in drop_contaminated(deduplicated, benchmark).collect()] == [2]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     nothing = table(spark, [], "item_id bigint, text string")
     assert drop_contaminated(documents(spark, CLEAN), nothing).count() == len(CLEAN)
