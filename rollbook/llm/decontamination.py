@@ -41,7 +41,8 @@ class Matching:
     A passage is any stretch of an item, at any offset, of one of the ``passage_lengths`` in folded characters or of
     ``passage_words`` in words; of a shorter item it is the whole. With the defaults, 50 characters may have three
     edits and 80 five, and ten words may have one replaced, added or left out, however long it is, and 13 two.
-    An item under ``shortest_item`` characters, like "yes", is no evidence of anything.
+    An item under ``shortest_edited`` characters must occur whole, unedited and on word boundaries. If it also has
+    under ``fewest_words``, like "yes" or "none of these", it is no evidence of anything.
 
     ``q`` and ``word_q`` change the speed of the search, never its result.
     """
@@ -52,7 +53,8 @@ class Matching:
     passage_words: tuple[int, ...] = (10, 13)
     word_error_rate: float = 1 / 6
     word_q: int = 3
-    shortest_item: int = 40
+    shortest_edited: int = 40
+    fewest_words: int = 4
 
 
 class _Symbols(NamedTuple):
@@ -127,11 +129,12 @@ class _Searcher:
         self._item_lengths = np.diff(folded.bounds) - 1
         self._vocabulary = _words(folded)[0].unique()
         symbols = self._symbols(folded)
-        is_long, n_words = self._item_lengths >= matching.shortest_item, np.diff(symbols["words"].bounds)
-        has_grams = n_words >= matching.word_q
+        is_long, n_words = self._item_lengths >= matching.shortest_edited, np.diff(symbols["words"].bounds)
+        is_short, has_grams = ~is_long & (n_words >= matching.fewest_words), n_words >= matching.word_q
         rules = [
             ("characters", is_long, matching.error_rate, matching.q, matching.passage_lengths),
             ("words", is_long & has_grams, matching.word_error_rate, matching.word_q, matching.passage_words),
+            ("words", is_short, 0, min(matching.word_q, matching.fewest_words), ()),
         ]
         self._searches = [
             (unit, _Search(symbols[unit], np.flatnonzero(applies), *rule))

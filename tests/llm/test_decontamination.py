@@ -154,6 +154,18 @@ def test_what_line_deduplication_leaves_of_an_item_still_contaminates(spark, ben
     assert [row.doc_id for row in drop_contaminated(deduplicated, benchmark).collect()] == [2]
 
 
+@pytest.mark.parametrize("others", [[], [LONG]], ids=["only short items", "beside a long one"])
+def test_a_short_item_is_found_whole_and_on_word_boundaries(spark, others):
+    items = ["Who wrote the play about an owl?", "Name the red moon", "none of these", *others]
+    quoting = ["Quiz: WHO wrote the play,\nabout an owl", "name the red moon"]
+    clean = ["who wrote the play about an elk", "rename the red moon", "name the red moons", "none of these"]
+    leaks = leaks_of(spark, items, [*quoting, *clean, *["name the", "red moon"] * 6])
+    assert in_order((no, leak.item_id, leak.start, leak.end, leak.coverage) for no, leak in leaks.items()) == [
+        (0, 0, 6, len(quoting[0]), 1),
+        (1, 1, 0, len(quoting[1]), 1),
+    ]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     nothing = table(spark, [], "item_id bigint, text string")
     assert drop_contaminated(documents(spark, CLEAN), nothing).count() == len(CLEAN)
