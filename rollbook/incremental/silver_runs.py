@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, Row
 
-from rollbook.operators import bloom
+from rollbook.operators import bloom, limits
+from rollbook.operators.sizing import small_tasks
 from rollbook.plans import cleaning, silver
 from rollbook.plans.bronze import BRONZE
 from rollbook.plans.silver import QUARANTINE, SEEN_ROWS, SILVER
@@ -18,11 +19,18 @@ def _unseen(landed: DataFrame, earlier: DataFrame) -> DataFrame:
     """The first copies among ``landed`` whose ``row_hash`` is not among the ``earlier`` ones.
 
     A Bloom filter of the new hashes sifts the earlier ones where they lie, so a small run shuffles few of them.
+    Of a large run, only the rows that are suspected to have been seen enter the join.
     """
     first = cleaning.first_copies(cleaning.with_file_key(landed).drop("source_file"))
     new = materialize(cleaning.with_row_hash(first))
-    seen = bloom.sift(earlier.select("row_hash"), new, "row_hash").distinct()
-    return new.join(seen, "row_hash", "left_anti")
+    if earlier.isEmpty():
+        return new
+    seen = bloom.sift(earlier.select("row_hash"), new, "row_hash")
+    if limits.input_bytes(new) <= limits.ONE_TASK_BYTES:
+        return new.join(seen.distinct(), "row_hash", "left_anti")
+    repeats = bloom.Repeats(new.select("row_hash").union(seen), ["row_hash"])
+    (unseen, suspects), (_, matches) = repeats.split(new), repeats.split(seen)
+    return unseen.unionByName(materialize(suspects.join(matches.distinct(), "row_hash", "left_anti")))
 
 
 @scratch_scope()
@@ -34,8 +42,9 @@ def catch_up(change: Change, aliases: DataFrame) -> Row:
         last_id = assessed.selectExpr("coalesce(max(bronze_id), 0)").first()[0]
     landed = change.read(BRONZE).where(f"bronze_id > {last_id}")
     earlier = change.read(BRONZE).where(f"bronze_id <= {last_id}")
-    verdicts = silver.settle(cleaning.assess(_unseen(landed, earlier), aliases), landed)
-    return silver.store(change, verdicts, landed, _next_run(change))
+    with small_tasks(landed):
+        verdicts = silver.settle(cleaning.assess(_unseen(landed, earlier), aliases), landed)
+        return silver.store(change, verdicts, landed, _next_run(change))
 
 
 def remember(change: Change, landed: DataFrame) -> None:
@@ -49,9 +58,10 @@ def append_new_rows(change: Change, landed: DataFrame, aliases: DataFrame, run_n
     if SILVER in change and SEEN_ROWS not in change:
         raise ValueError("Silver was rebuilt; first call remember() with the rows that it was built from")
     change.create(SEEN_ROWS, "row_hash string")
-    verdicts = silver.settle(cleaning.assess(_unseen(landed, change.read(SEEN_ROWS)), aliases), landed, "row_hash")
-    change.append(SEEN_ROWS, verdicts.select("row_hash"))
-    return silver.store(change, verdicts, landed, run_no)
+    with small_tasks(landed):
+        unseen = _unseen(landed, change.read(SEEN_ROWS))
+        change.append(SEEN_ROWS, unseen.select("row_hash"))
+        return silver.store(change, silver.settle(cleaning.assess(unseen, aliases), landed), landed, run_no)
 
 
 def with_official_names(aliases: DataFrame) -> DataFrame:

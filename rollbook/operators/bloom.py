@@ -4,16 +4,27 @@ Spark's own filter is one array that must fit into a single JVM. Here a key sets
 64-bit word and every word is a row, so building is an aggregation and probing is a join.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators import limits
 from rollbook.operators.joins import lookup_join
+from rollbook.operators.sizing import small_tasks
+from rollbook.sources.scratch import materialize
 
 # Four keys in a word, with six bits each, give about 0.4% false positives.
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 6
 
+# `Repeats` keeps several words in a row, so that most of what it broadcasts is bits.
+_WORDS_PER_BLOCK = 16
+_BLOCK_BYTES = limits.ROW_OVERHEAD_BYTES + 8 * (_WORDS_PER_BLOCK + 2)
+
+# This leaves room for about one repeated value in eight rows.
+_INPUT_BYTES_PER_BLOCK = 4096
+
 
 def words_for(key_count: int) -> int:
     """The number of words that a filter for up to ``key_count`` distinct keys needs."""
@@ -49,3 +60,31 @@ def sift(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     if words * (limits.ROW_OVERHEAD_BYTES + 16) > limits.BROADCAST_BYTES:
         return rows
     return probe_filter(rows, key, build_filter(wanted, key, words), words, "_passes").where("_passes").drop("_passes")
+
+
+class Repeats:
+    """A filter of the values of ``keys`` that occur more than once in the stored table ``rows``.
+
+    Building it shuffles a 64-bit hash per row. It never outgrows a broadcast: with more repeated values than
+    it has room for, more rows become suspects, but no repeated row is ever taken for single.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        blocks = min(limits.input_bytes(rows) // _INPUT_BYTES_PER_BLOCK, limits.BROADCAST_BYTES // _BLOCK_BYTES)
+        self._words = max(blocks, 1) * _WORDS_PER_BLOCK
+        self._key = F.xxhash64(*keys).alias("_key")
+        repeated = rows.select(self._key).groupBy("_key").count().where("count > 1")
+        words = F.array(*(F.expr(f"bit_or(if(_word = {word}, _mask, 0L))") for word in range(_WORDS_PER_BLOCK)))
+        with small_tasks(rows):
+            self._blocks = materialize(self._located(repeated).groupBy("_block").agg(words.alias("_words")))
+
+    def _located(self, rows: DataFrame) -> DataFrame:
+        return _placed(rows, "_key", self._words).selectExpr(
+            "*", f"word_no div {_WORDS_PER_BLOCK} AS _block", f"int(word_no % {_WORDS_PER_BLOCK}) AS _word"
+        )
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Divide any part of the table, without a shuffle, into the rows proven to be single and the suspects."""
+        probed = self._located(rows.select("*", self._key)).join(F.broadcast(self._blocks), "_block", "left")
+        is_suspect = F.expr("coalesce(_words[_word], 0L) & _mask = _mask")
+        return probed.where(~is_suspect).select(*rows.columns), probed.where(is_suspect).select(*rows.columns)

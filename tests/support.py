@@ -3,7 +3,7 @@
 import io
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 from uuid import uuid4
@@ -115,16 +115,21 @@ def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
-@contextmanager
-def rows_shuffled(spark: SparkSession) -> Iterator[Callable[[], int]]:
+def rows_shuffled(spark: SparkSession) -> AbstractContextManager[Callable[[], int]]:
     """Gives a function that tells how many rows the jobs of the block wrote to shuffles."""
+    return summed_metric(spark, "shuffleWriteRecords")
+
+
+@contextmanager
+def summed_metric(spark: SparkSession, metric: str) -> Iterator[Callable[[], int]]:
+    """Gives a function that sums ``metric`` over the stages that the jobs of the block ran."""
     context, group = spark.sparkContext, uuid4().hex
 
     def total() -> int:
         scheduler, tracker = context._jsc.sc(), context.statusTracker()
         scheduler.listenerBus().waitUntilEmpty()
         stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-        return sum(scheduler.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+        return sum(getattr(scheduler.statusStore().lastStageAttempt(stage), metric)() for stage in stages)
 
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
