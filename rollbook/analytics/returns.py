@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.education import grade_order, is_known_grade
 from rollbook.operators.copies import keep_latest
+from rollbook.operators.sizing import computed_in_small_tasks, partitions_for
 from rollbook.schemas import ENTRY_ORDER, RETURN_KEY, RETURN_ORDER
 
 # More than twice the number of grades, so that no step between grades lands in another year.
@@ -21,13 +22,25 @@ def latest_returns(silver: DataFrame, *columns: str) -> DataFrame:
     Adds ``grade_order``, and the ``slot`` that orders a school's returns by year and then grade.
     """
     rows = silver.where(F.expr("school_id IS NOT NULL") & is_known_grade())
+    latest = keep_latest(rows.select(*RETURN_KEY, *RETURN_ORDER, *columns), RETURN_KEY, RETURN_ORDER)
     return (
-        keep_latest(rows.select(*RETURN_KEY, *RETURN_ORDER, *columns), RETURN_KEY, RETURN_ORDER)
+        computed_in_small_tasks(latest)
         .withColumn("grade_order", grade_order())
         .withColumn("slot", F.expr(f"ay_start * {_SLOTS_PER_YEAR}L + grade_order"))
     )
 
 
+def returns_by_school(silver: DataFrame, *columns: str) -> DataFrame:
+    """The `latest_returns`, shuffled once for any number of windows over a school.
+
+    Every such window sorts a task's rows again, so the number of tasks grows with ``silver``.
+    """
+    returns, tasks = latest_returns(silver, *columns), partitions_for(silver)
+    if tasks <= silver.sparkSession.sparkContext.defaultParallelism:
+        return returns.repartition("school_id")
+    return returns.repartition(tasks, "school_id")
+
+
 def neighbour(column: str, years: int = 0, grades: int = 0) -> Column:
     """``column`` of the same school's return so many years later and grades higher; null without one.
 

@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.analytics.returns import latest_returns, neighbour
+from rollbook.analytics.returns import neighbour, returns_by_school
 
 # A grade this many times the school's median grade of the year is taken to have gained a digit.
 SLIP_FACTOR = 5
@@ -23,9 +23,7 @@ def described_returns(silver: DataFrame) -> DataFrame:
     typical = "greatest(percentile_approx(total_enrollment, 0.5) OVER (PARTITION BY school_id, ay_start), 1)"
     size = f"greatest(total_enrollment, 0) / if(total_enrollment / {typical} > {SLIP_FACTOR}, 10, 1)"
     return (
-        latest_returns(silver, "total_enrollment")
-        # One shuffle then serves every window, here and in the models.
-        .repartition("school_id")
+        returns_by_school(silver, "total_enrollment")
         .withColumn("size", F.expr(size))
         .withColumn("intake", neighbour("size", years=-1, grades=-1))
         .withColumn("retention", F.expr("if(intake > 0, least(greatest(size / intake - 1, -0.5), 0.5), NULL)"))

@@ -4,11 +4,14 @@ from random import Random
 from string import digits
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.catalog import all_queries, definition
 from rollbook.functions.dates import utc
+from rollbook.models import forecast
 from rollbook.operators import bloom, limits
 from rollbook.sources.scratch import materialize
+from rollbook.sources.tables import InputTables
 from tests import support
 from tests.support import assert_same_rows, run_sql, summed_metric, tuples
 
@@ -58,3 +61,32 @@ def test_no_repeated_row_is_taken_for_single(spark, monkeypatch, room):
     assert sorted(single + suspects) == tuples(rows, "id")
     assert all(500 <= number < 9500 for (number,) in single)
     assert (len(single) > 8500) == bool(room)
+
+
+@pytest.fixture(scope="module")
+def many_files(spark, awkward_tables, tmp_path_factory) -> InputTables:
+    folder = tmp_path_factory.mktemp("many_files")
+    tables = {
+        "enrollment_raw": (support.landed(spark, {}), "bronze_id"),
+        "enrollment_history": (support.silver(spark, {"ay_start": 2022}), "silver_id"),
+        "school_register": (awkward_tables.register.limit(1), "entry_id"),
+    }
+    for name, (row, key) in tables.items():
+        rows = row.withColumn(key, F.expr("explode(sequence(1L, 8000L))")).withColumn("school_id", F.col(key))
+        rows.write.option("maxRecordsPerFile", 500).parquet(f"{folder}/{name}.parquet")
+    awkward_tables.islands.write.parquet(f"{folder}/region_islands.parquet")
+    return InputTables(spark, str(folder))
+
+
+@pytest.fixture
+def tiny_tasks(monkeypatch, settings) -> None:
+    """Makes `many_files` too large for the session's four tasks."""
+    monkeypatch.setattr(limits, "TASK_FILE_BYTES", 2**15)
+    monkeypatch.setattr(limits, "TASK_SHUFFLE_BYTES", 2**10)
+    monkeypatch.setattr(limits, "PARTITION_INPUT_BYTES", 2**13)
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+
+
+def test_more_returns_give_the_forecast_more_tasks(many_files, tiny_tasks):
+    histories = forecast.grade_histories(many_files.history, 2022)
+    assert histories.rdd.getNumPartitions() > 8 and histories.count() == 8000
