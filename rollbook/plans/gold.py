@@ -15,6 +15,7 @@ from rollbook.operators.constraints import enforce
 from rollbook.operators.joins import lookup_join
 from rollbook.operators.limits import estimated_rows
 from rollbook.operators.numbering import number_by_key, number_in_order
+from rollbook.operators.sizing import small_tasks
 from rollbook.plans import views
 from rollbook.plans.facts import Cube, SilverFacts, Star, cube_cells, with_island_group
 from rollbook.schemas import COUNTS, YEARS
@@ -145,7 +146,8 @@ def rebuild(change: Change, silver: DataFrame, islands: DataFrame) -> int:
         store_dimensions(change, condensed, islands)
         return _store(change, FACT, keyed_facts, change, silver)
 
-    fact_count, _ = run_together(change.spark, store_star, partial(publish_views, change, condensed, islands))
+    with small_tasks(silver):
+        fact_count, _ = run_together(change.spark, store_star, partial(publish_views, change, condensed, islands))
     logger.info("Gold: %d facts", fact_count)
     return fact_count
 

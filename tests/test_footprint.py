@@ -43,6 +43,7 @@ def bulky_feed(tmp_path_factory) -> str:
     "name",
     [
         "silver_incremental_append",
+        "rebuild_after_stop",
     ],
 )
 def test_the_raw_cells_of_rows_without_copies_are_not_shuffled(spark, bulky_feed, monkeypatch, name):
