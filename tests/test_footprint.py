@@ -46,6 +46,7 @@ def bulky_feed(tmp_path_factory) -> str:
         "rebuild_after_stop",
         "run_report",
         "transform_silver",
+        "reprocess_rejected_regions",
     ],
 )
 def test_the_raw_cells_of_rows_without_copies_are_not_shuffled(spark, bulky_feed, monkeypatch, name):
