@@ -1,9 +1,11 @@
 """The table that holds only the latest counts of each school, year and grade."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.incremental.partitions import merge_partitions
 from rollbook.operators.copies import keep_latest
+from rollbook.operators.sizing import small_tasks
 from rollbook.schemas import COUNTS, RETURN_KEY
 from rollbook.sources.scratch import materialize, scratch_scope
 from rollbook.sources.warehouse import Change
@@ -11,18 +13,20 @@ from rollbook.sources.warehouse import Change
 LATEST_RETURNS = "latest_returns"
 
 _VALUES = (*COUNTS, "as_of")
+_ORDER = ("as_of", "row_id")
 
 
-def _latest(rows: DataFrame, order: tuple[str, str], outcome: str) -> DataFrame:
-    keyed = rows.where("school_id IS NOT NULL").select(*RETURN_KEY, *order, *COUNTS)
-    return keep_latest(keyed, RETURN_KEY, order).selectExpr(
-        *RETURN_KEY, *COUNTS, f"{order[0]} AS as_of", f"'{outcome}' AS outcome"
-    )
+def _keyed(rows: DataFrame, order: tuple[str, str]) -> DataFrame:
+    ordering = (f"{column} AS {name}" for column, name in zip(order, _ORDER))
+    return rows.where("school_id IS NOT NULL").selectExpr(*RETURN_KEY, *ordering, *COUNTS)
 
 
 def initialize(change: Change, rows: DataFrame, order: tuple[str, str]) -> None:
     """Replace the table with the latest of ``rows`` per key. ``order`` names a timestamp and an id for ties."""
-    change.replace(LATEST_RETURNS, _latest(rows, order, "untouched"), partition_by="ay_start")
+    latest = keep_latest(_keyed(rows, order), RETURN_KEY, _ORDER)
+    untouched = latest.selectExpr(*RETURN_KEY, *_VALUES, "'untouched' AS outcome")
+    with small_tasks(rows):
+        change.replace(LATEST_RETURNS, untouched, partition_by="ay_start")
 
 
 @scratch_scope()
@@ -31,12 +35,18 @@ def upsert(change: Change, rows: DataFrame, order: tuple[str, str]) -> None:
 
     ``outcome`` tells what the last merge that named the key did: inserted, updated, or found its counts stale.
     """
-    merge_partitions(change, LATEST_RETURNS, materialize(_latest(rows, order, "inserted")), _merged, "ay_start")
+    stored = [change.read(LATEST_RETURNS)] if LATEST_RETURNS in change else []
+    with small_tasks(rows, *stored):
+        merge_partitions(change, LATEST_RETURNS, materialize(_keyed(rows, order)), _merged, "ay_start")
 
 
 def _merged(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    offered = updates.selectExpr(*RETURN_KEY, f"struct({', '.join(_VALUES)}) AS new")
-    return stored.join(offered, list(RETURN_KEY), "full").selectExpr(
+    """One aggregation finds each key's latest update and its stored row, so neither side is shuffled twice."""
+    kept = stored.select(*RETURN_KEY, F.struct(*_VALUES, "outcome").alias("old"))
+    offered = updates.select(*RETURN_KEY, F.struct(*_ORDER, *COUNTS).alias("new"))
+    keys = kept.unionByName(offered, allowMissingColumns=True).groupBy(*RETURN_KEY)
+    paired = keys.agg(F.expr("max(old) AS old"), F.expr("max(new) AS new")).select(*RETURN_KEY, "old.*", "new")
+    return paired.selectExpr(
         *RETURN_KEY,
         *(f"if(as_of IS NULL OR new.as_of >= as_of, new.{value}, {value}) AS {value}" for value in _VALUES),
         """CASE WHEN new IS NULL THEN outcome

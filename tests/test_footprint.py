@@ -47,6 +47,7 @@ def bulky_feed(tmp_path_factory) -> str:
         "run_report",
         "transform_silver",
         "reprocess_rejected_regions",
+        "upsert_latest_returns",
     ],
 )
 def test_the_raw_cells_of_rows_without_copies_are_not_shuffled(spark, bulky_feed, monkeypatch, name):
