@@ -54,4 +54,4 @@ def neighbour(column: str, years: int = 0, grades: int = 0) -> Column:
 def latest_entries(register: DataFrame, *columns: str) -> DataFrame:
     """Per school, ``columns`` of its latest register entry."""
     entries = register.select("school_id", *ENTRY_ORDER, *(name for name in columns if name not in ENTRY_ORDER))
-    return keep_latest(entries, ["school_id"], ENTRY_ORDER).select("school_id", *columns)
+    return computed_in_small_tasks(keep_latest(entries, ["school_id"], ENTRY_ORDER).select("school_id", *columns))

@@ -6,9 +6,10 @@ from string import digits
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.analytics.returns import latest_entries
 from rollbook.catalog import all_queries, definition
 from rollbook.functions.dates import utc
-from rollbook.models import forecast
+from rollbook.models import dropout, forecast
 from rollbook.operators import bloom, limits
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import InputTables
@@ -95,3 +96,9 @@ def tiny_tasks(monkeypatch, settings) -> None:
 def test_more_returns_give_the_forecast_more_tasks(many_files, tiny_tasks):
     histories = forecast.grade_histories(many_files.history, 2022)
     assert histories.rdd.getNumPartitions() > 8 and histories.count() == 8000
+
+
+def test_more_returns_give_the_dropout_cohorts_more_tasks(many_files, tiny_tasks):
+    assert dropout.cohorts(many_files.history, many_files.register, 2022).rdd.getNumPartitions() > 8
+    schools = latest_entries(many_files.register, "setting")
+    assert "Sort" not in support.physical_plan(schools) and schools.count() == 8000
