@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import periods, utc
 from rollbook.functions.numbers import percent
+from rollbook.operators.sizing import computed_in_small_tasks
 from rollbook.plans import bronze, cleaning, exports, gold, kpis, rebuild, report, silver, views
 from rollbook.plans.facts import Cube, SilverFacts
 from rollbook.schemas import CELLS, CLEAN_CONTENT
@@ -151,7 +152,8 @@ def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first loaded row of each group of copies, across all files, and how many copies it had."""
     raw = InputTables(spark, data_dir).raw
     first = cleaning.first_copies(cleaning.with_file_key(raw).drop("source_file"))
-    return cleaning.with_file_name(first, raw).selectExpr(*raw.columns, "copies - 1 AS copies_dropped")
+    named = cleaning.with_file_name(first, raw).selectExpr(*raw.columns, "copies - 1 AS copies_dropped")
+    return computed_in_small_tasks(named)
 
 
 def impute_school_year(spark: SparkSession, data_dir: str) -> DataFrame:

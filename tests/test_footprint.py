@@ -49,6 +49,7 @@ def bulky_feed(tmp_path_factory) -> str:
         "transform_silver",
         "reprocess_rejected_regions",
         "upsert_latest_returns",
+        "dedupe_keep_first",
     ],
 )
 def test_the_raw_cells_of_rows_without_copies_are_not_shuffled(spark, bulky_feed, monkeypatch, name):
