@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.analytics.returns import latest_returns, neighbour
+from rollbook.analytics.returns import latest_returns, neighbour, returns_by_school
 from rollbook.functions.numbers import percent
 from rollbook.schemas import COUNTS
 from rollbook.vocabulary import FIRST_YEAR, GRADES, REPORT_YEAR
@@ -43,7 +43,7 @@ def transitions(silver: DataFrame) -> DataFrame:
 
     It shows at which step of the ladder learners are lost, and whether boys or girls more often.
     """
-    followed = latest_returns(silver, *COUNTS).withColumn(
+    followed = returns_by_school(silver, *COUNTS).withColumn(
         "later", neighbour(f"struct({', '.join(COUNTS)})", years=1, grades=1)
     )
     rates = {"total": "transition_pct", "male": "male_transition_pct", "female": "female_transition_pct"}
@@ -70,7 +70,7 @@ def project(
     grade = "OVER (PARTITION BY school_id, grade_order)"
     rate = f"try_divide(sum(if(intake IS NULL, NULL, total_enrollment)) {grade}, sum(intake) {grade})"
     grades = (
-        latest_returns(in_period, "total_enrollment")
+        returns_by_school(in_period, "total_enrollment")
         .withColumn("intake", neighbour("total_enrollment", years=-1, grades=-1))
         .withColumn("rate", F.expr(f"coalesce({rate}, 1D)"))
         .where(f"ay_start = {base_year}")

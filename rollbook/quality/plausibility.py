@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.analytics.returns import latest_returns
+from rollbook.analytics.returns import returns_by_school
 from rollbook.schemas import RETURN_KEY
 from rollbook.vocabulary import FIRST_YEAR, REPORT_YEAR
 
@@ -15,7 +15,7 @@ def find_outliers(silver: DataFrame, deviations: float = 10, min_returns: int =
     """
     school = Window.partitionBy("school_id")
     return (
-        latest_returns(silver, "total_enrollment")
+        returns_by_school(silver, "total_enrollment")
         .withColumns({"returns": F.count("*").over(school), "median_total": F.median("total_enrollment").over(school)})
         .where(f"returns >= {min_returns}")
         .withColumn("deviation", F.expr("abs(total_enrollment - median_total)"))
@@ -33,7 +33,7 @@ def find_gaps(silver: DataFrame, first_year: int = FIRST_YEAR, last_year: int =
     in_period = silver.where(f"ay_start BETWEEN {first_year} AND {last_year}")
     grade = Window.partitionBy("school_id", "grade_level").orderBy("ay_start")
     return (
-        latest_returns(in_period, "total_enrollment")
+        returns_by_school(in_period, "total_enrollment")
         .withColumn("school_years", F.collect_set("ay_start").over(Window.partitionBy("school_id")))
         .withColumn("next", F.lead(F.struct("ay_start", "total_enrollment")).over(grade))
         .where("next.ay_start > ay_start + 1")

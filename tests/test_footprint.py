@@ -11,6 +11,7 @@ from rollbook.catalog import all_queries, definition
 from rollbook.functions.dates import utc
 from rollbook.models import dropout, forecast
 from rollbook.operators import bloom, limits
+from rollbook.quality import plausibility
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import InputTables
 from tests import support
@@ -104,3 +105,7 @@ def test_more_returns_give_the_dropout_cohorts_more_tasks(many_files, tiny_tasks
     assert dropout.cohorts(many_files.history, many_files.register, 2022).rdd.getNumPartitions() > 8
     schools = latest_entries(many_files.register, "setting")
     assert "Sort" not in support.physical_plan(schools) and schools.count() == 8000
+
+
+def test_more_returns_give_the_search_for_gaps_more_tasks(many_files, tiny_tasks):
+    assert plausibility.find_gaps(many_files.history).rdd.getNumPartitions() > 8
