@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.sizing import small_tasks
 from rollbook.plans.cleaning import read_integer
 from rollbook.plans.facts import Star
 from rollbook.schemas import CELLS, CONTENT, COUNTS
@@ -42,11 +43,12 @@ def export_csv(change: Change, rows: DataFrame) -> None:
         .agg(F.expr("count(*) AS row_count"), F.expr("try_sum(total) AS learners"))
     )
     writer = exported.write.options(**_CSV_OPTIONS, quoteAll=True, maxRecordsPerFile=ROWS_PER_CSV_FILE)
-    run_together(
-        change.spark,
-        lambda: writer.partitionBy("year_folder").csv(change.draft(CSV_EXPORT)),
-        lambda: change.replace(CSV_EXPORT_TOTALS, totals),
-    )
+    with small_tasks(rows):
+        run_together(
+            change.spark,
+            lambda: writer.partitionBy("year_folder").csv(change.draft(CSV_EXPORT)),
+            lambda: change.replace(CSV_EXPORT_TOTALS, totals),
+        )
 
 
 def csv_folder(stored: Snapshot) -> str:
