@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.education import is_known_grade
+from rollbook.operators import limits
+from rollbook.operators.bloom import Repeats
 from rollbook.operators.joins import lookup_join
+from rollbook.operators.sizing import computed_in_small_tasks, small_tasks
 from rollbook.plans import cleaning
+from rollbook.schemas import CONTENT
 
 
 def _routed(rows: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -14,15 +18,26 @@ def _routed(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     return cleaning.assess(rows, aliases).withColumn("route", route.otherwise("SILVER_ONLY"))
 
 
+def _traced(rows: DataFrame) -> DataFrame:
+    """Add the ``first_id`` of each row's group of copies; null for a row that has no copy."""
+    hashed = cleaning.with_row_hash(rows)
+    repeated = hashed.groupBy("row_hash").agg(F.expr("min(bronze_id) AS first_id"), F.expr("count(*) AS copies"))
+    with small_tasks(rows):
+        traced = lookup_join(hashed, repeated.where("copies > 1"), ["row_hash"])
+    return computed_in_small_tasks(traced.select(*rows.columns, "first_id"))
+
+
 def route_rows(bronze: DataFrame, aliases: DataFrame) -> DataFrame:
     """Where each row ends up.
 
     The ``route`` is DROPPED_COPY with the row it is a ``copy_of``, QUARANTINE with the ``issue_type``,
     SILVER_ONLY for an accepted row with an unknown grade, or FACT.
     """
-    hashed = cleaning.with_row_hash(bronze)
-    repeated = hashed.groupBy("row_hash").agg(F.expr("min(bronze_id) AS first_id"), F.expr("count(*) AS copies"))
-    traced = lookup_join(hashed, repeated.where("copies > 1"), ["row_hash"])
+    if limits.input_bytes(bronze) <= limits.ONE_TASK_BYTES:
+        traced = _traced(bronze)
+    else:
+        single, suspects = Repeats(bronze, ["row_hash"] if "row_hash" in bronze.columns else CONTENT).split(bronze)
+        traced = single.unionByName(_traced(suspects), allowMissingColumns=True)
     return _routed(traced, aliases).selectExpr(
         "bronze_id",
         "source_file",
