@@ -77,4 +77,5 @@ def export_wide(change: Change, star: Star) -> None:
         "education_level",
         *COUNTS,
     )
-    change.replace(WIDE_EXPORT, wide, partition_by="ay_start")
+    with small_tasks(wide):
+        change.replace(WIDE_EXPORT, wide, partition_by="ay_start")

@@ -112,7 +112,7 @@ def test_more_returns_give_the_search_for_gaps_more_tasks(many_files, tiny_tasks
     assert plausibility.find_gaps(many_files.history).rdd.getNumPartitions() > 8
 
 
-@pytest.mark.parametrize("name", ["export_csv_by_year"])
+@pytest.mark.parametrize("name", ["export_csv_by_year", "star_wide_export"])
 def test_a_large_year_is_exported_by_many_tasks(spark, many_files, tiny_tasks, name):
     settings = spark.conf.getAll
     exported = all_queries()[name](spark, many_files.folder)
