@@ -26,7 +26,7 @@ RENAMED_PREFIX = "renamed~"
 NAME_SUFFIX = ".name"
 
 _FILES_PER_BATCH = 10_000
-_BYTES_PER_BATCH = 8 * 2**20
+_BYTES_PER_BATCH = 2 * 2**20
 _LOOKAHEAD_BYTES = 64 * 2**10
 
 Batches = Iterator[pa.RecordBatch]

@@ -1,5 +1,7 @@
 """Python workers hold little text at a time, however many files a task has."""
 
+import pyarrow as pa
+
 from rollbook.sources import file_tasks
 from rollbook.sources.landing import restore_files
 
@@ -14,3 +16,10 @@ def test_an_archive_reaches_the_workers_in_small_batches(spark, tmp_path, monkey
     restore_files(files, str(tmp_path / "landing"))
     sizes = list(map(int, (tmp_path / "sizes").read_text().split()))
     assert sum(sizes) == 200 and max(sizes) <= 30
+
+
+def test_files_are_read_in_small_batches(tmp_path):
+    (tmp_path / "a.csv").write_text("x\n" * 50_000)
+    blocks = pa.RecordBatch.from_pylist([{"path": "a.csv", "block": 0}] * 200)
+    sizes = [len(batch) for batch in file_tasks.read_blocks(tmp_path.as_uri(), 2**20, iter([blocks]))]
+    assert sum(sizes) == 200 and max(sizes) <= 30
