@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import periods, utc
 from rollbook.functions.numbers import percent
-from rollbook.operators.sizing import computed_in_small_tasks
+from rollbook.operators.sizing import computed_in_small_tasks, small_tasks
 from rollbook.plans import bronze, cleaning, exports, gold, kpis, rebuild, report, silver, views
 from rollbook.plans.facts import Cube, SilverFacts
 from rollbook.schemas import CELLS, CLEAN_CONTENT
@@ -177,7 +177,7 @@ def transform_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that cleaning rejects, each with the first rule it fails and the offending value."""
     tables = InputTables(spark, data_dir)
-    with Warehouse.temporary(spark).change() as change:
+    with Warehouse.temporary(spark).change() as change, small_tasks(tables.raw):
         verdicts = cleaning.verdicts(cleaning.with_file_key(tables.raw), tables.aliases)
         change.replace(silver.QUARANTINE, silver.quarantine(verdicts, tables.raw))
     return change.read(silver.QUARANTINE).select("bronze_id", "source_file", "issue_type", "original_value")

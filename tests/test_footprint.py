@@ -53,6 +53,7 @@ def bulky_feed(tmp_path_factory) -> str:
         "dedupe_keep_first",
         "silver_quality_log",
         "route_rows",
+        "quarantine_rejected_rows",
     ],
 )
 def test_the_raw_cells_of_rows_without_copies_are_not_shuffled(spark, bulky_feed, monkeypatch, name):
