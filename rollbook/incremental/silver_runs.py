@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Row
 
 from rollbook.operators import bloom, limits
+from rollbook.operators.numbering import gather_runs, lies_in_runs
 from rollbook.operators.sizing import small_tasks
 from rollbook.plans import cleaning, silver
 from rollbook.plans.bronze import BRONZE
@@ -15,13 +16,14 @@ def _next_run(stored: Snapshot) -> int:
     return stored.notes(SILVER).get("last_run", 0) + 1
 
 
-def _unseen(landed: DataFrame, earlier: DataFrame) -> DataFrame:
+def _unseen(landed: DataFrame, earlier: DataFrame, in_runs: bool) -> DataFrame:
     """The first copies among ``landed`` whose ``row_hash`` is not among the ``earlier`` ones.
 
     A Bloom filter of the new hashes sifts the earlier ones where they lie, so a small run shuffles few of them.
     Of a large run, only the rows that are suspected to have been seen enter the join.
+    If ``landed`` lies ``in_runs`` of ``bronze_id``, so does the result.
     """
-    first = cleaning.first_copies(cleaning.with_file_key(landed).drop("source_file"))
+    first = cleaning.first_copies(cleaning.with_file_key(landed).drop("source_file"), in_runs)
     new = materialize(cleaning.with_row_hash(first))
     if earlier.isEmpty():
         return new
@@ -30,7 +32,8 @@ def _unseen(landed: DataFrame, earlier: DataFrame) -> DataFrame:
         return new.join(seen.distinct(), "row_hash", "left_anti")
     repeats = bloom.Repeats(new.select("row_hash").union(seen), ["row_hash"])
     (unseen, suspects), (_, matches) = repeats.split(new), repeats.split(seen)
-    return unseen.unionByName(materialize(suspects.join(matches.distinct(), "row_hash", "left_anti")))
+    cleared = suspects.join(matches.distinct(), "row_hash", "left_anti")
+    return unseen.unionByName(materialize(gather_runs(cleared, "bronze_id") if in_runs else cleared))
 
 
 @scratch_scope()
@@ -43,7 +46,8 @@ def catch_up(change: Change, aliases: DataFrame) -> Row:
     landed = change.read(BRONZE).where(f"bronze_id > {last_id}")
     earlier = change.read(BRONZE).where(f"bronze_id <= {last_id}")
     with small_tasks(landed):
-        verdicts = silver.settle(cleaning.assess(_unseen(landed, earlier), aliases), landed)
+        in_runs = lies_in_runs(landed, "bronze_id")
+        verdicts = silver.settle(cleaning.assess(_unseen(landed, earlier, in_runs), aliases), landed, in_runs=in_runs)
         return silver.store(change, verdicts, landed, _next_run(change))
 
 
@@ -59,9 +63,11 @@ def append_new_rows(change: Change, landed: DataFrame, aliases: DataFrame, run_n
         raise ValueError("Silver was rebuilt; first call remember() with the rows that it was built from")
     change.create(SEEN_ROWS, "row_hash string")
     with small_tasks(landed):
-        unseen = _unseen(landed, change.read(SEEN_ROWS))
+        in_runs = lies_in_runs(landed, "bronze_id")
+        unseen = _unseen(landed, change.read(SEEN_ROWS), in_runs)
         change.append(SEEN_ROWS, unseen.select("row_hash"))
-        return silver.store(change, silver.settle(cleaning.assess(unseen, aliases), landed), landed, run_no)
+        verdicts = silver.settle(cleaning.assess(unseen, aliases), landed, in_runs=in_runs)
+        return silver.store(change, verdicts, landed, run_no)
 
 
 def with_official_names(aliases: DataFrame) -> DataFrame:
