@@ -63,13 +63,18 @@ def _store_runs(rows: DataFrame, key: str, *sums: Column) -> tuple[DataFrame, Da
 
 
 def number_by_key(rows: DataFrame, order: Sequence[str], name: str, expected_rows: int, after: int = 0) -> DataFrame:
-    """Put a number in front that counts on from ``after``. Cheaper than `number_in_order`: one shuffle, no copy.
+    """Put a number in front that counts on from ``after``. Cheaper than `number_in_order`: one shuffle or one copy.
 
     The first column of ``order`` must be an integer that only a few rows share. Rows are numbered in buckets
-    of its consecutive values. ``rows`` is read twice, first to size the buckets.
+    of its consecutive values. ``rows`` is read twice, and a large table once more to see whether it `lies_in_runs`.
+    If it does, it is stored with all its columns instead of being shuffled, so select the needed ones first.
     """
-    bucketed = rows.withColumn("_bucket", _bucket(order[0], expected_rows))
-    sizes = bucketed.groupBy("_bucket").agg(F.expr("count(*) AS _size"))
+    size = F.expr("count(*) AS _size")
+    if lies_in_runs(rows, order[0]):
+        bucketed, sizes = _store_runs(rows, order[0], size)
+    else:
+        bucketed = rows.withColumn("_bucket", _bucket(order[0], expected_rows))
+        sizes = bucketed.groupBy("_bucket").agg(size)
     starts = with_offsets(sizes, ["_bucket"], {"_start": "_size"})
     place = f"row_number() OVER (PARTITION BY _bucket ORDER BY {', '.join(order)})"
     return bucketed.join(starts, "_bucket").selectExpr(f"{after} + _start + {place} AS {name}", *rows.columns)

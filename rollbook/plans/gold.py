@@ -89,7 +89,8 @@ def fact_enrollment(silver: DataFrame, regions: DataFrame, years: DataFrame) ->
         }
     )
     parity = F.when(F.expr("male_enrollment > 0"), ratio_ties_to_even("female_enrollment", "male_enrollment"))
-    return number_by_key(keyed, ["silver_id"], "fact_id", estimated_rows(silver)).select(
+    facts = keyed.select("silver_id", *DIMENSIONS, *COUNTS)
+    return number_by_key(facts, ["silver_id"], "fact_id", estimated_rows(silver)).select(
         "fact_id", *DIMENSIONS, *COUNTS, parity.alias("gender_parity_index")
     )
 

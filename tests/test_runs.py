@@ -68,6 +68,17 @@ def test_silver_shuffles_little_more_than_a_hash_per_row(spark, ordered_feed, na
     assert shuffles_per_row(spark, name, ordered_feed) < 1.2
 
 
+def test_the_report_shuffles_neither_silver_nor_the_facts(spark, ordered_feed, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert shuffles_per_row(spark, "run_report", ordered_feed) < 1.2
+
+
+def test_facts_get_their_ids_without_a_shuffle(spark, tmp_path):
+    changes = ({"male_enrollment": row, "grade_level": "Grade 7" if row % 50 else "Ungraded"} for row in range(ROWS))
+    folder = support.write_tables(tmp_path, enrollment_history=support.silver_rows(*changes))
+    assert shuffles_per_row(spark, "build_gold", folder) < 0.1
+
+
 @pytest.mark.parametrize(
     "ids", [Random(2).sample(range(ROWS), ROWS), list(range(0, 500 * ROWS, 500))], ids=["scattered", "sparse"]
 )
